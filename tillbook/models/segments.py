@@ -19,6 +19,9 @@ FEATURES = {
     "hold_share": "on_hold_count / transactions",
 }
 
+# A feature that varies by less than this is the same for all sellers, and tells none apart.
+_ROUNDING_NOISE = 1e-12
+
 
 def seller_segments(
     ledger: DataFrame, sellers: DataFrame, segments: int = 5, attempts: int = 4
@@ -35,16 +38,15 @@ def seller_segments(
         totals.selectExpr("seller_id", *(f"{text} AS {name}" for name, text in FEATURES.items())),
         "seller-features",
     )
-    count, *moments = described.selectExpr(
-        "count(*)", *(f"array(avg({name}), stddev_pop({name}))" for name in FEATURES)
-    ).first()
-    if not count:
-        return described.select("seller_id", F.lit(0).alias("segment"), *FEATURES)
-
+    moments = described.selectExpr(*(f"array(avg({n}), stddev_pop({n}))" for n in FEATURES)).first()
     scaled = [
-        (F.col(name) - mean) / spread if spread > 1e-12 else F.lit(0.0)
+        (F.col(name) - mean) / spread
         for name, (mean, spread) in zip(FEATURES, moments)
+        if spread and spread > _ROUNDING_NOISE
     ]
+    if not scaled:
+        return described.select("seller_id", F.lit(0).alias("segment"), *FEATURES)
+
     points = described.withColumn("features", array_to_vector(F.array(*scaled)))
     fits = [
         partial(KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit, points)

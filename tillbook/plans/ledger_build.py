@@ -16,6 +16,8 @@ from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import LEDGER_TABLE, REJECTED_TABLE, SELLERS_TABLE, read_table
 
 CONTROL_TABLE = "control_totals"
+LEDGER_COPY = "payout_ledger_csv"
+SELLERS_COPY = "sellers_csv"
 
 
 def build_ledger(
@@ -43,7 +45,7 @@ def build_ledger(
     )
     settled = settlement.settle(sales, sellers, policy)
     ledger = settled.select(*schemas.LEDGER.names)
-    copies = {f"{LEDGER_TABLE}_csv": ledger, f"{SELLERS_TABLE}_csv": sellers} if csv_copies else {}
+    copies = {LEDGER_COPY: ledger, SELLERS_COPY: sellers} if csv_copies else {}
 
     with OutputFolder(spark, books_dir).publishing(notes, from_scratch=True) as draft:
         run_together(

@@ -9,6 +9,7 @@ from tillbook.distributed.actions import run_together
 from tillbook.operators import settlement
 from tillbook.operators.controls import require_unique_sellers
 from tillbook.operators.monthly import monthly_payout_summary, restatement
+from tillbook.plans.ledger_build import CONTROL_TABLE, LEDGER_COPY
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.sources import schemas
 from tillbook.sources.publishing import OutputFolder, Release
@@ -67,6 +68,8 @@ def merge_feed(
     before = books.current()
     with books.publishing() as draft:
         ledger, summary = draft.read(LEDGER_TABLE), _summary_of(draft)
+        for outdated in (LEDGER_COPY, CONTROL_TABLE):
+            draft.tables.pop(outdated, None)
         sales, _ = run_together(
             spark,
             lambda: materialize(settlement.latest_revisions(feed), "sales"),

@@ -27,7 +27,7 @@ from tillbook.sources.files import Folder
 
 FORMATS = ("parquet", "csv")
 
-# The folder name that Spark gives to a null or empty partition value.
+# The folder name that Spark gives to an empty partition value.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -68,9 +68,11 @@ class Release:
         if entry["format"] == "csv":
             return read_csv(self.spark, paths, schema)
         reader = self.spark.read.schema(schema)
-        if entry["partition_by"]:
-            reader = reader.option("basePath", f"{self.folder.path}/data/{table}")
-        return reader.parquet(*paths).select(*schema.names)
+        if not entry["partition_by"]:
+            return reader.parquet(*paths)
+        # Spark moves a partition column to the end and reads its empty text back as null.
+        rows = reader.option("basePath", f"{self.folder.path}/data/{table}").parquet(*paths)
+        return rows.fillna({entry["partition_by"]: ""}).select(*schema.names)
 
 
 class Draft(Release):
@@ -104,7 +106,7 @@ class Draft(Release):
     def replace_partitions(
         self, table: str, rows: DataFrame, column: str, values: Collection[str] | None = None
     ) -> DataFrame:
-        """Replace the partitions with the given ``values`` of a text column, or all of them.
+        """Replace the partitions with the given ``values`` of a non-null text column, or all.
 
         A named partition for which ``rows`` holds nothing becomes empty.
         """
