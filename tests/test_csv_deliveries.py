@@ -42,7 +42,8 @@ def split_by_hand(line):
 def convert_by_hand(text, kind):
     if isinstance(kind, DateType):
         try:
-            return date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d", text, re.A) else None
+            is_iso = re.fullmatch(r"\d{4}-\d\d-\d\d", text, re.A)
+            return date.fromisoformat(text) if is_iso else None
         except ValueError:
             return None
     if isinstance(kind, DecimalType):
@@ -60,7 +61,10 @@ def read_by_hand(line, layout):
         return "quoting"
     if len(fields) != len(layout.schema):
         return "field_count"
-    cells = [(c, t, convert_by_hand(t, c.dataType) if t else None) for c, t in zip(layout.schema, fields)]
+    cells = [
+        (column, text, convert_by_hand(text, column.dataType) if text else None)
+        for column, text in zip(layout.schema, fields)
+    ]
     if any(column.name in layout.required and not text for column, text, _ in cells):
         return "missing_value"
     for kind, reason in ((DateType, "bad_date"), (DecimalType, "bad_number")):

@@ -115,7 +115,7 @@ def test_outliers_of_the_sample_equal_a_loop(spark, sample_data):
 
 def test_an_extreme_value_does_not_mask_milder_ones(tables, as_if_large):
     usual = [sale(f"U{n}", gmv="99.99") for n in range(40)]
-    odd = [sale("HUGE", gmv=10**12), sale("TINY", gmv=1), sale("NEAR", gmv=100), sale("FREE", gmv=0)]
+    odd = [sale(i, gmv=gmv) for i, gmv in dict(HUGE=10**12, TINY=1, NEAR=100, FREE=0).items()]
     all_equal = [sale(f"B{n}", "B", gmv="0.07") for n in range(30)]
     sellers = tables.sellers(seller("A", category=None), seller("B"))
     found = gmv_outliers(tables.ledger(*usual, *odd, *all_equal), sellers)

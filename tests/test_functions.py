@@ -65,7 +65,8 @@ def test_only_exact_tier_names_get_a_reduced_rate(spark):
 
 def test_a_policy_may_have_one_rate_for_all(spark):
     flat = Policy(commission_rates={}, standard_rate=Decimal("0.1125"))
-    assert apply_to(spark, ["Gold"], lambda tier: commission_rate(tier, flat)) == [Decimal("0.1125")]
+    rates = apply_to(spark, ["Gold"], lambda tier: commission_rate(tier, flat))
+    assert rates == [Decimal("0.1125")]
 
 
 def test_risk_tiers_include_their_top_score(spark):

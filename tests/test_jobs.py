@@ -103,7 +103,7 @@ def test_a_rerun_with_a_higher_threshold_replaces_the_report(spark, tables, sell
     assert published(spark, out, "discrepancies").isEmpty()
 
 
-def test_a_close_resumes_after_its_first_stage_and_notices_new_input(spark, tables, sellers_at, out):
+def test_a_close_resumes_after_a_stage_and_notices_new_input(spark, tables, sellers_at, out):
     feed_at = tables.store(schemas.FEED, [raw_sale("T1")])
 
     def releases():
@@ -122,7 +122,7 @@ def test_a_close_resumes_after_its_first_stage_and_notices_new_input(spark, tabl
     assert listed(report.category_digest(), "category") == ["Toys", "Books"]
 
 
-def test_a_merge_touches_only_the_months_it_must_and_can_be_repeated(spark, tables, sellers_at, out):
+def test_a_merge_touches_only_its_own_months_and_can_be_repeated(spark, tables, sellers_at, out):
     booked = [
         sale("STAYS", day="2024-09-01"),
         sale("REFUSED", day="2024-09-02"),
@@ -150,7 +150,8 @@ def test_a_merge_touches_only_the_months_it_must_and_can_be_repeated(spark, tabl
         ("2024-10", 0, "-90.00"),
         ("2025-01", 2, "270.00"),
     ]
-    (untouched,) = set(merge.before.parts("payout_ledger")) & set(merge.after.parts("payout_ledger"))
+    before, after = (set(release.parts("payout_ledger")) for release in (merge.before, merge.after))
+    (untouched,) = before & after
     assert untouched.endswith("month=2024-09")
 
     stored = ("payout_ledger", "monthly_summary", "rejected_sales")
@@ -201,7 +202,8 @@ def test_the_standing_statements_give_the_rows_of_their_reports(spark, awkward_d
 def test_an_analysts_statement_takes_values_as_arguments(tables):
     ledger = tables.ledger(sale("T1", "A"), sale("T2", "O'Neil"))
     sellers = tables.sellers(seller("A"), seller("O'Neil"))
-    text = "SELECT transaction_id FROM transactions JOIN sellers USING (seller_id) WHERE seller_id = :who"
+    text = """SELECT transaction_id FROM transactions JOIN sellers USING (seller_id)
+              WHERE seller_id = :who"""
     assert listed(query_bank.run_sql(ledger, sellers, text, {"who": "O'Neil"})) == [("T2",)]
 
 

@@ -48,7 +48,8 @@ def test_discrepancy_scores_rank_well_and_ignore_the_answer(spark, data):
     assert area_under_roc(scored.probability, scored.is_discrepancy) > 0.67
     assert scored.probability.mean() == pytest.approx(scored.is_discrepancy.mean(), rel=0.2)
 
-    altered = altered_from(data.ledger, CUTOFF, status="Discrepancy", discrepancy_amount=9, net_payout=1)
+    answer = {"status": "Discrepancy", "discrepancy_amount": 9, "net_payout": 1}
+    altered = altered_from(data.ledger, CUTOFF, **answer)
     later = altered.where(F.col("transaction_date") >= CUTOFF)
     again = discrepancy.score(discrepancy.train(altered, data.sellers, CUTOFF), later, data.sellers)
     assert np.allclose(in_pandas(again, "transaction_id").probability, scored.probability, 1e-9, 0)
@@ -63,7 +64,8 @@ def test_refund_estimates_beat_the_mean_and_ignore_the_answer(spark, data):
     altered = altered_from(data.ledger, CUTOFF, refund_amount=50, status="On Hold", net_payout=1)
     later = altered.where(F.col("transaction_date") >= CUTOFF)
     again = refunds.score(refunds.train(altered, data.sellers, CUTOFF), later, data.sellers)
-    assert np.allclose(in_pandas(again, "transaction_id").expected_share, scored.expected_share, 1e-9, 0)
+    rescored = in_pandas(again, "transaction_id")
+    assert np.allclose(rescored.expected_share, scored.expected_share, 1e-9, 0)
 
 
 @pytest.mark.parametrize(
@@ -80,7 +82,8 @@ def test_a_model_with_next_to_nothing_to_learn_still_scores_odd_sales(tables, hi
 
 def test_refund_shares_are_limited_to_the_value_of_the_sale(tables):
     refunded = {"NONE": None, "PART": 25, "MORE": 150, "BACK": -5}
-    ledger = tables.ledger(*(sale(i, refund_amount=r) for i, r in refunded.items()), sale("0", gmv=0))
+    sales = [sale(name, refund_amount=refund) for name, refund in refunded.items()]
+    ledger = tables.ledger(*sales, sale("FREE", gmv=0))
     sellers = tables.sellers()
     scored = refunds.score(refunds.train(ledger, sellers, CUTOFF), ledger, sellers)
     shares = by_key(scored, "transaction_id", "actual_share")
@@ -157,7 +160,8 @@ def test_segments_are_tight_and_built_on_the_stated_features(spark, data):
     stated = connect(data.path).execute(
         """SELECT ln(count(*)), ln(1 + greatest(avg(gmv), 0)), avg(if(refund_amount > 0, 1, 0)),
                   avg(if(status = 'Discrepancy', 1, 0)), avg(if(status = 'On Hold', 1, 0))
-           FROM payout_ledger JOIN sellers USING (seller_id) GROUP BY seller_id ORDER BY seller_id"""
+           FROM payout_ledger JOIN sellers USING (seller_id)
+           GROUP BY seller_id ORDER BY seller_id"""
     )
     assert np.allclose(features, stated.fetchall())
     points = ((features - features.mean()) / features.std(ddof=0)).to_numpy()

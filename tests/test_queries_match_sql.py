@@ -1,8 +1,5 @@
 """Every ready-made query that SQL can state, against that SQL."""
 
-import importlib
-import inspect
-import pkgutil
 import re
 from importlib.resources import files
 
@@ -20,13 +17,10 @@ UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPyth
 
 
 def queries_with_sql():
-    for listed in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        module = importlib.import_module(listed.name)
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            stated_in = SHARED_SQL.get(name, name)
-            has_sql = files(queries).joinpath("sql", f"{stated_in}.sql").is_file()
-            if query.__module__ == module.__name__ and has_sql:
-                yield pytest.param(query, queries.duckdb_sql(stated_in), id=name)
+    for name, query in queries.catalog().items():
+        stated_in = SHARED_SQL.get(name, name)
+        if files(queries).joinpath("sql", f"{stated_in}.sql").is_file():
+            yield pytest.param(query, queries.duckdb_sql(stated_in), id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
@@ -39,5 +33,5 @@ def test_on_the_sample_tables(spark, sample_data, capsys, query, sql):
 
 
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_on_awkward_rows_with_the_plans_of_large_tables(spark, awkward_dir, as_if_large, query, sql):
+def test_on_awkward_rows_planned_as_if_large(spark, awkward_dir, as_if_large, query, sql):
     assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)

@@ -87,7 +87,8 @@ def test_a_failed_draft_changes_nothing(spark, out):
         assert draft.replace("a", spark.range(9)).count() == 9
         raise InterruptedError
     release = folder.current()
-    assert (release.notes, release.read("a").count(), release.read("b").count()) == ({"run": 1}, 1, 2)
+    assert release.notes == {"run": 1}
+    assert (release.read("a").count(), release.read("b").count()) == (1, 2)
 
 
 def test_the_second_of_two_overlapping_writers_is_refused(spark, out):

@@ -54,6 +54,15 @@ def lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Drop the rows whose keys are not in ``wanted``, if that can be done without a shuffle.
+
+    Otherwise all rows stay, so this only saves work ahead of a join that drops them anyway.
+    """
+    wanted = wanted.select(*keys).distinct()
+    return rows.join(F.broadcast(wanted), [*keys], "left_semi") if fits_broadcast(wanted) else rows
+
+
 def _has_heavy_key(rows: DataFrame, keys: list[str]) -> Column:
     """A test for the most frequent keys. The sample steers the spread only, never the result."""
     key_hash = F.xxhash64(*keys)

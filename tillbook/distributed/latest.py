@@ -2,17 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_by(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """One row per key: that with the highest ``version``. Rows tied on it must be copies.
 
-    As an aggregate it runs before the shuffle too, so a task sends on one row per key however many
-    revisions or copies of it there are.
+    Spark applies a rank filter before the shuffle too (a partial ``WindowGroupLimit``), so each
+    task sends on one row per key however many revisions or copies of it there are.
     """
-    values = [name for name in rows.columns if name not in keys]
-    newest = F.max_by(F.struct(*values), F.struct(*version)).alias("_newest")
-    columns = [name if name in keys else f"_newest.{name}" for name in rows.columns]
-    return rows.groupBy(*keys).agg(newest).selectExpr(*columns)
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, version))
+    return rows.withColumn("_nth", F.row_number().over(newest_first)).where("_nth = 1").drop("_nth")

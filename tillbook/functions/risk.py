@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import as_column, percent
-from tillbook.policy import DEFAULT_POLICY, RISK_TIERS, Policy
+from tillbook.policy import DEFAULT_POLICY, DISCREPANCY, ON_HOLD, PENDING, RISK_TIERS, Policy
 
 
 def refund_rate() -> Column:
@@ -12,8 +12,19 @@ def refund_rate() -> Column:
     return percent("total_refunds", "total_gmv")
 
 
+def sale_points(status: Column | str, policy: Policy = DEFAULT_POLICY) -> Column:
+    """The risk points that a single sale earns by its status."""
+    status = as_column(status)
+    return (
+        F.when(status == DISCREPANCY, policy.discrepancy_points)
+        .when(status == ON_HOLD, policy.on_hold_points)
+        .when(status == PENDING, policy.pending_points)
+        .otherwise(0)
+    )
+
+
 def risk_points(policy: Policy = DEFAULT_POLICY) -> Column:
-    """The weighted number of sales that did not go through cleanly."""
+    """The points of all the sales in a row of totals."""
     return (
         F.col("discrepancy_count") * policy.discrepancy_points
         + F.col("on_hold_count") * policy.on_hold_points
@@ -21,10 +32,10 @@ def risk_points(policy: Policy = DEFAULT_POLICY) -> Column:
     )
 
 
-def risk_score(refund_pct: Column | str, policy: Policy = DEFAULT_POLICY) -> Column:
+def risk_score(points: Column, refund_pct: Column | str, policy: Policy = DEFAULT_POLICY) -> Column:
     """Risk points plus a penalty if the refund rate, as rounded for reports, is too high."""
     penalty = F.when(as_column(refund_pct) > policy.high_refund_pct, policy.high_refund_points)
-    return risk_points(policy) + penalty.otherwise(0)
+    return points + penalty.otherwise(0)
 
 
 def risk_tier(score: Column | str, policy: Policy = DEFAULT_POLICY) -> Column:

@@ -144,8 +144,9 @@ def _with_context(weeks: DataFrame) -> DataFrame:
         F.count("*").alias("pace"),
         F.sum("sales").alias("sales_falling_due"),
     )
+    selling = weeks.withColumn("usual", usual).where("usual > 0")
     paces, peers = materialize_all(
-        paces=weeks.withColumn("usual", usual).where("usual > 0").groupBy("week_start").agg(F.expr(pace)),
+        paces=selling.groupBy("week_start").agg(F.expr(pace)),
         peers=weeks.groupBy("peer_group").agg(totals.alias("peers")),
     )
     weeks = lookup(weeks, paces, "week_start", spread_by="seller_id", how="left")

@@ -60,7 +60,7 @@ def watchlist_warning(
 def _views(
     ledger: DataFrame, sellers: DataFrame, cutoff: date, days: int, policy: Policy
 ) -> DataFrame:
-    """Each seller as seen from the cutoff, and from that date ``moved_back`` by a period or more."""
+    """Each seller as seen from the cutoff, and from dates ``moved_back`` by a period or more."""
     ago = F.col("days_ago")
 
     def summed(measure: str, where: Column) -> Column:
@@ -89,7 +89,7 @@ def _views(
 
 
 def _features(usual_rate: float, days: int, policy: Policy) -> list[Column]:
-    """How far the points to be expected lie from the limit, and signs that the seller has stopped."""
+    """How far the expected points lie from the limit, and signs that the seller has stopped."""
     rate = (F.col("past_points") + _PRIOR_SALES * usual_rate) / (F.col("past_sales") + _PRIOR_SALES)
     days_seen = F.greatest("days_trading", F.lit(days / 3))
     recent_pace = F.col("recent_sales") / F.least(days_seen, F.lit(days))

@@ -40,18 +40,20 @@ def forecast_payouts(
         return F.median(plain_day).over(category)
 
     forecast = (level(_RECENT_DAYS) + level(_HISTORY_DAYS)) / 2 * F.coalesce("factor", F.lit(1.0))
+    # There are seven weekday factors, whatever the size of the ledger.
     return (
         days.join(F.broadcast(weekday_factors), "weekday", "left")
         .withColumn("forecast_payout", F.coalesce(forecast, F.lit(0.0)))
         .where("days_ago <= 0")
-        .selectExpr("category", "day AS forecast_date", "forecast_payout", "payout AS actual_payout")
+        .withColumnsRenamed({"day": "forecast_date", "payout": "actual_payout"})
+        .select("category", "forecast_date", "forecast_payout", "actual_payout")
     )
 
 
 def _daily_payouts(
     ledger: DataFrame, sellers: DataFrame, cutoff: date, horizon_days: int
 ) -> DataFrame:
-    """The payout of every day of history and horizon, 0 without sales, for established categories."""
+    """Each established category's payout on every day of history and horizon; 0 without sales."""
     first_day = cutoff - timedelta(days=_HISTORY_DAYS)
     last_day = cutoff + timedelta(days=horizon_days - 1)
     booked = materialize(

@@ -88,10 +88,13 @@ def _value_of(trait: str) -> Column:
 
 
 def _fit_base_rates(examples: DataFrame, traits: Sequence[str]) -> BaseRates:
-    cells = examples.groupBy(*traits).agg(F.expr("avg(label) AS label"), F.expr("count(*) AS weight"))
+    cells = examples.groupBy(*traits).agg(
+        F.avg("label").alias("label"), F.count("*").alias("weight")
+    )
     values = F.array(*(F.concat(F.lit(f"{trait}="), _value_of(trait)) for trait in traits))
     cells = materialize(cells.select("label", "weight", values.alias("values")), "cells")
-    count, hits = cells.agg(or_zero(F.sum("weight")), or_zero(F.expr("sum(label * weight)"))).first()
+    sums = ("coalesce(sum(weight), 0)", "coalesce(sum(label * weight), 0)")
+    count, hits = cells.selectExpr(*sums).first()
     if not 0 < hits < count:
         return BaseRates(math.log((hits + 0.5) / (count - hits + 0.5)), {})
 

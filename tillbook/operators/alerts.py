@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import exceeds
-from tillbook.functions.risk import refund_rate, risk_score, risk_tier
+from tillbook.operators.risk import with_risk
 from tillbook.operators.totals import seller_totals
 from tillbook.policy import CRITICAL, DEFAULT_POLICY, DISCREPANCY, Policy
 
@@ -22,7 +22,7 @@ class Alert:
     action: str
 
 
-# The texts that the operations team's mail filters and tickets rely on.
+# The fixed wording of the three alerts, in the order in which they are raised.
 LARGE_DISCREPANCY = Alert(
     severity="HIGH",
     type="Large Discrepancy",
@@ -52,13 +52,8 @@ def generate_alerts(
 ) -> DataFrame:
     """The alerts that a ledger sets off, in the order given, from a single scan of it."""
     is_large = (F.col("status") == DISCREPANCY) & _is_large(policy)
-    scored = (
-        seller_totals(ledger, sellers.select("seller_id"), large=F.count_if(is_large))
-        .withColumn("refund_rate_pct", refund_rate())
-        .withColumn("risk_score", risk_score("refund_rate_pct", policy))
-        .withColumn("risk_tier", risk_tier("risk_score", policy))
-    )
-    return _raise(scored, alerts, policy)
+    totals = seller_totals(ledger, sellers.select("seller_id"), large=F.count_if(is_large))
+    return _raise(with_risk(totals, policy), alerts, policy)
 
 
 def report_alerts(

@@ -9,7 +9,7 @@ from tillbook.distributed.joins import lookup
 from tillbook.distributed.ordered import running
 from tillbook.functions import settlement as rules
 from tillbook.functions.dates import month_key
-from tillbook.functions.money import TOTAL, or_zero, total
+from tillbook.functions.money import TOTAL, total
 from tillbook.operators.totals import totals_by, with_profile
 from tillbook.policy import (
     DEFAULT_POLICY,
@@ -177,8 +177,12 @@ def monetary_unit_sample(
         return F.call_function("div", position + (interval - start), F.lit(interval))
 
     end = F.col("cumulative_payout")
+    # Exact division is slow, so a generous test in floating point first rules out most sales.
+    reach = (end.cast("double") - float(start)) / float(interval)
+    length, slack = F.col("net_payout").cast("double") / float(interval), (reach + 2) * 1e-14
     return (
-        lined_up.withColumn("cumulative_payout", end.cast(TOTAL))
+        lined_up.where(F.floor(reach + slack) > F.floor(reach - length - slack))
+        .withColumn("cumulative_payout", end.cast(TOTAL))
         .withColumn("hits", points_through(end) - points_through(end - F.col("net_payout")))
         .where("hits > 0")
     )

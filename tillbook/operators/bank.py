@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup
 from tillbook.distributed.ordered import running
-from tillbook.functions.money import TOTAL, or_zero
+from tillbook.functions.money import TOTAL, or_zero, total
 from tillbook.functions.settlement import expected_payout
 from tillbook.operators.totals import with_profile
 from tillbook.policy import RELEASED
@@ -33,6 +33,11 @@ def referenced(payments: DataFrame) -> DataFrame:
     return successful(payments).where("transaction_id IS NOT NULL")
 
 
+def due_payouts(ledger: DataFrame) -> DataFrame:
+    """The sales that the bank should pay: released, and with a positive payout."""
+    return ledger.where(F.col("status").isin(*RELEASED) & (F.col("net_payout") > 0))
+
+
 def paid_by_sale(payments: DataFrame) -> DataFrame:
     """The signed sum of the payments that name each sale, as ``paid_amount``."""
     named = once_each(referenced(payments), "transaction_id", "paid_amount")
@@ -93,6 +98,35 @@ def payment_exceptions(ledger: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def confirm_payouts(payouts: DataFrame, payments: DataFrame, within_days: int = 14) -> DataFrame:
+    """Whether each payout was paid in the ``within_days`` days that start with its sale date.
+
+    It is ``confirmed`` if the payments of those days add up to it, ``missing`` if there are none,
+    and otherwise a ``mismatch``. Payments are summed by day first, so the join stays small for a
+    sale that countless payments name.
+    """
+    paid_days = (
+        once_each(referenced(payments), "transaction_id", "paid_at", "paid_amount")
+        .groupBy("transaction_id", F.to_date("paid_at").alias("paid_on"))
+        .agg(F.sum("paid_amount").alias("paid_amount"), F.min("paid_at").alias("paid_at"))
+    )
+    in_time = F.datediff("paid_on", "transaction_date").between(0, within_days - 1)
+    verdict = (
+        F.when(F.isnull("first_paid_at"), "missing")
+        .when(F.expr("paid_in_time = net_payout"), "confirmed")
+        .otherwise("mismatch")
+    )
+    return (
+        payouts.join(paid_days, "transaction_id", "left")
+        .groupBy("transaction_id", "seller_id", "transaction_date", "net_payout")
+        .agg(
+            total("paid_amount", where=in_time).alias("paid_in_time"),
+            F.min(F.when(in_time, F.col("paid_at"))).alias("first_paid_at"),
+        )
+        .withColumn("confirmation", verdict)
+    )
+
+
 def duplicate_payments(payments: DataFrame, within: timedelta = timedelta(hours=48)) -> DataFrame:
     """Payments that follow one of the same amount for the same sale by at most ``within``.
 

@@ -63,9 +63,8 @@ def column_checksums(tables: Mapping[str, DataFrame]) -> DataFrame:
             count(*) - count({measure}) AS blank_count,
             cast(coalesce(sum({measure}), 0) AS decimal(32,4)) AS checksum)"""
 
-    return _stack(
-        rows.agg(F.array(*(F.expr(figures(column)) for column in rows.schema)).alias("columns")).select(
-            F.lit(name).alias("table_name"), F.inline("columns")
-        )
-        for name, rows in tables.items()
-    )
+    def checksums(name: str, rows: DataFrame) -> DataFrame:
+        columns = rows.selectExpr(f"array({', '.join(map(figures, rows.schema))}) AS columns")
+        return columns.select(F.lit(name).alias("table_name"), F.inline("columns"))
+
+    return _stack(checksums(name, rows) for name, rows in tables.items())

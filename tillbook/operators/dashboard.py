@@ -81,9 +81,10 @@ def payout_cube(ledger: DataFrame, sellers: DataFrame) -> DataFrame:
         new_sellers=F.expr("count_if(month = first_month)"),
     )
     all_months = F.grouping("month") == 1
+    active_sellers = F.when(all_months, F.sum("new_sellers")).otherwise(F.sum("sellers"))
     cube = cells.cube(*CUBE_DIMENSIONS).agg(
         F.sum("transactions").alias("transactions"),
-        F.when(all_months, F.sum("new_sellers")).otherwise(F.sum("sellers")).alias("active_sellers"),
+        active_sellers.alias("active_sellers"),
         total("total_gmv").alias("total_gmv"),
         total("total_commission").alias("total_commission"),
         total("total_net_payout").alias("total_net_payout"),

@@ -51,7 +51,7 @@ def monthly_refund_rate(ledger: DataFrame) -> DataFrame:
 
 
 def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
-    """How each month moved between two monthly summaries. A month absent from one counts 0 there."""
+    """How each month moved between two monthly summaries; it counts 0 where it is absent."""
     return (
         before.alias("old")
         .join(after.alias("new"), "month", "full")

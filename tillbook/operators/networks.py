@@ -63,7 +63,9 @@ def retry_chains(payments: DataFrame) -> DataFrame:
 
     parent_times = parents.selectExpr("payment_id AS retry_of", "paid_at AS parent_at")
     links = lookup(retries, parent_times, "retry_of", spread_by="payment_id")
-    links = links.where("parent_at < paid_at").selectExpr("payment_id AS node", "retry_of AS parent")
+    links = links.where("parent_at < paid_at").selectExpr(
+        "payment_id AS node", "retry_of AS parent"
+    )
 
     is_paid = F.col("outcome") == PAID
     descendants = (

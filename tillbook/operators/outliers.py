@@ -1,6 +1,7 @@
 """Sales of implausible value, found by repeated trimming of each category's log values."""
 
 import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ def gmv_outliers(ledger: DataFrame, sellers: DataFrame, deviations: float = 3.0)
     peers = F.struct("category").alias("peers")
     x = F.log("gmv").alias("x")
     sales = with_profile(ledger.where("gmv > 0"), sellers, "category")
-    prices = materialize(sales.groupBy("category", "gmv").count().select(peers, x, "count"), "prices")
+    histogram = sales.groupBy("category", "gmv").count()
+    prices = materialize(histogram.select(peers, x, "count"), "prices")
 
     limits = prices.groupBy("peers").agg(
         F.expr("sum(x * count) / sum(count) AS mean"),
@@ -39,10 +41,8 @@ def gmv_outliers(ledger: DataFrame, sellers: DataFrame, deviations: float = 3.0)
         if limits.isEmpty():
             break
 
-    steps = history[0]
-    for later in history[1:]:
-        steps = steps.unionByName(later)
-    steps = steps.groupBy("peers").agg(
+    all_limits = reduce(DataFrame.unionByName, history)
+    steps = all_limits.groupBy("peers").agg(
         F.expr("max(low) AS low"),
         F.expr("min(high) AS high"),
         F.expr("sort_array(collect_list(struct(round_no, low, high))) AS steps"),

@@ -22,10 +22,11 @@ def commission_at_sale_time(
     stated = feed.select("transaction_id", "revision", "seller_id", "transaction_date", "gmv")
     sales = latest_revisions(stated).where(rejection_reason().isNull())
     calendars = tier_calendars(sellers, updates)
+    last_change = F.expr("get(filter(tier_changes, change -> change.day <= transaction_date), 0)")
     by_register = commission_amount("gmv", commission_rate("register_tier", policy))
     return (
         with_profile(sales, calendars, "register_tier", "tier_changes", how="left")
-        .withColumn("change", F.expr("get(filter(tier_changes, c -> c.day <= transaction_date), 0)"))
+        .withColumn("change", last_change)
         .withColumn("tier_at_sale", F.expr("if(change IS NULL, register_tier, change.tier)"))
         .withColumn("commission_rate", commission_rate("tier_at_sale", policy))
         .withColumn("commission_amount", commission_amount("gmv", "commission_rate"))

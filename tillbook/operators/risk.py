@@ -7,7 +7,7 @@ from tillbook.distributed.joins import lookup
 from tillbook.functions.dates import quarter_key
 from tillbook.functions.money import or_zero, percent
 from tillbook.functions.risk import refund_rate, risk_points, risk_score, risk_tier
-from tillbook.operators.totals import seller_totals
+from tillbook.operators.totals import seller_totals, totals_by
 from tillbook.policy import DEFAULT_POLICY, RISK_TIERS, Policy
 from tillbook.sources.scratch import materialize
 
@@ -15,6 +15,21 @@ INACTIVE = "Inactive"
 UNRATED = "Unrated"
 
 
+def with_risk(
+    totals: DataFrame, policy: Policy = DEFAULT_POLICY, points: Column | None = None
+) -> DataFrame:
+    """Add ``refund_rate_pct``, ``risk_score`` and ``risk_tier`` to rows of totals.
+
+    The status points come from the totals' own counts, unless they are given.
+    """
+    points = risk_points(policy) if points is None else points
+    return (
+        totals.withColumn("refund_rate_pct", refund_rate())
+        .withColumn("risk_score", risk_score(points, "refund_rate_pct", policy))
+        .withColumn("risk_tier", risk_tier("risk_score", policy))
+    )
+
+
 def risk_tier_breakdown(reconciled: DataFrame) -> DataFrame:
     """The number of sellers in each risk tier, fullest first; an empty tier shows 0."""
     counts = [
@@ -63,15 +78,14 @@ def rolling_risk(
         .withColumn("day_number", F.unix_date("transaction_date"))
         .withColumn("total_refunds", or_zero("total_refunds"))
         .withColumns({name: trailing(name) for name in (*counts, "total_gmv", "total_refunds")})
-        .withColumn("refund_rate_pct", refund_rate())
-        .withColumn("risk_score", risk_score("refund_rate_pct", policy))
+        .transform(with_risk, policy)
         .select(
             "seller_id",
             "transaction_date",
             F.col("transactions").alias("total_txns"),
             "refund_rate_pct",
             "risk_score",
-            risk_tier("risk_score", policy).alias("risk_tier"),
+            "risk_tier",
         )
     )
 
@@ -84,7 +98,6 @@ def tier_migration(
     A seller is Inactive in a quarter without sales, and Unrated above the policy's ceiling.
     """
     quarter = F.trunc("transaction_date", "quarter").alias("quarter")
-    tier = F.coalesce(risk_tier("score", policy), F.lit(UNRATED))
     by_quarter = Window.partitionBy("seller_id").orderBy("quarter")
     before, after = F.add_months("quarter", -3), F.add_months("quarter", 3)
     tier_before = F.when(
@@ -92,8 +105,8 @@ def tier_migration(
     )
     active = (
         seller_totals(ledger, sellers.select("seller_id"), quarter)
-        .withColumn("score", risk_score(refund_rate(), policy))
-        .select("seller_id", "quarter", tier.alias("to_tier"))
+        .transform(with_risk, policy)
+        .select("seller_id", "quarter", F.coalesce("risk_tier", F.lit(UNRATED)).alias("to_tier"))
         .withColumns(
             {
                 "from_tier": tier_before.otherwise(INACTIVE),
@@ -108,13 +121,13 @@ def tier_migration(
         F.lit(INACTIVE).alias("to_tier"),
     )
     moves = F.when(F.col("stays"), F.array(arrival)).otherwise(F.array(arrival, departure))
-    span = ledger.selectExpr("struct(min(transaction_date) AS first, max(transaction_date) AS last)")
+    span = totals_by(ledger).select(F.struct("first_date", "last_date"))
     return (
         active.select(F.inline(moves))
         .groupBy("quarter", "from_tier", "to_tier")
         .agg(F.count("*").alias("sellers"))
         .withColumn("span", span.scalar())
-        .where("quarter > span.first AND quarter <= span.last")
+        .where("quarter > span.first_date AND quarter <= span.last_date")
         .select(quarter_key("quarter").alias("to_quarter"), "from_tier", "to_tier", "sellers")
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.distributed.ordered import running
 from tillbook.functions.dates import quarter_key
 from tillbook.functions.money import TOTAL, or_zero, percent, total
-from tillbook.functions.risk import refund_rate, risk_score, risk_tier
+from tillbook.operators.risk import with_risk
 from tillbook.operators.totals import mean_commission_pct, seller_totals, totals_by
 from tillbook.policy import DEFAULT_POLICY, ON_HOLD, Policy
 from tillbook.sources.scratch import materialize
@@ -31,12 +31,8 @@ PROFILE_COLUMNS = (
 def reconcile(ledger: DataFrame, sellers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every registered seller with sales, with its totals, risk score and tier, in no order."""
     return (
-        seller_totals(ledger, sellers)
-        .withColumns(
-            {"avg_commission_pct": mean_commission_pct(), "refund_rate_pct": refund_rate()}
-        )
-        .withColumn("risk_score", risk_score("refund_rate_pct", policy))
-        .withColumn("risk_tier", risk_tier("risk_score", policy))
+        with_risk(seller_totals(ledger, sellers), policy)
+        .withColumn("avg_commission_pct", mean_commission_pct())
         .selectExpr(
             "seller_id",
             "seller_name",

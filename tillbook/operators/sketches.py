@@ -65,7 +65,7 @@ def discrepancy_leaders(
     counters = math.ceil(8 / tolerance)
     listed_share = min_share - tolerance / 2
     most_listed = min(math.ceil(1 / (min_share - tolerance)), counters)
-    leaders = F.call_function("approx_top_k", F.col("seller_id"), F.lit(most_listed), F.lit(counters))
+    leaders = F.expr(f"approx_top_k(seller_id, {most_listed}, {counters})")
     return (
         ledger.where((F.col("status") == DISCREPANCY) & F.isnotnull("seller_id"))
         .groupBy("month")

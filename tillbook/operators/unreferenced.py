@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.distributed.joins import lookup
 from tillbook.distributed.ordered import running
 from tillbook.functions.money import MONEY
-from tillbook.operators.bank import once_each, referenced, successful
-from tillbook.policy import RELEASED
+from tillbook.operators.bank import due_payouts, once_each, referenced, successful
 from tillbook.sources.scratch import materialize
 
 
@@ -18,7 +17,7 @@ def unreferenced(payments: DataFrame) -> DataFrame:
 
 def narrated_id() -> Column:
     """The first sale id in a payment's narration, in upper case; null if there is none."""
-    return F.upper(F.regexp_substr("narration", F.lit("[Tt][Xx][Nn][0-9]+")))
+    return F.concat(F.lit("TXN"), F.regexp_substr("narration", F.lit("(?<=[Tt][Xx][Nn])[0-9]+")))
 
 
 def never_paid(ledger: DataFrame, payments: DataFrame) -> DataFrame:
@@ -29,8 +28,7 @@ def never_paid(ledger: DataFrame, payments: DataFrame) -> DataFrame:
 
 def open_sales(ledger: DataFrame, payments: DataFrame) -> DataFrame:
     """The released, positive payouts to a seller that no successful payment names."""
-    due = ledger.where(F.col("status").isin(*RELEASED))
-    return never_paid(due.where("net_payout > 0 AND seller_id IS NOT NULL"), payments).select(
+    return never_paid(due_payouts(ledger).where("seller_id IS NOT NULL"), payments).select(
         "seller_id", "transaction_date", "transaction_id", "net_payout"
     )
 
@@ -48,8 +46,8 @@ def trace_payments(ledger: DataFrame, payments: DataFrame, max_delay_days: int =
     lost = unreferenced(payments).withColumns(
         {"narrated_id": narrated_id(), "paid_on": F.to_date("paid_at")}
     )
-    lost = materialize(once_each(lost, "seller_id", "paid_amount", "paid_on", "narrated_id"), "lost")
     price = ["seller_id", "paid_amount"]
+    lost = materialize(once_each(lost, *price, "paid_on", "narrated_id"), "lost")
     sales = ledger.withColumnRenamed("net_payout", "paid_amount")
 
     named = sales.selectExpr("transaction_id AS narrated_id", "true AS is_named").join(

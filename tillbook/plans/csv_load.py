@@ -16,12 +16,17 @@ REJECTED_LINES = KeyedTable("rejected_lines", keys=("line_id",), version=("line_
 def load_delivery(
     spark: SparkSession, lines_at: str, layout: CsvLayout, output_dir: str
 ) -> DataFrame:
-    """Merge a delivery into the layout's table in ``output_dir``, and return that table.
+    """``load_lines`` for lines that are stored as a table."""
+    return load_lines(read_table(spark, lines_at, schemas.CSV_LINES), layout, output_dir)
+
+
+def load_lines(lines: DataFrame, layout: CsvLayout, output_dir: str) -> DataFrame:
+    """Merge delivered lines into the layout's table in ``output_dir``, and return that table.
 
     Of several sound lines for one key the last delivered wins, also across deliveries, so loading
     one again changes nothing. Refused lines go to ``rejected_lines`` with file, text and reason.
     """
-    lines = read_table(spark, lines_at, schemas.CSV_LINES)
+    spark = lines.sparkSession
     parsed = materialize(parse_lines(lines, layout), "parsed-lines")
     table = KeyedTable(layout.table, keys=(layout.key,), version=("line_id",))
     with OutputFolder(spark, output_dir).publishing() as draft:

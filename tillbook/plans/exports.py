@@ -1,15 +1,18 @@
 """CSV exports of the stored tables and of the dashboard's views."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.distributed.actions import run_together
 from tillbook.operators import categories, dashboard, discrepancies, monthly
 from tillbook.operators.sellers import seller_reconciliation
 from tillbook.operators.totals import totals_by
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.sources import schemas
-from tillbook.sources.publishing import OutputFolder
+from tillbook.sources.files import rows_per_file
+from tillbook.sources.publishing import Draft, OutputFolder
 from tillbook.sources.scratch import materialize_all
 from tillbook.sources.tables import LEDGER_TABLE, SELLERS_TABLE, read_table
 
@@ -30,7 +33,12 @@ def export_tables(
         LEDGER_TABLE: read_table(spark, ledger_at, schemas.LEDGER),
         SELLERS_TABLE: read_table(spark, sellers_at, schemas.SELLERS),
     }
-    return export_views(spark, tables, export_dir)
+
+    def export(draft: Draft, table: str) -> DataFrame:
+        return draft.replace_csv(table, tables[table], rows_per_file(spark, tables[table].count()))
+
+    with OutputFolder(spark, export_dir).publishing() as draft:
+        return dict(zip(tables, run_together(spark, *(partial(export, draft, t) for t in tables))))
 
 
 def export_dashboard(

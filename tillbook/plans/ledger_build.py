@@ -36,13 +36,7 @@ def build_ledger(
     the reason for each, ``control_totals`` and, unless turned off, ``payout_ledger_csv`` and
     ``sellers_csv``. A run that stops midway changes nothing.
     """
-    feed = read_table(spark, feed_at, schemas.FEED)
-    sellers = read_table(spark, sellers_at, schemas.SELLERS)
-    sales, _ = run_together(
-        spark,
-        lambda: materialize(settlement.latest_revisions(feed), "sales"),
-        lambda: require_unique_sellers(sellers),
-    )
+    sales, sellers = read_sales_to_settle(spark, feed_at, sellers_at)
     settled = settlement.settle(sales, sellers, policy)
     ledger = settled.select(*schemas.LEDGER.names)
     copies = {LEDGER_COPY: ledger, SELLERS_COPY: sellers} if csv_copies else {}
@@ -57,6 +51,20 @@ def build_ledger(
         return draft.replace(CONTROL_TABLE, _stored_totals(draft, settled))
 
 
+def read_sales_to_settle(
+    spark: SparkSession, feed_at: str, sellers_at: str
+) -> tuple[DataFrame, DataFrame]:
+    """The feed's last revisions, worked out once for all their uses, and the checked register."""
+    feed = read_table(spark, feed_at, schemas.FEED)
+    sellers = read_table(spark, sellers_at, schemas.SELLERS)
+    sales, _ = run_together(
+        spark,
+        lambda: materialize(settlement.latest_revisions(feed), "sales"),
+        lambda: require_unique_sellers(sellers),
+    )
+    return sales, sellers
+
+
 def replace_tables(draft: Draft, ledger: DataFrame, sellers: DataFrame) -> None:
     """Replace both stored tables whole. The ledger is split by month, so period filters prune."""
     run_together(

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.distributed.actions import run_together
+from tillbook.distributed.joins import narrow_to
 from tillbook.operators import settlement
-from tillbook.operators.controls import require_unique_sellers
 from tillbook.operators.monthly import monthly_payout_summary, restatement
-from tillbook.plans.ledger_build import CONTROL_TABLE, LEDGER_COPY
+from tillbook.plans.ledger_build import CONTROL_TABLE, LEDGER_COPY, read_sales_to_settle
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.sources import schemas
 from tillbook.sources.publishing import OutputFolder, Release
@@ -26,26 +26,35 @@ class LedgerMerge:
     before: Release
     after: Release
     changes: DataFrame
+    months: list[str]
 
     def ledger(self) -> DataFrame:
         """The merged ledger, with each row's ``merge_action``: inserted, updated or kept."""
         actions = self.changes.select("transaction_id", "merge_action")
-        merged = self.after.read(LEDGER_TABLE).join(actions, "transaction_id", "left")
-        return merged.fillna({"merge_action": "kept"})
+        merged, touched = self.after.read(LEDGER_TABLE), F.col("month").isin(self.months)
+        return (
+            merged.where(touched)
+            .join(actions, "transaction_id", "left")
+            .unionByName(merged.where(~touched), allowMissingColumns=True)
+            .fillna({"merge_action": "kept"})
+        )
 
     def restatement(self) -> DataFrame:
         """How each month's volume and payout moved."""
         return restatement(_summary_of(self.before), _summary_of(self.after))
 
 
-def store_ledger(spark: SparkSession, ledger_at: str, books_dir: str) -> None:
-    """Start the books from an existing ledger: a copy partitioned by month, and its summary."""
+def store_ledger(
+    spark: SparkSession, ledger_at: str, books_dir: str, *, keep_summary: bool = True
+) -> None:
+    """Start the books from an existing ledger: a copy split by month, and ``monthly_summary``."""
     ledger = read_table(spark, ledger_at, schemas.LEDGER)
+    summary = {SUMMARY_TABLE: monthly_payout_summary(ledger)} if keep_summary else {}
     with OutputFolder(spark, books_dir).publishing(from_scratch=True) as draft:
         run_together(
             spark,
             lambda: draft.replace_partitions(LEDGER_TABLE, ledger, "month"),
-            lambda: draft.replace(SUMMARY_TABLE, monthly_payout_summary(ledger)),
+            lambda: draft.replace_all(summary),
         )
 
 
@@ -54,40 +63,39 @@ def merge_feed(
     feed_at: str,
     sellers_at: str,
     books_dir: str,
+    *,
+    keep_summary: bool = True,
     policy: Policy = DEFAULT_POLICY,
 ) -> LedgerMerge:
     """Settle a feed into books that ``store_ledger`` or ``build_ledger`` began.
 
     A settled sale replaces the ledger row with its id, or is added. A rejected one goes to
-    ``rejected_sales`` and leaves its ledger row alone. Only the months that gain, lose or change a
-    sale are rewritten and summarised again, and all three tables change in one release.
+    ``rejected_sales`` and leaves its ledger row alone. Only the months that the feed's sales enter
+    or leave are rewritten and, with ``keep_summary``, summarised again. It all happens in one
+    release, which drops what is now out of date: a build's CSV copy and control totals, and a
+    summary that is not kept.
     """
-    feed = read_table(spark, feed_at, schemas.FEED)
-    sellers = read_table(spark, sellers_at, schemas.SELLERS)
     books = OutputFolder(spark, books_dir)
     before = books.current()
+    sales, sellers = read_sales_to_settle(spark, feed_at, sellers_at)
+    settled = settlement.settle(sales, sellers, policy).select(*schemas.LEDGER.names)
     with books.publishing() as draft:
-        ledger, summary = draft.read(LEDGER_TABLE), _summary_of(draft)
-        for outdated in (LEDGER_COPY, CONTROL_TABLE):
-            draft.tables.pop(outdated, None)
-        sales, _ = run_together(
-            spark,
-            lambda: materialize(settlement.latest_revisions(feed), "sales"),
-            lambda: require_unique_sellers(sellers),
-        )
-        settled = settlement.settle(sales, sellers, policy).select(*schemas.LEDGER.names)
+        ledger = draft.read(LEDGER_TABLE)
+        booked = narrow_to(ledger, sales, "transaction_id")
         changes, _ = run_together(
             spark,
-            lambda: materialize(_locate(settled, ledger), "changes"),
+            lambda: materialize(_locate(settled, booked), "changes"),
             lambda: QUARANTINE.merge(draft, settlement.rejected(sales)),
         )
         months = _touched_months(changes)
         touched = F.col("month").isin(months)
-        staying = ledger.where(touched).join(changes, "transaction_id", "left_anti")
-        merged = draft.replace_partitions(LEDGER_TABLE, staying.unionByName(settled), "month", months)
-        restated = monthly_payout_summary(merged.where(touched))
-        draft.replace(SUMMARY_TABLE, summary.where(~touched).unionByName(restated))
-    return LedgerMerge(before, books.current(), changes)
+        rows = ledger.where(touched).join(changes, "transaction_id", "left_anti").union(settled)
+        merged = draft.replace_partitions(LEDGER_TABLE, rows, "month", months)
+        draft.withdraw(LEDGER_COPY, CONTROL_TABLE, SUMMARY_TABLE)
+        if keep_summary:
+            restated = monthly_payout_summary(merged.where(touched))
+            draft.replace(SUMMARY_TABLE, _summary_of(before).where(~touched).union(restated))
+    return LedgerMerge(before, books.current(), changes, months)
 
 
 def _summary_of(books: Release) -> DataFrame:

@@ -41,7 +41,7 @@ def prepare_sql(ledger: DataFrame, sellers: DataFrame) -> None:
 def run_sql(
     ledger: DataFrame, sellers: DataFrame, text: str, args: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Answer one statement. Pass values as ``args`` for its ``:name`` markers, never in the text."""
+    """Answer one statement. Pass values as ``args`` for its ``:name`` markers, not in the text."""
     prepare_sql(ledger, sellers)
     return ledger.sparkSession.sql(text, args=dict(args or {}))
 
@@ -69,4 +69,5 @@ def run_query_bank(
     with OutputFolder(spark, output_dir).publishing() as draft:
         saved = draft.replace_all(results, fmt)
     numbered = enumerate(STANDING_STATEMENTS.items(), start=1)
-    return batch_controls("statement_no", {n: (saved[name], sum_of) for n, (name, sum_of) in numbered})
+    controlled = {number: (saved[name], amount) for number, (name, amount) in numbered}
+    return batch_controls("statement_no", controlled)

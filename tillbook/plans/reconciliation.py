@@ -67,16 +67,21 @@ def run_reconciliation(
     report_dir: str,
     threshold: Decimal | float = 0,
     *,
+    months: tuple[str, str] | None = None,
     fmt: str = "parquet",
     policy: Policy = DEFAULT_POLICY,
     notes: dict[str, Any] | None = None,
 ) -> Report:
-    """Reconcile the whole ledger and replace the report in ``report_dir``, all four sections or none.
+    """Reconcile the ledger and replace the report in ``report_dir``, all four sections or none.
 
-    Only discrepancies larger than ``threshold`` are listed. ``fmt`` is ``parquet`` or ``csv``.
-    A repeated seller id raises ``RepeatedSeller`` before any section is written.
+    Only discrepancies larger than ``threshold`` are listed. Risk scores are counts that grow with
+    time, so ``months`` can name the first and last booking month to cover; the default is all.
+    ``fmt`` is ``parquet`` or ``csv``. A repeated seller id raises ``RepeatedSeller`` before any
+    section is written.
     """
     ledger = read_table(spark, ledger_at, schemas.LEDGER)
+    if months:
+        ledger = ledger.where(ledger.month.between(*months))
     sellers = read_table(spark, sellers_at, schemas.SELLERS)
     # Three of the sections follow from these totals, so they share one scan of the ledger.
     totals, _ = run_together(

@@ -1,17 +1,13 @@
 -- Every sale of a registered seller that is in discrepancy status, largest impact first.
--- Each seller's sales are dealt into eight lanes, so the largest seller does not fill one task.
+-- Where the register is too large to broadcast, adaptive execution splits a hot seller's partition.
 WITH flagged AS (
   SELECT *,
          if(discrepancy_amount > 0, 'Overpayment', 'Underpayment') AS discrepancy_type,
-         abs(discrepancy_amount) AS abs_impact,
-         pmod(hash(transaction_id), 8) AS lane
+         abs(discrepancy_amount) AS abs_impact
   FROM payout_ledger
   WHERE status = 'Discrepancy'
-),
-profiles AS (
-  SELECT seller_id, seller_name, tier, explode(sequence(0, 7)) AS lane FROM sellers
 )
 SELECT transaction_id, seller_id, seller_name, tier, month, gmv, net_payout,
        discrepancy_amount, discrepancy_type, abs_impact
-FROM flagged JOIN profiles USING (seller_id, lane)
+FROM flagged JOIN sellers USING (seller_id)
 ORDER BY abs_impact DESC NULLS LAST, transaction_id

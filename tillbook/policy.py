@@ -1,8 +1,10 @@
 """The marketplace's business rules as values: statuses, rates, risk weights and alert limits."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from decimal import Decimal
+from typing import Self
 
 # Payout statuses of a ledger row.
 PROCESSED = "Processed"
@@ -62,7 +64,7 @@ class Policy:
 
     def __post_init__(self) -> None:
         for rate in (*self.commission_rates.values(), self.standard_rate):
-            if not isinstance(rate, Decimal) or not 0 <= rate <= 1 or rate != round(rate, 4):
+            if not isinstance(rate, Decimal | int) or not 0 <= rate <= 1 or rate != round(rate, 4):
                 raise ValueError(f"a rate is a Decimal from 0 to 1 with up to 4 places: {rate!r}")
         if min(self.discrepancy_points, self.on_hold_points, self.pending_points) < 0:
             raise ValueError("risk points cannot be negative")
@@ -70,5 +72,10 @@ class Policy:
         if not low < medium < high or (self.risk_ceiling is not None and self.risk_ceiling <= high):
             raise ValueError("the tops of the risk tiers must rise from Low to Critical")
 
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        """The default policy, but for the attributes that a JSON object sets."""
+        return cls(**json.loads(text, parse_float=Decimal))
+
 
 DEFAULT_POLICY = Policy()

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import pricing, settlement
-from tillbook.plans import ledger_merge
 from tillbook.plans.ledger_build import build_ledger
+from tillbook.plans.ledger_merge import LedgerMerge, merge_feed, store_ledger
 from tillbook.plans.period_close import close_period
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import DataFolder
@@ -66,15 +66,16 @@ def settle_and_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.section("category_performance").drop("avg_commission_pct", "refund_rate_pct")
 
 
-def _merge_into_copy(spark: SparkSession, data_dir: str) -> ledger_merge.LedgerMerge:
+def _merge_into_copy(spark: SparkSession, data_dir: str, *, keep_summary: bool) -> LedgerMerge:
     data, books_dir = DataFolder(spark, data_dir), scratch_folder(spark, "books")
-    ledger_merge.store_ledger(spark, data.location("payout_ledger"), books_dir)
-    return ledger_merge.merge_feed(spark, *data.locations("raw_transactions", "sellers"), books_dir)
+    store_ledger(spark, data.location("payout_ledger"), books_dir, keep_summary=keep_summary)
+    inputs = data.locations("raw_transactions", "sellers")
+    return merge_feed(spark, *inputs, books_dir, keep_summary=keep_summary)
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into a stored copy of the ledger; every row, with what happened to it."""
-    merged = _merge_into_copy(spark, data_dir).ledger()
+    merged = _merge_into_copy(spark, data_dir, keep_summary=False).ledger()
     return merged.select(
         "transaction_id",
         "seller_id",
@@ -89,7 +90,7 @@ def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored monthly summary up to date with the feed; how each month moved."""
-    return _merge_into_copy(spark, data_dir).restatement()
+    return _merge_into_copy(spark, data_dir, keep_summary=True).restatement()
 
 
 def commission_at_sale_time(spark: SparkSession, data_dir: str) -> DataFrame:

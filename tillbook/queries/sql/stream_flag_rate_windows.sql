@@ -1,5 +1,6 @@
 WITH placed AS (
-  SELECT *, time_bucket(INTERVAL 6 HOURS, sent_at) - to_hours(unnest([0, 6, 12, 18])) AS window_start
+  SELECT *,
+         time_bucket(INTERVAL 6 HOURS, sent_at) - to_hours(unnest([0, 6, 12, 18])) AS window_start
   FROM (SELECT DISTINCT * FROM raw_transactions WHERE revision = 1)
 )
 SELECT window_start, payment_method,

@@ -1,5 +1,6 @@
+-- Each table gets one extra row that is not counted, so that an empty one lists its columns too.
 WITH measured AS (
-  SELECT 'payout_ledger' AS table_name,
+  SELECT 'payout_ledger' AS table_name, counted,
          unnest(map_entries(MAP {
            'transaction_id': nullif(length(transaction_id), 0),
            'seller_id': nullif(length(seller_id), 0),
@@ -14,9 +15,9 @@ WITH measured AS (
            'net_payout': net_payout,
            'status': nullif(length(status), 0),
            'payment_method': nullif(length(payment_method), 0)})) AS cell
-  FROM payout_ledger
+  FROM (SELECT *, true AS counted FROM payout_ledger UNION ALL BY NAME SELECT NULL AS counted)
   UNION ALL
-  SELECT 'sellers',
+  SELECT 'sellers', counted,
          unnest(map_entries(MAP {
            'seller_id': nullif(length(seller_id), 0),
            'seller_name': nullif(length(seller_name), 0),
@@ -24,12 +25,12 @@ WITH measured AS (
            'tier': nullif(length(tier), 0),
            'region': nullif(length(region), 0),
            'onboarding_date': onboarding_date - DATE '1970-01-01'}))
-  FROM sellers
+  FROM (SELECT *, true AS counted FROM sellers UNION ALL BY NAME SELECT NULL AS counted)
 )
 SELECT table_name,
        cell.key AS column_name,
-       count(*) AS row_count,
-       count(*) - count(cell.value) AS blank_count,
+       count(counted) AS row_count,
+       count(counted) - count(cell.value) AS blank_count,
        coalesce(sum(cell.value), 0)::DECIMAL(32, 4) AS checksum
 FROM measured
 GROUP BY ALL

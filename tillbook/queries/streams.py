@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.distributed.actions import run_together
 from tillbook.sources import schemas
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import DataFolder
@@ -16,8 +17,9 @@ from tillbook.streaming import (
 from tillbook.streaming.sources import replay
 
 
-def _replayed(data: DataFolder, table: str) -> DataFrame:
-    return replay(data.spark, data.location(table), schemas.BY_TABLE_NAME[table])
+def _replayed(data: DataFolder, table: str, *columns: str) -> DataFrame:
+    schema = schemas.BY_TABLE_NAME[table]
+    return replay(data.spark, data.location(table), schemas.only(schema, *columns or schema.names))
 
 
 def stream_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,14 +58,15 @@ def stream_discrepancy_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_flag_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of flagged new sales per payment method, over sliding 24-hour periods."""
     data, output_dir = DataFolder(spark, data_dir), scratch_folder(spark, "flag-rates")
-    flag_rates.start_flag_rates(_replayed(data, "raw_transactions"), output_dir).awaitTermination()
+    feed = _replayed(data, "raw_transactions", *flag_rates.FEED_COLUMNS)
+    flag_rates.start_flag_rates(feed, output_dir).awaitTermination()
     return flag_rates.read_flag_rates(spark, output_dir)
 
 
 def stream_seller_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every seller's live risk score, with the date on which it reached the watchlist."""
     data, output_dir = DataFolder(spark, data_dir), scratch_folder(spark, "live-risk")
-    ledger = _replayed(data, "payout_ledger")
+    ledger = _replayed(data, "payout_ledger", *seller_risk.LEDGER_COLUMNS)
     seller_risk.start_seller_risk(ledger, data.sellers, output_dir).awaitTermination()
     return seller_risk.read_seller_risk(spark, output_dir)
 
@@ -71,6 +74,10 @@ def stream_seller_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_payment_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which released payouts the bank paid in full within fourteen days."""
     data, output_dir = DataFolder(spark, data_dir), scratch_folder(spark, "confirmations")
-    ledger, payments = _replayed(data, "payout_ledger"), _replayed(data, "bank_payments")
+    ledger, payments = run_together(
+        spark,
+        lambda: _replayed(data, "payout_ledger", *confirmations.LEDGER_COLUMNS),
+        lambda: _replayed(data, "bank_payments", *confirmations.PAYMENT_COLUMNS),
+    )
     confirmations.start_payment_confirmation(ledger, payments, output_dir).awaitTermination()
     return confirmations.read_confirmations(spark, output_dir)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillbook.sources.files import MOST_ROWS_PER_FILE
+
 # Spark's defaults escape with backslashes and trim spaces, both of which damage seller names.
 _DIALECT = {
     "header": True,
@@ -13,13 +15,13 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose fields may hold line breaks is read by a single task, so none should be huge.
-_RECORDS_PER_FILE = 1_000_000
 
+def write_csv(rows: DataFrame, path: str, file_rows: int = MOST_ROWS_PER_FILE) -> None:
+    """Write a new folder of CSV files in parallel, each with a header and no index column.
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files in parallel, each with a header and no index column."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
+    Fields may hold line breaks, so a file can only be read by one task; ``file_rows`` bounds it.
+    """
+    rows.write.options(**_DIALECT, maxRecordsPerFile=file_rows).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:

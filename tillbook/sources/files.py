@@ -1,9 +1,19 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import math
 import uuid
 
 from pyspark.sql import SparkSession
 
+MOST_ROWS_PER_FILE = 1_000_000
+_FEWEST_ROWS_PER_FILE = 20_000
+
+
+def rows_per_file(spark: SparkSession, rows: int) -> int:
+    """A file size at which all cores share the reading of ``rows`` rows, without tiny files."""
+    files = max(1, min(spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_FILE))
+    return min(math.ceil(rows / files), MOST_ROWS_PER_FILE)
+
 
 class Folder:
     """A folder on HDFS, an object store or the local disk. Names are relative to it."""
@@ -55,10 +65,17 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def make_temporary(self, label: str) -> str:
-        """Create a subfolder with a fresh name, which goes away when the application ends."""
-        name = f"{label}-{uuid.uuid4().hex}"
-        created = self._at(name)
-        self._fs.mkdirs(created)
-        self._fs.deleteOnExit(created)
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A subfolder created under a fresh name, which goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+        self._created = self._at("")
+        self._fs.mkdirs(self._created)
+        self._fs.deleteOnExit(self._created)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._created, True)
+        self._fs.cancelDeleteOnExit(self._created)

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.distributed.actions import run_together
 from tillbook.sources.csv_files import read_csv, write_csv
-from tillbook.sources.files import Folder
+from tillbook.sources.files import MOST_ROWS_PER_FILE, Folder
 
 FORMATS = ("parquet", "csv")
 
@@ -82,12 +82,17 @@ class Draft(Release):
         """Replace a table whole, and return it as read back from its new files."""
         if fmt not in FORMATS:
             raise ValueError(f"format must be one of {FORMATS}, not {fmt!r}")
-        part = _new_part(table)
         if fmt == "csv":
-            write_csv(rows, f"{self.folder.path}/{part}")
-        else:
-            rows.write.parquet(f"{self.folder.path}/{part}")
-        return self._record(table, rows, [part], fmt)
+            return self.replace_csv(table, rows)
+        return self.append(table, rows, replacing=self.parts(table))
+
+    def replace_csv(
+        self, table: str, rows: DataFrame, file_rows: int = MOST_ROWS_PER_FILE
+    ) -> DataFrame:
+        """Replace a table whole with CSV files of at most ``file_rows`` records."""
+        part = _new_part(table)
+        write_csv(rows, f"{self.folder.path}/{part}", file_rows)
+        return self._record(table, rows, [part], "csv")
 
     def replace_all(
         self, tables: Mapping[str, DataFrame], fmt: str = "parquet"
@@ -110,6 +115,8 @@ class Draft(Release):
 
         A named partition for which ``rows`` holds nothing becomes empty.
         """
+        if values is not None and self.tables[table]["partition_by"] != column:
+            raise ValueError(f"{table} in {self.folder.path} is not partitioned by {column}")
         part = _new_part(table)
         rows.write.partitionBy(column).parquet(f"{self.folder.path}/{part}")
         parts = [f"{part}/{n}" for n in self.folder.children(part) if n.startswith(f"{column}=")]
@@ -119,6 +126,11 @@ class Draft(Release):
             parts = kept + parts
         return self._record(table, rows, parts, partition_by=column)
 
+    def withdraw(self, *tables: str) -> None:
+        """Leave tables out of the release, if it has them."""
+        for table in tables:
+            self.tables.pop(table, None)
+
     def _record(
         self,
         table: str,

@@ -103,6 +103,11 @@ BY_TABLE_NAME = {
 }
 
 
+def only(schema: StructType, *columns: str) -> StructType:
+    """Some columns of a layout."""
+    return StructType([schema[name] for name in columns])
+
+
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
 

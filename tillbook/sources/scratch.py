@@ -2,12 +2,14 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.distributed.actions import run_together
-from tillbook.sources.files import Folder
+from tillbook.sources.files import TemporaryFolder
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -21,9 +23,18 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, _shared_folder(spark), f"tillbook-{label}")
+
+
+def _stored_in(folder: TemporaryFolder, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(f"{folder.path}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return Folder(spark, _shared_folder(spark)).make_temporary(f"tillbook-{label}")
+    return _new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -32,10 +43,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage as ``checkpoint()`` does. The copy also has a true size, which join
     planning depends on, and its readers get column pruning and filter pushdown.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_in(_new_folder(rows.sparkSession, label), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a job which never ends leaves no pile."""
+    folder = _new_folder(rows.sparkSession, label)
+    try:
+        yield _stored_in(folder, rows)
+    finally:
+        folder.discard()
 
 
 def materialize_all(**tables: DataFrame) -> list[DataFrame]:

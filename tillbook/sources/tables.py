@@ -1,7 +1,7 @@
 """Reading input tables with their declared schemas.
 
-A location is a Parquet file or folder, or ``<root>/<table>`` for a table that a job has published
-in the output folder ``<root>``.
+A location is a Parquet file or folder, a CSV file or folder whose name ends in ``.csv``, or
+``<root>/<table>`` for a table that a job has published in the output folder ``<root>``.
 """
 
 import posixpath
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.sources import schemas
+from tillbook.sources.csv_files import read_csv
 from tillbook.sources.files import Folder
 from tillbook.sources.keyed import KeyedTable, read_published
 from tillbook.sources.publishing import OutputFolder, Release
@@ -32,18 +33,24 @@ def _published(spark: SparkSession, location: str) -> tuple[Release, str] | None
     return (release, table) if table in release else None
 
 
-def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read a table as ``schema``; raise ``SchemaMismatch`` on a missing or mistyped column.
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read Parquet as ``schema``; raise ``SchemaMismatch`` on a missing or mistyped column.
 
     Spark alone would fill a missing column with nulls, which settlement then takes for zeros.
     """
+    schemas.require_columns(spark.read.parquet(path).schema, schema, path)
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+
+
+def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """Read the table at any kind of location, refusing one that does not fit ``schema``."""
+    location = str(location)
     if published := _published(spark, location):
         stored = read_published(*published)
         schemas.require_columns(stored.schema, schema, location)
-    else:
-        schemas.require_columns(spark.read.parquet(location).schema, schema, location)
-        stored = spark.read.schema(schema).parquet(location)
-    return stored.select(*schema.names)
+        return stored.selectExpr(*schema.names)
+    read = read_csv if location.rstrip("/").endswith(".csv") else read_parquet
+    return read(spark, location, schema)
 
 
 def fingerprint(spark: SparkSession, *locations: str) -> str:

@@ -33,7 +33,8 @@ def start_discrepancy_alerts(
     none. Only revisions with a large flagged error reach the state that remembers copies.
     """
     large = exceeds("discrepancy_amount", policy.large_discrepancy)
-    suspects = feed.where(F.col("is_flagged") & large).dropDuplicates(["transaction_id", "revision"])
+    flagged = feed.where(F.col("is_flagged") & large)
+    suspects = flagged.dropDuplicates(["transaction_id", "revision"])
     tiers = sellers.select("seller_id", "tier")
     alerts = (
         apply_rules(suspects.join(tiers, "seller_id", "left"), policy)

@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.functions.money import TOTAL
-from tillbook.operators.bank import referenced
-from tillbook.policy import RELEASED
+from tillbook.distributed.actions import run_together
+from tillbook.distributed.joins import narrow_to
+from tillbook.operators.bank import confirm_payouts, due_payouts, referenced
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.publishing import Draft, OutputFolder
-from tillbook.sources.scratch import materialize
 from tillbook.streaming.runtime import publish_batches
 
-# A row whose sale has not arrived yet holds the payments that wait for it.
 CONFIRMATIONS = KeyedTable("confirmations", keys=("transaction_id",), version=("batch_id",))
+PAYMENTS = KeyedTable("payments", keys=("payment_id",), version=("paid_at",))
+
+_PAYOUT = ("transaction_id", "seller_id", "transaction_date", "net_payout")
+LEDGER_COLUMNS = (*_PAYOUT, "status")
+PAYMENT_COLUMNS = ("payment_id", "transaction_id", "paid_at", "paid_amount", "outcome")
 
 
 def start_payment_confirmation(
@@ -26,66 +29,29 @@ def start_payment_confirmation(
 ) -> StreamingQuery:
     """Keep ``confirmations`` in ``output_dir`` current with streams of sales and of payments.
 
-    A payout is ``confirmed`` if the payments made in the ``within_days`` days from its sale date
-    add up to it, ``missing`` if there are none, and otherwise a ``mismatch``. Either side may
-    arrive first. Payments are kept as one sum per day, so a sale's row stays small however many
-    payments name it.
+    Each batch judges the payouts that it brings or pays, with ``confirm_payouts``, against all
+    their payments so far. Either side may therefore arrive first, and a copy changes nothing.
     """
-    due = ledger.where(F.col("status").isin(*RELEASED) & (F.col("net_payout") > 0))
-    sales = due.select("transaction_id", "seller_id", "transaction_date", "net_payout")
-    transfers = (
-        referenced(payments)
-        .select("payment_id", "transaction_id", "paid_at", "paid_amount")
-        .dropDuplicates(["payment_id"])
-        .drop("payment_id")
-    )
 
     def update(draft: Draft, batch: DataFrame, batch_id: int) -> None:
-        events = batch
+        payouts = batch.where("payment_id IS NULL").select(*_PAYOUT)
+        arrived = paid = batch.where("payment_id IS NOT NULL").select(*PAYMENT_COLUMNS)
         if CONFIRMATIONS.name in draft:
-            events = materialize(batch, "events")
-            stored = CONFIRMATIONS.read_keys(draft, events)
-            events = events.unionByName(stored.select(*sales.columns, F.inline_outer("paid_days")))
-        rows = _confirm(events, within_days).withColumn("batch_id", F.lit(batch_id))
-        CONFIRMATIONS.merge(draft, rows)
+            payouts = payouts.union(CONFIRMATIONS.read_keys(draft, arrived).select(*_PAYOUT))
+            paid = paid.unionByName(narrow_to(draft.read(PAYMENTS.name), batch, "transaction_id"))
+        judged = confirm_payouts(payouts, paid, within_days).withColumn("batch_id", F.lit(batch_id))
+        run_together(
+            draft.spark,
+            lambda: CONFIRMATIONS.merge(draft, judged),
+            lambda: PAYMENTS.merge(draft, arrived),
+        )
 
-    both = sales.unionByName(transfers, allowMissingColumns=True)
+    sales, transfers = due_payouts(ledger), referenced(payments).select(*PAYMENT_COLUMNS)
+    both = sales.select(*_PAYOUT).unionByName(transfers, allowMissingColumns=True)
     return publish_batches(both, output_dir, update, every=every)
 
 
-def _confirm(events: DataFrame, within_days: int) -> DataFrame:
-    """Fold all that is known of each sale into its one stored row."""
-    sale = [F.max(name).alias(name) for name in ("seller_id", "transaction_date", "net_payout")]
-    paid_day = F.when(F.isnotnull("paid_at"), F.struct("paid_at", "paid_amount"))
-    may_count = F.filter(
-        "paid_days",
-        lambda day: F.isnull("transaction_date")
-        | F.datediff(F.to_date(day.paid_at), "transaction_date").between(0, within_days - 1),
-    )
-    paid = F.aggregate("paid_days.paid_amount", F.lit(0).cast(TOTAL), lambda a, b: (a + b).cast(TOTAL))
-    verdict = (
-        F.when(F.size("paid_days") == 0, "missing")
-        .when(F.col("paid_in_time") == F.col("net_payout"), "confirmed")
-        .otherwise("mismatch")
-    )
-    return (
-        events.groupBy("transaction_id", F.to_date("paid_at"))
-        .agg(
-            *sale,
-            F.min("paid_at").alias("paid_at"),
-            F.sum("paid_amount").cast(TOTAL).alias("paid_amount"),
-        )
-        .groupBy("transaction_id")
-        .agg(*sale, F.collect_list(paid_day).alias("paid_days"))
-        .withColumn("paid_days", may_count)
-        .withColumns({"paid_in_time": paid, "first_paid_at": F.array_min("paid_days.paid_at")})
-        .withColumn("confirmation", verdict)
-    )
-
-
 def read_confirmations(spark: SparkSession, output_dir: str) -> DataFrame:
     """The state of every released payout as of the last batch."""
     rows = CONFIRMATIONS.read(OutputFolder(spark, output_dir).current())
-    return rows.where("transaction_date IS NOT NULL").select(
-        "transaction_id", "seller_id", "net_payout", "paid_in_time", "first_paid_at", "confirmation"
-    )
+    return rows.drop("transaction_date", "batch_id")

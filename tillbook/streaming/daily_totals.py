@@ -10,7 +10,7 @@ from tillbook.operators import settlement
 from tillbook.policy import DEFAULT_POLICY, DISCREPANCY, Policy
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.publishing import Draft, OutputFolder
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialized
 from tillbook.streaming.runtime import publish_batches
 
 TOTALS_TABLE = "daily_totals"
@@ -44,21 +44,21 @@ def start_daily_totals(
     def update(draft: Draft, batch: DataFrame, _: int) -> None:
         assessed = settlement.assess(batch, sellers, policy)
         arrived = assessed.selectExpr("transaction_id", "revision", _SHARE)
-        changes = materialize(_changes(draft, arrived), "changed-sales")
-        run_together(
-            draft.spark,
-            lambda: CONTRIBUTIONS.merge(draft, changes.select("transaction_id", "new.*")),
-            lambda: draft.replace(TOTALS_TABLE, _moved_totals(draft, changes)),
-        )
+        with materialized(_changes(draft, arrived, batch), "changed-sales") as changes:
+            run_together(
+                draft.spark,
+                lambda: CONTRIBUTIONS.merge(draft, changes.select("transaction_id", "new.*")),
+                lambda: draft.replace(TOTALS_TABLE, _moved_totals(draft, changes)),
+            )
 
     return publish_batches(feed, output_dir, update, every=every)
 
 
-def _changes(draft: Draft, arrived: DataFrame) -> DataFrame:
+def _changes(draft: Draft, arrived: DataFrame, batch: DataFrame) -> DataFrame:
     """The ``old`` and ``new`` contribution of each sale whose revision rises in this batch."""
     versions = arrived.withColumn("is_new", F.lit(True))
     if CONTRIBUTIONS.name in draft:
-        stored = CONTRIBUTIONS.read_keys(draft, arrived)
+        stored = CONTRIBUTIONS.read_keys(draft, batch)
         versions = versions.unionByName(stored.withColumn("is_new", F.lit(False)))
     return (
         versions.groupBy("transaction_id")

@@ -9,7 +9,17 @@ from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.publishing import Draft, OutputFolder
 from tillbook.streaming.runtime import publish_batches
 
-FLAG_RATES = KeyedTable("flag_rates", keys=("window_start", "payment_method"), version=("batch_id",))
+FLAG_RATES = KeyedTable(
+    "flag_rates", keys=("window_start", "payment_method"), version=("batch_id",)
+)
+FEED_COLUMNS = (
+    "transaction_id",
+    "revision",
+    "sent_at",
+    "payment_method",
+    "is_flagged",
+    "discrepancy_amount",
+)
 
 
 def start_flag_rates(
@@ -28,7 +38,7 @@ def start_flag_rates(
     flagged = F.col("is_flagged")
     rates = (
         feed.where("revision = 1")
-        .select("transaction_id", "sent_at", "payment_method", "is_flagged", "discrepancy_amount")
+        .select(*FEED_COLUMNS)
         .dropDuplicates(["transaction_id"])
         .groupBy(F.window("sent_at", length, slide), "payment_method")
         .agg(

@@ -26,6 +26,7 @@ def start(
     settings = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     writer = writer.option("checkpointLocation", f"{output_dir}/{CHECKPOINT}").trigger(**trigger)
@@ -73,3 +74,14 @@ def publish_batches(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)
     return start(stream.sparkSession, writer, output_dir, every)
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait for several queries. If one fails, stop the others and raise its error."""
+    waiting = list(queries)
+    try:
+        while waiting:
+            waiting = [query for query in waiting if not query.awaitTermination(1)]
+    finally:
+        for query in waiting:
+            query.stop()

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.functions.risk import refund_rate, risk_points, risk_score, risk_tier
-from tillbook.operators.totals import seller_totals, totals_by
+from tillbook.functions.money import TOTAL
+from tillbook.functions.risk import sale_points
+from tillbook.operators.risk import with_risk
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.publishing import Draft, OutputFolder
 from tillbook.streaming.runtime import publish_batches
 
 SCORES = KeyedTable("seller_scores", keys=("seller_id",), version=("batch_id",))
+LEDGER_COLUMNS = ("seller_id", "transaction_date", "gmv", "refund_amount", "status")
 
 
 def start_seller_risk(
@@ -29,45 +31,55 @@ def start_seller_risk(
     more than the days with points up to that date: eleven at most, under the default policy.
     """
 
-    def update(draft: Draft, batch: DataFrame, batch_id: int) -> None:
-        days = seller_totals(batch, sellers.select("seller_id"), "transaction_date")
-        entries = days.withColumn("points", risk_points(policy))
+    def update(draft: Draft, entries: DataFrame, batch_id: int) -> None:
         if SCORES.name in draft:
-            stored = SCORES.read_keys(draft, batch)
-            early_days = stored.select("seller_id", F.inline("early_days"))
-            for earlier in (stored, early_days):
-                entries = entries.unionByName(earlier, allowMissingColumns=True)
-        SCORES.merge(draft, _scores(entries, policy).withColumn("batch_id", F.lit(batch_id)))
+            entries = entries.unionByName(_as_entries(SCORES.read_keys(draft, entries)))
+        scores = _scores(entries, policy).join(sellers, "seller_id", "left_semi")
+        SCORES.merge(draft, scores.withColumn("batch_id", F.lit(batch_id)))
+
+    sales = ledger.withColumn("points", sale_points("status", policy)).selectExpr(
+        "seller_id",
+        "1 AS total_txns",
+        "gmv AS total_gmv",
+        "refund_amount AS total_refunds",
+        "points",
+        "if(points > 0, transaction_date, NULL) AS day",
+        "points AS day_points",
+    )
+    return publish_batches(sales, output_dir, update, every=every)
 
-    return publish_batches(ledger, output_dir, update, every=every)
+
+def _as_entries(stored: DataFrame) -> DataFrame:
+    """Stored rows in the shape of new sales: one undated entry for totals, one per early day."""
+    totals = stored.select("seller_id", "total_txns", "total_gmv", "total_refunds", "points")
+    early_days = stored.select("seller_id", F.inline("early_days"))
+    return totals.unionByName(early_days, allowMissingColumns=True)
 
 
 def _scores(entries: DataFrame, policy: Policy) -> DataFrame:
-    """Fold a seller's totals and dated ``points``, old and new, into its one stored row."""
-    days = totals_by(entries, "seller_id", "transaction_date", points=F.sum("points"))
-    so_far = F.sum("points").over(Window.partitionBy("seller_id").orderBy("transaction_date"))
-    limit = policy.watchlist_points
-    is_early = (F.col("points") > 0) & (F.col("so_far") - F.col("points") <= limit)
-    return (
-        totals_by(
-            days.withColumn("so_far", so_far),
-            "seller_id",
-            early_days=F.collect_list(F.when(is_early, F.struct("transaction_date", "points"))),
-            watchlisted_on=F.min(F.when(F.col("so_far") > limit, F.col("transaction_date"))),
+    """Fold all entries of each seller into its one stored row."""
+    totals = [
+        *(F.sum(name).alias(name) for name in ("total_txns", "points")),
+        *(F.sum(name).cast(TOTAL).alias(name) for name in ("total_gmv", "total_refunds")),
+    ]
+    so_far, that_day = F.col("so_far"), F.col("day_points")
+    is_early = (that_day > 0) & (so_far - that_day <= policy.watchlist_points)
+    folded = (
+        entries.groupBy("seller_id", "day")
+        .agg(*totals, F.sum(that_day).alias("day_points"))
+        .withColumn("so_far", F.sum(that_day).over(Window.partitionBy("seller_id").orderBy("day")))
+        .groupBy("seller_id")
+        .agg(
+            *totals,
+            F.collect_list(F.when(is_early, F.struct("day", "day_points"))).alias("early_days"),
+            F.min(F.when(so_far > policy.watchlist_points, F.col("day"))).alias("watchlisted_on"),
         )
-        .withColumn("refund_rate_pct", refund_rate())
-        .withColumn("risk_score", risk_score("refund_rate_pct", policy))
-        .withColumn("risk_tier", risk_tier("risk_score", policy))
     )
+    return with_risk(folded, policy, points=F.col("points"))
 
 
 def read_seller_risk(spark: SparkSession, output_dir: str) -> DataFrame:
     """The scores as of the last batch."""
-    return SCORES.read(OutputFolder(spark, output_dir).current()).selectExpr(
-        "seller_id",
-        "transactions AS total_txns",
-        "refund_rate_pct",
-        "risk_score",
-        "risk_tier",
-        "watchlisted_on",
+    return SCORES.read(OutputFolder(spark, output_dir).current()).select(
+        "seller_id", "total_txns", "refund_rate_pct", "risk_score", "risk_tier", "watchlisted_on"
     )

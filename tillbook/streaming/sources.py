@@ -5,11 +5,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.distributed.joins import estimated_bytes
+from tillbook.sources.files import rows_per_file
 from tillbook.sources.scratch import scratch_folder
-from tillbook.sources.tables import read_table
-
-_STAGED_FILE_BYTES = 4 * 2**20
+from tillbook.sources.tables import read_parquet
 
 
 def read_stream(
@@ -19,19 +17,18 @@ def read_stream(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder)).select(*schema.names)
+    return reader.parquet(str(folder)).selectExpr(*schema.names)
 
 
 def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
     """A whole Parquet table as a stream of several batches, to backfill a streaming job.
 
-    A table of enough files is streamed where it lies; any other is first dealt into scratch files.
+    A table of enough files is streamed where it lies; any other is first cut into scratch files.
     """
-    table = read_table(spark, path, schema)
-    files = len(table.inputFiles())
-    if files < batches:
-        wanted = math.ceil(estimated_bytes(table) / batches / _STAGED_FILE_BYTES)
-        files = batches * max(1, min(wanted, spark.sparkContext.defaultParallelism))
+    table = read_parquet(spark, path, schema)
+    if len(table.inputFiles()) < batches:
         path = f"{scratch_folder(spark, 'replay')}/rows"
-        table.repartition(files).write.parquet(path)
-    return read_stream(spark, path, schema, math.ceil(files / batches))
+        batch_rows = math.ceil(table.count() / batches)
+        table.write.option("maxRecordsPerFile", rows_per_file(spark, batch_rows)).parquet(path)
+        table = spark.read.schema(schema).parquet(path)
+    return read_stream(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
