@@ -5,7 +5,7 @@ import pytest
 
 from tests.awkward import write_awkward_marketplace
 from tests.builders import Tables
-from tillbook.distributed import ordered
+from tillbook.distributed import joins, ordered
 from tillbook.session import build_session
 from tillbook.sources import keyed
 
@@ -45,6 +45,7 @@ def out(tmp_path) -> str:
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small tables take the paths of large ones: salted joins, slices and deferred merges."""
+    monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
     monkeypatch.setattr(ordered, "SMALL_TABLE_ROWS", 0)
     monkeypatch.setattr(keyed, "SMALL_TABLE_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -93,6 +93,20 @@ def test_the_report_holds_four_sections_and_reports_the_rest(spark, awkward_dir,
     assert_matches_sql(report.alerts(), duckdb_sql("generate_alerts"), awkward_dir)
 
 
+def test_a_run_logs_its_figures_and_raises_its_alerts(spark, tables, sellers_at, out, caplog):
+    wrong = sale("T1", status="Discrepancy", discrepancy_amount=-420)
+    with caplog.at_level("INFO", logger="tillbook"):
+        run_reconciliation(spark, tables.store(schemas.LEDGER, [wrong]), sellers_at, out)
+    assert caplog.messages == [
+        "1 discrepancies put 420.00 at risk",
+        "Sellers by risk tier: Low 1, Medium 0, High 0, Critical 0",
+        "Category Books: gross value 100.00, refund rate 0.00%, 1 discrepancies",
+        "HIGH alert, Large Discrepancy: 1 transactions with discrepancy > ₹400."
+        " Immediate review required.",
+    ]
+    assert caplog.records[-1].levelname == "WARNING"
+
+
 def test_a_rerun_with_a_higher_threshold_replaces_the_report(spark, tables, sellers_at, out):
     wrong = sale("T1", status="Discrepancy", discrepancy_amount=420)
     ledger_at = tables.store(schemas.LEDGER, [wrong])

@@ -1,5 +1,6 @@
 """Lump sums are planted over known sales and must be found again."""
 
+import itertools
 import random
 from collections import defaultdict
 from datetime import date, timedelta
@@ -85,6 +86,37 @@ def test_nothing_is_guessed_and_no_sale_is_used_twice(tables):
     }
 
 
+def test_scattered_sales_are_found_as_by_trying_every_subset(tables):
+    draw = random.Random(8)
+    sales, payments, expected = [], [], {}
+    for number in range(40):
+        seller_id = f"S{number}-"
+        payouts = {f"{seller_id}{n:02d}": 1_000 * draw.randint(1, 2_500) for n in range(11)}
+        sales += [sale(i, seller_id, net_payout=payout) for i, payout in payouts.items()]
+        ids = sorted(payouts)
+        amount = sum(payouts[i] for i in (ids[0], *draw.sample(ids[1:-1], 2), ids[-1]))
+        amount += 1_000 * (number % 4 == 0)
+        subsets = (s for size in range(1, 12) for s in itertools.combinations(range(11), size))
+        fits = [s for s in subsets if sum(payouts[ids[n]] for n in s) == amount]
+        if all(fit[-1] - fit[0] >= 8 for fit in fits):
+            payments.append(payment(number, None, amount, seller_id=seller_id))
+            verdict = "ambiguous" if fits else "unexplained"
+            expected[number] = {ids[n] for n in fits[0]} if len(fits) == 1 else verdict
+    result = decompose_lump_sums(tables.ledger(*sales), tables.payments(*payments))
+    assert findings(result) == expected
+    assert "ambiguous" in expected.values() and "unexplained" in expected.values()
+
+
+def test_the_search_widens_until_it_has_seen_every_price(tables):
+    payouts = {f"T{n:03d}": 500_000 + 2 * n for n in range(200)} | {"T000": 600_001}
+    ledger = tables.ledger(*(sale(i, net_payout=payout) for i, payout in payouts.items()))
+    payments = tables.payments(payment(1, None, 1_100_381), payment(2, None, 1_000_101))
+    assert findings(decompose_lump_sums(ledger, payments)) == {
+        1: {"T000", "T190"},
+        2: "unexplained",
+    }
+
+
 @pytest.mark.parametrize("source", ["sample", "awkward"])
 def test_every_explanation_adds_up_over_open_sales(spark, sample_data, awkward_dir, source):
     data_dir = str(sample_data / "sf0.01") if source == "sample" else awkward_dir

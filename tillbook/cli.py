@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 from pathlib import Path
@@ -67,14 +68,8 @@ def _show(**results: DataFrame) -> None:
 
 
 def _show_report(report: Report) -> None:
-    _show(
-        sections=report.control_totals(),
-        monthly_summary=report.section("monthly_summary").orderBy("month"),
-        amount_at_risk=report.amount_at_risk(),
-        risk_tiers=report.risk_tiers(),
-        categories=report.category_digest(),
-        alerts=report.alerts(),
-    )
+    months = report.section("monthly_summary").orderBy("month")
+    _show(sections=report.control_totals(), monthly_summary=months, alerts=report.alerts())
 
 
 def build(spark, feed, sellers, output, policy=DEFAULT_POLICY):
@@ -243,6 +238,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     arguments = vars(_parser().parse_args(argv))
     command = arguments.pop("command")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
     if "spark" in inspect.signature(command).parameters:
         arguments["spark"] = build_session()
     command(**arguments)

@@ -1,14 +1,19 @@
 """Many-to-one joins that neither assume a small table nor an even spread of keys."""
 
+import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Salting the 128 heaviest keys leaves every other key with under 1% of the rows.
 _SALTED_KEYS = 128
-_SAMPLED_SHARE = 0.01
+SAMPLED_SHARE = 0.01
+_FEWEST_SAMPLED_ROWS = 3
+
+# Pieces land in tasks at random, so they must be smaller than a task's share to even out.
+PIECES_PER_TASK = 4
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -38,9 +43,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, where one key may own most of ``rows``.
 
-    The table is broadcast if its size allows. Otherwise the rows of the heaviest keys are salted
-    over all shuffle partitions, and only those keys' table rows are repeated to meet them. The salt
-    is a hash of ``spread_by``, a column that varies within a key, so a retried task sends each row
+    The table is broadcast if its size allows. Otherwise the rows of each heavy key are salted, in
+    proportion to its share, and only those keys' table rows are repeated to meet them. The salt is
+    a hash of ``spread_by``, a column that varies within a key, so a retried task sends each row
     where its first attempt did.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -48,7 +53,11 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    salts = F.when(_has_heavy_key(rows, keys), 4 * shuffle_partitions(rows)).otherwise(1)
+    heavy = _salts_by_key_hash(rows, keys)
+    if not heavy:
+        return rows.join(table, keys, how)
+    by_key_hash = F.map_from_arrays(F.lit(list(heavy)), F.lit(list(heavy.values())))
+    salts = F.coalesce(F.try_element_at(by_key_hash, F.hash(*keys)), F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
@@ -63,9 +72,10 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     return rows.join(F.broadcast(wanted), [*keys], "left_semi") if fits_broadcast(wanted) else rows
 
 
-def _has_heavy_key(rows: DataFrame, keys: list[str]) -> Column:
-    """A test for the most frequent keys. The sample steers the spread only, never the result."""
-    key_hash = F.xxhash64(*keys)
-    counts = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).groupBy(key_hash).count()
-    heaviest = counts.where("count > 1").orderBy(F.desc("count")).take(_SALTED_KEYS)
-    return key_hash.isin([row[0] for row in heaviest])
+def _salts_by_key_hash(rows: DataFrame, keys: list[str]) -> dict[int, int]:
+    """How many pieces to cut each heavy key into. The sample steers the spread, not the result."""
+    sample = rows.select(F.hash(*keys).alias("key_hash")).sample(SAMPLED_SHARE, seed=0)
+    counts = sample.rollup("key_hash").count().where(F.col("count") >= _FEWEST_SAMPLED_ROWS)
+    heaviest = dict(counts.orderBy(F.desc("count")).take(_SALTED_KEYS + 1))
+    piece = heaviest.pop(None, 0) / (PIECES_PER_TASK * shuffle_partitions(rows))
+    return {key_hash: math.ceil(n / piece) for key_hash, n in heaviest.items() if n > piece}

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillbook.distributed.joins import shuffle_partitions
+from tillbook.distributed.joins import PIECES_PER_TASK, shuffle_partitions
 
 # A table of at most this many rows has no group worth splitting.
 SMALL_TABLE_ROWS = 50_000
@@ -73,7 +73,7 @@ def _with_slice(rows: DataFrame, order: list[str], row_count: int) -> DataFrame:
 
     The cuts are literals in the plan, so every pass and every retried task sees the same slices.
     """
-    depth = math.ceil(math.log2(min(4 * shuffle_partitions(rows), _MOST_SLICES)))
+    depth = math.ceil(math.log2(min(PIECES_PER_TASK * shuffle_partitions(rows), _MOST_SLICES)))
     position = F.struct(*order)
     positions = rows.select(position.alias("position"))
     share = min(1.0, _SAMPLED_ROWS_PER_SLICE * 2**depth / max(row_count, 1))

@@ -46,9 +46,8 @@ def watchlist_warning(
             F.expr("double(reached_watchlist) AS label"),
             F.lit(1.0).alias("weight"),
         )
-        fitted = fit_logistic(examples, rehearsals, hits / rehearsals, _WEIGHT_SPREAD)
-        weighted = (f * float(w) for f, w in zip(features, fitted.coefficients.toArray()))
-        log_odds = sum(weighted, F.lit(fitted.intercept))
+        intercept, weights = fit_logistic(examples, rehearsals, hits / rehearsals, _WEIGHT_SPREAD)
+        log_odds = intercept + sum(feature * weight for feature, weight in zip(features, weights))
     else:
         # With nothing to learn from, go by the distance to the limit alone.
         log_odds = features[0]

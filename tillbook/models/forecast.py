@@ -43,7 +43,7 @@ def forecast_payouts(
     # There are seven weekday factors, whatever the size of the ledger.
     return (
         days.join(F.broadcast(weekday_factors), "weekday", "left")
-        .withColumn("forecast_payout", F.coalesce(forecast, F.lit(0.0)))
+        .withColumn("forecast_payout", F.coalesce(F.round(forecast, 2), F.lit(0.0)))
         .where("days_ago <= 0")
         .withColumnsRenamed({"day": "forecast_date", "payout": "actual_payout"})
         .select("category", "forecast_date", "forecast_payout", "actual_payout")

@@ -1,16 +1,21 @@
 """Logistic regression with a prior on the weights, shared by the predictive models."""
 
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Learned numbers are rounded, so that the order in which tasks add them up leaves no trace.
+PLACES = 6
+
 
 def fit_logistic(
     examples: DataFrame, count: float, mean_label: float, prior_spread: float
-) -> GeneralizedLinearRegressionModel:
-    """Fit ``label``, a share from 0 to 1, to ``features``, counting each row ``weight`` times.
+) -> tuple[float, list[float]]:
+    """The intercept and coefficients that fit ``label``, a share from 0 to 1, to ``features``.
+
+    Each row counts ``weight`` times. ``count`` is the summed weight and ``mean_label``, strictly
+    between 0 and 1, the weighted mean.
 
-    ``count`` is the summed weight and ``mean_label``, strictly between 0 and 1, the weighted mean.
     Coefficients are expected to lie within about ``prior_spread`` of zero, which tames those that
     few rows speak for and matters ever less as the data grows. The fit takes a handful of passes.
     """
@@ -20,9 +25,10 @@ def fit_logistic(
     )
     cached = examples.select("features", "label", "weight").persist()
     try:
-        return regression.fit(cached)
+        fitted = regression.fit(cached)
     finally:
         cached.unpersist()
+    return round(fitted.intercept, PLACES), fitted.coefficients.toArray().round(PLACES).tolist()
 
 
 def sigmoid(log_odds: Column) -> Column:

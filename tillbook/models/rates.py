@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
-from tillbook.models.logistic import fit_logistic, sigmoid
+from tillbook.models.logistic import PLACES, fit_logistic, sigmoid
 from tillbook.operators.totals import with_profile
 from tillbook.sources.publishing import OutputFolder
 from tillbook.sources.scratch import materialize
@@ -100,12 +100,12 @@ def _fit_base_rates(examples: DataFrame, traits: Sequence[str]) -> BaseRates:
 
     encoder = CountVectorizer(inputCol="values", outputCol="features", vocabSize=_MOST_WEIGHTS)
     encoding = encoder.fit(cells)
-    fitted = fit_logistic(encoding.transform(cells), count, hits / count, _WEIGHT_SPREAD)
+    intercept, fitted = fit_logistic(encoding.transform(cells), count, hits / count, _WEIGHT_SPREAD)
     weights = {trait: {} for trait in traits}
-    for entry, weight in zip(encoding.vocabulary, fitted.coefficients.toArray()):
+    for entry, weight in zip(encoding.vocabulary, fitted):
         trait, _, value = entry.partition("=")
-        weights[trait][value] = float(weight)
-    return BaseRates(fitted.intercept, weights)
+        weights[trait][value] = weight
+    return BaseRates(intercept, weights)
 
 
 def _fit_seller_factors(examples: DataFrame) -> DataFrame:
@@ -132,4 +132,4 @@ def _fit_seller_factors(examples: DataFrame) -> DataFrame:
     ).first()
     pull = max(noise or 0.0, 0.01) / max(spread or 0.0, 0.01)
     factor = (F.col("observed") + pull) / (F.col("expected") + pull)
-    return totals.select("seller_id", factor.alias("factor"))
+    return totals.select("seller_id", F.round(factor, PLACES).alias("factor"))

@@ -10,7 +10,7 @@ from tillbook.distributed.ordered import running
 from tillbook.functions import settlement as rules
 from tillbook.functions.dates import month_key
 from tillbook.functions.money import TOTAL, total
-from tillbook.operators.totals import totals_by, with_profile
+from tillbook.operators.totals import registered, totals_by, with_profile
 from tillbook.policy import (
     DEFAULT_POLICY,
     DISCREPANCY,
@@ -23,10 +23,6 @@ from tillbook.policy import (
 from tillbook.sources.scratch import materialize
 
 
-def _registered(sellers: DataFrame) -> DataFrame:
-    return sellers.selectExpr("seller_id", "true AS registered")
-
-
 def feed_quality(feed: DataFrame, sellers: DataFrame, late_after_days: int = 7) -> DataFrame:
     """For each day's feed: the rows delivered, the copies, and the revisions with each fault."""
     faults = {
@@ -38,7 +34,7 @@ def feed_quality(feed: DataFrame, sellers: DataFrame, late_after_days: int = 7)
         "late": F.datediff("sent_date", "transaction_date") > late_after_days,
     }
     revisions = (
-        with_profile(feed, _registered(sellers), "registered", how="left")
+        with_profile(feed, registered(sellers), "registered", how="left")
         .withColumn("sent_date", F.to_date("sent_at"))
         .withColumns(faults)
         .groupBy("transaction_id", "revision", "sent_date", *faults)
@@ -114,7 +110,7 @@ def report_tie_out(ledger: DataFrame, sellers: DataFrame) -> DataFrame:
     )
     known = F.isnotnull("registered")
     return (
-        seller_months.join(_registered(sellers), "seller_id", "left")
+        seller_months.join(registered(sellers), "seller_id", "left")
         .groupBy("month")
         .agg(
             total("total_net_payout").alias("ledger_payout"),

@@ -1,4 +1,4 @@
-"""What the marketplace owes each seller: ageing, statements and debts carried forward.
+"""What the marketplace owes each seller: ageing, statements, debts and the next transfers.
 
 Each of these first totals by seller and day or month, so its windows are bounded by the calendar.
 """
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_key
 from tillbook.functions.money import TOTAL, or_zero, total
 from tillbook.operators.bank import once_each, paid_by_sale, successful
-from tillbook.policy import PENDING, RELEASED
+from tillbook.operators.totals import registered
+from tillbook.policy import ON_HOLD, PENDING, RELEASED
 
 
 def unpaid_ageing(ledger: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
@@ -94,3 +95,44 @@ def carry_forward(ledger: DataFrame) -> DataFrame:
         .withColumn("payable", F.expr("greatest(day_net - debt_in, 0)").cast(TOTAL))
         .select("seller_id", "transaction_date", "day_net", "debt_in", "payable", "debt_out")
     )
+
+
+def payout_instructions(
+    ledger: DataFrame, payments: DataFrame, sellers: DataFrame, as_of: date
+) -> DataFrame:
+    """What to do about each seller whose account is not square at the end of ``as_of``.
+
+    ``balance`` is its released payouts, less the negative payouts on hold, less all it was paid.
+    ``action`` is ``recover`` for a negative balance. A positive one is to ``pay`` into the account
+    that last received money, unless the seller is ``unregistered`` or has ``no_account``.
+    """
+    status, payout = F.col("status"), F.col("net_payout")
+    counts = status.isin(*RELEASED) | ((status == ON_HOLD) & (payout < 0))
+    earned = (
+        ledger.where(counts & (F.col("transaction_date") <= as_of))
+        .groupBy("seller_id")
+        .agg(total(payout).alias("earned"))
+    )
+    made = successful(payments).where(F.to_date("paid_at") <= as_of)
+    reached_account = F.expr("paid_amount > 0 AND account_ref IS NOT NULL")
+    recency = F.when(reached_account, F.struct("paid_at", "payment_id"))
+    last_account = F.max_by("account_ref", recency)
+    paid = (
+        once_each(made, "seller_id", "account_ref", "paid_at", "paid_amount")
+        .groupBy("seller_id")
+        .agg(total("paid_amount").alias("paid"), last_account.alias("account_ref"))
+    )
+    action = (
+        F.when(F.col("balance") < 0, "recover")
+        .when(F.isnull("registered"), "unregistered")
+        .when(F.isnull("account_ref"), "no_account")
+        .otherwise("pay")
+    )
+    return (
+        earned.join(paid, "seller_id", "full")
+        .withColumns({"earned": or_zero("earned"), "paid": or_zero("paid")})
+        .withColumn("balance", F.expr("earned - paid").cast(TOTAL))
+        .where("seller_id IS NOT NULL AND balance != 0")
+        .join(registered(sellers), "seller_id", "left")
+        .select("seller_id", "earned", "paid", "balance", action.alias("action"), "account_ref")
+    )

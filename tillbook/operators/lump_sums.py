@@ -1,120 +1,101 @@
 """Working out which open sales a lump-sum payment covered.
 
-Among a few dozen sales some subset adds up to almost any amount, so a bare subset sum is no
-evidence. What counts here is a *batch* of the kind a clerk would pay, adding up to the paisa:
+Among a few dozen sales some subset adds up to almost any amount, so the likely choices go first:
 
-* an unbroken run of the seller's open sales, of any length, up to the end of a day; or
-* any choice among a few neighbouring open sales, which allows for sales that were held back.
+1. Payments for a single sale, by narration or amount, are set aside with that sale.
+2. Batches of the kind a clerk would pay are tried: runs of open sales, perhaps with a few held
+   back (``lump_batches``). These can be recognised even for the busiest seller.
+3. For the payments left, every subset of the remaining open sales is searched (``subset_search``).
 
-A payment is explained only if one batch fits it better than all others. Nothing is guessed for the
-rest; ``allocate_oldest_first`` books those by rule.
+A payment is explained only if one choice adds up to it to the paisa and beats all others. Nothing
+is guessed for the rest; ``allocate_oldest_first`` books those by rule.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup
 from tillbook.distributed.ordered import running
 from tillbook.operators.bank import once_each
+from tillbook.operators.lump_batches import (
+    BATCH,
+    PRICE,
+    best_fits,
+    likely_batches,
+    positions,
+    timely,
+)
+from tillbook.operators.subset_search import sales_of_single_fits, search_subsets
 from tillbook.operators.unreferenced import narrated_id, open_sales, unreferenced
 from tillbook.sources.scratch import materialize, materialize_all
 
-# A batch is the sales numbered `first` to `last`, less those whose bit, counted back from `last`,
-# is set in `gaps`.
-_BATCH = ("seller_id", "first", "last", "gaps")
-_PRICE = ("seller_id", "paise")
-_POSITIONS_PER_ROW = 1024
+_PAYMENT = ("payment_id", "seller_id", "paid_at", "paid_amount")
+_SALE = ["seller_id", "position"]
 
 
 def decompose_lump_sums(
-    ledger: DataFrame, payments: DataFrame, max_delay_days: int = 30, neighbours: int = 8
+    ledger: DataFrame, payments: DataFrame, max_delay_days: int = 30
 ) -> DataFrame:
     """The open sales behind each unreferenced payment that no single sale accounts for.
 
-    An ``explained`` payment has one row per sale, and no sale appears twice. Any other payment has
-    one row without a sale: ``ambiguous`` if batches fit it equally well, else ``unexplained``.
+    An ``explained`` payment has one row per sale, and no sale appears twice. ``sales_covered``
+    counts them, and ``sales_skipped`` the open sales that lie between them. Any other payment has
+    one row without a sale: ``unexplained`` if no subset of the sales still open fits it, and
+    ``ambiguous`` if several do, or if there are so many subsets that a fit would prove nothing.
 
-    Args:
-        max_delay_days: The longest wait from a batch's newest sale to its payment.
-        neighbours: How many consecutive open sales a batch with gaps may be spread over.
+    ``max_delay_days`` is the longest wait from a sale, or a batch's newest sale, to its payment.
     """
-    if not 2 <= neighbours <= 16:
-        raise ValueError("neighbours must be from 2 to 16; with more, chance matches take over")
     lumps, sales = _lumps_and_open_sales(ledger, payments, max_delay_days)
-    batches = _picked_batches(lumps, sales, neighbours).unionByName(
-        _day_end_runs(lumps, sales, max_delay_days).where(F.expr("last - first") >= neighbours)
-    )
-    batches = materialize(batches, "batches")
+    by_batch, undecided = _settle_batches(lumps, sales, max_delay_days)
 
-    # Settling one payment can leave another with a single batch, so repeat until none settles.
-    claims = []
-    while True:
-        claimed = materialize(_claim_sales(_best_fits(lumps, batches, max_delay_days)), "claims")
-        claims.append(claimed)
-        if claimed.isEmpty():
-            break
-        spoiled = _positions(batches).join(claimed, ["seller_id", "position"], "left_semi")
-        batches, lumps = materialize_all(
-            batches=batches.join(spoiled, list(_BATCH), "left_anti"),
-            lumps=lumps.join(claimed.select("payment_id").distinct(), "payment_id", "left_anti"),
-        )
-        if batches.isEmpty():
-            break
+    still_open = sales.join(by_batch, _SALE, "left_anti")
+    unmatched = undecided.where("fits = 0").select(*lumps.columns)
+    searched = search_subsets(unmatched, still_open, max_delay_days)
+    chosen = materialize(sales_of_single_fits(searched, still_open, max_delay_days), "chosen")
+    by_subset = _winning(_as_bids(chosen))
 
-    explained = reduce(DataFrame.unionByName, claims).join(sales, ["seller_id", "position"])
-    left_over = _best_fits(lumps, batches, max_delay_days).selectExpr(
-        "payment_id",
-        "seller_id",
-        "paid_at",
-        "paid_amount",
-        "if(fits > 0, 'ambiguous', 'unexplained') AS finding",
+    explained = by_batch.unionByName(by_subset).join(sales, _SALE)
+    left_over = (
+        searched.join(by_subset, "payment_id", "left_anti")
+        .unionByName(undecided.where("fits > 0"), allowMissingColumns=True)
+        .selectExpr(*_PAYMENT, "if(fits > 0, 'ambiguous', 'unexplained') AS finding")
     )
     return explained.selectExpr(
-        "payment_id",
-        "seller_id",
-        "paid_at",
-        "paid_amount",
+        *_PAYMENT,
         "'explained' AS finding",
         "transaction_id",
         "transaction_date",
         "net_payout",
-        "last - first + 1 - bit_count(gaps) AS sales_covered",
-        "bit_count(gaps) AS sales_skipped",
+        "sales_covered",
+        "sales_skipped",
     ).unionByName(left_over, allowMissingColumns=True)
 
 
-def _in_time(days: str, max_delay_days: int) -> Column:
-    """The entries of a list whose ``day`` is close enough before the payment."""
-    return F.filter(
-        days, lambda entry: F.datediff(F.to_date("paid_at"), entry.day).between(0, max_delay_days)
-    )
-
-
 def _lumps_and_open_sales(
     ledger: DataFrame, payments: DataFrame, max_delay_days: int
 ) -> tuple[DataFrame, DataFrame]:
     """Set aside the payments for one sale, by narration or amount, and the sales that they paid.
 
-    The open sales that remain are numbered per seller, with the running total ``through`` each.
+    The open sales that remain get their ``position`` and the running total ``through`` them.
     """
     lost = unreferenced(payments).where("paid_amount > 0").withColumn("named", narrated_id())
-    unnamed = once_each(lost.where("named IS NULL"), "seller_id", "paid_at", "paid_amount")
+    unnamed = lost.where("named IS NULL")
     named = lost.selectExpr("named AS transaction_id").distinct()
     unpaid = open_sales(ledger, payments).join(named, "transaction_id", "left_anti")
     unnamed, unpaid = materialize_all(
-        unnamed=unnamed.withColumn("paise", F.expr("bigint(paid_amount * 100)")),
-        unpaid=unpaid.withColumn("paise", F.expr("bigint(net_payout * 100)")),
+        unnamed=_with_paise(once_each(unnamed, *_PAYMENT[1:]), "paid_amount"),
+        unpaid=_with_paise(unpaid, "net_payout"),
     )
     same_price = (
-        unpaid.groupBy(*_PRICE, F.col("transaction_date").alias("day"))
+        unpaid.groupBy(*PRICE, F.col("transaction_date").alias("day"))
         .agg(F.min("transaction_id").alias("sale"))
-        .groupBy(*_PRICE)
+        .groupBy(*PRICE)
         .agg(F.expr("collect_list(struct(day, sale)) AS days"))
     )
-    singled = lookup(unnamed, same_price, _PRICE, spread_by="payment_id", how="left").select(
-        *unnamed.columns, F.array_max(_in_time("days", max_delay_days)).sale.alias("transaction_id")
+    singled = lookup(unnamed, same_price, PRICE, spread_by="payment_id", how="left").select(
+        *unnamed.columns, F.array_max(timely("days", max_delay_days)).sale.alias("transaction_id")
     )
     singled = materialize(singled, "singled")
     lumps = singled.where("transaction_id IS NULL").drop("transaction_id")
@@ -129,104 +110,64 @@ def _lumps_and_open_sales(
         materialize(remaining, "open-sales"),
         group_by=["seller_id"],
         order_by=["transaction_date", "transaction_id"],
-        sums={"position": F.lit(1), "through": F.col("paise")},
+        sums={"position": F.lit(1), "through": F.col("net_payout")},
     )
     return lumps, materialize(numbered, "numbered-sales")
 
 
-def _picked_batches(lumps: DataFrame, sales: DataFrame, neighbours: int) -> DataFrame:
-    """Every choice of two or more neighbouring sales that adds up to one of the seller's lumps."""
-    steps_back = range(neighbours)
-    windows = (
-        sales.withColumn("back", F.explode(F.lit(list(steps_back))))
-        .groupBy("seller_id", F.expr("position + back AS last"))
-        .agg(
-            F.max("transaction_date").alias("day"),
-            *(F.expr(f"max(if(back = {b}, paise, NULL)) AS paise_{b}") for b in steps_back),
-        )
-    )
-    # Bit b of `picks` takes the sale b places back. Picking one that is not there gives a null sum.
-    picked = " + ".join(f"if(bit_get(picks, {b}) = 1, paise_{b}, 0)" for b in steps_back)
-    batches = (
-        windows.withColumn("picks", F.expr(f"explode(sequence(3, {2**neighbours - 1}, 2))"))
-        .withColumn("paise", F.expr(picked))
-    )
-    amounts = lumps.select(*_PRICE).distinct()
-    return (
-        lookup(batches, amounts, _PRICE, spread_by="last", how="left_semi")
-        .withColumn("width", F.length(F.bin("picks")))
-        .selectExpr(
-            *_PRICE,
-            "day",
-            "last - width + 1 AS first",
-            "last",
-            "shiftleft(1, width) - 1 - picks AS gaps",
-        )
-    )
-
+def _with_paise(rows: DataFrame, amount: str) -> DataFrame:
+    return rows.withColumn("paise", (F.col(amount) * 100).cast("bigint"))
 
-def _day_end_runs(lumps: DataFrame, sales: DataFrame, max_delay_days: int) -> DataFrame:
-    """Every unbroken run up to a day's end that adds up to a lump, found by its running total."""
-    day_ends = (
-        sales.groupBy("seller_id", F.col("transaction_date").alias("day"))
-        .agg(F.max("position").alias("last"), F.max("through").alias("through"))
-        .groupBy("seller_id")
-        .agg(F.expr("collect_list(struct(day, last, through)) AS days"))
-    )
-    starts = sales.selectExpr("seller_id", "through - paise AS start", "position AS first")
-    return (
-        lookup(lumps, day_ends, "seller_id", spread_by="payment_id")
-        .select(*_PRICE, F.inline(_in_time("days", max_delay_days)))
-        .withColumn("start", F.expr("through - paise"))
-        .distinct()
-        .join(starts, ["seller_id", "start"])
-        .selectExpr(*_PRICE, "day", "first", "last", "0 AS gaps")
-    )
 
+def _settle_batches(
+    lumps: DataFrame, sales: DataFrame, max_delay_days: int
+) -> tuple[DataFrame, DataFrame]:
+    """The sales that payments win as batches, and the other payments with their number of ``fits``.
 
-def _best_fits(lumps: DataFrame, batches: DataFrame, max_delay_days: int) -> DataFrame:
-    """Add ``fits``, the number of timely batches with the fewest gaps, and one of those batches."""
-    options = (
-        batches.groupBy(*_PRICE, "day", F.bit_count("gaps").alias("skipped"))
-        .agg(F.count("*").alias("ties"), F.expr("min(struct(first, last, gaps)) AS batch"))
-        .groupBy(*_PRICE)
-        .agg(F.expr("collect_list(struct(skipped, day, ties, batch)) AS options"))
-    )
-    as_good = "filter(options, option -> option.skipped = best.skipped).ties"
-    return (
-        lookup(lumps, options, _PRICE, spread_by="payment_id", how="left")
-        .withColumn("options", _in_time("options", max_delay_days))
-        .withColumn("best", F.array_min("options"))
-        .selectExpr(
-            *lumps.columns, f"aggregate({as_good}, 0L, (a, b) -> a + b) AS fits", "best.batch.*"
+    Settling one payment can leave another with a single batch, so this repeats until none settles.
+    """
+    batches = materialize(likely_batches(lumps, sales, max_delay_days), "batches")
+    passes = []
+    while True:
+        bids = positions(best_fits(lumps, batches, max_delay_days).where("fits = 1")).selectExpr(
+            *_PAYMENT,
+            "position",
+            "last - first + 1 - bit_count(gaps) AS sales_covered",
+            "bit_count(gaps) AS sales_skipped",
         )
+        won = materialize(_winning(bids), "won")
+        passes.append(won)
+        if won.isEmpty():
+            break
+        spoiled = positions(batches).join(won, _SALE, "left_semi")
+        batches, lumps = materialize_all(
+            batches=batches.join(spoiled, list(BATCH), "left_anti"),
+            lumps=lumps.join(won.select("payment_id").distinct(), "payment_id", "left_anti"),
+        )
+        if batches.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, passes), best_fits(lumps, batches, max_delay_days)
+
+
+def _as_bids(chosen: DataFrame) -> DataFrame:
+    shapes = chosen.groupBy("payment_id").agg(
+        F.count("*").alias("sales_covered"),
+        F.expr("max(position) - min(position) + 1 - count(*) AS sales_skipped"),
     )
+    return chosen.select(*_PAYMENT, "position").join(shapes, "payment_id")
 
 
-def _claim_sales(fitted: DataFrame) -> DataFrame:
-    """The positions of each payment that has one best batch and wins every sale in it.
+def _winning(bids: DataFrame) -> DataFrame:
+    """Of bids by payments for sales, those of the payments that win every sale they bid for.
 
-    A contested sale goes to the batch with fewer gaps, then to the earlier payment.
+    A contested sale goes to the payment that skips fewer sales, then to the earlier one.
     """
-    bid = F.expr("struct(bit_count(gaps), paid_at, payment_id, paid_amount, first, last, gaps)")
+    rank = F.struct("sales_skipped", "paid_at", "payment_id", "sales_covered")
     winners = (
-        _positions(fitted.where("fits = 1"))
-        .groupBy("seller_id", "position")
-        .agg(F.min(bid).alias("bid"))
-        .groupBy("seller_id", "bid")
+        bids.groupBy(*_SALE)
+        .agg(F.min(rank).alias("best"))
+        .groupBy("best.payment_id", "best.sales_covered")
         .count()
-        .select("seller_id", "count", "bid.*")
-        .where("count = last - first + 1 - bit_count(gaps)")
-    )
-    return _positions(winners.select("payment_id", "paid_at", "paid_amount", *_BATCH))
-
-
-def _positions(batches: DataFrame) -> DataFrame:
-    """One row per sale of each batch. Long runs unfold in two steps to keep arrays small."""
-    chunk_end = f"least(chunk + {_POSITIONS_PER_ROW - 1}, last)"
-    return (
-        batches.withColumn("chunk", F.expr(f"explode(sequence(first, last, {_POSITIONS_PER_ROW}))"))
-        .withColumn("position", F.expr(f"explode(sequence(chunk, {chunk_end}))"))
-        .where("shiftright(gaps, int(least(last - position, 31))) % 2 = 0")
-        .drop("chunk")
+        .where("count = sales_covered")
     )
+    return bids.join(winners, "payment_id", "left_semi")

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.graphs import connected_components, tree_roots
 from tillbook.distributed.joins import lookup
+from tillbook.distributed.ordered import running
 from tillbook.functions.money import TOTAL, or_zero, total
 from tillbook.functions.risk import risk_points
-from tillbook.operators.bank import PAID, once_each
+from tillbook.operators.bank import PAID, once_each, successful
 from tillbook.operators.totals import totals_by
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.sources.scratch import materialize
 
+_ACCOUNT_USE = ("seller_id", "account_ref")
+
 
 def linked_seller_groups(
     payments: DataFrame, ledger: DataFrame, policy: Policy = DEFAULT_POLICY
@@ -22,7 +25,7 @@ def linked_seller_groups(
     total shows it. An account links its sellers to the least of them, not to each other, so the
     number of links stays below the number of payments.
     """
-    uses = materialize(payments.select("account_ref", "seller_id").dropna().distinct(), "uses")
+    uses = materialize(payments.select(*_ACCOUNT_USE).dropna().distinct(), "uses")
     holders = uses.groupBy("account_ref").agg(F.min("seller_id").alias("holder"))
     links = lookup(uses, holders, "account_ref", spread_by="seller_id")
     groups = connected_components(links.selectExpr("seller_id AS a", "holder AS b"))
@@ -47,6 +50,42 @@ def linked_seller_groups(
     )
 
 
+def account_changes(payments: DataFrame) -> DataFrame:
+    """Each time that a seller's money first went to a further account: a sign of diverted payouts.
+
+    ``previous_account`` is the one that the seller had taken up last before it. ``payments`` and
+    ``paid_amount`` are all that the seller has received in the new one, and ``other_sellers``
+    counts who else is paid into it.
+    """
+    received = successful(payments).where("paid_amount > 0").dropna(subset=list(_ACCOUNT_USE))
+    uses = materialize(
+        once_each(received, *_ACCOUNT_USE, "paid_at", "paid_amount")
+        .groupBy(*_ACCOUNT_USE)
+        .agg(
+            F.min("paid_at").alias("first_paid_at"),
+            F.count("*").alias("payments"),
+            F.sum("paid_amount").alias("paid_amount"),
+        ),
+        "account-uses",
+    )
+    sharing = uses.groupBy("account_ref").agg((F.count("*") - 1).alias("other_sellers"))
+    in_order = running(
+        uses,
+        group_by=["seller_id"],
+        order_by=["first_paid_at", "account_ref"],
+        previous={"previous_account": F.col("account_ref")},
+    )
+    changes = materialize(in_order.where("previous_account IS NOT NULL"), "account-changes")
+    return lookup(changes, sharing, "account_ref", spread_by="seller_id").select(
+        *_ACCOUNT_USE,
+        "previous_account",
+        "first_paid_at",
+        "payments",
+        "paid_amount",
+        "other_sellers",
+    )
+
+
 def retry_chains(payments: DataFrame) -> DataFrame:
     """Each retried payout with all its attempts, to see whether it was paid once, never or twice.
 

@@ -71,6 +71,11 @@ def with_profile(
     return lookup(sales, profiles, "seller_id", spread_by="transaction_id", how=how)
 
 
+def registered(sellers: DataFrame) -> DataFrame:
+    """The register's ids with a ``registered`` mark, which an outer join leaves null for others."""
+    return sellers.selectExpr("seller_id", "true AS registered")
+
+
 def mean_commission_pct() -> Column:
     """The plain mean of the sales' commission rates in percent, not weighted by their value."""
     return percent("summed_rates", "transactions")

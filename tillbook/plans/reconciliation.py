@@ -1,5 +1,6 @@
 """The reconciliation run: from the stored tables to the four-section report and its alerts."""
 
+import logging
 from dataclasses import dataclass
 from decimal import Decimal
 from typing import Any
@@ -17,6 +18,10 @@ from tillbook.sources.publishing import OutputFolder, Release
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
+_MOST_LOGGED_CATEGORIES = 100
+
 # The report's sections: table name, then title and the column that its control total adds up.
 SECTIONS = {
     "monthly_summary": ("Monthly Summary", "total_net_payout"),
@@ -59,6 +64,22 @@ class Report:
         found, reconciled = self.section("discrepancies"), self.section("seller_reconciliation")
         return alerts.report_alerts(found, reconciled, self.policy)
 
+    def announce(self) -> None:
+        """Log the headline figures, and raise each alert as a warning."""
+        (at_risk,), tiers, digest, raised = run_together(
+            self.release.spark,
+            lambda: self.amount_at_risk().collect(),
+            lambda: self.risk_tiers().collect(),
+            lambda: self.category_digest().take(_MOST_LOGGED_CATEGORIES),
+            lambda: self.alerts().collect(),
+        )
+        log.info("%d discrepancies put %s at risk", *at_risk)
+        log.info("Sellers by risk tier: %s", ", ".join(f"{tier} {n}" for tier, n in tiers))
+        for category in digest:
+            log.info("Category %s: gross value %s, refund rate %s%%, %d discrepancies", *category)
+        for alert in raised:
+            log.warning("%s alert, %s: %s. %s.", *alert)
+
 
 def run_reconciliation(
     spark: SparkSession,
@@ -77,7 +98,7 @@ def run_reconciliation(
     Only discrepancies larger than ``threshold`` are listed. Risk scores are counts that grow with
     time, so ``months`` can name the first and last booking month to cover; the default is all.
     ``fmt`` is ``parquet`` or ``csv``. A repeated seller id raises ``RepeatedSeller`` before any
-    section is written.
+    section is written. The headline figures and alerts go to this module's logger.
     """
     ledger = read_table(spark, ledger_at, schemas.LEDGER)
     if months:
@@ -98,4 +119,6 @@ def run_reconciliation(
     output = OutputFolder(spark, report_dir)
     with output.publishing(notes, from_scratch=True) as draft:
         draft.replace_all(sections, fmt)
+        # Before publishing, so that a stop in between repeats an alert rather than losing it.
+        Report(draft, policy).announce()
     return Report(output.current(), policy)

@@ -79,3 +79,16 @@ def seller_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 def payout_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount payable to each seller each day, after netting its earlier negative payouts."""
     return balances.carry_forward(DataFolder(spark, data_dir).ledger)
+
+
+def payout_instructions(
+    spark: SparkSession, data_dir: str, as_of: date = date(2024, 12, 31)
+) -> DataFrame:
+    """The transfer or recovery that would square each seller's account at the period's end."""
+    data = DataFolder(spark, data_dir)
+    return balances.payout_instructions(data.ledger, data.payments, data.sellers, as_of)
+
+
+def payee_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each further account that a seller was paid into, with the money that went there."""
+    return networks.account_changes(DataFolder(spark, data_dir).payments)

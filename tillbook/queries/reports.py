@@ -61,6 +61,11 @@ def payout_growth_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.payout_growth_all_pairs(DataFolder(spark, data_dir).ledger)
 
 
+def payout_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in payout, split among new, returning, continuing and lapsed sellers."""
+    return monthly.payout_bridge(DataFolder(spark, data_dir).ledger)
+
+
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, payout, commission, refunds and discrepancies by seller category."""
     data = DataFolder(spark, data_dir)
