@@ -49,7 +49,7 @@ def convert_by_hand(text, kind):
     if isinstance(kind, DecimalType):
         if not re.fullmatch(r"-?\d+(\.\d+)?", text, re.A):
             return None
-        units = Fraction(text) * 10**kind.scale
+        units = Fraction(Decimal(text)) * 10**kind.scale
         return Decimal(text) if units.denominator == 1 and abs(units) < 10**kind.precision else None
     return text
 
@@ -82,6 +82,7 @@ def damaged_lines(count):
         *("2023-02-28 ", "2023-02-28\n", '"2023-01-31"', "2023-02-28T00", "२०२३-02-28"),
         *("1.", ".5", "+1", "1e2", "NaN", " 1", "1\n", "-0", "007.100", "1.005", "0.12340", "10"),
         *("9" * 16 + ".99", "1" + "0" * 16, "0" * 50 + "1." + "0" * 50, "१२", '"1,000"', "--1"),
+        *("1e999999999", "1e-999999999", "1e-99999999", "9" * 5_000, "5881581-01-01", "-", "0.0.0"),
         '"' + 'long ""text"", ' * 5_000 + '"',
     ]
     draw = random.Random(4)

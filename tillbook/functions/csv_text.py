@@ -4,6 +4,8 @@ Spark's CSV reader repairs what it can: it accepts stray quotes, drops thousands
 rounds surplus decimals. Money must be refused instead, so deliveries go through these expressions.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -28,13 +30,22 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), unescaped).otherwise(field)
 
 
-def strict_date(text: Column) -> Column:
-    """The day written as ``yyyy-MM-dd``; null for any other text or an impossible day."""
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+def is_iso_date(text: Column) -> Column:
+    """Whether the text is a real day, written as ``yyyy-MM-dd``."""
+    return text.rlike(_ISO_DATE) & text.try_cast("date").isNotNull()
+
+
+def are_plain_numbers(fields: Sequence[tuple[Column, DecimalType]]) -> Column:
+    """Whether each text is empty, or a plain number that fits its type without rounding.
+
+    One pattern covers them all, which is several times faster than a check per field.
+    """
+    pattern = ",".join(f"(?:{_plain_number(kind)})?" for _, kind in fields)
+    return F.concat_ws(",", *(text for text, _ in fields)).rlike(rf"\A{pattern}\z")
 
 
-def strict_decimal(text: Column, kind: DecimalType) -> Column:
-    """The value of a plain number that fits ``kind`` without rounding; otherwise null."""
-    whole = f"0*[0-9]{{1,{kind.precision - kind.scale}}}"
-    fraction = rf"(?:\.(?=[0-9])[0-9]{{0,{kind.scale}}}0*+)?"
-    return F.when(text.rlike(rf"\A-?{whole}{fraction}\z"), text.try_cast(kind))
+def _plain_number(kind: DecimalType) -> str:
+    """Leading and trailing zeros take up none of a type's digits."""
+    whole = f"(?=[0-9])0*+[0-9]{{0,{kind.precision - kind.scale}}}+"
+    fraction = rf"\.(?=[0-9])[0-9]{{0,{kind.scale}}}+0*+"
+    return f"-?{whole}(?:{fraction})?"

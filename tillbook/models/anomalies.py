@@ -55,29 +55,25 @@ SIGNALS = (*_EXPOSURES, *_SIZES)
 _PRIOR_EVENTS = 1
 _PRIOR_SIZES = 5
 
+# Floors that keep a first event, or a first change of price, from looking infinitely unlikely.
+_LEAST_EXPECTED = 0.05
+_LEAST_VARIANCE = 0.01
+
+# The mean size of a departure by chance alone, and the most that one week adds to a seller's own.
+_CHANCE_DEPARTURE = 0.8
+_WILD_DEPARTURE = 4
+
 
 def seller_anomalies(
     ledger: DataFrame, sellers: DataFrame, payments: DataFrame, alarm_at: float = 4.0
 ) -> DataFrame:
     """One row per registered seller and week, from its first activity to its last.
 
-    ``<signal>_z`` is each signal's departure. ``anomaly_score`` is the largest of them in size,
-    ``top_signal`` names it, and ``is_anomaly`` tells whether it is above ``alarm_at``.
+    Each count comes with ``expected_<count>``, and each signal with its departure ``<signal>_z``.
+    ``anomaly_score`` is the largest of those in size, ``top_signal`` names it, and ``is_anomaly``
+    tells whether it is above ``alarm_at``.
     """
     weeks = _with_context(materialize(_weekly_activity(ledger, sellers, payments), "seller-weeks"))
-    seller = Window.partitionBy("seller_id")
-    measures = (*_COUNTS, *_MOMENTS, "pace", "sales_falling_due")
-    other_weeks = F.struct(*((F.sum(m).over(seller) - F.col(m)).alias(m) for m in measures))
-    departures = {
-        **{f"{name}_z": _count_departure(name, exposure) for name, exposure in _EXPOSURES.items()},
-        **{f"{name}_z": _size_departure(name) for name in _SIZES},
-    }
-
-    # Chance alone gives a mean departure of 0.8; an erratic seller is judged by its own spread.
-    def by_own_spread(name: str) -> Column:
-        usual = F.expr(f"avg(least(abs({name}), 4))").over(seller)
-        return F.col(name) / F.greatest(usual / 0.8, F.lit(1.0))
-
     concerns = [
         f"greatest({name}_z, 0)" if name in _ONLY_EXCESS_MATTERS else f"abs({name}_z)"
         for name in SIGNALS
@@ -85,17 +81,20 @@ def seller_anomalies(
     worst = F.greatest(
         *(F.expr(f"struct({z} AS score, '{name}' AS signal)") for z, name in zip(concerns, SIGNALS))
     )
+    # A window between each two steps keeps their generated code small enough to be compiled.
     return (
-        weeks.withColumn("rest", other_weeks)
-        .withColumns(departures)
-        .withColumns({name: by_own_spread(name) for name in departures})
+        weeks.transform(_with_expected_counts)
+        .transform(_with_other_weeks, *_MOMENTS)
+        .transform(_with_departures, {name: _count_departure(name) for name in _EXPOSURES})
+        .transform(_with_departures, {name: _size_departure(name) for name in _SIZES})
         .withColumn("worst", worst)
         .select(
             "seller_id",
             "category",
             "week_start",
             *_EXPOSURES,
-            *departures,
+            *(f"expected_{name}" for name in _EXPOSURES),
+            *(f"{name}_z" for name in SIGNALS),
             F.col("worst.score").alias("anomaly_score"),
             F.col("worst.signal").alias("top_signal"),
             (F.col("worst.score") > alarm_at).alias("is_anomaly"),
@@ -159,24 +158,53 @@ def _with_context(weeks: DataFrame) -> DataFrame:
     return weeks.withColumns({"pace": or_zero("pace"), "sales_falling_due": falling_due})
 
 
-def _count_departure(name: str, exposure: str) -> Column:
-    """The Poisson deviance residual of a count, which stays honest when little is expected."""
-    prior_exposure = f"{_PRIOR_EVENTS} * (peers.{exposure} + 1) / (peers.{name} + 1)"
-    rate = f"(rest.{name} + {_PRIOR_EVENTS}) / (rest.{exposure} + {prior_exposure})"
-    observed, expected = F.col(name), F.expr(f"greatest({exposure} * {rate}, 0.05D)")
-    deviance = 2 * (or_zero(observed * F.log(observed / expected)) - (observed - expected))
-    # A rate learned from little exposure is itself uncertain, which widens the margin.
-    doubt = F.expr(f"1 + {exposure} / (rest.{exposure} + {prior_exposure})")
-    return F.signum(observed - expected) * F.sqrt(F.abs(deviance) / doubt)
+def _with_other_weeks(weeks: DataFrame, *measures: str) -> DataFrame:
+    """Add ``rest``: the measures summed over all the seller's weeks but this one."""
+    seller = Window.partitionBy("seller_id")
+    rest = ((F.sum(name).over(seller) - F.col(name)).alias(name) for name in measures)
+    return weeks.withColumn("rest", F.struct(*rest))
 
 
-def _size_departure(name: str) -> Column:
-    """How many standard errors the week's mean log amount lies from that of the other weeks."""
+def _with_expected_counts(weeks: DataFrame) -> DataFrame:
+    """Add the counts to expect. A ``reach`` is the week's exposure over all its rate rests on."""
+    reach, expected = {}, {}
+    for name, exposure in _EXPOSURES.items():
+        borrowed = f"{_PRIOR_EVENTS} * (peers.{exposure} + 1) / (peers.{name} + 1)"
+        reach[f"{name}_reach"] = F.expr(f"{exposure} / (rest.{exposure} + {borrowed})")
+        events = f"(rest.{name} + {_PRIOR_EVENTS}) * {name}_reach"
+        expected[f"expected_{name}"] = F.expr(f"greatest({events}, {_LEAST_EXPECTED}D)")
+    weeks = _with_other_weeks(weeks, *_COUNTS, "pace", "sales_falling_due")
+    return weeks.withColumns(reach).withColumns(expected)
+
+
+def _with_departures(weeks: DataFrame, by_signal: dict[str, Column]) -> DataFrame:
+    """Add each departure as ``<signal>_z``, scaled down for a seller that is erratic by nature."""
+    departures = {f"{signal}_z": departure for signal, departure in by_signal.items()}
+
+    def by_own_spread(name: str) -> Column:
+        usual = f"avg(least(abs({name}), {_WILD_DEPARTURE})) OVER (PARTITION BY seller_id)"
+        return F.expr(f"{name} / greatest({usual} / {_CHANCE_DEPARTURE}, 1)")
+
+    return weeks.withColumns(departures).withColumns({z: by_own_spread(z) for z in departures})
+
+
+def _count_departure(name: str) -> Column:
+    """The Poisson deviance residual of a count, which stays honest when little is expected.
+
+    A rate learned from little exposure is itself uncertain, which widens the margin.
+    """
+    excess = f"({name} - expected_{name})"
+    deviance = f"2 * (coalesce({name} * ln({name} / expected_{name}), 0) - {excess})"
+    return F.expr(f"sign({excess}) * sqrt(abs({deviance}) / (1 + {name}_reach))")
 
-    def learned(moment: str) -> str:
-        prior = f"{_PRIOR_SIZES} * try_divide(peers.{name}_{moment}, peers.{name}_n)"
-        return f"((rest.{name}_{moment} + {prior}) / (rest.{name}_n + {_PRIOR_SIZES}))"
 
-    variance = f"greatest({learned('squares')} - pow({learned('sum')}, 2), 0.01D)"
-    error = f"sqrt({variance} * (1 / {name}_n + 1 / (rest.{name}_n + {_PRIOR_SIZES})))"
-    return F.expr(f"if({name}_n > 0, ({name}_sum / {name}_n - {learned('sum')}) / {error}, 0D)")
+def _size_departure(name: str) -> Column:
+    """How many standard errors the week's mean log amount lies from that of the other weeks."""
+    learned_from = f"(rest.{name}_n + {_PRIOR_SIZES})"
+    mean, mean_square = (
+        f"((rest.{moment} + {_PRIOR_SIZES} * peers.{moment} / peers.{name}_n) / {learned_from})"
+        for moment in (f"{name}_sum", f"{name}_squares")
+    )
+    variance = f"greatest({mean_square} - pow({mean}, 2), {_LEAST_VARIANCE}D)"
+    error = f"sqrt({variance} * (1 / {name}_n + 1 / {learned_from}))"
+    return F.expr(f"if({name}_n > 0, ({name}_sum / {name}_n - {mean}) / {error}, 0D)")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup
 from tillbook.distributed.ordered import running
+from tillbook.distributed.repeats import possible_repeats
 from tillbook.functions import settlement as rules
 from tillbook.functions.dates import month_key
 from tillbook.functions.money import TOTAL, total
@@ -135,13 +136,14 @@ def double_booked_sales(ledger: DataFrame) -> DataFrame:
     traits = ("seller_id", "transaction_date", "gmv", "shipping_fee", "payment_method")
     look = F.struct(*traits).alias("look")
     sales = ledger.where("seller_id IS NOT NULL AND gmv > 0")
+    sales = sales.select("transaction_id", "net_payout", *traits)
+    sales = materialize(possible_repeats(sales, traits, spread_by="transaction_id"), "suspects")
     groups = (
         sales.groupBy(*traits)
         .agg(F.min("transaction_id").alias("original_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
         .select(look, "original_id", "group_size")
     )
-    groups = materialize(groups, "alike-sales")
     members = lookup(sales.select("*", look), groups, "look", spread_by="transaction_id")
     return members.where("transaction_id != original_id").select(
         "transaction_id",

@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import lookup
 from tillbook.distributed.ordered import running
+from tillbook.distributed.repeats import possible_repeats
 from tillbook.functions.money import TOTAL, or_zero, total
 from tillbook.functions.settlement import expected_payout
 from tillbook.operators.totals import with_profile
@@ -134,13 +134,7 @@ def duplicate_payments(payments: DataFrame, within: timedelta = timedelta(hours=
     """
     same = ["transaction_id", "paid_amount"]
     outgoing = referenced(payments).where("paid_amount > 0")
-    repeated = (
-        outgoing.groupBy(*same)
-        .agg(F.expr("min(payment_id) < max(payment_id) AS is_repeated"))
-        .where("is_repeated")
-        .select(*same)
-    )
-    suspects = lookup(outgoing, materialize(repeated, "repeats"), same, spread_by="payment_id")
+    suspects = possible_repeats(outgoing, same, spread_by="payment_id")
     sequenced = running(
         materialize(once_each(suspects, *same, "seller_id", "paid_at"), "suspects"),
         group_by=same,

@@ -6,9 +6,9 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, DecimalType, StringType, StructType
 
-from tillbook.functions.csv_text import split_record, strict_date, strict_decimal
+from tillbook.functions.csv_text import are_plain_numbers, is_iso_date, split_record
 from tillbook.sources import schemas
 from tillbook.sources.tables import LEDGER_TABLE, SELLERS_TABLE
 
@@ -33,44 +33,45 @@ SELLER_CSV = CsvLayout(SELLERS_TABLE, schemas.SELLERS, key="seller_id", required
 
 
 def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Each line with its typed columns and a ``reason``, which is null if the line is sound.
+    """Each line with either its typed columns or the ``reason`` why it is refused.
 
     Headers and empty lines are left out. Nothing is trimmed, and an empty field is null. The reason
     is the first of ``quoting``, ``field_count``, ``missing_value``, ``bad_date`` and ``bad_number``
     that applies.
     """
-    columns = layout.schema.fields
-    text = {c.name: F.expr(f"nullif(get(fields, {index}), '')") for index, c in enumerate(columns)}
-
-    def unreadable(kind: type) -> Column:
-        names = [column.name for column in columns if isinstance(column.dataType, kind)]
-        return reduce(or_, (text[n].isNotNull() & F.isnull(n) for n in names), F.lit(False))
-
-    reason = (
-        F.when(F.isnull("fields"), "quoting")
-        .when(F.size("fields") != len(columns), "field_count")
-        .when(reduce(or_, (text[name].isNull() for name in layout.required)), "missing_value")
-        .when(unreadable(DateType), "bad_date")
-        .when(unreadable(DecimalType), "bad_number")
-    )
     line = F.col("raw_line")
     # Coming from a generator, the split runs once; a filter would otherwise repeat it per column.
     fields = F.explode(F.array(split_record(line)))
+    texts = {name: F.get("fields", index) for index, name in enumerate(layout.schema.names)}
+    typed = {column.name: _typed(texts[column.name], column.dataType) for column in layout.schema}
     return (
         lines.where(~line.isin("", ",".join(layout.schema.names)))
         .withColumn("fields", fields)
-        .withColumns({column.name: _typed(text[column.name], column) for column in columns})
-        .withColumn("reason", reason)
+        .withColumn("reason", _fault(texts, layout))
+        # Only checked text is converted: rescaling a number like 1e-99999999 would never end.
+        .withColumn("fields", F.when(F.isnull("reason"), F.col("fields")))
+        .withColumns(typed)
         .drop("fields")
     )
 
 
-def _typed(text: Column, column: StructField) -> Column:
-    if isinstance(column.dataType, DateType):
-        return strict_date(text)
-    if isinstance(column.dataType, DecimalType):
-        return strict_decimal(text, column.dataType)
-    return text
+def _typed(text: Column, kind: DataType) -> Column:
+    return F.nullif(text, F.lit("")) if isinstance(kind, StringType) else text.try_cast(kind)
+
+
+def _fault(texts: dict[str, Column], layout: CsvLayout) -> Column:
+    def of_type(kind: type) -> list[tuple[Column, DataType]]:
+        return [(texts[c.name], c.dataType) for c in layout.schema if isinstance(c.dataType, kind)]
+
+    missing = [texts[name] == "" for name in layout.required]
+    bad_dates = [(text != "") & ~is_iso_date(text) for text, _ in of_type(DateType)]
+    return (
+        F.when(F.isnull("fields"), "quoting")
+        .when(F.size("fields") != len(texts), "field_count")
+        .when(reduce(or_, missing, F.lit(False)), "missing_value")
+        .when(reduce(or_, bad_dates, F.lit(False)), "bad_date")
+        .when(~are_plain_numbers(of_type(DecimalType)), "bad_number")
+    )
 
 
 def accepted_lines(parsed: DataFrame, layout: CsvLayout) -> DataFrame:

@@ -11,9 +11,11 @@ CUBE_DIMENSIONS = ("month", "tier", "category", "region")
 
 def kpi_overview(ledger: DataFrame) -> DataFrame:
     """One row of headline figures for the whole ledger."""
-    return totals_by(ledger, active_sellers=F.count_distinct("seller_id")).select(
+    # Counted apart from the totals, so that the shuffle of seller ids carries nothing else.
+    active_sellers = ledger.agg(F.count_distinct("seller_id")).scalar()
+    return totals_by(ledger).select(
         "transactions",
-        "active_sellers",
+        active_sellers.alias("active_sellers"),
         "first_date",
         "last_date",
         or_zero("total_gmv").alias("total_gmv"),

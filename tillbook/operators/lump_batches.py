@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup
+from tillbook.sources.scratch import materialize
 
 BATCH = ("seller_id", "first", "last", "gaps")
 PRICE = ("seller_id", "paise")
@@ -16,6 +17,9 @@ PRICE = ("seller_id", "paise")
 _NEIGHBOURS = 8
 _POSITIONS_PER_ROW = 1024
 
+# One of 61 bits, picked by an amount. Amounts with different marks are different.
+_MARK = "shiftleft(1L, int(paise % 61))"
+
 
 def timely(entries: str, max_delay_days: int) -> Column:
     """The entries of a list whose ``day`` is close enough before the row's ``paid_at``."""
@@ -23,6 +27,12 @@ def timely(entries: str, max_delay_days: int) -> Column:
     return F.filter(entries, lambda each: F.datediff(paid_on, each.day).between(0, max_delay_days))
 
 
+def timely_days(max_delay_days: int) -> Column:
+    """A row for each day that is close enough before the row's ``paid_at``."""
+    paid_on = F.to_date("paid_at")
+    return F.explode(F.sequence(F.date_sub(paid_on, max_delay_days), paid_on))
+
+
 def likely_batches(lumps: DataFrame, sales: DataFrame, max_delay_days: int) -> DataFrame:
     """The batches that add up to one of their seller's lumps, each with its newest sale's ``day``.
 
@@ -30,10 +40,25 @@ def likely_batches(lumps: DataFrame, sales: DataFrame, max_delay_days: int) -> D
     the end of a day. The work grows with sales plus payments, not with their product.
     """
     long_runs = _day_end_runs(lumps, sales, max_delay_days).where(f"last - first >= {_NEIGHBOURS}")
-    return _picks_among_neighbours(lumps, sales).unionByName(long_runs)
+    return _picks_among_neighbours(lumps, sales, max_delay_days).unionByName(long_runs)
+
 
+def _days_with_lumps(lumps: DataFrame, sales: DataFrame, max_delay_days: int) -> DataFrame:
+    """Each seller's days that a lump follows in time, with ``day_sales`` and the lumps' marks."""
+    marks = (
+        lumps.withColumn("day", timely_days(max_delay_days))
+        .groupBy("seller_id", "day")
+        .agg(F.expr(f"bit_or({_MARK}) AS marks"))
+    )
+    days = sales.groupBy("seller_id", F.col("transaction_date").alias("day"))
+    return days.agg(F.count("*").alias("day_sales")).join(marks, ["seller_id", "day"])
+
+
+def _picks_among_neighbours(lumps: DataFrame, sales: DataFrame, max_delay_days: int) -> DataFrame:
+    """Most picks are ruled out before the shuffle, by a mark that no timely lump has.
 
-def _picks_among_neighbours(lumps: DataFrame, sales: DataFrame) -> DataFrame:
+    So are those of a seller so busy that some pick of their kind would hit the sum by luck.
+    """
     steps_back = range(_NEIGHBOURS)
     neighbours = (
         sales.withColumn("back", F.explode(F.lit(list(steps_back))))
@@ -43,10 +68,17 @@ def _picks_among_neighbours(lumps: DataFrame, sales: DataFrame) -> DataFrame:
             *(F.expr(f"max(if(back = {b}, paise, NULL)) AS paise_{b}") for b in steps_back),
         )
     )
+    days = materialize(_days_with_lumps(lumps, sales, max_delay_days), "lump-days")
     # Bit b of `picks` takes the sale b places back. Picking one that is not there gives a null sum.
     all_picks = F.expr(f"explode(sequence(3, {2**_NEIGHBOURS - 1}, 2))")
     picked = F.expr(" + ".join(f"if(bit_get(picks, {b}) = 1, paise_{b}, 0)" for b in steps_back))
-    choices = neighbours.withColumn("picks", all_picks).withColumn("paise", picked)
+    of_its_kind = f"if(picks & (picks + 1) = 0, {_NEIGHBOURS}, {2 ** (_NEIGHBOURS - 1)})"
+    choices = (
+        lookup(neighbours, days, ["seller_id", "day"], spread_by="last")
+        .withColumn("picks", all_picks)
+        .withColumn("paise", picked)
+        .where(f"marks & {_MARK} != 0 AND day_sales * {of_its_kind} <= paise")
+    )
     return (
         lookup(choices, lumps.select(*PRICE).distinct(), PRICE, spread_by="last", how="left_semi")
         .withColumn("width", F.length(F.bin("picks")))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_key
-from tillbook.functions.money import TOTAL, growth_percent, percent, total
+from tillbook.functions.money import TOTAL, growth_percent, or_zero, percent, total
 from tillbook.functions.risk import refund_rate
+from tillbook.operators.periods import period_steps
 from tillbook.operators.totals import totals_by
 
 _REASONS = ("new", "returning", "growing", "shrinking", "lapsed")
@@ -123,50 +124,27 @@ def payout_bridge(ledger: DataFrame) -> DataFrame:
     ``opening_payout`` to ``closing_payout``. Sales count by their date rather than their booking
     month, and those without a seller count as one seller.
     """
-    by_month = Window.partitionBy("seller_id").orderBy("start")
-    sold_before = F.lag("start").over(by_month)
-    continues = sold_before == F.add_months("start", -1)
-    previous = F.when(continues, F.lag("payout").over(by_month)).otherwise(0)
+    seller_months = totals_by(ledger, "seller_id", F.trunc("transaction_date", "MM").alias("start"))
     reason = (
-        F.when(sold_before.isNull(), "new")
-        .when(~continues, "returning")
-        .when(F.col("payout") >= previous, "growing")
+        F.when(F.col("is_first"), "new")
+        .when(F.isnull("was"), "returning")
+        .when(F.isnull("became"), "lapsed")
+        .when(F.expr("became >= was"), "growing")
         .otherwise("shrinking")
     )
-    next_month = F.add_months("start", 1)
-    seller_months = (
-        ledger.groupBy("seller_id", F.trunc("transaction_date", "month").alias("start"))
-        .agg(F.sum("net_payout").alias("payout"))
-        .withColumns(
-            {
-                "previous": previous,
-                "reason": reason,
-                "stays": F.lead("start").over(by_month).eqNullSafe(next_month),
-            }
-        )
-    )
-    move = F.struct("start", "reason", "previous", "payout")
-    lapse = F.struct(
-        next_month.alias("start"),
-        F.lit("lapsed").alias("reason"),
-        F.col("payout").alias("previous"),
-        F.lit(0).alias("payout"),
-    )
-    change = F.expr("payout - previous")
+    change = or_zero("became") - or_zero("was")
+    figures = {
+        "opening_payout": total("was"),
+        **{f"{name}_payout": total(change, where=reason == name) for name in _REASONS},
+        "closing_payout": total("became"),
+    }
     return (
-        seller_months.select(
-            F.inline(F.when(F.col("stays"), F.array(move)).otherwise(F.array(move, lapse)))
-        )
+        period_steps(seller_months, "total_net_payout", months=1)
         .groupBy("start")
-        .agg(
-            total("previous").alias("opening_payout"),
-            *(total(change, where=F.col("reason") == r).alias(f"{r}_payout") for r in _REASONS),
-            total("payout").alias("closing_payout"),
-        )
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
         # Everyone seems to lapse in the month after the ledger ends.
         .withColumn("beyond_end", F.max("start").over(Window.partitionBy()))
         .where("start < beyond_end")
-        .select(month_key("start").alias("month"), "*")
-        .drop("start", "beyond_end")
+        .select(month_key("start").alias("month"), *figures)
         .orderBy("month")
     )

@@ -7,6 +7,7 @@ from tillbook.distributed.joins import lookup
 from tillbook.functions.dates import quarter_key
 from tillbook.functions.money import or_zero, percent
 from tillbook.functions.risk import refund_rate, risk_points, risk_score, risk_tier
+from tillbook.operators.periods import period_steps
 from tillbook.operators.totals import seller_totals, totals_by
 from tillbook.policy import DEFAULT_POLICY, RISK_TIERS, Policy
 from tillbook.sources.scratch import materialize
@@ -97,38 +98,17 @@ def tier_migration(
 
     A seller is Inactive in a quarter without sales, and Unrated above the policy's ceiling.
     """
-    quarter = F.trunc("transaction_date", "quarter").alias("quarter")
-    by_quarter = Window.partitionBy("seller_id").orderBy("quarter")
-    before, after = F.add_months("quarter", -3), F.add_months("quarter", 3)
-    tier_before = F.when(
-        F.lag("quarter").over(by_quarter) == before, F.lag("to_tier").over(by_quarter)
-    )
-    active = (
-        seller_totals(ledger, sellers.select("seller_id"), quarter)
-        .transform(with_risk, policy)
-        .select("seller_id", "quarter", F.coalesce("risk_tier", F.lit(UNRATED)).alias("to_tier"))
-        .withColumns(
-            {
-                "from_tier": tier_before.otherwise(INACTIVE),
-                "stays": F.lead("quarter").over(by_quarter).eqNullSafe(after),
-            }
-        )
-    )
-    arrival = F.struct("quarter", "from_tier", "to_tier")
-    departure = F.struct(
-        after.alias("quarter"),
-        F.col("to_tier").alias("from_tier"),
-        F.lit(INACTIVE).alias("to_tier"),
-    )
-    moves = F.when(F.col("stays"), F.array(arrival)).otherwise(F.array(arrival, departure))
+    quarter = F.trunc("transaction_date", "quarter").alias("start")
+    rated = with_risk(seller_totals(ledger, sellers.select("seller_id"), quarter), policy)
     span = totals_by(ledger).select(F.struct("first_date", "last_date"))
     return (
-        active.select(F.inline(moves))
-        .groupBy("quarter", "from_tier", "to_tier")
+        period_steps(rated.fillna({"risk_tier": UNRATED}), "risk_tier", months=3)
+        .groupBy("start", F.col("was").alias("from_tier"), F.col("became").alias("to_tier"))
         .agg(F.count("*").alias("sellers"))
         .withColumn("span", span.scalar())
-        .where("quarter > span.first_date AND quarter <= span.last_date")
-        .select(quarter_key("quarter").alias("to_quarter"), "from_tier", "to_tier", "sellers")
+        .where("start > span.first_date AND start <= span.last_date")
+        .select(quarter_key("start").alias("to_quarter"), "from_tier", "to_tier", "sellers")
+        .fillna(INACTIVE, ["from_tier", "to_tier"])
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup
+from tillbook.operators.lump_batches import timely_days
 from tillbook.sources.scratch import materialize
 
 SEVERAL = 2
@@ -54,16 +55,11 @@ def sales_of_single_fits(searched: DataFrame, sales: DataFrame, max_delay_days:
     return (
         searched.where("fits = 1")
         .withColumn("paise", F.explode("used"))
-        .withColumn("transaction_date", _days_before(max_delay_days))
+        .withColumn("transaction_date", timely_days(max_delay_days))
         .join(sales, ["seller_id", "transaction_date", "paise"])
     )
 
 
-def _days_before(max_delay_days: int) -> Column:
-    paid_on = F.to_date("paid_at")
-    return F.explode(F.sequence(F.date_sub(paid_on, max_delay_days), paid_on))
-
-
 def _with_prices(
     lumps: DataFrame, prices: DataFrame, max_delay_days: int, per_day: int
 ) -> DataFrame:
@@ -75,7 +71,7 @@ def _with_prices(
         .groupBy("seller_id", "day")
         .agg(F.expr("collect_list(struct(paise AS price, count, nth)) AS lowest"))
     )
-    lump_days = lumps.withColumn("day", _days_before(max_delay_days))
+    lump_days = lumps.withColumn("day", timely_days(max_delay_days))
     return (
         lookup(lump_days, days, ["seller_id", "day"], spread_by="payment_id", how="left")
         .groupBy(*lumps.columns)

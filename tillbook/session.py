@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM does not compile a larger method, so such a stage is faster without code generation.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression dominates plan-building time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
