@@ -46,7 +46,7 @@ def out(tmp_path) -> str:
 def as_if_large(spark, monkeypatch):
     """Make small tables take the paths of large ones: salted joins, slices and deferred merges."""
     monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
-    monkeypatch.setattr(ordered, "SMALL_TABLE_ROWS", 0)
+    monkeypatch.setattr(ordered, "SMALL_GROUP_ROWS", 0)
     monkeypatch.setattr(keyed, "SMALL_TABLE_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield

@@ -52,6 +52,7 @@ _OPTIONS = {
         "help": "JSON file with the rules that differ from the defaults",
     },
     "every": {"help": "time between batches, such as '1 minute'; without it, catch up and stop"},
+    "files_per_batch": {"type": int, "help": "the most input files that one batch takes"},
     "layout": {"choices": sorted(_LAYOUTS), "help": "the table that the files hold"},
     "files": {"help": "the delivered CSV file, or a folder of them"},
     "delivery": {"type": int, "help": "number of the delivery; a higher one wins over a lower"},
@@ -145,9 +146,11 @@ def statements(spark, ledger, payments, output):
     _show(statements=publish_statements(spark, ledger, payments, output))
 
 
-def follow_feed(spark, feed, sellers, output, every=None, policy=DEFAULT_POLICY):
+def follow_feed(
+    spark, feed, sellers, output, every=None, files_per_batch=1000, policy=DEFAULT_POLICY
+):
     """Stream a feed folder into a live ledger, daily totals, an alert log and flag rates."""
-    sales = read_stream(spark, feed, schemas.FEED)
+    sales = read_stream(spark, feed, schemas.FEED, files_per_batch)
     register = read_table(spark, sellers, schemas.SELLERS)
     await_all(
         start_settlement(sales, register, f"{output}/books", every=every, policy=policy),
@@ -157,10 +160,19 @@ def follow_feed(spark, feed, sellers, output, every=None, policy=DEFAULT_POLICY)
     )
 
 
-def follow_ledger(spark, ledger, payments, sellers, output, every=None, policy=DEFAULT_POLICY):
+def follow_ledger(
+    spark,
+    ledger,
+    payments,
+    sellers,
+    output,
+    every=None,
+    files_per_batch=1000,
+    policy=DEFAULT_POLICY,
+):
     """Stream ledger and payment folders into live risk scores and payment confirmations."""
-    sales = read_stream(spark, ledger, schemas.LEDGER)
-    transfers = read_stream(spark, payments, schemas.PAYMENTS)
+    sales = read_stream(spark, ledger, schemas.LEDGER, files_per_batch)
+    transfers = read_stream(spark, payments, schemas.PAYMENTS, files_per_batch)
     register = read_table(spark, sellers, schemas.SELLERS)
     await_all(
         start_seller_risk(sales, register, f"{output}/risk", every=every, policy=policy),
@@ -227,9 +239,11 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         for option, parameter in inspect.signature(command).parameters.items():
             if option != "spark":
-                required = parameter.default is parameter.empty
                 options.add_argument(
-                    f"--{option}", required=required, default=argparse.SUPPRESS, **_OPTIONS[option]
+                    f"--{option.replace('_', '-')}",
+                    required=parameter.default is parameter.empty,
+                    default=argparse.SUPPRESS,
+                    **_OPTIONS[option],
                 )
     return parser
 

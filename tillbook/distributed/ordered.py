@@ -1,8 +1,8 @@
 """Running totals over groups, or a whole table, too large for one task.
 
-A window sends each group to a single task. Here the sort order is cut into slices of about equal
-size instead, each slice is windowed on its own, and a group that spans several slices carries a
-one-row summary of the earlier ones into each later one.
+A window sends each group to a single task. When a group is large, the sort order is cut into slices
+of about equal size instead. Each slice is windowed on its own, and a group that spans several
+carries a one-row summary of the earlier ones into each later one.
 """
 
 import math
@@ -14,8 +14,8 @@ from pyspark.sql.types import ArrayType
 
 from tillbook.distributed.joins import PIECES_PER_TASK, shuffle_partitions
 
-# A table of at most this many rows has no group worth splitting.
-SMALL_TABLE_ROWS = 50_000
+# If no group has more rows than this, none is worth splitting.
+SMALL_GROUP_ROWS = 20_000
 
 _MOST_SLICES = 2**14
 _SAMPLED_ROWS_PER_SLICE = 20
@@ -41,8 +41,8 @@ def running(
         previous: New column name to the value that it takes from the row before.
     """
     sums, maxima, previous = sums or {}, maxima or {}, previous or {}
-    row_count = rows.count()
-    whole_groups = bool(group_by) and row_count <= SMALL_TABLE_ROWS
+    row_count, largest_group = _sizes(rows, group_by)
+    whole_groups = bool(group_by) and largest_group <= SMALL_GROUP_ROWS
     piece = [*group_by] if whole_groups else [*group_by, "_slice"]
     in_order = Window.partitionBy(*piece).orderBy(*order_by)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -68,6 +68,12 @@ def running(
     return joined.withColumns(combined).drop("_slice", "_piece", "_carried")
 
 
+def _sizes(rows: DataFrame, group_by: Sequence[str]) -> tuple[int, int]:
+    """The number of all rows, and an upper bound on those of the largest group."""
+    groups = rows.groupBy(F.xxhash64(*group_by)) if group_by else rows.groupBy()
+    return groups.count().selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+
+
 def _with_slice(rows: DataFrame, order: list[str], row_count: int) -> DataFrame:
     """Add ``_slice``, which never falls along ``order``, by binary search among sampled cuts.
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import lookup
+from tillbook.distributed.joins import lookup, shuffle_partitions
 from tillbook.operators.lump_batches import timely_days
 from tillbook.sources.scratch import materialize
 
@@ -74,6 +74,8 @@ def _with_prices(
     lump_days = lumps.withColumn("day", timely_days(max_delay_days))
     return (
         lookup(lump_days, days, ["seller_id", "day"], spread_by="payment_id", how="left")
+        # Few bytes but much work per row: left to itself, Spark would merge these into one task.
+        .repartition(shuffle_partitions(lumps), "payment_id")
         .groupBy(*lumps.columns)
         .agg(F.expr("flatten(collect_list(filter(lowest, each -> each.price <= paise))) AS prices"))
         .withColumn("saw_all", ~F.array_contains("prices.nth", per_day))

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep published tables current as rows arrive.
 
 None of them sets a watermark: a correction or payment counts however late it is, so the tables
-depend neither on the order of arrival nor on how rows are batched.
+depend neither on the order of arrival nor on how rows are batched. The feed and the bank may repeat
+rows; a stream of ledger rows must bring each sale once.
 """
