@@ -5,9 +5,8 @@ import pytest
 
 from tests.awkward import write_awkward_marketplace
 from tests.builders import Tables
-from tillbook.distributed import joins, ordered
+from tests.scale import planned_as_if_large
 from tillbook.session import build_session
-from tillbook.sources import keyed
 
 
 @pytest.fixture(scope="session")
@@ -43,11 +42,6 @@ def out(tmp_path) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small tables take the paths of large ones: salted joins, slices and deferred merges."""
-    monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
-    monkeypatch.setattr(ordered, "SMALL_GROUP_ROWS", 0)
-    monkeypatch.setattr(keyed, "SMALL_TABLE_BYTES", 0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_large(spark):
+    with planned_as_if_large(spark):
+        yield

@@ -21,10 +21,14 @@ def _comparable(rows) -> list[tuple]:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> None:
+    assert_rows_match_sql(result.columns, result.collect(), sql, data_dir)
+
+
+def assert_rows_match_sql(columns: list[str], rows: list, sql: str, data_dir) -> None:
     """Same columns and rows; and the same order, if the statement ends by sorting."""
     cursor = connect(data_dir).execute(sql)
-    assert result.columns == [column[0] for column in cursor.description]
-    found, expected = _comparable(result.collect()), _comparable(cursor.fetchall())
+    assert columns == [column[0] for column in cursor.description]
+    found, expected = _comparable(rows), _comparable(cursor.fetchall())
     assert Counter(found) == Counter(expected)
     if re.search(r"\nORDER BY .*\n\Z", sql):
         assert found == expected

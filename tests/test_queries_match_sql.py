@@ -1,11 +1,13 @@
 """Every ready-made query that SQL can state, against that SQL."""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
-from tests.cross_check import assert_matches_sql
+from tests.cross_check import assert_rows_match_sql
+from tests.scale import planned_as_if_large
 from tillbook import queries
 
 SHARED_SQL = {
@@ -13,25 +15,48 @@ SHARED_SQL = {
     "table_scan": "stored_ledger",
     "table_overwrite": "stored_ledger",
 }
+STATEMENTS = {
+    name: queries.duckdb_sql(SHARED_SQL.get(name, name))
+    for name in queries.catalog()
+    if name in SHARED_SQL or files(queries).joinpath("sql", f"{name}.sql").is_file()
+}
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
 
 
-def queries_with_sql():
-    for name, query in queries.catalog().items():
-        stated_in = SHARED_SQL.get(name, name)
-        if files(queries).joinpath("sql", f"{stated_in}.sql").is_file():
-            yield pytest.param(query, queries.duckdb_sql(stated_in), id=name)
+def run_selected(request, spark, data_dir) -> dict[str, Future]:
+    """Run the queries of the tests that use a fixture, several at once to keep all cores busy."""
+
+    def run(query):
+        result = query(spark, str(data_dir))
+        return result, result.collect()
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names, catalog = [test.callspec.params["name"] for test in tests], queries.catalog()
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, catalog[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_data):
+    return run_selected(request, spark, sample_data / "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    with planned_as_if_large(spark):
+        return run_selected(request, spark, awkward_dir)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_on_the_sample_tables(spark, sample_data, capsys, query, sql):
-    data_dir = sample_data / "sf0.001"
-    result = query(spark, str(data_dir))
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_the_sample_tables(sample_results, sample_data, capsys, name):
+    result, rows = sample_results[name].result()
     result.explain()
     assert not UNSCALABLE_STEPS.search(capsys.readouterr().out)
-    assert_matches_sql(result, sql, data_dir)
+    assert_rows_match_sql(result.columns, rows, STATEMENTS[name], sample_data / "sf0.001")
 
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_on_awkward_rows_planned_as_if_large(spark, awkward_dir, as_if_large, query, sql):
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_awkward_rows_planned_as_if_large(awkward_results, awkward_dir, name):
+    result, rows = awkward_results[name].result()
+    assert rows
+    assert_rows_match_sql(result.columns, rows, STATEMENTS[name], awkward_dir)

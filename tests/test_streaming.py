@@ -88,12 +88,13 @@ def test_an_alert_is_raised_once_and_never_withdrawn(spark, feed, sellers, out):
     assert later == [("T1", 1), ("T1", 3)]
 
 
-def test_flag_rates_count_late_sales_but_no_copies_or_corrections(spark, feed, out):
+@pytest.mark.parametrize("published", [False, True])
+def test_flag_rates_count_late_sales_but_no_copies_or_corrections(spark, feed, out, published):
     def deliver(*rows):
         flag_rates.start_flag_rates(feed.after(*rows), out).awaitTermination()
 
     flagged = raw_sale("T1", sent_at="2025-01-02 00:00", is_flagged=True, payment_method=None)
-    with stopped_on_publishing(published=True):
+    with stopped_on_publishing(published=published):
         deliver(flagged, raw_sale("T9", sent_at="2025-06-01", revision=2))
     deliver(flagged, raw_sale("T2", sent_at="2025-01-01 23:59:59", payment_method=None))
     assert by_key(flag_rates.read_flag_rates(spark, out), "window_start", "flagged_pct") == {

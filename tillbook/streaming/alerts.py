@@ -33,8 +33,13 @@ def start_discrepancy_alerts(
     none. Only revisions with a large flagged error reach the state that remembers copies.
     """
     large = exceeds("discrepancy_amount", policy.large_discrepancy)
-    flagged = feed.where(F.col("is_flagged") & large)
-    suspects = flagged.dropDuplicates(["transaction_id", "revision"])
+    suspects = (
+        feed.where(F.col("is_flagged") & large)
+        # Thinning copies by input partition first keeps a flood of them from reaching one task.
+        .withColumn("lane", F.spark_partition_id())
+        .dropDuplicates(["transaction_id", "revision", "lane"])
+        .dropDuplicates(["transaction_id", "revision"])
+    )
     tiers = sellers.select("seller_id", "tier")
     alerts = (
         apply_rules(suspects.join(tiers, "seller_id", "left"), policy)

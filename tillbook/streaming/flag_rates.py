@@ -5,13 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.money import percent, total
-from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.publishing import Draft, OutputFolder
 from tillbook.streaming.runtime import publish_batches
 
-FLAG_RATES = KeyedTable(
-    "flag_rates", keys=("window_start", "payment_method"), version=("batch_id",)
-)
+RATES_TABLE = "flag_rates"
 FEED_COLUMNS = (
     "transaction_id",
     "revision",
@@ -33,35 +30,48 @@ def start_flag_rates(
     """Keep ``flag_rates`` in ``output_dir`` current, per period of sending and payment method.
 
     A sale counts once, by its first revision: a jump here points to a fault in a payment channel
-    before any correction comes in. Each batch writes only the periods that it changed.
+    before any correction comes in. Each batch adds its new sales to the stored figures.
     """
-    flagged = F.col("is_flagged")
-    rates = (
-        feed.where("revision = 1")
-        .select(*FEED_COLUMNS)
-        .dropDuplicates(["transaction_id"])
-        .groupBy(F.window("sent_at", length, slide), "payment_method")
-        .agg(
-            F.count("*").alias("transactions"),
-            F.count_if(flagged).alias("flagged"),
-            total(F.abs("discrepancy_amount"), where=flagged).alias("flagged_value"),
-        )
-        .select(
-            F.col("window.start").alias("window_start"),
+
+    def update(draft: Draft, new_sales: DataFrame, _: int) -> None:
+        entries = new_sales.withColumn("period", F.window("sent_at", length, slide)).selectExpr(
+            "period.start AS window_start",
             "payment_method",
-            "transactions",
-            "flagged",
-            percent("flagged", "transactions").alias("flagged_pct"),
-            "flagged_value",
+            "1 AS transactions",
+            "if(is_flagged, 1, 0) AS flagged",
+            "if(is_flagged, abs(discrepancy_amount), NULL) AS flagged_value",
         )
+        if RATES_TABLE in draft:
+            entries = entries.unionByName(draft.read(RATES_TABLE).drop("flagged_pct"))
+        draft.replace(RATES_TABLE, _summed(entries))
+
+    first_revisions = _first_arrivals(feed.where("revision = 1").select(*FEED_COLUMNS))
+    return publish_batches(first_revisions, output_dir, update, every=every, output_mode="update")
+
+
+def _first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task; an aggregate folds them before
+    the shuffle. In a stream, the current time is that of the batch, also when it is repeated.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
     )
 
-    def store(draft: Draft, changed: DataFrame, batch_id: int) -> None:
-        FLAG_RATES.merge(draft, changed.withColumn("batch_id", F.lit(batch_id)))
 
-    return publish_batches(rates, output_dir, store, every=every, output_mode="update")
+def _summed(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("window_start", "payment_method").agg(
+        F.sum("transactions").alias("transactions"),
+        F.sum("flagged").alias("flagged"),
+        percent(F.sum("flagged"), F.sum("transactions")).alias("flagged_pct"),
+        total("flagged_value").alias("flagged_value"),
+    )
 
 
 def read_flag_rates(spark: SparkSession, output_dir: str) -> DataFrame:
     """The figures of every period as of the last batch, unfinished periods included."""
-    return FLAG_RATES.read(OutputFolder(spark, output_dir).current()).drop("batch_id")
+    return OutputFolder(spark, output_dir).current().read(RATES_TABLE)

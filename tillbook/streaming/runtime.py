@@ -1,5 +1,6 @@
 """Starting streaming jobs so that a restart neither loses a row nor counts one twice."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -11,6 +12,7 @@ from tillbook.sources.publishing import Draft, OutputFolder
 CHECKPOINT = "checkpoint"
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ONE_START_AT_A_TIME = threading.Lock()
 
 
 def start(
@@ -30,7 +32,7 @@ def start(
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     writer = writer.option("checkpointLocation", f"{output_dir}/{CHECKPOINT}").trigger(**trigger)
-    with _defaults(spark, settings):
+    with _ONE_START_AT_A_TIME, _defaults(spark, settings):
         return writer.start()
 
 
