@@ -146,7 +146,8 @@ def _settle_batches(
         )
         if batches.isEmpty():
             break
-    return reduce(DataFrame.unionByName, passes), best_fits(lumps, batches, max_delay_days)
+    undecided = materialize(best_fits(lumps, batches, max_delay_days), "undecided")
+    return reduce(DataFrame.unionByName, passes), undecided
 
 
 def _as_bids(chosen: DataFrame) -> DataFrame:

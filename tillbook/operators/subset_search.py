@@ -21,6 +21,7 @@ SEVERAL = 2
 _FIRST_PRICES_PER_DAY = 16
 _WIDENING = 8
 _MOST_SUMS = 1_000_000
+_PAYMENTS_PER_TASK = 100
 
 
 def search_subsets(
@@ -72,10 +73,11 @@ def _with_prices(
         .agg(F.expr("collect_list(struct(paise AS price, count, nth)) AS lowest"))
     )
     lump_days = lumps.withColumn("day", timely_days(max_delay_days))
+    # Few bytes but much work per row: left to itself, Spark would merge these into one task.
+    tasks = min(lumps.count() // _PAYMENTS_PER_TASK + 1, shuffle_partitions(lumps))
     return (
         lookup(lump_days, days, ["seller_id", "day"], spread_by="payment_id", how="left")
-        # Few bytes but much work per row: left to itself, Spark would merge these into one task.
-        .repartition(shuffle_partitions(lumps), "payment_id")
+        .repartition(tasks, "payment_id")
         .groupBy(*lumps.columns)
         .agg(F.expr("flatten(collect_list(filter(lowest, each -> each.price <= paise))) AS prices"))
         .withColumn("saw_all", ~F.array_contains("prices.nth", per_day))

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM does not compile a larger method, so such a stage is faster without code generation.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A few jobs side by side already have more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression dominates plan-building time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
