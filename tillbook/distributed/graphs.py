@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import Passes
 
 
 def tree_roots(links: DataFrame) -> DataFrame:
@@ -16,9 +16,8 @@ def tree_roots(links: DataFrame) -> DataFrame:
 
     This is pointer jumping: every pass replaces a node's ancestor by that ancestor's own.
     """
-    reach = materialize(
-        links.selectExpr("node", "parent AS root", "1 AS depth", "true AS moving"), "ancestors"
-    )
+    passes = Passes("ancestors")
+    reach = passes.store(links.selectExpr("node", "parent AS root", "1 AS depth", "true AS moving"))
     while not reach.where("moving").isEmpty():
         onward = reach.selectExpr("node AS root", "struct(root, depth, moving) AS onward")
         jumped = lookup(reach.where("moving"), onward, "root", spread_by="node", how="left")
@@ -28,7 +27,7 @@ def tree_roots(links: DataFrame) -> DataFrame:
             "depth + coalesce(onward.depth, 0) AS depth",
             "coalesce(onward.moving, false) AS moving",
         )
-        reach = materialize(jumped.unionByName(reach.where("NOT moving")), "ancestors")
+        reach = passes.store(jumped.unionByName(reach.where("NOT moving")))
     return reach.drop("moving")
 
 
@@ -39,10 +38,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (2014). Neither adds edges, and they end with every node linked straight to the least one.
     """
     links = edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").where("high > low")
-    links = materialize(links.distinct(), "links")
+    passes = Passes("links")
+    links = passes.store(links.distinct())
     while not _are_stars(links):
-        links = materialize(_link_larger_to_least(links), "links")
-        links = materialize(_link_smaller_to_least(links), "links")
+        links = passes.store(_link_larger_to_least(links))
+        links = passes.store(_link_smaller_to_least(links))
     members = links.selectExpr("explode(array(high, low)) AS node", "low AS component")
     return members.distinct()
 

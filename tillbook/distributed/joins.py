@@ -40,6 +40,7 @@ def lookup(
     *,
     spread_by: str,
     how: str = "inner",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, where one key may own most of ``rows``.
 
@@ -48,12 +49,14 @@ def lookup(
     a hash of ``spread_by``, a column that varies within a key, so a retried task sends each row
     where its first attempt did.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Heavy keys are found by
+    sampling ``rows``. If those are costly to compute, pass as ``keys_from`` the stored table that
+    their keys come from; only its key columns are read.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    heavy = _salts_by_key_hash(rows, keys)
+    heavy = _salts_by_key_hash(rows if keys_from is None else keys_from, keys)
     if not heavy:
         return rows.join(table, keys, how)
     by_key_hash = F.map_from_arrays(F.lit(list(heavy)), F.lit(list(heavy.values())))

@@ -29,6 +29,7 @@ def running(
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Add columns that look back along ``order_by`` within each group.
 
@@ -39,9 +40,12 @@ def running(
         sums: New column name to the non-null value whose running sum it holds.
         maxima: New column name to the value whose running maximum it holds.
         previous: New column name to the value that it takes from the row before.
+        outline: A stored copy of ``rows`` with only the columns that the arguments above name.
+            It is read in their place to plan the slices, so that wide rows are read just once.
     """
+    outline = rows if outline is None else outline
     sums, maxima, previous = sums or {}, maxima or {}, previous or {}
-    row_count, largest_group = _sizes(rows, group_by)
+    row_count, largest_group = _sizes(outline, group_by)
     whole_groups = bool(group_by) and largest_group <= SMALL_GROUP_ROWS
     piece = [*group_by] if whole_groups else [*group_by, "_slice"]
     in_order = Window.partitionBy(*piece).orderBy(*order_by)
@@ -54,8 +58,10 @@ def running(
     if whole_groups:
         return rows.withColumns(local)
 
-    sliced = _with_slice(rows, [*group_by, *order_by], row_count)
-    carried = _carried_into_slices(sliced, group_by, order_by, sums, maxima, previous)
+    order = [*group_by, *order_by]
+    cuts = _sampled_cuts(outline, order, row_count)
+    sliced, outline = _with_slice(rows, order, cuts), _with_slice(outline, order, cuts)
+    carried = _carried_into_slices(outline, group_by, order_by, sums, maxima, previous)
     before = F.col("_carried")
     opens_slice = F.row_number().over(in_order) == 1
     combined = {
@@ -74,26 +80,33 @@ def _sizes(rows: DataFrame, group_by: Sequence[str]) -> tuple[int, int]:
     return groups.count().selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
 
 
-def _with_slice(rows: DataFrame, order: list[str], row_count: int) -> DataFrame:
-    """Add ``_slice``, which never falls along ``order``, by binary search among sampled cuts.
+def _sampled_cuts(rows: DataFrame, order: list[str], row_count: int) -> list[Column]:
+    """Positions along ``order`` that halve the rows, halve the halves, and so on: an array each.
 
     The cuts are literals in the plan, so every pass and every retried task sees the same slices.
     """
     depth = math.ceil(math.log2(min(PIECES_PER_TASK * shuffle_partitions(rows), _MOST_SLICES)))
-    position = F.struct(*order)
-    positions = rows.select(position.alias("position"))
+    positions = rows.select(F.struct(*order).alias("position"))
     share = min(1.0, _SAMPLED_ROWS_PER_SLICE * 2**depth / max(row_count, 1))
     in_order = F.transform(F.sort_array(F.collect_list("position")), lambda p: F.to_json(p))
     sample = positions.sample(share, seed=0).agg(in_order).first()[0]
-
-    sliced = rows.withColumn("_slice", F.lit(0))
     if not sample:
-        return sliced
+        return []
+
     cut_list = ArrayType(positions.schema["position"].dataType)
+    cuts = []
     for halves in (2**level for level in range(1, depth + 1)):
         middles = ",".join(sample[len(sample) * odd // halves] for odd in range(1, halves, 2))
-        middle = F.get(F.from_json(F.lit(f"[{middles}]"), cut_list), "_slice")
-        sliced = sliced.withColumn("_slice", F.col("_slice") * 2 + (position >= middle).cast("int"))
+        cuts.append(F.from_json(F.lit(f"[{middles}]"), cut_list))
+    return cuts
+
+
+def _with_slice(rows: DataFrame, order: list[str], cuts: list[Column]) -> DataFrame:
+    """Add ``_slice``, which never falls along ``order``, by binary search among the cuts."""
+    sliced = rows.withColumn("_slice", F.lit(0))
+    for middles in cuts:
+        in_upper_half = F.struct(*order) >= F.get(middles, "_slice")
+        sliced = sliced.withColumn("_slice", F.col("_slice") * 2 + in_upper_half.cast("int"))
     return sliced
 
 

@@ -40,6 +40,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))
 
+    def subfolder(self, name: str) -> str:
+        """The full address of a subfolder, which is created if it is absent."""
+        self._fs.mkdirs(self._at(name))
+        return self._fs.makeQualified(self._at(name)).toString()
+
     def last_match(self, pattern: str) -> str | None:
         """The name that sorts last among the matches of a glob pattern."""
         matches = self._fs.globStatus(self._at(pattern))

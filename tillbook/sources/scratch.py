@@ -5,6 +5,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,11 +20,11 @@ def _shared_folder(spark: SparkSession) -> str:
         return named
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
-def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+def new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """A new, empty folder under ``spark.checkpoint.dir``, which its maker may discard early."""
     return TemporaryFolder(spark, _shared_folder(spark), f"tillbook-{label}")
 
 
@@ -34,7 +35,7 @@ def _stored_in(folder: TemporaryFolder, rows: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return _new_folder(spark, label).path
+    return new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -43,13 +44,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage as ``checkpoint()`` does. The copy also has a true size, which join
     planning depends on, and its readers get column pruning and filter pushdown.
     """
-    return _stored_in(_new_folder(rows.sparkSession, label), rows)
+    return _stored_in(new_folder(rows.sparkSession, label), rows)
 
 
 @contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that a job which never ends leaves no pile."""
-    folder = _new_folder(rows.sparkSession, label)
+    folder = new_folder(rows.sparkSession, label)
     try:
         yield _stored_in(folder, rows)
     finally:
@@ -60,3 +61,19 @@ def materialize_all(**tables: DataFrame) -> list[DataFrame]:
     """``materialize`` several tables side by side, labelled by keyword; return them in order."""
     spark = next(iter(tables.values())).sparkSession
     return run_together(spark, *(partial(materialize, rows, name) for name, rows in tables.items()))
+
+
+class Passes:
+    """The scratch table of a loop in which each pass reads only the pass before it."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the next pass, then remove the previous one."""
+        previous, self._folder = self._folder, new_folder(rows.sparkSession, self._label)
+        stored = _stored_in(self._folder, rows)
+        if previous:
+            previous.discard()
+        return stored
