@@ -7,7 +7,8 @@ model over its words and their beginnings, and the document gets their noisy-or:
 
 Fitting that to document labels teaches the model which sentences are to blame, although no sentence
 was ever labelled. The leak absorbs toxic labels that no sentence accounts for. Weights are sparse
-and never negative, so no amount of harmless text hides an insult.
+and never negative, and a sentence without any has probability 0, so no amount of harmless text
+hides an insult or adds up to one.
 """
 
 from collections.abc import Iterator
@@ -30,20 +31,23 @@ from tillbook.llm.words import hash_spans, runs_within
 # Beginnings of these lengths, in bytes, let a weight carry over to a word's other endings.
 _STEM_BYTES = (4, 5, 6, 7, 8, 10, 12)
 
-# A feature is considered if it is in two toxic documents and its G statistic is this large (p < 0.001).
+# A feature needs two toxic documents and this G statistic (p < 0.001) to be considered.
 _LEAST_EVIDENCE = 10.8
-_STEPS, _STEP_SIZE, _FIRST_BIAS, _FIRST_LEAK = 400, 0.15, -9.0, -5.0
+
+_STEPS, _STEP_SIZE, _FIRST_WEIGHT, _FIRST_LEAK = 400, 0.15, 2.0, -5.0
+
+# The log-odds that the weights of a sentence have to overcome.
+_BIAS = -4.0
 
 _RESULT = "score double, sentences array<struct<start int, stop int, score double, text string>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds that a sentence starts from, and what each feature, by hash, adds to them."""
+    """What each feature, by hash, adds to the log-odds of a sentence; and those of the leak."""
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
     leak: float
 
 
@@ -53,7 +57,7 @@ def fit_toxicity(
     *,
     most_rows: int = 12_000,
     most_bytes: int = 24 * 2**20,
-    sparsity: float = 4.0,
+    sparsity: float = 6.0,
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` and from ``labels``, which has ``doc_id`` and ``toxic``.
 
@@ -70,9 +74,10 @@ def fit_toxicity(
     texts = docs.select(doc_id(), readable_text().alias("text")).join(chosen, "doc_id")
     sample = fetch(texts, counts, most_bytes)
     if len(set(sample.labels)) < 2:
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.inf, _FIRST_LEAK)
+        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), _FIRST_LEAK)
     features, evidence = _telling_features(sample)
-    return _fit_noisy_or(sample, features, sparsity / evidence)
+    # Any rare word can explain a few labels, so weak evidence is penalised far more than strong.
+    return _fit_noisy_or(sample, features, penalty=(sparsity / evidence) ** 3)
 
 
 def score_toxicity(
@@ -204,43 +209,39 @@ def _fit_noisy_or(sample: TrainingSample, features: np.ndarray, penalty: np.ndar
         feature.append(uses["feature"].to_numpy())
         seen += len(parsed.text_of_sentence)
     text_of, feature, texts = np.concatenate(text_of), np.concatenate(feature), len(sample.texts)
-    # Sentences without a feature all score the bias, so only their number in each text matters.
     marked, sentence = np.unique(np.concatenate(sentence), return_inverse=True)
-    plain, text_of = np.bincount(np.delete(text_of, marked), minlength=texts), text_of[marked]
-    importance = sample.weights / sample.weights.mean()
+    text_of, importance = text_of[marked], sample.weights / sample.weights.mean()
 
-    values = np.concatenate([[_FIRST_BIAS, _FIRST_LEAK], np.zeros(len(features))])
+    values = np.append(_FIRST_LEAK, np.full(len(features), _FIRST_WEIGHT))
+    leak, weights = values[:1], values[1:]
     momentum, spread = np.zeros((2, len(values)))
     for step in range(1, _STEPS + 1):
-        bias, leak, weights = values[0], values[1], values[2:]
-        logits = bias + np.bincount(sentence, weights[feature], len(marked))
-        hazard = _hazard(leak) + plain * _hazard(bias) + np.bincount(text_of, _hazard(logits), texts)
+        cues = np.bincount(sentence, weights[feature], len(marked))
+        hazard = _hazard(leak) + np.bincount(text_of, _sentence_hazard(cues), texts)
         by_hazard = importance * np.where(sample.labels, np.exp(-hazard) / np.expm1(-hazard), 1)
-        by_logit = by_hazard[text_of] * _sigmoid(logits)
-        by_bias = by_logit.sum() + by_hazard @ plain * _sigmoid(bias)
-        by_weight = np.bincount(feature, by_logit[sentence], len(features)) + penalty
-        gradient = np.concatenate([[by_bias, by_hazard.sum() * _sigmoid(leak)], by_weight])
+        by_cues = by_hazard[text_of] * _sigmoid(_BIAS + cues)
+        by_weight = np.bincount(feature, by_cues[sentence], len(features)) + penalty
+        gradient = np.append(by_hazard.sum() * _sigmoid(leak), by_weight)
 
         momentum += 0.1 * (gradient - momentum)
         spread += 0.01 * (gradient**2 - spread)
         scale = np.sqrt(spread / (1 - 0.99**step)) + 1e-8
         values -= _STEP_SIZE * momentum / (1 - 0.9**step) / scale
-        values[2:] = values[2:].clip(min=0)
-    used = values[2:] > 0
-    return ToxicityModel(features[used], values[2:][used], float(values[0]), float(values[1]))
+        weights.clip(min=0, out=weights)
+    return ToxicityModel(features[weights > 0], weights[weights > 0], leak.item())
 
 
 def _judge(texts: pa.Array, model: ToxicityModel, classes: np.ndarray, threshold: float) -> list:
     parsed = _parse(texts, classes)
     uses = parsed.occurrences(pd.Index(model.features))
     weights, sentences = model.weights[uses["feature"]], len(parsed.text_of_sentence)
-    logits = model.bias + np.bincount(uses["sentence"], weights, sentences)
-    hazard = _hazard(model.leak) + np.bincount(parsed.text_of_sentence, _hazard(logits), len(texts))
+    hazards = _sentence_hazard(np.bincount(uses["sentence"], weights, sentences))
+    hazard = _hazard(model.leak) + np.bincount(parsed.text_of_sentence, hazards, len(texts))
     verdicts = [{"score": score, "sentences": []} for score in (-np.expm1(-hazard)).tolist()]
 
     # Lower-casing keeps the number of characters, though not always that of bytes.
     characters_before = offsets_of((parsed.content & 0xC0) != 0x80)
-    scores, originals = _sigmoid(logits), texts.to_numpy(zero_copy_only=False)
+    scores, originals = -np.expm1(-hazards), texts.to_numpy(zero_copy_only=False)
     for n in np.flatnonzero(scores >= threshold):
         text = parsed.text_of_sentence[n]
         span = [parsed.sentence_starts[n], parsed.sentence_stops[n]]
@@ -255,5 +256,10 @@ def _hazard(logits):
     return np.logaddexp(0, logits)
 
 
+def _sentence_hazard(cues: np.ndarray) -> np.ndarray:
+    """Of a sentence whose weights add up to ``cues``; exactly 0 without any."""
+    return _hazard(_BIAS + cues) - _hazard(_BIAS)
+
+
 def _sigmoid(logits):
     return -np.expm1(-_hazard(logits))
