@@ -95,3 +95,12 @@ def thaw(frozen: pa.BinaryScalar) -> dict[str, pa.Array]:
     options = pa.ipc.IpcReadOptions(use_threads=False)
     batch = pa.ipc.open_stream(frozen.as_buffer(), options=options).read_next_batch()
     return {name: batch[name].values for name in batch.schema.names}
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark reuses Python workers, and Arrow and NumPy would each keep the most they ever needed.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

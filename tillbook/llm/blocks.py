@@ -28,6 +28,7 @@ from tillbook.llm.arrays import (
     Rows,
     flatten,
     freeze,
+    release_memory,
     run_offsets,
     slices,
     tally,
@@ -84,6 +85,7 @@ class Blocks:
             parts = (batch[s] for batch in batches for s in slices(batch["text"], block_bytes))
             for number, part in enumerate(parts, first):
                 arrays, keys = prepare(part["text"])
+                release_memory()
                 content = freeze({"doc_id": part["doc_id"], **arrays})
                 yield {"block": [number], "keys": [keys], "content": [content]}
 
@@ -128,7 +130,9 @@ class Blocks:
                 joined.select(columns).filter(pc.equal(joined["side"], n))
                 for n, columns in enumerate(names)
             )
-            return pa.table(to_batch(work(block, *tables), schema))
+            made = to_batch(work(block, *tables), schema)
+            release_memory()
+            return pa.table(made)
 
         tagged = (side.withColumn("side", F.lit(n)) for n, side in enumerate(sides))
         together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
@@ -155,6 +159,7 @@ def answer_parcels(parcels: DataFrame, answer: Callable[[pa.Array], pa.Array]) -
 
     def each_shard(shard: pa.Table) -> pa.Table:
         replies = answer(shard["payload"].combine_chunks())
+        release_memory()
         return shard.select(["block", "shard"]).append_column("payload", replies)
 
     return parcels.groupBy("shard").applyInArrow(each_shard, PARCEL)

@@ -89,7 +89,7 @@ def explode_pre_tokens(docs: DataFrame) -> Blocks:
 
 def encode_distinct_words(blocks: Blocks, vocabulary: Vocabulary) -> DataFrame:
     """Parcels with the ids of every block's words."""
-    shards = blocks.shards(keys_per_shard=500_000)
+    shards = blocks.shards(keys_per_shard=300_000)
 
     def ask(block: Block) -> Columns:
         words, hashes, order = _words_by_hash(block)

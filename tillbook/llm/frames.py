@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.distributed.latest import latest_by
-from tillbook.llm.arrays import Columns, Rows, to_batch
+from tillbook.llm.arrays import Columns, Rows, release_memory, to_batch
 from tillbook.sources.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -61,7 +61,12 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain named arrays or lists of rows."""
     schema = arrow_schema(ddl)
-    return rows.mapInArrow(lambda batches: (to_batch(made, schema) for made in work(batches)), ddl)
+
+    def each_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (to_batch(made, schema) for made in work(batches))
+        release_memory()
+
+    return rows.mapInArrow(each_task, ddl)
 
 
 @contextmanager

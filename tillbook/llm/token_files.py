@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.distributed.ordered import running
-from tillbook.llm.arrays import Columns, Rows, flatten, offsets_of, slices, unflatten
+from tillbook.llm.arrays import Columns, Rows, flatten, freeze, offsets_of, slices, thaw, unflatten
 from tillbook.llm.blocks import Block
 from tillbook.llm.bpe import (
     encode_distinct_words,
@@ -39,6 +39,7 @@ from tillbook.llm.vocabulary import ID, Vocabulary
 from tillbook.sources.files import Folder
 
 _FORMAT = "tillbook-rans-1"
+_COUNTS_PER_TASK = 500
 _CODED_BLOCK = (
     "first_token long, end_token long, doc_ids array<long>, lengths array<long>, "
     "states binary, stream binary, checksum long"
@@ -66,11 +67,10 @@ def write_token_files(
     blocks = explode_pre_tokens(in_order.sortWithinPartitions(*order))
     word_ids = end_phase(encode_distinct_words(blocks, vocabulary), "word-ids")
 
-    counts = blocks.join(partial(_count_ids, end_id), "block long, id long, n long", word_ids)
+    counts = blocks.join(partial(_count_ids, end_id), "block long, n long, by_id binary", word_ids)
     counts = end_phase(counts, "id-counts")
     totals = _corpus_counts(counts, end_id)
-    sizes = end_phase(counts.groupBy("block").agg(F.sum("n").alias("n")), "block-sizes")
-    checkpoints = running(sizes, [], ["block"], sums={"end": F.col("n")})
+    checkpoints = running(counts.drop("by_id"), [], ["block"], sums={"end": F.col("n")})
     checkpoints = checkpoints.selectExpr("block", "end - n AS first_token")
 
     tokens = int(totals.sum())
@@ -80,7 +80,7 @@ def write_token_files(
     coded = blocks.join(code, _CODED_BLOCK, word_ids, checkpoints)
     file_number = F.expr(f"CAST(first_token div {file_tokens} AS int)")
     files = coded.repartitionById(max(math.ceil(tokens / file_tokens), 1), file_number)
-    writer = files.sortWithinPartitions("first_token").write
+    writer = files.sortWithinPartitions("first_token").write.option("compression", "none")
     with releasing_shuffles(docs.sparkSession):
         writer.option("parquet.enable.dictionary", False).parquet(f"{path}/blocks")
     blocks.discard()
@@ -106,22 +106,33 @@ def read_token_files(spark: SparkSession, path: str, tokens: range | None = None
     return documents.where(f"start < {end} AND start + n_tokens > {first}")
 
 
-def _count_ids(end_id: int, block: Block, word_ids: pa.Table) -> Columns:
+def _count_ids(end_id: int, block: Block, word_ids: pa.Table) -> Rows:
     """How often each id occurs in a block, worked out from how often each of its words does."""
     ids, offsets = flatten(ids_of_words(block, word_ids), ID)
     uses = np.bincount(word_at_each_position(block), minlength=len(offsets) - 1)
     counts = np.bincount(ids, np.repeat(uses, np.diff(offsets)), end_id + 1).astype(np.int64)
     counts[end_id] += len(block["doc_id"])
-    present = np.flatnonzero(counts)
-    return {"block": np.full(len(present), block.number), "id": present, "n": counts[present]}
+    return [{"block": block.number, "n": counts.sum(), "by_id": freeze({"n": counts})}]
 
 
 def _corpus_counts(counts: DataFrame, end_id: int) -> np.ndarray:
     """The count of each id; there are no more of them than the vocabulary has."""
-    by_id = dict(counts.groupBy("id").sum("n").collect())
-    totals = np.zeros(max([end_id, *by_id]) + 1, np.int64)
-    totals[list(by_id)] = list(by_id.values())
-    return totals
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Rows]:
+        totals = np.zeros(0, np.int64)
+        for frozen in (frozen for batch in batches for frozen in batch["by_id"]):
+            more = thaw(frozen)["n"].to_numpy()
+            totals = np.pad(totals, (0, max(len(more) - len(totals), 0)))
+            totals[: len(more)] += more
+        yield [{"by_id": freeze({"n": totals})}]
+
+    # A tree: each level leaves one row for every few hundred of the level below.
+    rows = counts.count()
+    while rows > 1:
+        rows = math.ceil(rows / _COUNTS_PER_TASK)
+        counts = map_batches(counts.select("by_id").repartition(rows), add_up, "by_id binary")
+    summed = counts.toArrow()["by_id"]
+    return thaw(summed[0])["n"].to_numpy().copy() if rows else np.zeros(end_id + 1, np.int64)
 
 
 def _code_block(

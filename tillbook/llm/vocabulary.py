@@ -116,6 +116,8 @@ class JsonVocabulary:
 
     def encode_words(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word. The strings of special tokens are ordinary text."""
+        # A task has one core, and each thread of the library would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         strings = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
