@@ -29,6 +29,9 @@ from tillbook.llm.words import hash_spans
 # The larger a block, the fewer times a word is shuffled.
 BLOCK_BYTES = 24 * 2**20
 
+# A row costs several times as much as a lookup, so decoding joins this many ids in each.
+_IDS_PER_ROW = 8
+
 # What separates the items of a parcel: a byte that UTF-8 never uses, and an id that no token has.
 _BETWEEN_WORDS = b"\xff"
 _BETWEEN_IDS = b"\xff" * ID.itemsize
@@ -55,18 +58,22 @@ def decode(encoded: DataFrame, vocabulary: RankVocabulary) -> DataFrame:
     Null or empty ids give no bytes. An id outside the vocabulary makes the row's result null.
     """
     table = {
-        "id": unflatten(np.fromiter(vocabulary.ranks.values(), ID), range(len(vocabulary.ranks) + 1)),
-        "token": pa.array(list(vocabulary.ranks), pa.binary()),
+        "id": [*(rank.to_bytes(ID.itemsize, "little") for rank in vocabulary.ranks.values()), b""],
+        "token": [*vocabulary.ranks, b""],
     }
-    token_bytes = encoded.sparkSession.createDataFrame(pa.table(table))
+    # A broadcast join keeps rows in order; the table is only as large as the vocabulary.
+    token_bytes = F.broadcast(encoded.sparkSession.createDataFrame(pa.table(table)))
 
-    # One position past its last id, a document has a closing row that carries its other columns.
+    # Past its last id, a document has a closing row that carries its other columns.
+    step = _IDS_PER_ROW * ID.itemsize
     rows = boxed(encoded, ids=F.coalesce("ids", F.lit(b"")))
-    rows = rows.withColumn("end", F.expr("length(ids) + pmod(-length(ids), 4)"))
-    positions = rows.selectExpr("*", "explode(sequence(0, end, 4)) AS at")
-    tokens = positions.selectExpr("substring(ids, at + 1, 4) AS id", "if(at = end, row, null) AS row")
-    # A broadcast join keeps rows in order; the table is only as large as the vocabulary.
-    tokens = tokens.join(F.broadcast(token_bytes), "id", "left").select("row", "token")
+    rows = rows.withColumn("end", F.expr(f"length(ids) + pmod(-length(ids), {step})"))
+    rows = rows.selectExpr("*", f"explode(sequence(0, end, {step})) AS at")
+    names = [f"token_{n}" for n in range(_IDS_PER_ROW)]
+    for n, name in enumerate(names):
+        rows = rows.withColumn("id", F.expr(f"substring(ids, at + {1 + n * ID.itemsize}, 4)"))
+        rows = rows.join(token_bytes.toDF("id", name), "id", "left")
+    tokens = rows.select(F.expr("if(at = end, row, null) AS row"), F.concat(*names).alias("token"))
     schema = StructType([tokens.schema["row"]]).add("decoded", "binary")
     return unboxed(tokens.mapInArrow(_concatenate_tokens, schema), "decoded")
 
