@@ -11,7 +11,7 @@ with any other and never reach a tile. Every step is a bound, not an estimate, s
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import groupby, pairwise
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tillbook.distributed.graphs import connected_components
 from tillbook.distributed.joins import lookup
 from tillbook.llm.arrays import Columns, Rows, offsets_of, tally
-from tillbook.llm.blocks import Block, Blocks, commonness, count_across_blocks
+from tillbook.llm.blocks import Block, Blocks, block_of, commonness, count_across_blocks
 from tillbook.llm.frames import doc_id, end_phase, map_batches, one_row_each
 from tillbook.llm.words import hash_sequences, split_words, words_to_end
 
@@ -56,7 +56,8 @@ def similarity_components(
     least = Fraction(str(threshold))
     if not 0 < least <= 1 or shingle_words < 1:
         raise ValueError("threshold must be in (0, 1], and a shingle needs a word")
-    sets = _shingle_sets(docs, shingle_words, least)
+    blocks = Blocks(docs, BLOCK_BYTES, _in_lower_case)
+    sets = _shingle_sets(blocks, shingle_words, least)
     candidates = sets.where("digest IS NOT NULL")
 
     # Equal sets link at once, and one of them stands for all in the tiles.
@@ -68,9 +69,10 @@ def similarity_components(
     copies = lookup(copies, equal.drop("address"), "digest", spread_by="address")
     members = _tile_members(candidates.join(equal, "address", "left_semi"), least)
 
-    contents = candidates.select("address", "doc_id", "unshared", "shingles")
-    links = copies.select("doc_id", "label").union(_link_tiles(members, contents, least))
+    compare = partial(_compare, blocks, shingle_words, least)
+    links = copies.select("doc_id", "label").union(_link_tiles(members, compare))
     components = connected_components(links.toDF("a", "b")).toDF("doc_id", "least_id")
+    blocks.discard()
     return (
         sets.select("doc_id", "n_shingles")
         .join(components, "doc_id", "left")
@@ -88,26 +90,23 @@ def drop_near_duplicates(
     return one_row_each(docs.where(has_id), doc_id(), chosen).union(docs.where(~has_id))
 
 
-def _shingle_sets(docs: DataFrame, width: int, least: Fraction) -> DataFrame:
-    """A row for each document; those that might have a partner carry their set and its prefix."""
+def _in_lower_case(texts: pa.Array) -> tuple[Columns, int]:
+    return {"text": pc.ascii_lower(texts)}, len(split_words(texts).starts)
 
-    def prepare(texts: pa.Array) -> tuple[Columns, int]:
-        return {"text": pc.ascii_lower(texts)}, len(split_words(texts).starts)
 
-    blocks = Blocks(docs, BLOCK_BYTES, prepare)
-    counted = count_across_blocks(blocks, lambda block: np.concatenate(_shingles(block, width)))
+def _shingle_sets(blocks: Blocks, width: int, least: Fraction) -> DataFrame:
+    """A row for each document; one that might have a partner has its set's digest and prefix."""
+    counted = count_across_blocks(blocks, lambda b: np.concatenate(_shingles(b["text"], width)))
     columns = (
         "address long, doc_id long, n_shingles long, unshared long, "
-        "digest binary, shingles binary, prefix array<long>"
+        "digest binary, prefix array<long>"
     )
-    sets = end_phase(blocks.join(partial(_prefixes, width, least), columns, counted), "shingles")
-    blocks.discard()
-    return sets
+    return end_phase(blocks.join(partial(_prefixes, width, least), columns, counted), "shingles")
 
 
-def _shingles(block: Block, width: int) -> list[np.ndarray]:
+def _shingles(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each document's set as a sorted array."""
-    words = split_words(block["text"])
+    words = split_words(texts)
     left = words_to_end(words.offsets)
     opens = left >= width
     opens[words.offsets[:-1][np.diff(words.offsets) > 0]] = True
@@ -118,17 +117,16 @@ def _shingles(block: Block, width: int) -> list[np.ndarray]:
 
 def _prefixes(width: int, least: Fraction, block: Block, counted: pa.Table) -> Columns:
     """Of each set's rarest shingles, one of which a partner must have, keep those found elsewhere."""
-    sets = _shingles(block, width)
+    sets = _shingles(block["text"], width)
     offsets = offsets_of([len(shingles) for shingles in sets])
     common = commonness(np.concatenate(sets), counted)
     unshared = np.diff(offsets_of(common == 0)[offsets])
-    found = {name: [None] * len(sets) for name in ("digest", "shingles", "prefix")}
+    found = {name: [None] * len(sets) for name in ("digest", "prefix")}
     for n, shingles in enumerate(sets):
         prefix_size = len(shingles) - math.ceil(least * len(shingles)) + 1
         if len(shingles) and unshared[n] < prefix_size and block["doc_id"][n].is_valid:
             rarest_first = np.argsort(common[offsets[n] : offsets[n + 1]], kind="stable")
             found["digest"][n] = xxhash.xxh3_128_digest(shingles)
-            found["shingles"][n] = shingles.tobytes()
             found["prefix"][n] = shingles[rarest_first[unshared[n] : prefix_size]].view(np.int64)
     return found | {
         "address": block.first_address + np.arange(len(sets)),
@@ -139,7 +137,7 @@ def _prefixes(width: int, least: Fraction, block: Block, counted: pa.Table) -> C
 
 
 def _tile_members(sets: DataFrame, least: Fraction) -> DataFrame:
-    """``tile`` and ``address``, such that any two similar sets are together in some tile.
+    """``tile``, ``address`` and ``unshared``; any two similar sets are together in some tile.
 
     A band is the sizes with one number of binary digits; a set also enters the bands of its larger
     partners. The holders of a shingle in a band are named after their most typical member, so the
@@ -147,25 +145,26 @@ def _tile_members(sets: DataFrame, least: Fraction) -> DataFrame:
     """
     largest_partner = f"n_shingles * {least.denominator}BD div {least.numerator}BD"
     bands = f"sequence(length(bin(n_shingles)), length(bin({largest_partner})))"
-    oddness = "shiftleft(unshared, 32) + shiftrightunsigned(xxhash64(address), 32)"
-    entries = sets.selectExpr("address", "prefix", f"{oddness} AS oddness", f"explode({bands}) band")
-    entries = entries.select("address", "oddness", "band", F.explode("prefix").alias("shingle"))
+    entries = sets.selectExpr("address", "unshared", "prefix", f"explode({bands}) AS band")
+    entries = entries.select("address", "unshared", "band", F.explode("prefix").alias("shingle"))
     entries = end_phase(entries, "prefixes")
+    oddness = F.expr("shiftleft(unshared, 32) + shiftrightunsigned(xxhash64(address), 32)")
     holders = entries.groupBy("shingle", "band").agg(
-        F.min_by("address", "oddness").alias("pivot"), F.count("*").alias("n")
+        F.min_by("address", oddness).alias("pivot"), F.count("*").alias("n")
     )
     holders = end_phase(holders.where("n > 1").drop("n"), "prefixes")
     named = lookup(entries, holders, ["shingle", "band"], spread_by="address")
-    return end_phase(named.selectExpr("struct(pivot, band) AS tile", "address").distinct(), "tiles")
+    members = named.selectExpr("struct(pivot, band) AS tile", "address", "unshared")
+    return end_phase(members.distinct(), "tiles")
 
 
-def _link_tiles(members: DataFrame, contents: DataFrame, least: Fraction) -> DataFrame:
+def _link_tiles(members: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``(doc_id, label)`` links that connect whatever is connected within a tile."""
     sizes = members.groupBy("tile").count().withColumn("parts", _parts_for("count"))
     large = end_phase(sizes.where("parts > 1"), "large-tiles")
     if large.isEmpty():
         whole = members.selectExpr("*", "0L AS cell", "false AS anchor", "address AS known")
-        return _compare(whole, contents, least).select("doc_id", "label")
+        return compare(whole).select("doc_id", "label")
 
     # A few anchors join every part. A huge group of near copies links to them, and so to itself.
     members = lookup(members, large, "tile", spread_by="address", how="left").fillna({"parts": 1})
@@ -173,9 +172,9 @@ def _link_tiles(members: DataFrame, contents: DataFrame, least: Fraction) -> Dat
     cells = "if(anchor, sequence(0L, parts - 1), array(pmod(xxhash64(tile, address), parts)))"
     parted = members.withColumn("anchor", F.expr(anchor))
     parted = parted.selectExpr("*", f"explode({cells}) AS cell", "address AS known")
-    within = end_phase(_compare(parted, contents, least), "tile-labels")
+    within = end_phase(compare(parted), "tile-labels")
     unsettled = _cells_across_parts(lookup(within, large, "tile", spread_by="address"))
-    return within.unionByName(_compare(unsettled, contents, least)).select("doc_id", "label")
+    return within.unionByName(compare(unsettled)).select("doc_id", "label")
 
 
 def _cells_across_parts(labelled: DataFrame) -> DataFrame:
@@ -184,8 +183,8 @@ def _cells_across_parts(labelled: DataFrame) -> DataFrame:
     Sets in a tile's largest component need not meet each other, nor need those that are ``distant``
     from everything. A set's ``kind`` has a bit for each, and kinds meet only if they share no bit.
     """
-    sets = labelled.groupBy("tile", "address", "distant").agg(F.min("label").alias("known"))
-    sets = end_phase(sets, "tile-labels")
+    sets = labelled.groupBy("tile", "address", "unshared", "distant")
+    sets = end_phase(sets.agg(F.min("label").alias("known")), "tile-labels")
     components = sets.groupBy("tile", "known").count()
     cores = components.groupBy("tile").agg(F.max_by("known", "count").alias("core"))
     sets = lookup(sets, end_phase(cores, "tile-cores"), "tile", spread_by="address")
@@ -201,7 +200,7 @@ def _cells_across_parts(labelled: DataFrame) -> DataFrame:
     partners = partners.where("kind & other_kind = 0 AND other_parts > 0")
     partners = partners.selectExpr("*", "explode(sequence(other_kind, 4 * other_parts - 1, 4)) other")
     cell = "shiftleft(least(own, other), 32) + greatest(own, other) AS cell"
-    return partners.selectExpr("tile", "address", "known", cell, "false AS anchor")
+    return partners.selectExpr("tile", "address", "unshared", "known", cell, "false AS anchor")
 
 
 def _parts_for(count: str) -> Column:
@@ -209,13 +208,19 @@ def _parts_for(count: str) -> Column:
     return F.expr(f"ceil({count} / {per_part})")
 
 
-def _compare(members: DataFrame, contents: DataFrame, least: Fraction) -> DataFrame:
+def _compare(blocks: Blocks, width: int, least: Fraction, members: DataFrame) -> DataFrame:
     """Label each member of a cell with an id from its component there, an anchor's if it has one.
 
     Members with the same ``known`` value are connected already. A set is ``distant`` if so much of
     it occurs nowhere else that it cannot be similar to another such set.
     """
 
+    def attach_sets(block: Block, wanted: pa.Table) -> Columns:
+        rows = wanted["address"].to_numpy() - block.first_address
+        sets = [shingles.tobytes() for shingles in _shingles(block["text"].take(rows), width)]
+        given = {name: wanted[name].combine_chunks() for name in wanted.schema.names}
+        return given | {"doc_id": block["doc_id"].take(rows), "shingles": sets}
+
     def each_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[Rows]:
         rows, done = (row for batch in batches for row in batch.to_pylist()), []
         for _, cell in groupby(rows, itemgetter("tile", "cell")):
@@ -230,11 +235,16 @@ def _compare(members: DataFrame, contents: DataFrame, least: Fraction) -> DataFr
                 done = []
         yield done
 
-    cells = members.select("tile", "cell", "address", "anchor", "known").join(contents, "address")
-    cells = cells.repartition("tile", "cell")
+    # Sets are made again where their texts lie, so only those in a tile are shuffled, and once.
+    places = members.groupBy(block_of("address"), "address", "unshared").agg(
+        F.expr("collect_list(struct(tile, cell, anchor, known)) AS places")
+    )
+    member, tile = "address long, doc_id long, unshared long", "tile struct<pivot long, band int>"
+    place = f"struct<{tile}, cell long, anchor boolean, known long>"
+    cells = blocks.join(attach_sets, f"{member}, shingles binary, places array<{place}>", places)
+    cells = cells.select("*", F.inline("places")).drop("places").repartition("tile", "cell")
     cells = cells.sortWithinPartitions("tile", "cell", F.desc("anchor"), "doc_id")
-    columns = "tile struct<pivot long, band int>, address long, doc_id long, label long"
-    return map_batches(cells, each_cell, f"{columns}, distant boolean")
+    return map_batches(cells, each_cell, f"{tile}, {member}, label long, distant boolean")
 
 
 def connect(
