@@ -6,7 +6,7 @@ import string
 import pyarrow as pa
 
 # Names that the operators use for their own working or result columns.
-CLASHING = ("row", "key", "size", "Score", "shard", "block", "digest", "label", "draw", "ids", "a.b")
+CLASHING = "row key size Score shard block digest label draw ids a.b".split()
 
 ODD_TEXTS = [
     None,

@@ -68,7 +68,8 @@ def test_each_distinct_word_is_encoded_once_and_blocks_are_not_shuffled(spark, v
             encoded_words.add(len(words))
             return vocabulary.encode_words(words)
 
-    encoded = bpe.encode(documents(spark, [(n, "to be or not to be") for n in range(50)]), Counting())
+    docs = documents(spark, [(n, "to be or not to be") for n in range(50)])
+    encoded = bpe.encode(docs, Counting())
     assert len(encoded.collect()) == 50
     assert encoded_words.value == len({"to", " be", " or", " not", " to"})
     assert "Bucketed: true" in encoded._jdf.queryExecution().executedPlan().toString()

@@ -14,7 +14,7 @@ def decisions(index, spark, rows, delivery) -> Counter:
     return Counter(tuples(decided, "doc_id", "keep_id", "group_size", "kept"))
 
 
-def test_a_text_stays_with_its_first_delivery_and_there_with_the_largest_id(spark, as_if_large, out):
+def test_a_text_stays_with_its_first_delivery_and_its_largest_id(spark, as_if_large, out):
     assert decisions(DigestIndex(spark, out, buckets=4), spark, FIRST, "first") == Counter(
         [(1, 5, 4, False), (5, 5, 4, True), (5, 5, 4, False), (None, 5, 4, False), (2, 2, 1, True)]
         + [(3, 4, 2, False), (4, 4, 2, True), (None, None, 1, True)]

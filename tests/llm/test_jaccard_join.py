@@ -28,7 +28,7 @@ def brute_force(rows, width, threshold) -> Counter:
 
 
 def tangled_corpus(rng: random.Random) -> list[tuple]:
-    """Copies, near copies on both sides of the threshold, and a chain that drifts over size bands."""
+    """Copies, near copies on both sides of the threshold, and a chain across size bands."""
     texts = [*ODD_TEXTS, *ODD_TEXTS, "One TWO", "one\ttwo", "two one", "É a b", "é a b"]
     for size in (8, 30, 60, 130, 3000):
         base = prose(rng, size)

@@ -45,7 +45,8 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, rows, mon
     targets = reshared(sizes, {s: n % 3 + 1 for n, s in enumerate(in_order)}, sizes.total(), 3)
     assert targets["B"] == 3 * sizes["B"] and targets["a"] < sizes["a"]
     for n, _, source in rows:
-        assert (found[n].source_size, found[n].target) == (sizes[source], pytest.approx(targets[source]))
+        assert found[n].source_size == sizes[source]
+        assert found[n].target == pytest.approx(targets[source])
         assert abs(taken[source] - targets[source]) <= 20.5
 
     mixed = plan.apply(docs.repartition(5))

@@ -15,7 +15,9 @@ def least_largest_shard(sizes: list[int], shards: int) -> int:
     ends = [0, *accumulate(sizes)]
     best = ends
     for _ in range(shards - 1):
-        best = [min(max(best[i], end - ends[i]) for i in range(j + 1)) for j, end in enumerate(ends)]
+        best = [
+            min(max(best[i], end - ends[i]) for i in range(j + 1)) for j, end in enumerate(ends)
+        ]
     return best[-1]
 
 

@@ -79,8 +79,9 @@ def test_files_read_back_as_the_library_encodes_in_order_of_id(spark, written):
 
 def test_a_stretch_of_the_corpus_can_be_read_alone(spark, written):
     everything = read_token_files(spark, written[1]).collect()
-    expected = {row.start for row in everything if row.start < 3000 and row.start + row.n_tokens > 900}
-    assert {row.start for row in read_token_files(spark, written[1], range(900, 3000)).collect()} == expected
+    expected = {r.start for r in everything if r.start < 3000 and r.start + r.n_tokens > 900}
+    stretch = read_token_files(spark, written[1], range(900, 3000))
+    assert {row.start for row in stretch.collect()} == expected
 
 
 def test_a_damaged_block_is_refused(spark, written, tmp_path):

@@ -67,7 +67,7 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(cells: pa.Array, size: int = STEP_BYTES) -> list[slice]:
-    """Cut a string or binary column into even runs of whole cells, of up to about ``size`` bytes."""
+    """Cut a column into even runs of whole cells, each of up to about ``size`` bytes."""
     if not len(cells):
         return []
     ends = np.cumsum(pc.binary_length(cells).fill_null(0).to_numpy(), dtype=np.int64)

@@ -1,9 +1,10 @@
 """Working on every word of a corpus without one Spark row for each.
 
-Documents are stored once, in compressed blocks of some megabytes, bucketed by block number. To learn
-something about a word that takes the whole corpus to know, a block sends each of its *distinct*
-words to the shard that owns the word's hash; the shard answers; and the answers are joined back to
-the block, which never moves. All that one block has for one shard travels as a single row, a parcel.
+Documents are stored once, in compressed blocks of some megabytes, bucketed by block number. To
+learn something about a word that takes the whole corpus to know, a block sends each of its
+*distinct* words to the shard that owns the word's hash; the shard answers; and the answers are
+joined back to the block, which never moves. All that one block has for one shard travels as a
+single row, a parcel.
 
 A word that makes up a third of the corpus is thus shuffled once per block, and the number of shards
 grows with the corpus, so neither blocks nor shards outgrow a task.
@@ -121,7 +122,7 @@ class Blocks:
         return map_batches(self._rows, each_block, ddl)
 
     def join(self, work: Callable[..., Columns | Rows], ddl: str, *sides: DataFrame) -> DataFrame:
-        """Like ``map``, but ``work`` also gets each side's rows for the block, as an Arrow table."""
+        """Like ``map``, but ``work`` also gets the block's rows of each side, as tables."""
         schema, names = arrow_schema(ddl), [side.columns for side in sides]
 
         def each_block(stored: pa.Table, joined: pa.Table) -> pa.Table:

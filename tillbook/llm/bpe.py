@@ -49,7 +49,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return {"doc_id": block["doc_id"], "ids": ids_by_position(block, word_ids)}
 
     blocks = explode_pre_tokens(docs)
-    return blocks.join(lay_out, "doc_id long, ids binary", encode_distinct_words(blocks, vocabulary))
+    word_ids = encode_distinct_words(blocks, vocabulary)
+    return blocks.join(lay_out, "doc_id long, ids binary", word_ids)
 
 
 def decode(encoded: DataFrame, vocabulary: RankVocabulary) -> DataFrame:

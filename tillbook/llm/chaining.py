@@ -1,8 +1,8 @@
 """From the exact matches between two texts to the passages that they share, edits allowed.
 
 Positions count words. Matches that follow each other in both texts are chained, with a cost for the
-words in between (Abouelhoda and Ohlebusch 2005). A chain is then aligned: its gaps are closed and its
-ends extended by the diagonal method for edit distance (Ukkonen 1985).
+words in between (Abouelhoda and Ohlebusch 2005). A chain is then aligned: its gaps are closed and
+its ends extended by the diagonal method for edit distance (Ukkonen 1985).
 """
 
 import math
@@ -10,7 +10,7 @@ from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-# A matching word scores 1. A chain pays for each word skipped in either text, an alignment per edit.
+# A matching word scores 1. A chain pays per word skipped in either text, an alignment per edit.
 GAP_COST = 0.1
 _EDIT_COST = 3
 
@@ -57,9 +57,9 @@ class PrefixMaxima:
 def chains(anchors: Sequence[Match]) -> list[list[Match]]:
     """Divide exact matches into collinear chains, the one with the highest score first.
 
-    The cost of a gap is a term of the anchor before it plus one of the anchor after it. A sweep along
-    the text can therefore keep the finished anchors in a tree by where they end in the source, and
-    find each anchor's best predecessor with one query.
+    The cost of a gap is a term of the anchor before it plus one of the anchor after it. A sweep
+    along the text can therefore keep the finished anchors in a tree by where they end in the
+    source, and find each anchor's best predecessor with one query.
     """
     source_stops = sorted({anchor.source_stop for anchor in anchors})
     finished = PrefixMaxima(len(source_stops), (-math.inf, -1))

@@ -59,7 +59,8 @@ class DigestIndex:
         gives the same answer and adds nothing twice.
         """
         row_number = F.monotonically_increasing_id().alias("row")
-        rows = end_phase(docs.select(doc_id(), text_digest().alias("digest"), row_number), "digests")
+        rows = docs.select(doc_id(), text_digest().alias("digest"), row_number)
+        rows = end_phase(rows, "digests")
         groups = rows.groupBy("digest").agg(
             F.max(F.struct("doc_id", "row")).alias("best"), F.count("*").alias("group_size")
         )

@@ -1,9 +1,9 @@
 """Exact top-k inner product search over an impact-ordered index.
 
 The index is divided into shards of some thousand integer vectors. In a shard, each component is
-quantised to an impact, and the vectors that have one impact in one dimension form a posting segment.
-A search adds whole segments to the scores, from the largest impact to the smallest, for a block of
-queries at a time.
+quantised to an impact, and the vectors that have one impact in one dimension form a posting
+segment. A search adds whole segments to the scores, from the largest impact to the smallest, for a
+block of queries at a time.
 
 What a vector has not yet contributed has a known length, so by the Cauchy-Schwarz inequality its
 final score has a ceiling. A query stops once that proves all but a few vectors to be out of its top
@@ -67,11 +67,11 @@ def build_index(vectors: DataFrame) -> DataFrame:
 
 
 def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` highest inner products.
+    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's top ``k`` inner products.
 
     Queries have the columns of indexed rows, and never find a row with their own id. Ties go to the
-    smaller ``vec_id``. A shorter vector counts as padded with zeros. Of query rows that share an id,
-    the greatest vector is used. With fewer than ``k`` candidates, all are returned.
+    smaller ``vec_id``. A shorter vector counts as padded with zeros. Of query rows that share an
+    id, the greatest vector is used. With fewer than ``k`` candidates, all are returned.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -93,9 +93,8 @@ def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         side.repartition(shuffle_partitions(side), "lane", "batch").groupBy("lane", "batch")
         for side in (index, queries)
     )
-    found = index.cogroup(queries).applyInArrow(
-        lambda shards, asked: _search_lane(shards, asked, k), "query_id long, vec_id long, score long"
-    )
+    columns = "query_id long, vec_id long, score long"
+    found = index.cogroup(queries).applyInArrow(lambda a, b: _search_lane(a, b, k), columns)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -154,7 +153,7 @@ class _Leaderboard:
 
     def bars(self) -> np.ndarray:
         """The score that a vector must reach to enter each query's top k."""
-        return np.array([top[-1, 2] if len(top) == self._k else -np.inf for top in self.tops], float)
+        return np.array([float(t[-1, 2]) if len(t) == self._k else -np.inf for t in self.tops])
 
     def enter(self, query: int, ids: np.ndarray, scores: np.ndarray) -> None:
         """Let exactly scored vectors compete for a query's places."""
@@ -195,7 +194,8 @@ class Shard:
                 scores[members] += weights[dimension] * np.float32(impact)
 
             by_query = np.ascontiguousarray(scores.T)
-            bars[active] = np.maximum(bars[active], self._kth_of_leaders(by_query, queries[active], k))
+            reached = self._kth_of_leaders(by_query, queries[active], k)
+            bars[active] = np.maximum(bars[active], reached)
             ceilings = by_query + np.outer(lengths[active], unread)
             possible = (ceilings >= bars[active, None]) & (by_query > -np.inf)
             done = (possible.sum(axis=1) <= _RESCORED_PER_RESULT * k) | (stage == len(self.stages))
@@ -206,7 +206,7 @@ class Shard:
                 return
 
     def _kth_of_leaders(self, by_query: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
-        """The least exact score among each query's k current leaders, which its top k must reach."""
+        """The least exact score among each query's k leaders, which its top k must reach."""
         if len(self.ids) < k:
             return np.full(len(queries), -np.inf)
         leaders = np.argpartition(by_query, -k, axis=1)[:, -k:]

@@ -1,9 +1,9 @@
 """Exact near-duplicate groups: documents linked by the Jaccard similarity of their word shingles.
 
-Documents are compared inside tiles. A tile holds one band of set sizes, since sets of very different
-sizes cannot be similar. In a tile each set has a hashed bitmap; the bits in which two bitmaps differ
-bound the overlap from above, and only pairs that this leaves possible have their sorted arrays
-intersected.
+Documents are compared inside tiles. A tile holds one band of set sizes, since sets of very
+different sizes cannot be similar. In a tile each set has a hashed bitmap; the bits in which two
+bitmaps differ bound the overlap from above, and only pairs that this leaves possible have their
+sorted arrays intersected.
 
 A whole band would still be quadratic, so bands are divided by the prefix filter (Bayardo et al.
 2007): two similar sets share one of their few rarest shingles. Most documents share none of those
@@ -44,7 +44,7 @@ _ANCHORS = 8
 def similarity_components(
     docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to, for each row.
+    """Each row's ``doc_id``, ``n_shingles`` and ``component_id``: the least id linked to it.
 
     Words lie between ASCII white space, with A-Z in lower case. A document's set is its distinct
     runs of ``shingle_words`` words, compared by 64-bit hashes; a shorter document is one shingle.
@@ -83,7 +83,7 @@ def similarity_components(
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """Of each of the ``similarity_components``, one row with its least id; and all rows without one."""
+    """Of each of the ``similarity_components``, a row with its least id; and rows without an id."""
     components = similarity_components(docs, shingle_words=shingle_words, threshold=threshold)
     chosen = components.where("doc_id = component_id").select("doc_id")
     has_id = F.col("doc_id").isNotNull()
@@ -116,7 +116,7 @@ def _shingles(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def _prefixes(width: int, least: Fraction, block: Block, counted: pa.Table) -> Columns:
-    """Of each set's rarest shingles, one of which a partner must have, keep those found elsewhere."""
+    """Of each set's rarest shingles, one of which a partner must have, keep the shared ones."""
     sets = _shingles(block["text"], width)
     offsets = offsets_of([len(shingles) for shingles in sets])
     common = commonness(np.concatenate(sets), counted)
@@ -198,7 +198,8 @@ def _cells_across_parts(labelled: DataFrame) -> DataFrame:
         "posexplode(parts) AS (other_kind, other_parts)",
     )
     partners = partners.where("kind & other_kind = 0 AND other_parts > 0")
-    partners = partners.selectExpr("*", "explode(sequence(other_kind, 4 * other_parts - 1, 4)) other")
+    others = F.expr("explode(sequence(other_kind, 4 * other_parts - 1, 4))")
+    partners = partners.withColumn("other", others)
     cell = "shiftleft(least(own, other), 32) + greatest(own, other) AS cell"
     return partners.selectExpr("tile", "address", "unshared", "known", cell, "false AS anchor")
 

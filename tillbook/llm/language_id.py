@@ -1,9 +1,9 @@
 """Language identification by sparse multinomial logistic regression.
 
 A text is the TF-IDF vector of its hashed character n-grams. Weights are learned by
-follow-the-regularised-leader (McMahan et al. 2013) with an elastic-net penalty, which leaves most of
-them exactly zero. One temperature, fitted on texts that the weights have not seen, then turns the
-scores into probabilities that mean what they say (Guo et al. 2017).
+follow-the-regularised-leader (McMahan et al. 2013) with an elastic-net penalty, which leaves most
+of them exactly zero. One temperature, fitted on texts that the weights have not seen, then turns
+the scores into probabilities that mean what they say (Guo et al. 2017).
 """
 
 from collections.abc import Iterator
@@ -39,7 +39,7 @@ _SNIPPET_LENGTHS = (12, 60)
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The learning rate ``alpha / (beta + root of summed squared gradients)``, and the penalties."""
+    """The penalties, and the step size ``alpha / (beta + root of summed squared gradients)``."""
 
     alpha: float = 2.0
     beta: float = 0.1
@@ -49,7 +49,7 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row for each of the ``features`` that has any, and a column per language."""
+    """``weights`` has a row for each of the ``features`` in use, and a column per language."""
 
     languages: tuple[str, ...]
     idf: np.ndarray
@@ -64,8 +64,8 @@ def fit_language_id(
     """Learn from ``text`` and ``lang``; rows with a null in either are ignored.
 
     Document frequencies are counted over all those rows. The weights and the temperature are fitted
-    on a hash-chosen sample of at most ``most_rows`` distinct texts and ``most_bytes``, shared equally
-    among the languages. Without any rows, the model calls everything ``und``.
+    on a hash-chosen sample of at most ``most_rows`` distinct texts and ``most_bytes``, shared
+    equally among the languages. Without any rows, the model calls everything ``und``.
     """
     labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL").select(
         readable_text().alias("text"), F.col("lang").cast("string").alias("label")
@@ -226,7 +226,7 @@ def _logits(
         weighted = row_of[feature] >= 0
         text, rows, values = text[weighted], row_of[feature[weighted]], values[weighted]
         for language, weights in enumerate(model.weights.T):
-            logits[step, language] = np.bincount(text, values * weights[rows], step.stop - step.start)
+            logits[step, language] = np.bincount(text, values * weights[rows], len(texts[step]))
     return logits, has_letter
 
 

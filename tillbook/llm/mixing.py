@@ -1,11 +1,12 @@
 """Mixing sources to target weights, with DataFrame functions alone.
 
 A source whose target is 2.3 times its size is taken twice, and once more in part. The part is the
-documents whose hash falls below a threshold. To find it, words are summed by source and leading hash
-bits; only the bucket in which the target is reached is summed again by the next bits, until one
-document is left. Applying the plan is then a filter, and no document is ever sorted.
+documents whose hash falls below a threshold. To find it, words are summed by source and leading
+hash bits; only the bucket in which the target is reached is summed again by the next bits, until
+one document is left. Applying the plan is then a filter, and no document is ever sorted.
 
-Hashes do not depend on the budget, so the mixes are nested: a smaller one is part of any larger one.
+Hashes do not depend on the budget, so the mixes are nested: a smaller one is part of any larger
+one.
 """
 
 from collections.abc import Sequence

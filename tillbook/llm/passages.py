@@ -18,6 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup
 from tillbook.llm.arrays import Columns, Rows, flatten, offsets_of, run_offsets, unflatten
@@ -89,8 +90,9 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     wanted = chained.select(block_of("source"), "source").distinct()
     sources = blocks.join(_source_words, "source long, source_id long, words binary", wanted)
     excerpts = lookup(chained, end_phase(sources, "sources"), "source", spread_by="address")
-    excerpt = "substring(words, 4 * excerpt_start + 1, 4 * (excerpt_stop - excerpt_start)) AS excerpt"
-    excerpts = excerpts.selectExpr("*", excerpt).drop("words").select("*", block_of("address"))
+    excerpt = "substring(words, 4 * excerpt_start + 1, 4 * (excerpt_stop - excerpt_start))"
+    excerpts = excerpts.withColumns({"excerpt": F.expr(excerpt), "block": block_of("address")})
+    excerpts = excerpts.drop("words")
     passages = blocks.join(partial(_align, rules), f"address long, source long, {_SPAN}", excerpts)
     passages = end_phase(passages, "passages")
 

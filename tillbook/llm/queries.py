@@ -1,7 +1,7 @@
 """Each corpus operator applied to a whole table of a data folder, with its production parameters.
 
-Results are compact audits: digests stand in for texts and token ids. Files and indexes go to scratch
-folders that last as long as the application. The ``*_SQL`` constants state the same results
+Results are compact audits: digests stand in for texts and token ids. Files and indexes go to
+scratch folders that last as long as the application. The ``*_SQL`` constants state the same results
 independently, for DuckDB.
 """
 
@@ -42,7 +42,7 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 
 def house_mix(docs: DataFrame) -> MixPlan:
-    """Sources in order of name weigh 1, 2, 3, 1, ... and share all words, for three epochs at most."""
+    """Sources in order of name weigh 1, 2, 3, 1, ... and share all words; three epochs at most."""
     sources = end_phase(docs.select("source", source_key().alias("key")).distinct(), "sources")
     numbered = running(sources, [], ["key"], sums={"nth": F.lit(1)})
     weights = numbered.selectExpr("source", "(nth - 1) % 3 + 1 AS weight")

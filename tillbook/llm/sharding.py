@@ -4,9 +4,10 @@ Documents with equal texts form a group that is never split. Groups are laid end
 of their hashes, which also shuffles the corpus, and shards are contiguous runs of them. The least
 capacity at which a greedy fill needs no further shard is found by binary search.
 
-There can be billions of groups, so the search sees only those near its cuts. It treats the stretches
-that it has not seen as if they could be cut anywhere, which can only make the problem easier, and
-then fetches the groups around each such cut. Once every cut is a real edge, the answer is exact.
+There can be billions of groups, so the search sees only those near its cuts. It treats the
+stretches that it has not seen as if they could be cut anywhere, which can only make the problem
+easier, and then fetches the groups around each such cut. Once every cut is a real edge, the answer
+is exact.
 """
 
 from bisect import bisect_left, bisect_right

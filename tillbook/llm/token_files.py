@@ -1,7 +1,7 @@
 """A tokenized corpus as entropy-coded files that any number of readers can decode side by side.
 
     <path>/blocks/part-*.parquet    the coded blocks, in ascending order of ``doc_id``
-    <path>/table.json               the frequency table they share; written last, so it marks success
+    <path>/table.json               their shared frequency table; written last, to mark success
 
 A block holds whole documents and depends on nothing but the table:
 

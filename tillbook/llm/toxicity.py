@@ -63,8 +63,8 @@ def fit_toxicity(
 
     The fit uses a hash-chosen sample of at most ``most_rows`` labelled documents and ``most_bytes``
     of whole texts, half for each class, weighted back to the true shares. Labels that are null or
-    have no document are ignored, and a document labelled both ways counts as toxic. Without examples
-    of both classes there is nothing to tell apart, and the model finds nothing toxic.
+    have no document are ignored, and a document labelled both ways counts as toxic. Without
+    examples of both classes there is nothing to tell apart, and the model finds nothing toxic.
     """
     labelled = labels.select(doc_id(), (F.col("toxic").cast("int") > 0).alias("label")).dropna()
     labelled = labelled.groupBy("doc_id").agg(F.max("label").alias("label"))
@@ -199,8 +199,10 @@ def _telling_features(sample: TrainingSample) -> tuple[np.ndarray, np.ndarray]:
     return candidates.to_numpy()[telling], evidence[telling]
 
 
-def _fit_noisy_or(sample: TrainingSample, features: np.ndarray, penalty: np.ndarray) -> ToxicityModel:
-    """Maximise the likelihood of the labels, less an L1 penalty for each weight, by projected Adam."""
+def _fit_noisy_or(
+    sample: TrainingSample, features: np.ndarray, penalty: np.ndarray
+) -> ToxicityModel:
+    """Maximise the likelihood of the labels, less an L1 penalty, by projected Adam."""
     known, text_of, sentence, feature, seen = pd.Index(features), [], [], [], 0
     for first_text, parsed in _parse_all(sample.texts):
         uses = parsed.occurrences(known)
@@ -246,8 +248,7 @@ def _judge(texts: pa.Array, model: ToxicityModel, classes: np.ndarray, threshold
         text = parsed.text_of_sentence[n]
         span = [parsed.sentence_starts[n], parsed.sentence_stops[n]]
         start, stop = characters_before[span] - characters_before[parsed.edges[text]]
-        found = {"start": start, "stop": stop, "score": scores[n], "text": originals[text][start:stop]}
-        verdicts[text]["sentences"].append(found)
+        verdicts[text]["sentences"].append((start, stop, scores[n], originals[text][start:stop]))
     return verdicts
 
 

@@ -64,7 +64,7 @@ class RankVocabulary:
         return unflatten(np.array(ids, ID), offsets)
 
     def merge(self, word: bytes) -> list[int]:
-        """Merge neighbouring parts of a word, lowest rank and then leftmost first, in O(n log n)."""
+        """Merge a word's parts, lowest rank and then leftmost first, in O(n log n)."""
         rank_of, size = self.ranks.get, len(word)
         if (whole := rank_of(word)) is not None:
             return [whole]
@@ -95,7 +95,7 @@ class JsonVocabulary:
 
     @classmethod
     def read(cls, path: str | Path) -> "JsonVocabulary":
-        """Read a ``tokenizer.json``; refuse one that does more than split as GPT-2 does and merge."""
+        """Read a ``tokenizer.json``; refuse one that does more than split and merge."""
         definition = json.loads(Path(path).read_text(encoding="utf-8"))
         splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
         extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")

@@ -73,7 +73,7 @@ def hash_spans(content: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np
 
 
 def hash_sequences(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each sequence ``hashes[start:stop]``, at a cost independent of its length."""
+    """A 64-bit hash of each sequence ``hashes[start:stop]``, in constant time each."""
     powers = np.cumprod(np.full(len(hashes), _BASE, np.uint64))
     inverse_powers = np.cumprod(np.full(len(hashes), pow(_BASE, -1, 2**64), np.uint64))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers)])
