@@ -2,15 +2,20 @@
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.builders import payment, sale
 from tests.cross_check import connect
+from tillbook.operators import subset_search, subset_sums
 from tillbook.operators.lump_sums import decompose_lump_sums
+from tillbook.operators.subset_sums import Offer, find_subset
 from tillbook.queries.bank import lump_sum_decomposition
 
 
@@ -18,7 +23,7 @@ def findings(result):
     """For each payment, its set of sales, or why it has none."""
     found = {}
     for row in result.collect():
-        if row.finding == "explained":
+        if row.finding in ("explained", "single_sale"):
             found.setdefault(row.payment_id, set()).add(row.transaction_id)
         else:
             assert row.payment_id not in found
@@ -81,6 +86,8 @@ def test_nothing_is_guessed_and_no_sale_is_used_twice(tables):
         4: {"CHAIN2", "CHAIN3"},
         5: {"CHAIN0", "CHAIN1"},
         6: "unexplained",
+        8: {"PAID2"},
+        9: {"TXN77"},
         10: {"PAID0", "PAID3"},
         11: "unexplained",
     }
@@ -107,7 +114,8 @@ def test_scattered_sales_are_found_as_by_trying_every_subset(tables):
     assert "ambiguous" in expected.values() and "unexplained" in expected.values()
 
 
-def test_the_search_widens_until_it_has_seen_every_price(tables):
+def test_the_search_widens_until_it_has_seen_every_price(tables, monkeypatch):
+    monkeypatch.setattr(subset_search, "PRICES_PER_PAGE", 16)
     payouts = {f"T{n:03d}": 500_000 + 2 * n for n in range(200)} | {"T000": 600_001}
     ledger = tables.ledger(*(sale(i, net_payout=payout) for i, payout in payouts.items()))
     payments = tables.payments(payment(1, None, 1_100_381), payment(2, None, 1_000_101))
@@ -117,6 +125,85 @@ def test_the_search_widens_until_it_has_seen_every_price(tables):
     }
 
 
+@settings(max_examples=300, deadline=None)
+@given(
+    st.lists(st.builds(Offer, st.integers(1, 40), st.booleans()), max_size=9),
+    st.integers(1, 120),
+    st.sampled_from([1, 4, 2**20]),
+)
+def test_the_search_counts_fits_as_brute_force_does_whatever_its_room(offers, amount, room):
+    subsets = (s for size in range(len(offers)) for s in itertools.combinations(offers, size + 1))
+    fits = [s for s in subsets if sum(o.price for o in s) == amount and any(o.is_recent for o in s)]
+    with patch.object(subset_sums, "TABLE_ENTRIES", room):
+        found = find_subset(amount, Counter(offers))
+    assert found.fits == min(len(fits), 2)
+    assert set(found.used) == (set(fits[0]) if len(fits) == 1 else set())
+
+
+def test_millions_of_sums_and_unrelated_sales_change_no_finding(tables):
+    doubling = [100 * 2**n for n in range(22)]
+    sales = [*sales_of("ONE", *doubling), *sales_of("NONE", "0.01", *doubling)]
+    payments = [
+        payment(1, None, sum(doubling[1::2]), seller_id="ONE"),
+        payment(2, None, sum(doubling[1::2]) + 50, seller_id="NONE"),
+    ]
+    expected = {1: {f"ONE{n}" for n in range(1, 22, 2)}, 2: "unexplained"}
+    for number, unrelated in ((3, 5), (4, 400)):
+        seller_id = f"S{number}-"
+        sales += [
+            sale(f"{seller_id}old", seller_id, "2024-08-01", net_payout=110),
+            *sales_of(seller_id, *range(1000, 1000 + unrelated)),
+            sale(f"{seller_id}new", seller_id, net_payout=230),
+        ]
+        payments.append(payment(number, None, 340, seller_id=seller_id))
+        expected[number] = {f"{seller_id}old", f"{seller_id}new"}
+    result = decompose_lump_sums(tables.ledger(*sales), tables.payments(*payments))
+    assert findings(result) == expected
+    luck = dict(result.select("payment_id", "chance_of_luck").collect())
+    assert luck[1] > 0.5 and luck[3] < 0.05 and luck[4] < 0.05
+
+
+def test_a_payment_is_set_aside_only_with_a_sale_of_its_own(tables, as_if_large):
+    def named(seller_id, first_id, *payouts):
+        return [sale(f"TXN{n}", seller_id, net_payout=p) for n, p in enumerate(payouts, first_id)]
+
+    sales = [
+        *sales_of("A", 500, 500, 70),
+        *sales_of("B", 300, 100, 200),
+        *named("C", 1, 110, 230, 340),
+        *named("D", 11, 110, 230),
+        *named("E", 21, 50, 50, 20, 400),
+        *(sale(f"F{day}", "F", f"2024-{day}") for day in ("07-01", "09-01", "09-20", "10-20")),
+    ]
+    payments = [
+        *(payment(n, None, amount) for n, amount in ((1, 500), (2, 500), (3, 570))),
+        *(payment(n, None, 300, seller_id="B") for n in (4, 5)),
+        payment(6, None, 340, seller_id="C", narration="TXN1 txn2"),
+        payment(7, None, 340, seller_id="D", narration="TXN999 and TXN3"),
+        payment(8, None, 70, seller_id="E", narration="TXN22 and others"),
+        payment(9, None, 398, seller_id="E", narration="TXN24 less charges"),
+        payment(10, None, 7, seller_id="E", narration="TXN24"),
+        *(payment(n, None, 90, f"2024-09-{n + 10}", seller_id="F") for n in (11, 12, 13)),
+        payment(14, None, 90, "2024-10-20", seller_id="F"),
+    ]
+    assert findings(decompose_lump_sums(tables.ledger(*sales), tables.payments(*payments))) == {
+        1: {"A0"},
+        2: {"A1"},
+        3: "unexplained",
+        4: {"B0"},
+        5: {"B1", "B2"},
+        6: {"TXN1", "TXN2"},
+        7: {"TXN11", "TXN12"},
+        8: {"TXN22", "TXN23"},
+        9: {"TXN24"},
+        10: "unexplained",
+        11: {"F09-01"},
+        12: {"F09-20"},
+        13: "unexplained",
+        14: {"F10-20"},
+    }
+
+
 @pytest.mark.parametrize("source", ["sample", "awkward"])
 def test_every_explanation_adds_up_over_open_sales(spark, sample_data, awkward_dir, source):
     data_dir = str(sample_data / "sf0.01") if source == "sample" else awkward_dir
@@ -126,7 +213,15 @@ def test_every_explanation_adds_up_over_open_sales(spark, sample_data, awkward_d
            WHERE status IN ('Processed', 'Discrepancy')"""
     )
     unused, covered = set(open_sales.fetchall()), defaultdict(Decimal)
-    for row in lump_sum_decomposition(spark, data_dir).where("finding = 'explained'").collect():
+    result = lump_sum_decomposition(spark, data_dir)
+    lost = connect(data_dir).execute(
+        """SELECT payment_id FROM bank_payments
+           WHERE outcome = 'Paid' AND transaction_id IS NULL AND paid_amount > 0"""
+    )
+    assert set(findings(result)) == {payment_id for (payment_id,) in lost.fetchall()}
+    for row in result.where("finding = 'single_sale'").collect():
+        unused.remove((row.transaction_id, row.seller_id, row.net_payout))
+    for row in result.where("finding = 'explained'").collect():
         unused.remove((row.transaction_id, row.seller_id, row.net_payout))
         assert row.transaction_date <= row.paid_at.date()
         covered[row.payment_id, row.paid_amount] += row.net_payout

@@ -4,6 +4,9 @@ Sales carry their ``position`` in the seller's order of dates. A batch is the po
 ``last``, less those whose bit, counted back from ``last``, is set in ``gaps``.
 """
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +16,8 @@ from tillbook.sources.scratch import materialize
 BATCH = ("seller_id", "first", "last", "gaps")
 PRICE = ("seller_id", "paise")
 
-# A choice among this many consecutive sales still counts as one batch with sales held back.
-_NEIGHBOURS = 8
 _POSITIONS_PER_ROW = 1024
+_TAKES_POSITION = "shiftright(gaps, int(least(last - position, 31))) % 2 = 0"
 
 # One of 61 bits, picked by an amount. Amounts with different marks are different.
 _MARK = "shiftleft(1L, int(paise % 61))"
@@ -33,33 +35,42 @@ def timely_days(max_delay_days: int) -> Column:
     return F.explode(F.sequence(F.date_sub(paid_on, max_delay_days), paid_on))
 
 
-def likely_batches(lumps: DataFrame, sales: DataFrame, max_delay_days: int) -> DataFrame:
+def likely_batches(
+    lumps: DataFrame, sales: DataFrame, max_delay_days: int, batch_span: int
+) -> DataFrame:
     """The batches that add up to one of their seller's lumps, each with its newest sale's ``day``.
 
-    They are any choice among a few neighbouring sales, and unbroken runs of any length that stop at
-    the end of a day. The work grows with sales plus payments, not with their product.
+    They are any choice among ``batch_span`` neighbouring sales, and unbroken runs of any length
+    that stop at the end of a day. The work grows with sales plus payments, not with their product.
     """
-    long_runs = _day_end_runs(lumps, sales, max_delay_days).where(f"last - first >= {_NEIGHBOURS}")
-    return _picks_among_neighbours(lumps, sales, max_delay_days).unionByName(long_runs)
-
-
-def _days_with_lumps(lumps: DataFrame, sales: DataFrame, max_delay_days: int) -> DataFrame:
-    """Each seller's days that a lump follows in time, with ``day_sales`` and the lumps' marks."""
-    marks = (
-        lumps.withColumn("day", timely_days(max_delay_days))
-        .groupBy("seller_id", "day")
-        .agg(F.expr(f"bit_or({_MARK}) AS marks"))
+    long_runs = _day_end_runs(lumps, sales, max_delay_days).where(f"last - first >= {batch_span}")
+    return _picks_among_neighbours(lumps, sales, max_delay_days, batch_span).unionByName(long_runs)
+
+
+def with_chance_of_luck(
+    won: DataFrame, sales: DataFrame, max_delay_days: int, batch_span: int
+) -> DataFrame:
+    """Add the ``chance_of_luck`` that a timely batch with no more gaps hits some given amount."""
+    batches_per_sale = [*accumulate(math.comb(batch_span - 1, n) for n in range(1, batch_span))]
+    counts = lookup(won, _day_ends(sales), "seller_id", spread_by="position").withColumn(
+        "timely_sales",
+        F.aggregate(timely("days", max_delay_days), F.lit(0.0), lambda n, day: n + day.sales),
     )
-    days = sales.groupBy("seller_id", F.col("transaction_date").alias("day"))
-    return days.agg(F.count("*").alias("day_sales")).join(marks, ["seller_id", "day"])
+    tries = F.col("timely_sales") * F.get(F.lit(batches_per_sale), F.expr("int(sales_skipped)"))
+    return counts.select(*won.columns, (-F.expm1(-tries / F.col("paise"))).alias("chance_of_luck"))
 
 
-def _picks_among_neighbours(lumps: DataFrame, sales: DataFrame, max_delay_days: int) -> DataFrame:
-    """Most picks are ruled out before the shuffle, by a mark that no timely lump has.
+def _days_with_lumps(lumps: DataFrame, max_delay_days: int) -> DataFrame:
+    """Each seller's days that a lump follows in time, with the marks of those lumps."""
+    days = lumps.withColumn("day", timely_days(max_delay_days)).groupBy("seller_id", "day")
+    return days.agg(F.expr(f"bit_or({_MARK}) AS marks"))
 
-    So are those of a seller so busy that some pick of their kind would hit the sum by luck.
-    """
-    steps_back = range(_NEIGHBOURS)
+
+def _picks_among_neighbours(
+    lumps: DataFrame, sales: DataFrame, max_delay_days: int, batch_span: int
+) -> DataFrame:
+    """Most picks are ruled out before the shuffle, by a mark that no timely lump has."""
+    steps_back = range(batch_span)
     neighbours = (
         sales.withColumn("back", F.explode(F.lit(list(steps_back))))
         .groupBy("seller_id", F.expr("position + back AS last"))
@@ -68,17 +79,17 @@ def _picks_among_neighbours(lumps: DataFrame, sales: DataFrame, max_delay_days:
             *(F.expr(f"max(if(back = {b}, paise, NULL)) AS paise_{b}") for b in steps_back),
         )
     )
-    days = materialize(_days_with_lumps(lumps, sales, max_delay_days), "lump-days")
+    days = materialize(_days_with_lumps(lumps, max_delay_days), "lump-days")
     # Bit b of `picks` takes the sale b places back. Picking one that is not there gives a null sum.
-    all_picks = F.expr(f"explode(sequence(3, {2**_NEIGHBOURS - 1}, 2))")
+    all_picks = F.expr(f"explode(sequence(3, {2**batch_span - 1}, 2))")
     picked = F.expr(" + ".join(f"if(bit_get(picks, {b}) = 1, paise_{b}, 0)" for b in steps_back))
-    of_its_kind = f"if(picks & (picks + 1) = 0, {_NEIGHBOURS}, {2 ** (_NEIGHBOURS - 1)})"
     choices = (
         lookup(neighbours, days, ["seller_id", "day"], spread_by="last")
         .withColumn("picks", all_picks)
         .withColumn("paise", picked)
-        .where(f"marks & {_MARK} != 0 AND day_sales * {of_its_kind} <= paise")
+        .where(f"marks & {_MARK} != 0")
     )
+    choices = materialize(choices.select(*PRICE, "day", "last", "picks"), "choices")
     return (
         lookup(choices, lumps.select(*PRICE).distinct(), PRICE, spread_by="last", how="left_semi")
         .withColumn("width", F.length(F.bin("picks")))
@@ -92,19 +103,24 @@ def _picks_among_neighbours(lumps: DataFrame, sales: DataFrame, max_delay_days:
     )
 
 
+def _day_ends(sales: DataFrame) -> DataFrame:
+    """Each seller's ``days``, with their number of sales, last position and running total."""
+    days = sales.groupBy("seller_id", F.col("transaction_date").alias("day")).agg(
+        F.count("*").alias("sales"),
+        F.max("position").alias("last"),
+        F.max("through").alias("through"),
+    )
+    listed = F.expr("collect_list(struct(day, sales, last, through)) AS days")
+    return days.groupBy("seller_id").agg(listed)
+
+
 def _day_end_runs(lumps: DataFrame, sales: DataFrame, max_delay_days: int) -> DataFrame:
     """A run that fits starts where the running total is lower than at its end by just the lump."""
-    day_ends = (
-        sales.groupBy("seller_id", F.col("transaction_date").alias("day"))
-        .agg(F.max("position").alias("last"), F.max("through").alias("through"))
-        .groupBy("seller_id")
-        .agg(F.expr("collect_list(struct(day, last, through)) AS days"))
-    )
     starts = sales.selectExpr("seller_id", "through - net_payout AS start", "position AS first")
     return (
-        lookup(lumps, day_ends, "seller_id", spread_by="payment_id")
-        .select(*PRICE, "paid_amount", F.inline(timely("days", max_delay_days)))
-        .withColumn("start", F.expr("through - paid_amount"))
+        lookup(lumps, _day_ends(sales), "seller_id", spread_by="payment_id")
+        .select(*PRICE, F.inline(timely("days", max_delay_days)))
+        .withColumn("start", F.expr("through - paise * 0.01"))
         .distinct()
         .join(starts, ["seller_id", "start"])
         .selectExpr(*PRICE, "day", "first", "last", "0 AS gaps")
@@ -131,10 +147,21 @@ def best_fits(lumps: DataFrame, batches: DataFrame, max_delay_days: int) -> Data
 
 def positions(batches: DataFrame) -> DataFrame:
     """One row per sale of each batch. Long runs unfold in two steps to keep arrays small."""
-    chunk_end = f"least(chunk + {_POSITIONS_PER_ROW - 1}, last)"
-    return (
-        batches.withColumn("chunk", F.expr(f"explode(sequence(first, last, {_POSITIONS_PER_ROW}))"))
-        .withColumn("position", F.expr(f"explode(sequence(chunk, {chunk_end}))"))
-        .where("shiftright(gaps, int(least(last - position, 31))) % 2 = 0")
-        .drop("chunk")
-    )
+    start, size = f"stretch * {_POSITIONS_PER_ROW}", _POSITIONS_PER_ROW
+    within = f"sequence(greatest(first, {start}), least(last, {start} + {size - 1}))"
+    unfolded = _stretches(batches).withColumn("position", F.expr(f"explode({within})"))
+    return unfolded.where(_TAKES_POSITION).drop("stretch")
+
+
+def untouched_by(batches: DataFrame, taken: DataFrame) -> DataFrame:
+    """The batches that have none of the ``taken`` positions. They are compared as intervals."""
+    stretch = F.expr(f"position div {_POSITIONS_PER_ROW} AS stretch")
+    taken = taken.groupBy("seller_id", stretch).agg(F.collect_list("position").alias("taken"))
+    near = lookup(_stretches(batches), taken, ["seller_id", "stretch"], spread_by="first")
+    overlaps = f"exists(taken, position -> position BETWEEN first AND last AND {_TAKES_POSITION})"
+    return batches.join(near.where(overlaps), list(BATCH), "left_anti")
+
+
+def _stretches(batches: DataFrame) -> DataFrame:
+    ends = (f"{end} div {_POSITIONS_PER_ROW}" for end in ("first", "last"))
+    return batches.withColumn("stretch", F.explode(F.sequence(*map(F.expr, ends))))

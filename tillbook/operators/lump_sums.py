@@ -1,14 +1,15 @@
-"""Working out which open sales a lump-sum payment covered.
+"""Working out which open sales each unreferenced payment covered.
 
-Among a few dozen sales some subset adds up to almost any amount, so the likely choices go first:
+Among a few dozen sales some subset adds up to almost any amount, so stronger evidence goes first:
 
-1. Payments for a single sale, by narration or amount, are set aside with that sale.
-2. Batches of the kind a clerk would pay are tried: runs of open sales, perhaps with a few held
-   back (``lump_batches``). These can be recognised even for the busiest seller.
-3. For the payments left, every subset of the remaining open sales is searched (``subset_search``).
+1. ``narration``: the payee's open sales that the payment names. If they leave part of it over, that
+   part goes on like any other amount.
+2. ``amount``: a single sale of exactly that price (``direct_matches``).
+3. ``batch``: a run of open sales such as a clerk would pay, perhaps with a few held back. Such a
+   fit stands out even for the busiest seller (``lump_batches``).
+4. ``subset``: any other choice of the sales still open, if it is the only one (``subset_search``).
 
-A payment is explained only if one choice adds up to it to the paisa and beats all others. Nothing
-is guessed for the rest; ``allocate_oldest_first`` books those by rule.
+Nothing is guessed for the rest; ``allocate_oldest_first`` books those by rule.
 """
 
 from functools import reduce
@@ -19,100 +20,128 @@ from pyspark.sql import functions as F
 from tillbook.distributed.joins import lookup
 from tillbook.distributed.ordered import running
 from tillbook.operators.bank import once_each
+from tillbook.operators.direct_matches import match_by_narration, match_by_price
 from tillbook.operators.lump_batches import (
-    BATCH,
-    PRICE,
     best_fits,
     likely_batches,
     positions,
-    timely,
+    untouched_by,
+    with_chance_of_luck,
 )
 from tillbook.operators.subset_search import sales_of_single_fits, search_subsets
-from tillbook.operators.unreferenced import narrated_id, open_sales, unreferenced
+from tillbook.operators.unreferenced import open_sales, unreferenced
 from tillbook.sources.scratch import materialize, materialize_all
 
-_PAYMENT = ("payment_id", "seller_id", "paid_at", "paid_amount")
+_PAYMENT = ("payment_id", "seller_id", "paid_at", "paise")
 _SALE = ["seller_id", "position"]
 
 
 def decompose_lump_sums(
-    ledger: DataFrame, payments: DataFrame, max_delay_days: int = 30
+    ledger: DataFrame, payments: DataFrame, max_delay_days: int = 30, batch_span: int = 8
 ) -> DataFrame:
-    """The open sales behind each unreferenced payment that no single sale accounts for.
-
-    An ``explained`` payment has one row per sale, and no sale appears twice. ``sales_covered``
-    counts them, and ``sales_skipped`` the open sales that lie between them. Any other payment has
-    one row without a sale: ``unexplained`` if no subset of the sales still open fits it, and
-    ``ambiguous`` if several do, or if there are so many subsets that a fit would prove nothing.
-
-    ``max_delay_days`` is the longest wait from a sale, or a batch's newest sale, to its payment.
+    """Account for every successful, positive payment that has no sale id. No sale is used twice.
+
+    A payment whose sales are found has a row for each; its ``finding`` is ``single_sale`` or, for a
+    lump sum, ``explained``. ``evidence`` says how the sale was found, ``sales_skipped`` how many
+    open sales lie between those of a batch or subset, and ``chance_of_luck`` how likely that search
+    was to fit an arbitrary amount too. Any other payment has one row without a sale:
+    ``unexplained`` if no subset of the sales still open fits it, and ``ambiguous`` if several do,
+    or its only one is contested.
+
+    One date rule holds for all sales that are not named: none is later than the payment, and the
+    newest is at most ``max_delay_days`` older. A fit within ``batch_span`` consecutive open sales
+    is preferred to scattered ones; every fit is found whatever the span.
     """
-    lumps, sales = _lumps_and_open_sales(ledger, payments, max_delay_days)
-    by_batch, undecided = _settle_batches(lumps, sales, max_delay_days)
-
-    still_open = sales.join(by_batch, _SALE, "left_anti")
-    unmatched = undecided.where("fits = 0").select(*lumps.columns)
-    searched = search_subsets(unmatched, still_open, max_delay_days)
-    chosen = materialize(sales_of_single_fits(searched, still_open, max_delay_days), "chosen")
-    by_subset = _winning(_as_bids(chosen))
-
-    explained = by_batch.unionByName(by_subset).join(sales, _SALE)
-    left_over = (
-        searched.join(by_subset, "payment_id", "left_anti")
-        .unionByName(undecided.where("fits > 0"), allowMissingColumns=True)
-        .selectExpr(*_PAYMENT, "if(fits > 0, 'ambiguous', 'unexplained') AS finding")
+    if not 2 <= batch_span <= 16:
+        raise ValueError("batch_span must be from 2 to 16")
+    lost = unreferenced(payments).where("paid_amount > 0")
+    lost = once_each(lost, "seller_id", "paid_at", "paid_amount", "narration")
+    lost, unpaid = materialize_all(
+        lost=_with_paise(lost, "paid_amount"),
+        unpaid=_with_paise(open_sales(ledger, payments), "net_payout"),
     )
-    return explained.selectExpr(
-        *_PAYMENT,
-        "'explained' AS finding",
-        "transaction_id",
-        "transaction_date",
-        "net_payout",
-        "sales_covered",
-        "sales_skipped",
-    ).unionByName(left_over, allowMissingColumns=True)
-
-
-def _lumps_and_open_sales(
-    ledger: DataFrame, payments: DataFrame, max_delay_days: int
-) -> tuple[DataFrame, DataFrame]:
-    """Set aside the payments for one sale, by narration or amount, and the sales that they paid.
-
-    The open sales that remain get their ``position`` and the running total ``through`` them.
-    """
-    lost = unreferenced(payments).where("paid_amount > 0").withColumn("named", narrated_id())
-    unnamed = lost.where("named IS NULL")
-    named = lost.selectExpr("named AS transaction_id").distinct()
-    unpaid = open_sales(ledger, payments).join(named, "transaction_id", "left_anti")
-    unnamed, unpaid = materialize_all(
-        unnamed=_with_paise(once_each(unnamed, *_PAYMENT[1:]), "paid_amount"),
-        unpaid=_with_paise(unpaid, "net_payout"),
+    direct, lumps, remaining = _match_directly(lost, unpaid, max_delay_days)
+    sales = _numbered(remaining, lumps)
+    summed, left_over = _match_by_sum(lumps, sales, max_delay_days, batch_span)
+
+    matches = direct.unionByName(summed, allowMissingColumns=True)
+    matches = materialize(matches.join(left_over, "payment_id", "left_anti"), "matches")
+    findings = (
+        matches.groupBy("payment_id")
+        .agg(F.count("*").alias("sales_covered"))
+        .withColumn("finding", F.expr("if(sales_covered = 1, 'single_sale', 'explained')"))
+        .unionByName(left_over, allowMissingColumns=True)
     )
-    same_price = (
-        unpaid.groupBy(*PRICE, F.col("transaction_date").alias("day"))
-        .agg(F.min("transaction_id").alias("sale"))
-        .groupBy(*PRICE)
-        .agg(F.expr("collect_list(struct(day, sale)) AS days"))
+    covered = matches.join(unpaid.drop("seller_id", "paise"), "transaction_id")
+    return (
+        lost.join(findings, "payment_id")
+        .join(covered, "payment_id", "left")
+        .select(
+            *("payment_id", "seller_id", "paid_at", "paid_amount", "finding"),
+            *("transaction_id", "transaction_date", "net_payout"),
+            *("sales_covered", "sales_skipped", "evidence", "chance_of_luck"),
+        )
     )
-    singled = lookup(unnamed, same_price, PRICE, spread_by="payment_id", how="left").select(
-        *unnamed.columns, F.array_max(timely("days", max_delay_days)).sale.alias("transaction_id")
+
+
+def _match_directly(
+    lost: DataFrame, unpaid: DataFrame, max_delay_days: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The matches by narration or price; what is left of the payments; and the sales left open."""
+    named = materialize(match_by_narration(lost, unpaid), "named")
+    rest = lost.join(named.select("payment_id", "named_paise").distinct(), "payment_id", "left")
+    rest = rest.withColumn("paise", F.expr("paise - coalesce(named_paise, 0)")).where("paise > 0")
+    rest, unpaid = materialize_all(
+        rest=rest.select(*_PAYMENT), unpaid=unpaid.join(named, "transaction_id", "left_anti")
     )
-    singled = materialize(singled, "singled")
-    lumps = singled.where("transaction_id IS NULL").drop("transaction_id")
-    remaining = lookup(
-        unpaid.join(singled.select("transaction_id").distinct(), "transaction_id", "left_anti"),
-        lumps.select("seller_id").distinct(),
-        "seller_id",
-        spread_by="transaction_id",
-        how="left_semi",
+    priced = materialize(match_by_price(rest, unpaid, max_delay_days), "priced")
+    return (
+        _by("narration", named.drop("named_paise")).unionByName(_by("amount", priced)),
+        materialize(rest.join(priced, "payment_id", "left_anti"), "lumps"),
+        unpaid.join(priced, "transaction_id", "left_anti"),
     )
+
+
+def _numbered(sales: DataFrame, lumps: DataFrame) -> DataFrame:
+    """The sales of the lumps' sellers, with their ``position`` and the total ``through`` them."""
+    sellers = lumps.select("seller_id").distinct()
+    sales = lookup(sales, sellers, "seller_id", spread_by="transaction_id", how="left_semi")
     numbered = running(
-        materialize(remaining, "open-sales"),
+        materialize(sales, "open-sales"),
         group_by=["seller_id"],
         order_by=["transaction_date", "transaction_id"],
         sums={"position": F.lit(1), "through": F.col("net_payout")},
     )
-    return lumps, materialize(numbered, "numbered-sales")
+    return materialize(numbered, "numbered-sales")
+
+
+def _match_by_sum(
+    lumps: DataFrame, sales: DataFrame, max_delay_days: int, batch_span: int
+) -> tuple[DataFrame, DataFrame]:
+    """The matches by batch or subset, and the ``finding`` of each payment without one."""
+    batches = materialize(likely_batches(lumps, sales, max_delay_days, batch_span), "batches")
+    by_batch, undecided = _settle_batches(lumps, batches, max_delay_days)
+
+    still_open = sales.join(by_batch, _SALE, "left_anti")
+    unmatched = undecided.where("fits = 0").select(*_PAYMENT)
+    searched = search_subsets(unmatched, still_open, max_delay_days)
+    chosen = materialize(sales_of_single_fits(searched, still_open, max_delay_days), "chosen")
+
+    by_batch = with_chance_of_luck(by_batch, sales, max_delay_days, batch_span)
+    matches = _by("batch", by_batch).unionByName(_by("subset", _winning(_as_bids(chosen))))
+    matches = matches.join(sales.select(*_SALE, "transaction_id"), _SALE)
+    columns = ("payment_id", "transaction_id", "evidence", "sales_skipped", "chance_of_luck")
+    matches = materialize(matches.select(*columns), "summed")
+    left_over = (
+        searched.join(matches, "payment_id", "left_anti")
+        .unionByName(undecided.where("fits > 0"), allowMissingColumns=True)
+        .selectExpr("payment_id", "if(fits > 0, 'ambiguous', 'unexplained') AS finding")
+    )
+    return matches, left_over
+
+
+def _by(evidence: str, matches: DataFrame) -> DataFrame:
+    return matches.withColumn("evidence", F.lit(evidence))
 
 
 def _with_paise(rows: DataFrame, amount: str) -> DataFrame:
@@ -120,13 +149,12 @@ def _with_paise(rows: DataFrame, amount: str) -> DataFrame:
 
 
 def _settle_batches(
-    lumps: DataFrame, sales: DataFrame, max_delay_days: int
+    lumps: DataFrame, batches: DataFrame, max_delay_days: int
 ) -> tuple[DataFrame, DataFrame]:
     """The sales that payments win as batches, and the other payments with their number of ``fits``.
 
     Settling one payment can leave another with a single batch, so this repeats until none settles.
     """
-    batches = materialize(likely_batches(lumps, sales, max_delay_days), "batches")
     passes = []
     while True:
         bids = positions(best_fits(lumps, batches, max_delay_days).where("fits = 1")).selectExpr(
@@ -139,9 +167,8 @@ def _settle_batches(
         passes.append(won)
         if won.isEmpty():
             break
-        spoiled = positions(batches).join(won, _SALE, "left_semi")
         batches, lumps = materialize_all(
-            batches=batches.join(spoiled, list(BATCH), "left_anti"),
+            batches=untouched_by(batches, won),
             lumps=lumps.join(won.select("payment_id").distinct(), "payment_id", "left_anti"),
         )
         if batches.isEmpty():
@@ -155,7 +182,7 @@ def _as_bids(chosen: DataFrame) -> DataFrame:
         F.count("*").alias("sales_covered"),
         F.expr("max(position) - min(position) + 1 - count(*) AS sales_skipped"),
     )
-    return chosen.select(*_PAYMENT, "position").join(shapes, "payment_id")
+    return chosen.select(*_PAYMENT, "position", "chance_of_luck").join(shapes, "payment_id")
 
 
 def _winning(bids: DataFrame) -> DataFrame:

@@ -1,115 +1,110 @@
-"""An exact search, among all subsets of a seller's recent sales, for the one that a payment paid.
+"""An exact search, among all subsets of a seller's open sales, for the one that a payment paid.
 
 More sales can only add fits, so a payment that is ambiguous among some of its sales is ambiguous
-among all. The search therefore starts with a few prices from each day and widens only for the
-payments still in doubt: a busy seller's payments are never paired with all of its sales.
+among all. Each seller's prices are therefore listed in pages, cheapest first, and a payment is
+shown further pages only while it is in doubt and can afford them. A busy seller's payments turn
+ambiguous long before they have met all of its sales.
 """
 
-from collections.abc import Callable
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup, shuffle_partitions
-from tillbook.operators.lump_batches import timely_days
+from tillbook.distributed.ordered import running
+from tillbook.operators.subset_sums import SEVERAL, Offer, find_subset
 from tillbook.sources.scratch import materialize
 
-SEVERAL = 2
+PRICES_PER_PAGE = 256
 
-_FIRST_PRICES_PER_DAY = 16
 _WIDENING = 8
-_MOST_SUMS = 1_000_000
-_PAYMENTS_PER_TASK = 100
+_PAYMENTS_PER_TASK = 50
 
 
-def search_subsets(
-    lumps: DataFrame, sales: DataFrame, max_delay_days: int, chance_limit: float = 0.02
-) -> DataFrame:
-    """Add ``fits`` (0, 1 or ``SEVERAL``) and, for a single fit, the prices that it has ``used``.
-
-    A payment also counts as having several fits if its sales can form more than ``chance_limit`` of
-    all the amounts up to it, since hitting one of those is then no surprise. So does one whose
-    sales can form over a million amounts, which is as many as a task should hold in memory.
+def search_subsets(lumps: DataFrame, sales: DataFrame, max_delay_days: int) -> DataFrame:
+    """Add ``fits`` (0, 1 or ``SEVERAL``) and, for a single fit, ``used`` and ``chance_of_luck``.
 
     Args:
         lumps: Payments with ``payment_id``, ``seller_id``, ``paid_at`` and their ``paise``.
         sales: Sales with ``seller_id``, ``transaction_date``, ``position`` and their ``paise``.
     """
-    prices = sales.groupBy("seller_id", F.col("transaction_date").alias("day"), "paise").count()
-    solve = _solver(chance_limit)
-    in_doubt, per_day, answers = lumps, _FIRST_PRICES_PER_DAY, []
+    sales = lookup(sales, lumps.select("seller_id").distinct(), "seller_id", spread_by="position")
+    pages = materialize(_price_pages(sales), "price-pages")
+    in_doubt, shown, answers = lumps, 1, []
     while True:
-        offered = _with_prices(in_doubt, prices, max_delay_days, per_day)
-        solved = offered.withColumn("found", solve("paise", "prices"))
-        solved = materialize(solved.select(*lumps.columns, "saw_all", "found.*"), "subsets")
+        found = _search(_offers(in_doubt, pages, shown, max_delay_days))
+        solved = in_doubt.join(found, "payment_id", "left").fillna({"fits": 0, "saw_all": True})
+        solved = materialize(solved, "subsets")
         is_final = F.col("saw_all") | (F.col("fits") == SEVERAL)
         answers.append(solved.where(is_final).drop("saw_all"))
-        in_doubt, per_day = solved.where(~is_final).select(*lumps.columns), per_day * _WIDENING
+        in_doubt, shown = solved.where(~is_final).select(*lumps.columns), shown * _WIDENING
         if in_doubt.isEmpty():
             return reduce(DataFrame.unionByName, answers)
 
 
 def sales_of_single_fits(searched: DataFrame, sales: DataFrame, max_delay_days: int) -> DataFrame:
     """One row per payment with a single fit and ``position`` of a sale in that fit."""
-    return (
-        searched.where("fits = 1")
-        .withColumn("paise", F.explode("used"))
-        .withColumn("transaction_date", timely_days(max_delay_days))
-        .join(sales, ["seller_id", "transaction_date", "paise"])
+    used = searched.where("fits = 1").drop("paise").selectExpr("*", "inline(used) (paise, recent)")
+    age = _age("transaction_date")
+    return used.join(sales, ["seller_id", "paise"]).where(
+        (age >= 0) & (F.col("recent") == (age <= max_delay_days))
     )
 
 
-def _with_prices(
-    lumps: DataFrame, prices: DataFrame, max_delay_days: int, per_day: int
-) -> DataFrame:
-    """Add the lowest ``per_day`` prices of each day, and whether those are all that could fit."""
-    cheapest_first = Window.partitionBy("seller_id", "day").orderBy("paise")
-    days = (
-        prices.withColumn("nth", F.row_number().over(cheapest_first))
-        .where(F.col("nth") <= per_day)
-        .groupBy("seller_id", "day")
-        .agg(F.expr("collect_list(struct(paise AS price, count, nth)) AS lowest"))
+def _age(day: str) -> Column:
+    return F.datediff(F.to_date("paid_at"), day)
+
+
+def _price_pages(sales: DataFrame) -> DataFrame:
+    prices = sales.selectExpr("seller_id", "paise AS price", "transaction_date AS day")
+    prices = materialize(prices.groupBy(*prices.columns).count(), "prices")
+    numbered = running(prices, ["seller_id"], ["price", "day"], sums={"nth": F.lit(1)})
+    page = F.expr(f"(nth - 1) div {PRICES_PER_PAGE} AS page")
+    entries = F.expr("collect_list(struct(price, day, count, nth)) AS entries")
+    return numbered.groupBy("seller_id", page).agg(entries)
+
+
+def _offers(lumps: DataFrame, pages: DataFrame, shown: int, max_delay_days: int) -> DataFrame:
+    """The stock of each price on a payment's first pages that it could include."""
+    last_pages = pages.groupBy("seller_id").agg(F.max("page").alias("last_page"))
+    wanted = lookup(lumps, last_pages, "seller_id", spread_by="payment_id")
+    wanted = wanted.selectExpr("*", f"explode(sequence(0, least(last_page, {shown - 1}))) AS page")
+    offers = (
+        lookup(wanted, pages, ["seller_id", "page"], spread_by="payment_id")
+        .select("payment_id", "paid_at", "paise", F.inline("entries"))
+        .where("price <= paise")
+        .groupBy("payment_id", "paise", "price", (_age("day") <= max_delay_days).alias("is_recent"))
+        .agg(
+            F.sum(F.when(_age("day") >= 0, F.col("count"))).alias("stock"),
+            F.max(F.col("nth") == shown * PRICES_PER_PAGE).alias("is_last_shown"),
+        )
     )
-    lump_days = lumps.withColumn("day", timely_days(max_delay_days))
-    # Few bytes but much work per row: left to itself, Spark would merge these into one task.
+    # Few bytes but much work per payment: left to itself, Spark would merge these into one task.
     tasks = min(lumps.count() // _PAYMENTS_PER_TASK + 1, shuffle_partitions(lumps))
-    return (
-        lookup(lump_days, days, ["seller_id", "day"], spread_by="payment_id", how="left")
-        .repartition(tasks, "payment_id")
-        .groupBy(*lumps.columns)
-        .agg(F.expr("flatten(collect_list(filter(lowest, each -> each.price <= paise))) AS prices"))
-        .withColumn("saw_all", ~F.array_contains("prices.nth", per_day))
+    return offers.repartition(tasks, "payment_id")
+
+
+def _search(offers: DataFrame) -> DataFrame:
+    used_type = pa.list_(pa.struct({"price": pa.int64(), "is_recent": pa.bool_()}))
+
+    def one_payment(rows: pa.Table) -> pa.Table:
+        given = rows.to_pydict()
+        stock = zip(map(Offer, given["price"], given["is_recent"]), given["stock"])
+        found = find_subset(given["paise"][0], {offer: count for offer, count in stock if count})
+        return pa.table(
+            {
+                "payment_id": given["payment_id"][:1],
+                "saw_all": [not any(given["is_last_shown"])],
+                "fits": [found.fits],
+                "used": pa.array([[offer._asdict() for offer in found.used]], used_type),
+                "chance_of_luck": pa.array([found.chance_of_luck], pa.float64()),
+            }
+        )
+
+    return offers.groupBy("payment_id").applyInArrow(
+        one_payment,
+        "payment_id long, saw_all boolean, fits long, "
+        "used array<struct<price long, is_recent boolean>>, chance_of_luck double",
     )
-
-
-def _solver(chance_limit: float) -> Callable[..., Column]:
-    """The search for one payment, as a closure so that executors need not import this package."""
-
-    def solve(amount: int, offers: list[dict]) -> tuple[int, tuple[int, ...]]:
-        stock: dict[int, int] = {}
-        for offer in offers:
-            stock[offer["price"]] = stock.get(offer["price"], 0) + offer["count"]
-        if sum(price * count for price, count in stock.items()) < amount:
-            return 0, ()
-        too_many = min(amount * chance_limit, _MOST_SUMS)
-        # Each reachable sum with the prices behind it, or None once it has two explanations.
-        # Taking only some of the sales of one price is a choice, and so is never unique.
-        sums: dict[int, tuple[int, ...] | None] = {0: ()}
-        for price, count in stock.items():
-            for base, used in list(sums.items()):
-                for taken in range(1, min(count, (amount - base) // price) + 1):
-                    reached = base + taken * price
-                    is_unique = used is not None and taken == count and reached not in sums
-                    sums[reached] = (*used, price) if is_unique else None
-                if sums.get(amount, ()) is None or len(sums) - 1 > too_many:
-                    return SEVERAL, ()
-        return int(amount in sums), sums.get(amount, ())
-
-    @F.arrow_udf("fits int, used array<bigint>")
-    def solve_batch(amounts: pa.Array, offers: pa.Array) -> pa.Array:
-        answers = list(map(solve, amounts.to_pylist(), (row.as_py() for row in offers)))
-        return pa.array(answers, pa.struct({"fits": pa.int32(), "used": pa.list_(pa.int64())}))
-
-    return solve_batch

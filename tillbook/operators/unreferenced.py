@@ -9,6 +9,8 @@ from tillbook.functions.money import MONEY
 from tillbook.operators.bank import due_payouts, once_each, referenced, successful
 from tillbook.sources.scratch import materialize
 
+_DIGITS_OF_AN_ID = "(?<=[Tt][Xx][Nn])[0-9]+"
+
 
 def unreferenced(payments: DataFrame) -> DataFrame:
     """The successful payments that name no sale."""
@@ -17,7 +19,13 @@ def unreferenced(payments: DataFrame) -> DataFrame:
 
 def narrated_id() -> Column:
     """The first sale id in a payment's narration, in upper case; null if there is none."""
-    return F.concat(F.lit("TXN"), F.regexp_substr("narration", F.lit("(?<=[Tt][Xx][Nn])[0-9]+")))
+    return F.concat(F.lit("TXN"), F.regexp_substr("narration", F.lit(_DIGITS_OF_AN_ID)))
+
+
+def narrated_ids() -> Column:
+    """All the different sale ids in a payment's narration, in upper case."""
+    numbers = F.array_distinct(F.regexp_extract_all("narration", F.lit(_DIGITS_OF_AN_ID), 0))
+    return F.transform(numbers, lambda number: F.concat(F.lit("TXN"), number))
 
 
 def never_paid(ledger: DataFrame, payments: DataFrame) -> DataFrame:

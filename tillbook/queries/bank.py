@@ -46,7 +46,7 @@ def unapplied_payment_allocation(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def lump_sum_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The open sales that each lump-sum payment covered, using no sale twice."""
+    """The open sales that each unreferenced payment covered, using no sale twice."""
     data = DataFolder(spark, data_dir)
     return lump_sums.decompose_lump_sums(data.ledger, data.payments)
 
