@@ -58,6 +58,27 @@ def test_quantiles_are_real_payouts_near_their_rank(spark, data_dir):
             assert first - slack <= quantile * len(payouts) <= last + slack
 
 
+def test_quantiles_keep_all_eighteen_digits(tables):
+    one_double = [f"1234567890123456.0{n}" for n in range(10)]
+    payouts = {
+        "lone": ["1234567890123456.78"],
+        "largest": ["9999999999999999.99"],
+        "mixed": ["-9999999999999999.99"] * 5 + [7] * 85 + one_double,
+    }
+    sales = [
+        sale(f"{month}{n}", month=month, net_payout=payout)
+        for month, listed in payouts.items()
+        for n, payout in enumerate(listed)
+    ]
+    found = sketches.payout_quantiles(tables.ledger(*sales), tables.sellers(seller("A", tier=None)))
+    assert by_key(found, "month", *sketches.QUANTILES) == {
+        "lone": ("1234567890123456.78",) * 4,
+        "largest": ("9999999999999999.99",) * 4,
+        "mixed": ("-9999999999999999.99", "7.00", "1234567890123456.04", "1234567890123456.08"),
+    }
+    assert {dict(found.dtypes)[name] for name in sketches.QUANTILES} == {"decimal(18,2)"}
+
+
 def assert_leaders(found, counts):
     listed = {(row.month, row.seller_id): row for row in found.collect()}
     totals = defaultdict(int)

@@ -1,8 +1,9 @@
 """Dashboard estimates from mergeable sketches: one scan each, and only sketches are shuffled."""
 
 import math
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.totals import with_profile
@@ -10,6 +11,8 @@ from tillbook.policy import DISCREPANCY
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
+_LARGEST_SKETCHED = Decimal("9999999999999.99")
+
 
 def active_sellers(ledger: DataFrame, sellers: DataFrame, log_buckets: int = 14) -> DataFrame:
     """Per category and day, the distinct sellers of the last 7 and 30 days.
@@ -39,16 +42,42 @@ def active_sellers(ledger: DataFrame, sellers: DataFrame, log_buckets: int = 14)
 
 
 def payout_quantiles(ledger: DataFrame, sellers: DataFrame, accuracy: int = 5_000) -> DataFrame:
-    """Payout quantiles per month and tier, each within ``1 / accuracy`` of its true rank."""
-    estimates = F.percentile_approx("net_payout", list(QUANTILES.values()), accuracy)
-    return (
+    """Payout quantiles per month and tier: real payouts, within ``1 / accuracy`` of the true rank.
+
+    The sketch holds doubles, which carry 15 digits. Payouts with more are ranked exactly instead;
+    the scan for them skips every Parquet row group that has none.
+    """
+    payout = F.col("net_payout")
+    is_huge = (payout < -_LARGEST_SKETCHED) | (payout > _LARGEST_SKETCHED)
+    sketched = F.least(F.greatest(payout, F.lit(-_LARGEST_SKETCHED)), F.lit(_LARGEST_SKETCHED))
+    group = F.struct("month", "tier").alias("group")
+    estimated = (
         with_profile(ledger, sellers, "tier")
         .groupBy("month", "tier")
         .agg(
             F.count("*").alias("transactions"),
-            *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)),
+            F.percentile_approx(sketched, list(QUANTILES.values()), accuracy).alias("estimates"),
+            F.min(F.when(~is_huge, payout)).alias("least"),
+            F.max(F.when(~is_huge, payout)).alias("most"),
         )
     )
+    from_its_end = Window.partitionBy("group", payout < 0).orderBy(F.abs(payout).desc())
+    huge = with_profile(ledger.where(is_huge), sellers, "tier").groupBy(group, payout).count()
+    huge = huge.withColumn("beyond", F.sum("count").over(from_its_end) - F.col("count"))
+
+    def quantile(index: int, share: float) -> Column:
+        rank = F.ceil(share * F.col("transactions"))
+        beyond = F.when(payout < 0, rank - 1).otherwise(F.col("transactions") - rank)
+        exact = F.when((beyond - F.col("beyond")).between(0, F.col("count") - 1), payout)
+        estimate = F.least(F.greatest(F.col("estimates")[index], "least"), "most")
+        return F.coalesce(F.max(exact), F.max(estimate))
+
+    return (
+        estimated.select("*", group)
+        .join(huge, "group", "left")
+        .groupBy("month", "tier", "transactions")
+        .agg(*(quantile(n, share).alias(name) for n, (name, share) in enumerate(QUANTILES.items())))
+    )
 
 
 def discrepancy_leaders(
