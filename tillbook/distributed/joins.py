@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 _SALTED_KEYS = 128
 SAMPLED_SHARE = 0.01
 _FEWEST_SAMPLED_ROWS = 3
+_SALTS_OF_A_STREAM = 16
 
 # Pieces land in tasks at random, so they must be smaller than a task's share to even out.
 PIECES_PER_TASK = 4
@@ -51,16 +52,20 @@ def lookup(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Heavy keys are found by
     sampling ``rows``. If those are costly to compute, pass as ``keys_from`` the stored table that
-    their keys come from; only its key columns are read.
+    their keys come from; only its key columns are read. A stream cannot be sampled, so without
+    that table all of its keys are salted.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    heavy = _salts_by_key_hash(rows if keys_from is None else keys_from, keys)
-    if not heavy:
+    sampled = rows if keys_from is None else keys_from
+    if sampled.isStreaming:
+        salts = F.lit(_SALTS_OF_A_STREAM)
+    elif heavy := _salts_by_key_hash(sampled, keys):
+        by_key_hash = F.map_from_arrays(F.lit(list(heavy)), F.lit(list(heavy.values())))
+        salts = F.coalesce(F.try_element_at(by_key_hash, F.hash(*keys)), F.lit(1))
+    else:
         return rows.join(table, keys, how)
-    by_key_hash = F.map_from_arrays(F.lit(list(heavy)), F.lit(list(heavy.values())))
-    salts = F.coalesce(F.try_element_at(by_key_hash, F.hash(*keys)), F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -25,7 +25,7 @@ def commission_at_sale_time(
     last_change = F.expr("get(filter(tier_changes, change -> change.day <= transaction_date), 0)")
     by_register = commission_amount("gmv", commission_rate("register_tier", policy))
     return (
-        with_profile(sales, calendars, "register_tier", "tier_changes", how="left")
+        with_profile(sales, calendars, "register_tier", "tier_changes", how="left", keys_from=feed)
         .withColumn("change", last_change)
         .withColumn("tier_at_sale", F.expr("if(change IS NULL, register_tier, change.tier)"))
         .withColumn("commission_rate", commission_rate("tier_at_sale", policy))

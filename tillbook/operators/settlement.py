@@ -39,14 +39,25 @@ def apply_rules(sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     )
 
 
-def assess(sales: DataFrame, sellers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """``apply_rules`` with each sale's tier taken from the register."""
-    return apply_rules(with_profile(sales, sellers, "tier", how="left"), policy).drop("tier")
+def assess(
+    sales: DataFrame,
+    sellers: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """``apply_rules`` with each sale's tier taken from the register, by ``with_profile``."""
+    tiered = with_profile(sales, sellers, "tier", how="left", keys_from=keys_from)
+    return apply_rules(tiered, policy).drop("tier")
 
 
-def settle(sales: DataFrame, sellers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def settle(
+    sales: DataFrame,
+    sellers: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """The sales that can be settled, with both the feed's columns and the ledger's."""
-    return assess(sales, sellers, policy).where("reason IS NULL").drop("reason")
+    return assess(sales, sellers, policy, keys_from).where("reason IS NULL").drop("reason")
 
 
 def rejected(sales: DataFrame) -> DataFrame:
@@ -58,7 +69,8 @@ def settle_ledger(
     feed: DataFrame, sellers: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The ledger that a feed amounts to: one row for each sale whose last revision is complete."""
-    return settle(latest_revisions(feed), sellers, policy).select(*schemas.LEDGER.names)
+    settled = settle(latest_revisions(feed), sellers, policy, keys_from=feed)
+    return settled.select(*schemas.LEDGER.names)
 
 
 def control_totals(settled: DataFrame, sellers: DataFrame) -> DataFrame:

@@ -64,11 +64,20 @@ def seller_totals(
 
 
 def with_profile(
-    sales: DataFrame, sellers: DataFrame, *columns: str, how: str = "inner"
+    sales: DataFrame,
+    sellers: DataFrame,
+    *columns: str,
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add profile columns to single sales. ``how="left"`` keeps those of unregistered sellers."""
+    """Add profile columns to single sales. ``how="left"`` keeps those of unregistered sellers.
+
+    If the sales are costly to compute, ``keys_from`` is the stored table that they come from.
+    """
     profiles = sellers.select("seller_id", *columns)
-    return lookup(sales, profiles, "seller_id", spread_by="transaction_id", how=how)
+    return lookup(
+        sales, profiles, "seller_id", spread_by="transaction_id", how=how, keys_from=keys_from
+    )
 
 
 def registered(sellers: DataFrame) -> DataFrame:

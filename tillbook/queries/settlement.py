@@ -49,7 +49,8 @@ def rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control totals that settling the feed would give, without storing anything."""
     data = DataFolder(spark, data_dir)
-    settled = settlement.settle(settlement.latest_revisions(data.feed), data.sellers)
+    sales = settlement.latest_revisions(data.feed)
+    settled = settlement.settle(sales, data.sellers, keys_from=data.feed)
     return settlement.control_totals(settled, data.sellers)
 
 
