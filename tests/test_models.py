@@ -14,6 +14,7 @@ from tillbook.models import discrepancy, refunds
 from tillbook.models.anomalies import seller_anomalies
 from tillbook.models.early_warning import watchlist_warning
 from tillbook.models.forecast import forecast_payouts
+from tillbook.models.rates import RateModel
 from tillbook.models.segments import FEATURES, seller_segments
 from tillbook.queries import predictions
 from tillbook.sources.tables import DataFolder
@@ -124,6 +125,23 @@ def test_the_forecast_learns_a_weekly_pattern_and_covers_idle_categories(tables)
         assert row.forecast_payout == pytest.approx(0 if row.category else usual)
 
 
+def test_the_forecast_learns_from_all_earlier_days_by_their_recency(tables):
+    days = {CUTOFF - timedelta(days=n): 100 if n <= 196 else 500 for n in range(1, 701)}
+    ledger = tables.ledger(*(sale(str(day), day=day, net_payout=p) for day, p in days.items()))
+    for half_life, expected in ((30, 100), (3000, 500)):
+        forecast = forecast_payouts(ledger, tables.sellers(seller("A")), CUTOFF, 1, [half_life])
+        assert listed(forecast, "forecast_payout") == [expected]
+
+
+def test_every_value_of_a_trait_gets_a_weight(spark):
+    examples = spark.range(20_000).selectExpr(
+        "'A' AS seller_id", "id % 5000 AS shelf", "double(id % 2) AS label"
+    )
+    weights = RateModel.fit(examples, ["shelf"]).base.weights["shelf"]
+    assert len(weights) == 5000
+    assert all(weight * (int(shelf) % 2 - 0.5) > 0 for shelf, weight in weights.items())
+
+
 def test_the_early_warning_beats_the_last_quarter_and_ignores_later_sales(spark, data):
     warned = in_pandas(predictions.seller_risk_early_warning(spark, data.path), "seller_id")
     facts = connect(data.path).execute(

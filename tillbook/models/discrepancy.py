@@ -37,5 +37,5 @@ def train(ledger: DataFrame, sellers: DataFrame, cutoff: date) -> RateModel:
 
 def score(model: RateModel, sales: DataFrame, sellers: DataFrame) -> DataFrame:
     """Each sale's ``probability`` of a discrepancy, beside what its status says."""
-    scored = model.predict(_described(sales, sellers), "probability")
+    scored = model.predict(_described(sales, sellers), "probability", keys_from=sales)
     return scored.select("transaction_id", "probability", "is_discrepancy")

@@ -1,5 +1,6 @@
 """Daily payouts per category for the coming weeks, for cash planning."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,37 +10,46 @@ from tillbook.functions.money import total
 from tillbook.operators.totals import with_profile
 from tillbook.sources.scratch import materialize
 
-_RECENT_DAYS = 28
-_HISTORY_DAYS = 182
+# A weighted median needs whole numbers. This is the weight of the day before the cutoff.
+_FULL_WEIGHT = 10**12
 
 
 def forecast_payouts(
-    ledger: DataFrame, sellers: DataFrame, cutoff: date, horizon_days: int = 28
+    ledger: DataFrame,
+    sellers: DataFrame,
+    cutoff: date,
+    horizon_days: int = 28,
+    half_lives_days: Sequence[float] = (10, 120),
 ) -> DataFrame:
     """Each category's forecast for the days from ``cutoff`` on, beside the payout booked for them.
 
-    A forecast is the category's level times a weekday factor that all categories share. The level
-    is midway between the median day of the last four weeks, which follows growth, and that of the
-    last half year, which a festival does not move. Medians also ignore the odd huge sale.
+    A forecast is the category's level times a weekday factor that all categories share. Both learn
+    from every day before the cutoff, with a weight that halves as the day recedes. The level is the
+    mean of one weighted median per half-life: a short one follows growth, and a long one is not
+    moved by a festival. Medians also ignore the odd huge sale. Factors use the longest half-life.
     """
-    if horizon_days < 1:
-        raise ValueError("horizon_days must be at least 1")
+    if horizon_days < 1 or min(half_lives_days, default=0) <= 0:
+        raise ValueError("horizon_days and the half-lives must be positive")
     days = _daily_payouts(ledger, sellers, cutoff, horizon_days)
     history = days.where("days_ago > 0").withColumn("payout", F.expr("double(payout)"))
 
     week = Window.partitionBy("category", F.ceil(F.col("days_ago") / 7))
     weekday_factors = (
         history.withColumn("usual", F.avg(F.abs("payout")).over(week))
+        # A week with a single trading day says nothing about how weekdays compare.
+        .withColumn("trading_days", F.count_if(F.col("payout") != 0).over(week))
+        .where("trading_days > 1")
+        .withColumn("weight", _weight(max(half_lives_days)).cast("double"))
         .groupBy("weekday")
-        .agg(F.expr("avg(try_divide(abs(payout), usual)) AS factor"))
+        .agg(F.expr("sum(weight * abs(payout) / usual) / sum(weight) AS factor"))
     )
     category = Window.partitionBy("category")
 
-    def level(span: int) -> Column:
-        plain_day = F.when(F.col("days_ago").between(1, span), F.try_divide("payout", "factor"))
-        return F.median(plain_day).over(category)
+    def level(half_life: float) -> Column:
+        plain_day = F.when(F.col("days_ago") > 0, F.try_divide("payout", "factor"))
+        return F.percentile(plain_day, 0.5, _weight(half_life)).over(category)
 
-    forecast = (level(_RECENT_DAYS) + level(_HISTORY_DAYS)) / 2 * F.coalesce("factor", F.lit(1.0))
+    forecast = sum(map(level, half_lives_days)) / len(half_lives_days) * F.nvl("factor", F.lit(1.0))
     # There are seven weekday factors, whatever the size of the ledger.
     return (
         days.join(F.broadcast(weekday_factors), "weekday", "left")
@@ -50,11 +60,15 @@ def forecast_payouts(
     )
 
 
+def _weight(half_life: float) -> Column:
+    halvings = (F.greatest("days_ago", F.lit(1)) - 1) / half_life
+    return F.floor(_FULL_WEIGHT * F.pow(0.5, halvings)) + 1
+
+
 def _daily_payouts(
     ledger: DataFrame, sellers: DataFrame, cutoff: date, horizon_days: int
 ) -> DataFrame:
     """Each established category's payout on every day of history and horizon; 0 without sales."""
-    first_day = cutoff - timedelta(days=_HISTORY_DAYS)
     last_day = cutoff + timedelta(days=horizon_days - 1)
     booked = materialize(
         with_profile(ledger.where(F.col("transaction_date") <= last_day), sellers, "category")
@@ -65,7 +79,7 @@ def _daily_payouts(
     calendar = (
         booked.where(F.col("day") < cutoff)
         .groupBy("category")
-        .agg(F.greatest(F.min("day"), F.lit(first_day)).alias("start"))
+        .agg(F.min("day").alias("start"))
         .select("*", F.explode(F.sequence("start", F.lit(last_day))).alias("day"))
     )
     return (

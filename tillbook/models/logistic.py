@@ -1,5 +1,6 @@
 """Logistic regression with a prior on the weights, shared by the predictive models."""
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,18 @@ def fit_logistic(
     return round(fitted.intercept, PLACES), fitted.coefficients.toArray().round(PLACES).tolist()
 
 
+def fit_sparse_logistic(
+    examples: DataFrame, count: float, prior_spread: float
+) -> tuple[float, list[float]]:
+    """``fit_logistic`` for any number of sparse features, at the price of more passes (L-BFGS)."""
+    outcomes = "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
+    regression = LogisticRegression(
+        weightCol="weight", regParam=1 / (count * prior_spread**2), standardization=False, tol=1e-7
+    )
+    fitted = regression.fit(examples.selectExpr("features", outcomes).where("weight > 0"))
+    return round(fitted.intercept, PLACES), fitted.coefficients.toArray().round(PLACES).tolist()
+
+
 def sigmoid(log_odds: Column) -> Column:
     """The probability that belongs to the log odds."""
     return 1 / (1 + F.exp(-log_odds))

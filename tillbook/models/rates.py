@@ -16,13 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
-from tillbook.models.logistic import PLACES, fit_logistic, sigmoid
+from tillbook.models.logistic import PLACES, fit_sparse_logistic, sigmoid
 from tillbook.operators.totals import with_profile
 from tillbook.sources.publishing import OutputFolder
 from tillbook.sources.scratch import materialize
 
 _FACTORS_TABLE = "seller_factors"
-_MOST_WEIGHTS = 1024
 _WEIGHT_SPREAD = 0.3
 
 
@@ -55,11 +54,11 @@ class RateModel:
         base = _fit_base_rates(examples, traits)
         return cls(base, _fit_seller_factors(examples.withColumn("base", base.rate())))
 
-    def predict(self, sales: DataFrame, name: str) -> DataFrame:
-        """Add each sale's predicted rate as the column ``name``."""
+    def predict(self, sales: DataFrame, name: str, keys_from: DataFrame | None = None) -> DataFrame:
+        """Add each sale's predicted rate as the column ``name``; see also ``with_profile``."""
         factor = F.coalesce("factor", F.lit(1.0))
         return (
-            with_profile(sales, self.seller_factors, "factor", how="left")
+            with_profile(sales, self.seller_factors, "factor", how="left", keys_from=keys_from)
             .withColumn(name, F.least(self.base.rate() * factor, F.lit(1.0)))
             .drop("factor")
         )
@@ -94,13 +93,13 @@ def _fit_base_rates(examples: DataFrame, traits: Sequence[str]) -> BaseRates:
     values = F.array(*(F.concat(F.lit(f"{trait}="), _value_of(trait)) for trait in traits))
     cells = materialize(cells.select("label", "weight", values.alias("values")), "cells")
     sums = ("coalesce(sum(weight), 0)", "coalesce(sum(label * weight), 0)")
-    count, hits = cells.selectExpr(*sums).first()
+    count, hits, all_values = cells.selectExpr(*sums, "sum(size(values))").first()
     if not 0 < hits < count:
         return BaseRates(math.log((hits + 0.5) / (count - hits + 0.5)), {})
 
-    encoder = CountVectorizer(inputCol="values", outputCol="features", vocabSize=_MOST_WEIGHTS)
+    encoder = CountVectorizer(inputCol="values", outputCol="features", vocabSize=all_values)
     encoding = encoder.fit(cells)
-    intercept, fitted = fit_logistic(encoding.transform(cells), count, hits / count, _WEIGHT_SPREAD)
+    intercept, fitted = fit_sparse_logistic(encoding.transform(cells), count, _WEIGHT_SPREAD)
     weights = {trait: {} for trait in traits}
     for entry, weight in zip(encoding.vocabulary, fitted):
         trait, _, value = entry.partition("=")

@@ -27,5 +27,5 @@ def train(ledger: DataFrame, sellers: DataFrame, cutoff: date) -> RateModel:
 
 def score(model: RateModel, sales: DataFrame, sellers: DataFrame) -> DataFrame:
     """The ``expected_share`` of each sale of positive value, beside the share refunded so far."""
-    scored = model.predict(_described(sales, sellers), "expected_share")
+    scored = model.predict(_described(sales, sellers), "expected_share", keys_from=sales)
     return scored.selectExpr("transaction_id", "expected_share", "label AS actual_share")
