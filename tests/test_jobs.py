@@ -107,6 +107,15 @@ def test_a_run_logs_its_figures_and_raises_its_alerts(spark, tables, sellers_at,
     assert caplog.records[-1].levelname == "WARNING"
 
 
+def test_the_digest_has_a_line_for_every_category(spark, tables, out, caplog):
+    names = [str(n) for n in range(130)]
+    sellers_at = tables.store(schemas.SELLERS, [seller(name, category=name) for name in names])
+    ledger_at = tables.store(schemas.LEDGER, [sale(name, name) for name in names])
+    with caplog.at_level("INFO", logger="tillbook"):
+        run_reconciliation(spark, ledger_at, sellers_at, out)
+    assert sum(message.startswith("Category ") for message in caplog.messages) == 130
+
+
 def test_a_rerun_with_a_higher_threshold_replaces_the_report(spark, tables, sellers_at, out):
     wrong = sale("T1", status="Discrepancy", discrepancy_amount=420)
     ledger_at = tables.store(schemas.LEDGER, [wrong])
@@ -188,6 +197,21 @@ def test_a_merge_can_follow_a_build(spark, tables, sellers_at, out):
     assert "control_totals" not in merge.after
 
 
+def test_an_older_feed_does_not_undo_a_newer_revision(spark, tables, sellers_at, out):
+    def feed(**revisions):
+        rows = [raw_sale(sale_id, gmv=n, revision=n) for sale_id, n in revisions.items()]
+        return tables.store(schemas.FEED, rows)
+
+    build_ledger(spark, feed(BUILT=3, RISES=1), sellers_at, out)
+    merge_feed(spark, feed(MERGED=2), sellers_at, out)
+    late = merge_feed(spark, feed(BUILT=2, MERGED=1, RISES=2), sellers_at, out)
+    assert by_key(late.ledger(), "transaction_id", "gmv", "merge_action") == {
+        "BUILT": ("3.00", "kept"),
+        "MERGED": ("2.00", "kept"),
+        "RISES": ("2.00", "updated"),
+    }
+
+
 def test_late_changes_neither_overwrite_nor_revive(spark, tables, sellers_at, out):
     newer = [update(5, "A", "2025-03-01", tier="Platinum"), update(6, "B", "2025-03-01", "delete")]
     older = [

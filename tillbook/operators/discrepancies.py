@@ -19,6 +19,11 @@ from tillbook.policy import DISCREPANCY, OVERPAYMENT, UNDERPAYMENT
 _SEGMENT_COLUMNS = ("category", "tier", "region", "payment_method")
 
 
+def flagged_sales(ledger: DataFrame) -> DataFrame:
+    """The few sales in discrepancy status. A job stores them, as sorting reads its input twice."""
+    return ledger.where(F.col("status") == DISCREPANCY)
+
+
 def discrepancies(
     ledger: DataFrame, sellers: DataFrame, threshold: Decimal | float | None = 0
 ) -> DataFrame:
@@ -26,7 +31,7 @@ def discrepancies(
 
     A threshold of ``None`` also keeps those whose error is zero or unknown.
     """
-    flagged = ledger.where(F.col("status") == DISCREPANCY)
+    flagged = flagged_sales(ledger)
     if threshold is not None:
         flagged = flagged.where(exceeds("discrepancy_amount", threshold))
     return with_profile(flagged, sellers, "seller_name", "tier", "category", "region").select(

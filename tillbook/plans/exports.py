@@ -52,9 +52,10 @@ def export_dashboard(
     ledger = read_table(spark, ledger_at, schemas.LEDGER)
     sellers = read_table(spark, sellers_at, schemas.SELLERS)
     # Seven of the views follow from these two sets of totals.
-    by_seller, by_kind = materialize_all(
+    by_seller, by_kind, flagged = materialize_all(
         by_seller=totals_by(ledger, "seller_id"),
         by_kind=totals_by(ledger, "month", "status", "payment_method"),
+        flagged=discrepancies.flagged_sales(ledger),
     )
     views = {
         "kpi_overview": dashboard.kpi_overview(by_seller),
@@ -64,7 +65,7 @@ def export_dashboard(
         "category_gmv": categories.category_gmv(by_seller, sellers),
         "tier_summary": dashboard.tier_summary(by_seller, sellers),
         "tier_distribution": dashboard.tier_distribution(sellers),
-        "detect_discrepancies": discrepancies.detect_discrepancies(ledger, sellers),
+        "detect_discrepancies": discrepancies.detect_discrepancies(flagged, sellers),
         "seller_reconciliation": seller_reconciliation(by_seller, sellers, policy),
     }
     return export_views(spark, views, export_dir)

@@ -9,11 +9,18 @@ from tillbook.distributed.actions import run_together
 from tillbook.functions.money import percent, total
 from tillbook.operators import settlement
 from tillbook.operators.controls import require_unique_sellers
+from tillbook.operators.totals import with_profile
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.sources import schemas
 from tillbook.sources.publishing import Draft, OutputFolder
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import LEDGER_TABLE, REJECTED_TABLE, SELLERS_TABLE, read_table
+from tillbook.sources.tables import (
+    LEDGER_TABLE,
+    REJECTED_TABLE,
+    REVISIONS,
+    SELLERS_TABLE,
+    read_table,
+)
 
 CONTROL_TABLE = "control_totals"
 LEDGER_COPY = "payout_ledger_csv"
@@ -33,11 +40,10 @@ def build_ledger(
     """Settle a feed and replace the tables in ``books_dir``; return the control totals.
 
     The release holds ``payout_ledger`` partitioned by month, ``sellers``, ``rejected_sales`` with
-    the reason for each, ``control_totals`` and, unless turned off, ``payout_ledger_csv`` and
-    ``sellers_csv``. A run that stops midway changes nothing.
+    the reason for each, the ``revisions`` settled, ``control_totals`` and, unless turned off,
+    ``payout_ledger_csv`` and ``sellers_csv``. A run that stops midway changes nothing.
     """
-    sales, sellers = read_sales_to_settle(spark, feed_at, sellers_at)
-    settled = settlement.settle(sales, sellers, policy)
+    settled, rejected, sellers = settle_feed(spark, feed_at, sellers_at, policy)
     ledger = settled.select(*schemas.LEDGER.names)
     copies = {LEDGER_COPY: ledger, SELLERS_COPY: sellers} if csv_copies else {}
 
@@ -45,24 +51,29 @@ def build_ledger(
         run_together(
             spark,
             lambda: replace_tables(draft, ledger, sellers),
-            lambda: draft.replace(REJECTED_TABLE, settlement.rejected(sales)),
+            lambda: draft.replace(REJECTED_TABLE, rejected),
+            lambda: REVISIONS.merge(draft, settled.select("transaction_id", "revision")),
             lambda: draft.replace_all(copies, "csv"),
         )
         return draft.replace(CONTROL_TABLE, _stored_totals(draft, settled))
 
 
-def read_sales_to_settle(
-    spark: SparkSession, feed_at: str, sellers_at: str
-) -> tuple[DataFrame, DataFrame]:
-    """The feed's last revisions, worked out once for all their uses, and the checked register."""
+def settle_feed(
+    spark: SparkSession, feed_at: str, sellers_at: str, policy: Policy
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A feed's settled sales, its rejected ones, and the checked register.
+
+    Last revisions and their tiers are stored, so any number of uses cost no further shuffle.
+    """
     feed = read_table(spark, feed_at, schemas.FEED)
     sellers = read_table(spark, sellers_at, schemas.SELLERS)
+    latest = settlement.latest_revisions(feed)
+    tiered = with_profile(latest, sellers, "tier", how="left", keys_from=feed)
     sales, _ = run_together(
-        spark,
-        lambda: materialize(settlement.latest_revisions(feed), "sales"),
-        lambda: require_unique_sellers(sellers),
+        spark, lambda: materialize(tiered, "sales"), lambda: require_unique_sellers(sellers)
     )
-    return sales, sellers
+    settled = settlement.apply_rules(sales, policy).where("reason IS NULL")
+    return settled, settlement.rejected(sales.select(*feed.columns)), sellers
 
 
 def replace_tables(draft: Draft, ledger: DataFrame, sellers: DataFrame) -> None:

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.actions import run_together
 from tillbook.distributed.joins import narrow_to
-from tillbook.operators import settlement
 from tillbook.operators.monthly import monthly_payout_summary, restatement
-from tillbook.plans.ledger_build import CONTROL_TABLE, LEDGER_COPY, read_sales_to_settle
+from tillbook.plans.ledger_build import CONTROL_TABLE, LEDGER_COPY, settle_feed
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.sources import schemas
 from tillbook.sources.publishing import OutputFolder, Release
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import LEDGER_TABLE, QUARANTINE, read_table
+from tillbook.sources.tables import LEDGER_TABLE, QUARANTINE, REVISIONS, read_table
 
 SUMMARY_TABLE = "monthly_summary"
 
@@ -69,23 +68,27 @@ def merge_feed(
 ) -> LedgerMerge:
     """Settle a feed into books that ``store_ledger`` or ``build_ledger`` began.
 
-    A settled sale replaces the ledger row with its id, or is added. A rejected one goes to
-    ``rejected_sales`` and leaves its ledger row alone. Only the months that the feed's sales enter
-    or leave are rewritten and, with ``keep_summary``, summarised again. It all happens in one
-    release, which drops what is now out of date: a build's CSV copy and control totals, and a
-    summary that is not kept.
+    A settled sale is added, or replaces the ledger row with its id unless that comes from a higher
+    revision; so feeds may be merged in any order. A rejected sale goes to ``rejected_sales`` and
+    leaves its ledger row alone.
+
+    Only the months that the feed's sales enter or leave are rewritten and, with ``keep_summary``,
+    summarised again. It all happens in one release, which drops what is now out of date: a build's
+    CSV copy and control totals, and a summary that is not kept.
     """
     books = OutputFolder(spark, books_dir)
     before = books.current()
-    sales, sellers = read_sales_to_settle(spark, feed_at, sellers_at)
-    settled = settlement.settle(sales, sellers, policy).select(*schemas.LEDGER.names)
+    settled, rejected, _ = settle_feed(spark, feed_at, sellers_at, policy)
+    revisions = settled.select("transaction_id", "revision")
+    settled = _not_outdated(settled, before).select(*schemas.LEDGER.names)
     with books.publishing() as draft:
         ledger = draft.read(LEDGER_TABLE)
-        booked = narrow_to(ledger, sales, "transaction_id")
-        changes, _ = run_together(
+        booked = narrow_to(ledger, settled, "transaction_id")
+        changes, *_ = run_together(
             spark,
             lambda: materialize(_locate(settled, booked), "changes"),
-            lambda: QUARANTINE.merge(draft, settlement.rejected(sales)),
+            lambda: QUARANTINE.merge(draft, rejected),
+            lambda: REVISIONS.merge(draft, revisions),
         )
         months = _touched_months(changes)
         touched = F.col("month").isin(months)
@@ -98,6 +101,15 @@ def merge_feed(
     return LedgerMerge(before, books.current(), changes, months)
 
 
+def _not_outdated(settled: DataFrame, books: Release) -> DataFrame:
+    """The sales of which the books hold no higher revision."""
+    if REVISIONS.name not in books:
+        return settled
+    booked = REVISIONS.read_keys(books, settled).withColumnRenamed("revision", "booked_revision")
+    compared = settled.join(booked, "transaction_id", "left")
+    return materialize(compared.where("(booked_revision > revision) IS NOT TRUE"), "current")
+
+
 def _summary_of(books: Release) -> DataFrame:
     if SUMMARY_TABLE in books:
         return books.read(SUMMARY_TABLE)

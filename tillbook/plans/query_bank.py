@@ -14,6 +14,7 @@ from tillbook.operators.controls import batch_controls
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.sources import schemas
 from tillbook.sources.publishing import OutputFolder
+from tillbook.sources.scratch import materialize_all
 from tillbook.sources.tables import read_table, register_views
 
 # The standing statements in their numbered order, each with the column its control total adds up.
@@ -26,6 +27,9 @@ STANDING_STATEMENTS = {
     "payout_growth_all_pairs": "prev_payout",
 }
 
+# The standing statements read these two stored views, so a run scans the ledger twice.
+_SHARED_VIEWS = ("seller_months", "flagged_sales")
+
 
 def statement_text(name: str) -> str:
     """The text of one of the statements that ship in ``statements/``."""
@@ -64,7 +68,11 @@ def run_query_bank(
         "on_hold_points": policy.on_hold_points,
         "pending_points": policy.pending_points,
         "watchlist_points": policy.watchlist_points,
+        "salts": int(spark.conf.get("spark.sql.shuffle.partitions")),
     }
+    shared = {name: spark.sql(statement_text(name), args=args) for name in _SHARED_VIEWS}
+    for name, stored in zip(shared, materialize_all(**shared)):
+        stored.createOrReplaceTempView(name)
     results = {name: spark.sql(statement_text(name), args=args) for name in STANDING_STATEMENTS}
     with OutputFolder(spark, output_dir).publishing() as draft:
         saved = draft.replace_all(results, fmt)

@@ -20,8 +20,6 @@ from tillbook.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-_MOST_LOGGED_CATEGORIES = 100
-
 # The report's sections: table name, then title and the column that its control total adds up.
 SECTIONS = {
     "monthly_summary": ("Monthly Summary", "total_net_payout"),
@@ -66,16 +64,15 @@ class Report:
 
     def announce(self) -> None:
         """Log the headline figures, and raise each alert as a warning."""
-        (at_risk,), tiers, digest, raised = run_together(
+        (at_risk,), tiers, raised = run_together(
             self.release.spark,
             lambda: self.amount_at_risk().collect(),
             lambda: self.risk_tiers().collect(),
-            lambda: self.category_digest().take(_MOST_LOGGED_CATEGORIES),
             lambda: self.alerts().collect(),
         )
         log.info("%d discrepancies put %s at risk", *at_risk)
         log.info("Sellers by risk tier: %s", ", ".join(f"{tier} {n}" for tier, n in tiers))
-        for category in digest:
+        for category in self.category_digest().toLocalIterator():
             log.info("Category %s: gross value %s, refund rate %s%%, %d discrepancies", *category)
         for alert in raised:
             log.warning("%s alert, %s: %s. %s.", *alert)
@@ -105,14 +102,15 @@ def run_reconciliation(
         ledger = ledger.where(ledger.month.between(*months))
     sellers = read_table(spark, sellers_at, schemas.SELLERS)
     # Three of the sections follow from these totals, so they share one scan of the ledger.
-    totals, _ = run_together(
+    totals, flagged, _ = run_together(
         spark,
         lambda: materialize(totals_by(ledger, "seller_id", "month"), "seller-months"),
+        lambda: materialize(discrepancies.flagged_sales(ledger), "flagged-sales"),
         lambda: require_unique_sellers(sellers),
     )
     sections = {
         "monthly_summary": monthly.monthly_payout_summary(totals),
-        "discrepancies": discrepancies.detect_discrepancies(ledger, sellers, threshold),
+        "discrepancies": discrepancies.detect_discrepancies(flagged, sellers, threshold),
         "seller_reconciliation": seller_reconciliation(totals, sellers, policy),
         "category_performance": categories.category_performance(totals, sellers),
     }

@@ -1,12 +1,12 @@
 -- Categories ranked by their number of discrepancies, rolled up from one row per seller.
 WITH totals AS (
   SELECT seller_id,
-         count(*) AS sales,
+         sum(sales) AS sales,
          sum(gmv) AS gmv,
-         sum(refund_amount) AS refunds,
-         sum(cast(commission_rate AS DECIMAL(8, 4))) AS rates,
-         count_if(status = 'Discrepancy') AS discrepancies
-  FROM payout_ledger
+         sum(refunds) AS refunds,
+         sum(rates) AS rates,
+         sum(discrepancies) AS discrepancies
+  FROM seller_months
   GROUP BY seller_id
 )
 SELECT category,

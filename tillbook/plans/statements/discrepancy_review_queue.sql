@@ -1,13 +1,11 @@
 -- Every sale of a registered seller that is in discrepancy status, largest impact first.
--- Where the register is too large to broadcast, adaptive execution splits a hot seller's partition.
-WITH flagged AS (
-  SELECT *,
-         if(discrepancy_amount > 0, 'Overpayment', 'Underpayment') AS discrepancy_type,
-         abs(discrepancy_amount) AS abs_impact
-  FROM payout_ledger
-  WHERE status = 'Discrepancy'
+-- A profile is repeated for each salt that its seller's sales have, so a hot seller is split.
+WITH profiles AS (
+  SELECT seller_id, salt, seller_name, tier
+  FROM (SELECT DISTINCT seller_id, salt FROM flagged_sales) JOIN sellers USING (seller_id)
 )
-SELECT transaction_id, seller_id, seller_name, tier, month, gmv, net_payout,
-       discrepancy_amount, discrepancy_type, abs_impact
-FROM flagged JOIN sellers USING (seller_id)
+SELECT transaction_id, seller_id, seller_name, tier, month, gmv, net_payout, discrepancy_amount,
+       if(discrepancy_amount > 0, 'Overpayment', 'Underpayment') AS discrepancy_type,
+       abs(discrepancy_amount) AS abs_impact
+FROM flagged_sales JOIN profiles USING (seller_id, salt)
 ORDER BY abs_impact DESC NULLS LAST, transaction_id

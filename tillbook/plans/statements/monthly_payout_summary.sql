@@ -1,16 +1,13 @@
 -- Each month's volume, money totals and discrepancies, over all sales.
-WITH sales AS (
-  SELECT *, status = 'Discrepancy' AS is_discrepancy FROM payout_ledger
-)
 SELECT month,
-       count(DISTINCT seller_id) AS active_sellers,
-       count(*) AS total_transactions,
-       sum(gmv) AS total_gmv,
-       sum(commission_amount) AS total_commission,
-       sum(net_payout) AS total_net_payout,
-       percent(sum(net_payout), sum(gmv)) AS payout_ratio_pct,
-       count_if(is_discrepancy) AS discrepancy_count,
-       coalesce(sum(abs(discrepancy_amount)) FILTER (WHERE is_discrepancy), 0) AS discrepancy_value
-FROM sales
+       count(seller_id) AS active_sellers,
+       sum(sales) AS total_transactions,
+       cast(sum(gmv) AS DECIMAL(28, 2)) AS total_gmv,
+       cast(sum(commission) AS DECIMAL(28, 2)) AS total_commission,
+       cast(sum(payout) AS DECIMAL(28, 2)) AS total_net_payout,
+       percent(sum(payout), sum(gmv)) AS payout_ratio_pct,
+       sum(discrepancies) AS discrepancy_count,
+       cast(coalesce(sum(errors), 0) AS DECIMAL(28, 2)) AS discrepancy_value
+FROM seller_months
 GROUP BY month
 ORDER BY month

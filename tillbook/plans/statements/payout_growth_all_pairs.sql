@@ -1,10 +1,10 @@
--- Each month's payout against that of every earlier month, from one scan of the ledger.
+-- Each month's payout against that of every earlier month.
 WITH months AS (
   SELECT month,
-         sum(net_payout) AS total_payout,
-         collect_list(sum(net_payout))
+         cast(sum(payout) AS DECIMAL(28, 2)) AS total_payout,
+         collect_list(cast(sum(payout) AS DECIMAL(28, 2)))
            OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
-  FROM payout_ledger
+  FROM seller_months
   GROUP BY month
 )
 SELECT month, total_payout, prev_payout,

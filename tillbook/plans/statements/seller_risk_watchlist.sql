@@ -1,14 +1,11 @@
 -- Registered sellers whose status points pass the watchlist limit, worst first.
 WITH scores AS (
   SELECT seller_id,
-         sum(CASE status
-               WHEN 'Discrepancy' THEN :discrepancy_points
-               WHEN 'On Hold' THEN :on_hold_points
-               WHEN 'Pending' THEN :pending_points
-               ELSE 0
-             END) AS risk_score,
-         count(*) AS total_txns
-  FROM payout_ledger
+         sum(discrepancies * :discrepancy_points
+             + holds * :on_hold_points
+             + pending * :pending_points) AS risk_score,
+         sum(sales) AS total_txns
+  FROM seller_months
   GROUP BY seller_id
 )
 SELECT seller_id, seller_name, tier, risk_score, total_txns

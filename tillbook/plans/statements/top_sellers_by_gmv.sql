@@ -1,12 +1,12 @@
 -- The ten largest registered sellers. Totalling first keeps single sales out of the join.
 WITH totals AS (
   SELECT seller_id,
-         count(*) AS txns,
-         sum(gmv) AS total_gmv,
-         sum(net_payout) AS net_payout,
-         sum(refund_amount) AS refunds,
-         count_if(status = 'Discrepancy') AS disc_count
-  FROM payout_ledger
+         sum(sales) AS txns,
+         cast(sum(gmv) AS DECIMAL(28, 2)) AS total_gmv,
+         cast(sum(payout) AS DECIMAL(28, 2)) AS net_payout,
+         sum(refunds) AS refunds,
+         sum(discrepancies) AS disc_count
+  FROM seller_months
   GROUP BY seller_id
 )
 SELECT seller_id, seller_name, tier, category, txns, total_gmv, net_payout, disc_count,

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import fits_broadcast
@@ -11,11 +11,15 @@ from tillbook.distributed.latest import latest_by
 from tillbook.sources.publishing import Draft, Release
 
 # Rewriting a table of this size takes about as long as adding a file to it.
-SMALL_TABLE_BYTES = 16 * 2**20
+SMALL_TABLE_BYTES = 2**18
 
 _REWRITE_AT_SHARE = 0.25
 _MOST_PARTS = 16
 
+# Parquet can skip pages of this many rows. Up to so many keys are looked up one by one.
+_PAGE_ROWS = 2_000
+_MOST_LISTED_KEYS = 200
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -23,7 +27,8 @@ class KeyedTable:
 
     Merges can therefore be repeated and come in any order. Changes to a large table are stored
     beside it until they amount to a quarter of it, so the cost of merging follows the size of the
-    changes rather than that of the table.
+    changes rather than that of the table. Rows are stored in order of the first key, so looking up
+    some of them skips the Parquet pages of the others.
 
     Rows that fail the SQL condition ``live`` mark deleted keys. Readers do not see them, but they
     stay stored so that an older version arriving late cannot bring the key back.
@@ -39,7 +44,8 @@ class KeyedTable:
         rewritten = self._parts_to_rewrite(draft)
         if rewritten:
             changes = changes.unionByName(draft.read(self.name, rewritten))
-        draft.append(self.name, self._latest(changes), replacing=rewritten)
+        rows = self._latest(changes).orderBy(self.keys[0])
+        draft.append(self.name, rows, rewritten, {"parquet.page.row.count.limit": _PAGE_ROWS})
         draft.tables[self.name]["keyed"] = asdict(self)
 
     def read(self, release: Release) -> DataFrame:
@@ -47,8 +53,11 @@ class KeyedTable:
         return self._newest_rows(release).where(self.live)
 
     def read_keys(self, release: Release, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``wanted``; the table is not shuffled if they are few."""
-        rows = self._match(release.read(self.name), self._keys_of(wanted), "left_semi")
+        """The current rows whose first key is in ``wanted``, a table that is read several times."""
+        key = self.keys[0]
+        values = wanted.select(F.col(key).alias("_wanted")).distinct()
+        rows = release.read(self.name).where(_may_be_among(key, wanted))
+        rows = rows.join(values, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
         has_changes = len(release.parts(self.name)) > 1
         return (self._latest(rows) if has_changes else rows).where(self.live)
 
@@ -82,6 +91,20 @@ class KeyedTable:
         return parts[1:] if len(parts) >= _MOST_PARTS else []
 
 
+def _may_be_among(key: str, wanted: DataFrame) -> Column:
+    """A filter that reaches the files: the values of ``key`` in ``wanted``, or else their range."""
+    column = F.col(key)
+    count, low, high = wanted.agg(F.approx_count_distinct(key), F.min(key), F.max(key)).first()
+    if count > _MOST_LISTED_KEYS:
+        return column.isNull() | column.between(low, high)
+    # Parquet checks a long IN list only by its ends, and Spark cannot take a deep chain of ORs.
+    values = wanted.select(key).distinct().dropna().collect()
+    tests = [column.isNull(), *(column == value for (value,) in values)]
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return tests[0]
+
+
 def read_published(release: Release, table: str) -> DataFrame:
     """The current rows of any published table, keyed or not."""
     keyed = release.tables.get(table, {}).get("keyed")

@@ -101,10 +101,16 @@ class Draft(Release):
         writes = [partial(self.replace, table, rows, fmt) for table, rows in tables.items()]
         return dict(zip(tables, run_together(self.spark, *writes)))
 
-    def append(self, table: str, rows: DataFrame, replacing: Collection[str] = ()) -> DataFrame:
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        replacing: Collection[str] = (),
+        options: Mapping[str, Any] | None = None,
+    ) -> DataFrame:
         """Add a Parquet part to a table, in place of the parts named by ``replacing``."""
         part = _new_part(table)
-        rows.write.parquet(f"{self.folder.path}/{part}")
+        rows.write.options(**options or {}).parquet(f"{self.folder.path}/{part}")
         kept = [earlier for earlier in self.parts(table) if earlier not in replacing]
         return self._record(table, rows, [*kept, part])
 
@@ -118,7 +124,9 @@ class Draft(Release):
         if values is not None and self.tables[table]["partition_by"] != column:
             raise ValueError(f"{table} in {self.folder.path} is not partitioned by {column}")
         part = _new_part(table)
-        rows.write.partitionBy(column).parquet(f"{self.folder.path}/{part}")
+        # Otherwise every task writes a file to every partition. Spark splits a large one again.
+        gathered = rows.hint("rebalance", column)
+        gathered.write.partitionBy(column).parquet(f"{self.folder.path}/{part}")
         parts = [f"{part}/{n}" for n in self.folder.children(part) if n.startswith(f"{column}=")]
         if values is not None:
             replaced = {value or _BLANK_PARTITION for value in values}

@@ -23,6 +23,9 @@ REJECTED_TABLE = "rejected_sales"
 
 QUARANTINE = KeyedTable(REJECTED_TABLE, keys=("transaction_id", "revision"), version=("sent_at",))
 
+# The revision behind each ledger row that was settled from a feed.
+REVISIONS = KeyedTable("revisions", keys=("transaction_id",), version=("revision",))
+
 
 def _published(spark: SparkSession, location: str) -> tuple[Release, str] | None:
     place = Folder(spark, location)
