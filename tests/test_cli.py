@@ -103,3 +103,11 @@ def test_a_listed_query_can_be_run_and_saved(spark, awkward_dir, out, capsys):
     assert published(spark, out, "tier_distribution").columns == ["tier", "sellers", "share_pct"]
     with pytest.raises(SystemExit, match="no query"):
         run("query", name="nonsense", data=awkward_dir)
+
+
+def test_the_whole_answer_to_a_statement_is_saved_where_it_says(spark, awkward_dir, out, capsys):
+    tables = {name: f"{awkward_dir}/{INPUTS[name]}.parquet" for name in ("ledger", "sellers")}
+    run("sql", text="SELECT transaction_id FROM transactions", output=out, **tables)
+    table, path = capsys.readouterr().out.splitlines()[-1].split("\t")
+    assert table == "result"
+    assert spark.read.parquet(path).count() == spark.read.parquet(tables["ledger"]).count() > 50

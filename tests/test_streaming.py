@@ -1,5 +1,7 @@
 """The streaming jobs after every batch, across restarts and with rows out of order."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.builders import by_key, listed, payment, raw_sale, sale, seller
@@ -163,6 +165,22 @@ def test_a_replay_brings_every_row_in_several_batches(spark, tables, files):
     assert len(sizes) == 3 and sum(sizes) == 60
 
 
+def test_a_replay_takes_more_batches_rather_than_larger_ones(spark, tables):
+    folder, sizes = None, []
+    for number in range(6):
+        folder = tables.store(schemas.LEDGER, [sale(f"T{number}")], into=folder)
+    writer = replay(spark, folder, schemas.LEDGER, bytes_per_batch=1).writeStream
+    writer = writer.trigger(availableNow=True).option("checkpointLocation", f"{folder}-checkpoint")
+    writer.foreachBatch(lambda batch, _: sizes.append(batch.count())).start().awaitTermination()
+    assert sizes == [1] * 6
+
+
+def test_the_state_has_as_many_partitions_as_asked_for(feed, out):
+    sales = feed.after(raw_sale("T1"))
+    flag_rates.start_flag_rates(sales, out, state_partitions=3).awaitTermination()
+    assert sorted(path.name for path in Path(out).glob("checkpoint/state/0/[0-9]*")) == [*"012"]
+
+
 def test_starting_a_job_leaves_the_session_settings_alone(spark, feed, out):
     before = dict(spark.conf.getAll)
     flag_rates.start_flag_rates(feed.after(), out).awaitTermination()

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from decimal import Decimal
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.controls import column_checksums, row_counts
 from tillbook.operators.csv_lines import LEDGER_CSV, SELLER_CSV
@@ -23,6 +23,7 @@ from tillbook.queries import catalog
 from tillbook.session import build_session
 from tillbook.sources import schemas
 from tillbook.sources.deliveries import read_delivery
+from tillbook.sources.files import Folder
 from tillbook.sources.publishing import FORMATS, OutputFolder
 from tillbook.sources.tables import read_table
 from tillbook.streaming.alerts import start_discrepancy_alerts
@@ -32,7 +33,7 @@ from tillbook.streaming.flag_rates import start_flag_rates
 from tillbook.streaming.runtime import await_all
 from tillbook.streaming.seller_risk import start_seller_risk
 from tillbook.streaming.settlement import start_settlement
-from tillbook.streaming.sources import read_stream
+from tillbook.streaming.sources import BYTES_PER_BATCH, read_stream
 
 _LAYOUTS = {"ledger": LEDGER_CSV, "sellers": SELLER_CSV}
 
@@ -52,7 +53,8 @@ _OPTIONS = {
         "help": "JSON file with the rules that differ from the defaults",
     },
     "every": {"help": "time between batches, such as '1 minute'; without it, catch up and stop"},
-    "files_per_batch": {"type": int, "help": "the most input files that one batch takes"},
+    "bytes_per_batch": {"type": int, "help": "the most input that one batch takes"},
+    "state_partitions": {"type": int, "help": "tasks that share the state; fixed at the first run"},
     "layout": {"choices": sorted(_LAYOUTS), "help": "the table that the files hold"},
     "files": {"help": "the delivered CSV file, or a folder of them"},
     "delivery": {"type": int, "help": "number of the delivery; a higher one wins over a lower"},
@@ -68,6 +70,24 @@ def _show(**results: DataFrame) -> None:
         rows.show(50, truncate=60)
 
 
+def _deliver(name: str, rows: DataFrame, output: str | None, fmt: str) -> None:
+    if output:
+        with OutputFolder(rows.sparkSession, output).publishing() as draft:
+            rows = draft.replace(name, rows, fmt)
+    _show(**{name: rows})
+
+
+def _show_locations(spark: SparkSession, output: str) -> None:
+    """Print the folders of each table in force; some jobs publish in subfolders of ``output``."""
+    folder = Folder(spark, output)
+    for name in ("", *folder.children()):
+        if folder.exists(f"{name}/releases"):
+            release = OutputFolder(spark, f"{folder.path}/{name}").current()
+            for table in sorted(release.tables):
+                for path in release.paths(table):
+                    print(f"{table}\t{path}")
+
+
 def _show_report(report: Report) -> None:
     months = report.section("monthly_summary").orderBy("month")
     _show(sections=report.control_totals(), monthly_summary=months, alerts=report.alerts())
@@ -107,10 +127,11 @@ def query_bank(spark, ledger, sellers, output, fmt="parquet", policy=DEFAULT_POL
     _show(statements=run_query_bank(spark, ledger, sellers, output, fmt=fmt, policy=policy))
 
 
-def sql(spark, ledger, sellers, text):
-    """Answer SQL text over the tables 'transactions' and 'sellers'."""
+def sql(spark, ledger, sellers, text, output=None, fmt="parquet"):
+    """Answer SQL text over 'transactions' and 'sellers'; publish all rows if given a folder."""
     sales = read_table(spark, ledger, schemas.LEDGER)
-    _show(result=run_sql(sales, read_table(spark, sellers, schemas.SELLERS), text))
+    answer = run_sql(sales, read_table(spark, sellers, schemas.SELLERS), text)
+    _deliver("result", answer, output, fmt)
 
 
 def export_dashboard(spark, ledger, sellers, output, policy=DEFAULT_POLICY):
@@ -147,16 +168,24 @@ def statements(spark, ledger, payments, output):
 
 
 def follow_feed(
-    spark, feed, sellers, output, every=None, files_per_batch=1000, policy=DEFAULT_POLICY
+    spark,
+    feed,
+    sellers,
+    output,
+    every=None,
+    bytes_per_batch=BYTES_PER_BATCH,
+    state_partitions=None,
+    policy=DEFAULT_POLICY,
 ):
     """Stream a feed folder into a live ledger, daily totals, an alert log and flag rates."""
-    sales = read_stream(spark, feed, schemas.FEED, files_per_batch)
+    sales = read_stream(spark, feed, schemas.FEED, bytes_per_batch)
+    stateful = {"every": every, "state_partitions": state_partitions}
     register = read_table(spark, sellers, schemas.SELLERS)
     await_all(
         start_settlement(sales, register, f"{output}/books", every=every, policy=policy),
         start_daily_totals(sales, register, f"{output}/totals", every=every, policy=policy),
-        start_discrepancy_alerts(sales, register, f"{output}/alerts", every=every, policy=policy),
-        start_flag_rates(sales, f"{output}/flags", every=every),
+        start_discrepancy_alerts(sales, register, f"{output}/alerts", policy=policy, **stateful),
+        start_flag_rates(sales, f"{output}/flags", **stateful),
     )
 
 
@@ -167,12 +196,12 @@ def follow_ledger(
     sellers,
     output,
     every=None,
-    files_per_batch=1000,
+    bytes_per_batch=BYTES_PER_BATCH,
     policy=DEFAULT_POLICY,
 ):
     """Stream ledger and payment folders into live risk scores and payment confirmations."""
-    sales = read_stream(spark, ledger, schemas.LEDGER, files_per_batch)
-    transfers = read_stream(spark, payments, schemas.PAYMENTS, files_per_batch)
+    sales = read_stream(spark, ledger, schemas.LEDGER, bytes_per_batch)
+    transfers = read_stream(spark, payments, schemas.PAYMENTS, bytes_per_batch)
     register = read_table(spark, sellers, schemas.SELLERS)
     await_all(
         start_seller_risk(sales, register, f"{output}/risk", every=every, policy=policy),
@@ -185,11 +214,7 @@ def query(spark, name, data, output=None, fmt="parquet"):
     known = catalog()
     if name not in known:
         raise SystemExit(f"there is no query {name!r}; the 'queries' command lists them")
-    rows = known[name](spark, data)
-    if output:
-        with OutputFolder(spark, output).publishing() as draft:
-            rows = draft.replace(name, rows, fmt)
-    _show(**{name: rows})
+    _deliver(name, known[name](spark, data), output, fmt)
 
 
 def queries():
@@ -200,12 +225,8 @@ def queries():
 
 def locate(spark, output):
     """Print the folders of each table in force, and those that may be expired."""
-    folder = OutputFolder(spark, output)
-    release = folder.current()
-    listed = {table: release.paths(table) for table in sorted(release.tables)}
-    for table, paths in (*listed.items(), ("(superseded)", folder.superseded())):
-        for path in paths:
-            print(f"{table}\t{path}")
+    for path in OutputFolder(spark, output).superseded():
+        print(f"(superseded)\t{path}")
 
 
 COMMANDS: tuple[Callable[..., None], ...] = (
@@ -249,7 +270,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments name."""
+    """Run the command that the arguments name, and say where its tables now are."""
     arguments = vars(_parser().parse_args(argv))
     command = arguments.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -257,3 +278,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "spark" in inspect.signature(command).parameters:
         arguments["spark"] = build_session()
     command(**arguments)
+    if "output" in arguments:
+        _show_locations(arguments["spark"], arguments["output"])

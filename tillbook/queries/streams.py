@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.distributed.actions import run_together
+from tillbook.distributed.joins import estimated_bytes
 from tillbook.sources import schemas
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import DataFolder
@@ -22,6 +23,11 @@ def _replayed(data: DataFolder, table: str, *columns: str) -> DataFrame:
     return replay(data.spark, data.location(table), schemas.only(schema, *columns or schema.names))
 
 
+def _state_partitions(data: DataFolder) -> int:
+    """One for each 128 MB of the feed, since Spark never merges or splits them later."""
+    return max(4, estimated_bytes(data.feed) // 2**27)
+
+
 def stream_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger that results from settling the feed as it arrives."""
     data, output_dir = DataFolder(spark, data_dir), scratch_folder(spark, "live-ledger")
@@ -51,7 +57,8 @@ def stream_discrepancy_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of alerts for revisions with an error above 400."""
     data, output_dir = DataFolder(spark, data_dir), scratch_folder(spark, "alert-log")
     feed = _replayed(data, "raw_transactions")
-    alerts.start_discrepancy_alerts(feed, data.sellers, output_dir).awaitTermination()
+    sizing = {"state_partitions": _state_partitions(data), "past_sales": data.feed}
+    alerts.start_discrepancy_alerts(feed, data.sellers, output_dir, **sizing).awaitTermination()
     return alerts.read_alerts(spark, output_dir)
 
 
@@ -59,7 +66,8 @@ def stream_flag_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of flagged new sales per payment method, over sliding 24-hour periods."""
     data, output_dir = DataFolder(spark, data_dir), scratch_folder(spark, "flag-rates")
     feed = _replayed(data, "raw_transactions", *flag_rates.FEED_COLUMNS)
-    flag_rates.start_flag_rates(feed, output_dir).awaitTermination()
+    partitions = _state_partitions(data)
+    flag_rates.start_flag_rates(feed, output_dir, state_partitions=partitions).awaitTermination()
     return flag_rates.read_flag_rates(spark, output_dir)
 
 

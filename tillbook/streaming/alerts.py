@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.functions.money import exceeds
 from tillbook.functions.settlement import discrepancy_type
 from tillbook.operators.alerts import LARGE_DISCREPANCY
-from tillbook.operators.settlement import apply_rules
+from tillbook.operators.settlement import assess
 from tillbook.policy import DEFAULT_POLICY, DISCREPANCY, Policy
-from tillbook.streaming.runtime import start
+from tillbook.streaming.runtime import first_arrivals, start
 
 ALERT_LOG = "alerts"
 
@@ -25,24 +25,22 @@ def start_discrepancy_alerts(
     output_dir: str,
     *,
     every: str | None = None,
+    state_partitions: int | None = None,
+    past_sales: DataFrame | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> StreamingQuery:
     """Append alerts to the Parquet log ``<output_dir>/alerts``, which can be streamed in turn.
 
     Each revision is judged alone: a copy raises no second alert, and a later revision withdraws
     none. Only revisions with a large flagged error reach the state that remembers copies.
+
+    A register too large to broadcast is joined with a salt. Given a stored table of ``past_sales``,
+    only the sellers that are heavy in it are salted; otherwise all are.
     """
-    large = exceeds("discrepancy_amount", policy.large_discrepancy)
-    suspects = (
-        feed.where(F.col("is_flagged") & large)
-        # Thinning copies by input partition first keeps a flood of them from reaching one task.
-        .withColumn("lane", F.spark_partition_id())
-        .dropDuplicates(["transaction_id", "revision", "lane"])
-        .dropDuplicates(["transaction_id", "revision"])
-    )
-    tiers = sellers.select("seller_id", "tier")
+    is_suspect = F.col("is_flagged") & exceeds("discrepancy_amount", policy.large_discrepancy)
+    suspects = first_arrivals(feed.where(is_suspect), "transaction_id", "revision")
     alerts = (
-        apply_rules(suspects.join(tiers, "seller_id", "left"), policy)
+        assess(suspects, sellers, policy, keys_from=past_sales)
         .where(F.isnull("reason") & (F.col("status") == DISCREPANCY))
         .select(
             "transaction_id",
@@ -56,7 +54,7 @@ def start_discrepancy_alerts(
         )
     )
     writer = alerts.writeStream.format("parquet").option("path", f"{output_dir}/{ALERT_LOG}")
-    return start(feed.sparkSession, writer, output_dir, every)
+    return start(feed.sparkSession, writer, output_dir, every, state_partitions)
 
 
 def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.distributed.actions import run_together
-from tillbook.distributed.joins import narrow_to
 from tillbook.operators.bank import confirm_payouts, due_payouts, referenced
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.publishing import Draft, OutputFolder
+from tillbook.sources.scratch import materialized
 from tillbook.streaming.runtime import publish_batches
 
 CONFIRMATIONS = KeyedTable("confirmations", keys=("transaction_id",), version=("batch_id",))
-PAYMENTS = KeyedTable("payments", keys=("payment_id",), version=("paid_at",))
+PAYMENTS = KeyedTable("payments", keys=("transaction_id", "payment_id"), version=("paid_at",))
 
 _PAYOUT = ("transaction_id", "seller_id", "transaction_date", "net_payout")
 LEDGER_COLUMNS = (*_PAYOUT, "status")
@@ -34,11 +34,15 @@ def start_payment_confirmation(
     """
 
     def update(draft: Draft, batch: DataFrame, batch_id: int) -> None:
+        with materialized(batch, "batch") as stored:
+            judge(draft, stored, batch_id)
+
+    def judge(draft: Draft, batch: DataFrame, batch_id: int) -> None:
         payouts = batch.where("payment_id IS NULL").select(*_PAYOUT)
         arrived = paid = batch.where("payment_id IS NOT NULL").select(*PAYMENT_COLUMNS)
         if CONFIRMATIONS.name in draft:
             payouts = payouts.union(CONFIRMATIONS.read_keys(draft, arrived).select(*_PAYOUT))
-            paid = paid.unionByName(narrow_to(draft.read(PAYMENTS.name), batch, "transaction_id"))
+            paid = paid.unionByName(PAYMENTS.read_keys(draft, batch))
         judged = confirm_payouts(payouts, paid, within_days).withColumn("batch_id", F.lit(batch_id))
         run_together(
             draft.spark,

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.money import percent, total
 from tillbook.sources.publishing import Draft, OutputFolder
-from tillbook.streaming.runtime import publish_batches
+from tillbook.streaming.runtime import first_arrivals, publish_batches
 
 RATES_TABLE = "flag_rates"
 FEED_COLUMNS = (
@@ -26,6 +26,7 @@ def start_flag_rates(
     length: str = "24 hours",
     slide: str = "6 hours",
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep ``flag_rates`` in ``output_dir`` current, per period of sending and payment method.
 
@@ -45,21 +46,9 @@ def start_flag_rates(
             entries = entries.unionByName(draft.read(RATES_TABLE).drop("flagged_pct"))
         draft.replace(RATES_TABLE, _summed(entries))
 
-    first_revisions = _first_arrivals(feed.where("revision = 1").select(*FEED_COLUMNS))
-    return publish_batches(first_revisions, output_dir, update, every=every, output_mode="update")
-
-
-def _first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it.
-
-    ``dropDuplicates`` would send all copies of a row to one task; an aggregate folds them before
-    the shuffle. In a stream, the current time is that of the batch, also when it is repeated.
-    """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
+    new_sales = first_arrivals(feed.where("revision = 1").select(*FEED_COLUMNS), "transaction_id")
+    return publish_batches(
+        new_sales, output_dir, update, every=every, state_partitions=state_partitions
     )
 
 

@@ -4,6 +4,7 @@ import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -12,41 +13,66 @@ from tillbook.sources.publishing import Draft, OutputFolder
 CHECKPOINT = "checkpoint"
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State without a watermark outgrows the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _ONE_START_AT_A_TIME = threading.Lock()
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, output_dir: str, every: str | None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    output_dir: str,
+    every: str | None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a query whose checkpoint lies beside its output.
 
     It runs a batch at each interval ``every``, such as ``"1 minute"``; with ``None`` it works off
-    what has arrived and stops.
+    what has arrived and stops. A query with state keeps the ``state_partitions`` of its first start
+    for good; the default is the session's number of shuffle partitions.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    # State without a watermark outgrows the heap, and Spark never merges small state partitions.
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
     writer = writer.option("checkpointLocation", f"{output_dir}/{CHECKPOINT}").trigger(**trigger)
-    with _ONE_START_AT_A_TIME, _defaults(spark, settings):
-        return writer.start()
+    with _ONE_START_AT_A_TIME:
+        settings = {k: v for k, v in _STATE_DEFAULTS.items() if spark.conf.get(k, None) is None}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with _while_starting(spark, settings):
+            return writer.start()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves unset. A query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a moment. A query copies them when it starts."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
+    """Each key's row once, in the batch that first brings it. Rows with one key must be copies.
+
+    Copies are thinned out where they are read, so a flood of them does not reach one task.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([*keys])
 
 
 def publish_batches(
@@ -55,7 +81,7 @@ def publish_batches(
     apply: Callable[[Draft, DataFrame, int], None],
     *,
     every: str | None = None,
-    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Publish one release per batch, which ``apply(draft, batch, batch_id)`` fills.
 
@@ -74,8 +100,8 @@ def publish_batches(
         with output.publishing({"batch_id": batch_id}) as draft:
             apply(draft, batch, batch_id)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)
-    return start(stream.sparkSession, writer, output_dir, every)
+    writer = stream.writeStream.foreachBatch(publish)
+    return start(stream.sparkSession, writer, output_dir, every, state_partitions)
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -5,25 +5,31 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.sources.files import rows_per_file
+from tillbook.sources.files import Folder, rows_per_file
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import read_parquet
 
+BYTES_PER_BATCH = 64 * 2**30
+
 
 def read_stream(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder)).selectExpr(*schema.names)
+    return _stream(spark, folder, schema, maxBytesPerTrigger=bytes_per_batch)
 
 
-def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
-    """A whole Parquet table as a stream of several batches, to backfill a streaming job.
+def replay(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    batches: int = 3,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+) -> DataFrame:
+    """A whole Parquet table as a stream, to backfill a streaming job.
 
-    A table of enough files is streamed where it lies; any other is first cut into scratch files.
+    It comes in as many batches as ``bytes_per_batch`` calls for, and ``batches`` at least. A table
+    of enough files is streamed where it lies; any other is first cut into scratch files.
     """
     table = read_parquet(spark, path, schema)
     if len(table.inputFiles()) < batches:
@@ -31,4 +37,12 @@ def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3)
         batch_rows = math.ceil(table.count() / batches)
         table.write.option("maxRecordsPerFile", rows_per_file(spark, batch_rows)).parquet(path)
         table = spark.read.schema(schema).parquet(path)
-    return read_stream(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
+    if Folder(spark, path).size() > batches * bytes_per_batch:
+        return read_stream(spark, path, schema, bytes_per_batch)
+    files = math.ceil(len(table.inputFiles()) / batches)
+    return _stream(spark, path, schema, maxFilesPerTrigger=files)
+
+
+def _stream(spark: SparkSession, folder: str, schema: StructType, **limit: int) -> DataFrame:
+    reader = spark.readStream.schema(schema).options(**limit)
+    return reader.parquet(str(folder)).selectExpr(*schema.names)
