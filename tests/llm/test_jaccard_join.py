@@ -45,6 +45,7 @@ def tangled_corpus(rng: random.Random) -> list[tuple]:
 @pytest.mark.parametrize("width, threshold, part_sets", [(3, 0.9, 12), (5, 0.8, 1024)])
 def test_components_equal_brute_force(spark, monkeypatch, width, threshold, part_sets):
     monkeypatch.setattr(jaccard_join, "PART_SETS", part_sets)
+    monkeypatch.setattr(jaccard_join, "_PAIRED_PART_FACTOR", 2)
     monkeypatch.setattr(jaccard_join, "BLOCK_BYTES", 40_000)
     monkeypatch.setattr(blocks, "_FEWEST_KEYS_PER_SHARD", 1)
     rows = tangled_corpus(random.Random(width))
@@ -54,6 +55,7 @@ def test_components_equal_brute_force(spark, monkeypatch, width, threshold, part
 
 def test_links_between_the_parts_of_a_crowded_tile_are_found(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(jaccard_join, "PART_SETS", 6)
+    monkeypatch.setattr(jaccard_join, "_PAIRED_PART_FACTOR", 1)
     rng = random.Random(9)
     few = words(rng, 40)
     halves = [rng.sample(few, 20) for _ in range(80)]

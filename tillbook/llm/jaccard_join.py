@@ -33,9 +33,11 @@ from tillbook.llm.words import hash_sequences, split_words, words_to_end
 
 BLOCK_BYTES = 4 * 2**20
 
-# A tile beyond either size is cut into parts, and a task holds two parts at most.
-PART_SETS = 1024
-_PART_SHINGLES = 2**21
+# A large tile is cut into parts of so many sets, and a task holds two parts at most. Small parts
+# make the first look cheap; large ones repeat fewer sets when parts have to be paired up.
+PART_SETS = 256
+_PAIRED_PART_FACTOR = 32
+_MOST_SHINGLES_PER_PART = 2**22
 
 _BITS_PER_SHINGLE = 4
 _ANCHORS = 8
@@ -143,24 +145,30 @@ def _tile_members(sets: DataFrame, least: Fraction) -> DataFrame:
     partners. The holders of a shingle in a band are named after their most typical member, so the
     many shingles of one group of near copies make one tile, not one each.
     """
-    largest_partner = f"n_shingles * {least.denominator}BD div {least.numerator}BD"
-    bands = f"sequence(length(bin(n_shingles)), length(bin({largest_partner})))"
-    entries = sets.selectExpr("address", "unshared", "prefix", f"explode({bands}) AS band")
-    entries = entries.select("address", "unshared", "band", F.explode("prefix").alias("shingle"))
+    p, q = least.as_integer_ratio()
+    bands = f"sequence(length(bin(n_shingles)), length(bin(n_shingles * {q}BD div {p}BD)))"
+    prefix = "posexplode(prefix) AS (nth, shingle)"
+    entries = sets.selectExpr("*", f"explode({bands}) AS band").selectExpr("*", prefix)
+    # If this is the first shingle that two sets share, only those from here on can be shared too.
+    reach = f"(n_shingles - unshared - nth) * {p + q}BD div {p}BD - n_shingles AS largest_partner"
+    entries = entries.selectExpr("address", "unshared", "n_shingles", "band", "shingle", reach)
     entries = end_phase(entries, "prefixes")
     oddness = F.expr("shiftleft(unshared, 32) + shiftrightunsigned(xxhash64(address), 32)")
     holders = entries.groupBy("shingle", "band").agg(
-        F.min_by("address", oddness).alias("pivot"), F.count("*").alias("n")
+        F.min_by("address", oddness).alias("pivot"),
+        F.min("n_shingles").alias("smallest"),
+        F.count("*").alias("n"),
     )
     holders = end_phase(holders.where("n > 1").drop("n"), "prefixes")
     named = lookup(entries, holders, ["shingle", "band"], spread_by="address")
+    named = named.where("largest_partner >= smallest")
     members = named.selectExpr("struct(pivot, band) AS tile", "address", "unshared")
     return end_phase(members.distinct(), "tiles")
 
 
 def _link_tiles(members: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``(doc_id, label)`` links that connect whatever is connected within a tile."""
-    sizes = members.groupBy("tile").count().withColumn("parts", _parts_for("count"))
+    sizes = members.groupBy("tile").count().withColumn("parts", _parts_for("count", PART_SETS))
     large = end_phase(sizes.where("parts > 1"), "large-tiles")
     if large.isEmpty():
         whole = members.selectExpr("*", "0L AS cell", "false AS anchor", "address AS known")
@@ -190,7 +198,8 @@ def _cells_across_parts(labelled: DataFrame) -> DataFrame:
     sets = lookup(sets, end_phase(cores, "tile-cores"), "tile", spread_by="address")
     sets = end_phase(sets.selectExpr("*", "int(known = core) + 2 * int(distant) AS kind"), "kinds")
 
-    parts = (_parts_for(f"count_if(kind = {kind})") for kind in range(4))
+    size = PART_SETS * _PAIRED_PART_FACTOR
+    parts = (_parts_for(f"count_if(kind = {kind})", size) for kind in range(4))
     parts = end_phase(sets.groupBy("tile").agg(F.array(*parts).alias("parts")), "kinds")
     partners = lookup(sets, parts, "tile", spread_by="address").selectExpr(
         "*",
@@ -204,8 +213,8 @@ def _cells_across_parts(labelled: DataFrame) -> DataFrame:
     return partners.selectExpr("tile", "address", "unshared", "known", cell, "false AS anchor")
 
 
-def _parts_for(count: str) -> Column:
-    per_part = f"greatest(2, least({PART_SETS}, shiftright({_PART_SHINGLES}L, tile.band)))"
+def _parts_for(count: str, most_sets: int) -> Column:
+    per_part = f"greatest(2, least({most_sets}, shiftright({_MOST_SHINGLES_PER_PART}L, tile.band)))"
     return F.expr(f"ceil({count} / {per_part})")
 
 
@@ -257,19 +266,22 @@ def connect(
     bitmaps = np.stack([bitmap(shingles, bits) for shingles in sets])
     _, first, group = np.unique(known, return_index=True, return_inverse=True)
     labels, overlap_share = first[group], least / (1 + least)
+    shareable = sizes - unshared
     for n, shingles in enumerate(sets):
-        others = np.flatnonzero(labels[:n] != labels[n])
-        together = sizes[others] + sizes[n]
+        # The leeway keeps rounding from ruling out a pair.
+        needed = float(overlap_share) * (sizes[:n] + sizes[n]) - 0.001
+        has_room = np.minimum(shareable[:n], shareable[n]) >= needed
+        others = np.flatnonzero(has_room & (labels[:n] != labels[n]))
         differing = np.bitwise_count(bitmaps[others] ^ bitmaps[n]).sum(axis=1, dtype=np.int64)
-        shareable = np.minimum(sizes[others] - unshared[others], sizes[n] - unshared[n])
-        most_overlap = np.minimum((together - differing) // 2, shareable)
-        for other in others[most_overlap + 0.5 >= float(overlap_share) * together]:
-            if labels[other] == labels[n]:
-                continue
+        most_overlap = (sizes[others] + sizes[n] - differing) // 2
+        others = others[most_overlap >= needed[others]]
+        while len(others):
+            other, others = others[0], others[1:]
             overlap = len(np.intersect1d(shingles, sets[other], assume_unique=True))
             if overlap >= overlap_share * int(sizes[other] + sizes[n]):
                 low, high = sorted(labels[[n, other]])
                 labels[labels == high] = low
+                others = others[labels[others] != low]
     return labels
 
 
