@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from tillbook.distributed.joins import PIECES_PER_TASK, shuffle_partitions
 
-# If no group has more rows than this, none is worth splitting.
+# If no group has more narrow rows than this, none is worth splitting.
 SMALL_GROUP_ROWS = 20_000
 
 _MOST_SLICES = 2**14
@@ -43,10 +43,10 @@ def running(
         outline: A stored copy of ``rows`` with only the columns that the arguments above name.
             It is read in their place to plan the slices, so that wide rows are read just once.
     """
-    outline = rows if outline is None else outline
+    is_wide, outline = outline is not None, rows if outline is None else outline
     sums, maxima, previous = sums or {}, maxima or {}, previous or {}
     row_count, largest_group = _sizes(outline, group_by)
-    whole_groups = bool(group_by) and largest_group <= SMALL_GROUP_ROWS
+    whole_groups = bool(group_by) and largest_group <= SMALL_GROUP_ROWS and not is_wide
     piece = [*group_by] if whole_groups else [*group_by, "_slice"]
     in_order = Window.partitionBy(*piece).orderBy(*order_by)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
