@@ -140,6 +140,13 @@ def test_the_search_counts_fits_as_brute_force_does_whatever_its_room(offers, am
     assert set(found.used) == (set(fits[0]) if len(fits) == 1 else set())
 
 
+def test_a_payment_for_nearly_all_of_many_sales_is_decided():
+    offers = [Offer(price, True) for price in random.Random(3).sample(range(10**5, 2 * 10**5), 300)]
+    everything = sum(offer.price for offer in offers)
+    assert set(find_subset(everything - offers[0].price, Counter(offers)).used) == set(offers[1:])
+    assert find_subset(everything - 7, Counter(offers)).fits == 0
+
+
 def test_millions_of_sums_and_unrelated_sales_change_no_finding(tables):
     doubling = [100 * 2**n for n in range(22)]
     sales = [*sales_of("ONE", *doubling), *sales_of("NONE", "0.01", *doubling)]

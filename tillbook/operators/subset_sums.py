@@ -3,13 +3,15 @@
 This meets in the middle (Horowitz and Sahni 1974): the sums of two halves of the prices are tabled,
 and a fit is a pair of them. Equal sums share an entry, so a table never outgrows the amount. Should
 both tables fill up all the same, the remaining prices are tried in and out against them. That costs
-time, but neither memory nor exactness.
+time, but neither memory nor exactness. For an amount above half of all prices, the search is for
+those left out.
 """
 
 import math
 import sys
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -51,29 +53,37 @@ def find_subset(amount: int, stock: Mapping[Offer, int]) -> Finding:
         return Finding(0)
 
     lots = sorted(_lots(stock, amount), key=lambda lot: (lot.offer.is_recent, lot.value))
-    left, right = _Sums(amount), _Sums(amount)
-    while lots and len(smaller := min(left, right, key=len)) < TABLE_ENTRIES:
-        smaller.add(lots.pop())
-        if len(left.pairs(right, amount, needs_recent=True)) > 1:
+    left_out = sum(lot.value for lot in lots) - amount
+    target, picks_paid = min(amount, left_out), amount <= left_out
+    if target < 0:
+        return Finding(0)
+    left, right, loose = _Sums(target, picks_paid), _Sums(target, picks_paid), [*lots]
+    while loose and len(smaller := min(left, right, key=len)) < TABLE_ENTRIES:
+        smaller.add(loose.pop())
+        if len(left.pairs(right, target, needs_recent=True)) > 1:
             return Finding(SEVERAL)
 
+    def paid(picked: list[_Lot], among: list[_Lot]) -> list[_Lot]:
+        return picked if picks_paid else [*(Counter(among) - Counter(picked)).elements()]
+
     fits = []
     tabled = sum(lot.value for lot in left.lots + right.lots)
-    for taken in _choices(lots, amount - tabled, amount):
-        rest = amount - sum(lot.value for lot in taken)
-        needs_recent = not any(lot.offer.is_recent for lot in taken)
-        for a, b in left.pairs(right, rest, needs_recent):
-            fits.append([*taken, *left.behind(a), *right.behind(b)])
+    for picked in _choices(loose, target - tabled, target):
+        needs_recent = not any(lot.offer.is_recent for lot in paid(picked, loose))
+        for a, b in left.pairs(right, target - sum(lot.value for lot in picked), needs_recent):
+            fits.append(paid([*picked, *left.behind(a), *right.behind(b)], lots))
         if len(fits) > 1:
             return Finding(SEVERAL)
     if not fits:
         return Finding(0)
 
-    used = sum((Counter({lot.offer: lot.count}) for lot in fits[0]), Counter())
+    used = Counter()
+    for lot in fits[0]:
+        used[lot.offer] += lot.count
     if any(count < stock[offer] for offer, count in used.items()):
         return Finding(SEVERAL)
-    width = math.ceil(_NEARBY * amount)
-    sums_per_amount = left.count_between(right, amount - width, amount) * step / width
+    width = max(math.ceil(_NEARBY * target), 1)
+    sums_per_amount = left.count_between(right, target - width, target) * step / width
     return Finding(1, tuple(used), -math.expm1(-sums_per_amount))
 
 
@@ -97,42 +107,57 @@ def _lots(stock: Mapping[Offer, int], amount: int) -> Iterator[_Lot]:
             left, size = left - lot.count, 2 * size
 
 
-def _choices(lots: list[_Lot], least: int, most: int) -> Iterator[tuple[_Lot, ...]]:
-    """Every subset of the lots that is worth from ``least`` to ``most``."""
-    pending = [(0, (), 0, sum(lot.value for lot in lots))]
+def _choices(lots: list[_Lot], least: int, most: int) -> Iterator[list[_Lot]]:
+    """Every subset of the lots worth from ``least`` to ``most``, starting midway between them.
+
+    That is where fits are densest, so a payment with several is found out at once.
+    """
+    is_taken = [False] * (len(lots) + 1)
+    pending = [(0, False, 0, sum(lot.value for lot in lots))]
     while pending:
-        n, taken, value, undecided = pending.pop()
+        decided, took, value, undecided = pending.pop()
         if value > most or value + undecided < least:
             continue
-        if n == len(lots):
-            yield taken
+        is_taken[decided] = took
+        if decided == len(lots):
+            yield list(compress(lots, is_taken[1:]))
             continue
-        undecided -= lots[n].value
-        pending.append((n + 1, taken, value, undecided))
-        pending.append((n + 1, (*taken, lots[n]), value + lots[n].value, undecided))
+        worth = lots[decided].value
+        prefers = value + worth <= (max(least, 0) + most) / 2
+        for takes in (not prefers, prefers):
+            pending.append((decided + 1, takes, value + takes * worth, undecided - worth))
 
 
 class _Sums:
-    """The sums that some lots can form. A key is twice a sum, plus 1 if it has a recent lot."""
+    """The sums of the lots picked, which are the paid ones or else those left out.
 
-    _ENTRY = np.dtype([("key", "i8"), ("ways", "i1"), ("last_lot", "i4"), ("key_before", "i8")])
+    A key is twice a sum, plus 1 if a recent lot is then paid. ``trail`` is the last lot picked, and
+    the place in its ``_trails`` where the way back goes on.
+    """
 
-    def __init__(self, limit: int):
-        self._limit, self.lots = limit, []
-        self._entries = np.array([(0, 1, -1, 0)], self._ENTRY)
+    _ENTRY = np.dtype([("key", "i8"), ("ways", "i1"), ("trail", "i4", 2)])
+
+    def __init__(self, limit: int, picks_paid: bool):
+        self._limit, self._picks_paid = limit, picks_paid
+        self.lots, self._trails = [], []
+        self._entries = np.array([(0, 1, (-1, 0))], self._ENTRY)
 
     def __len__(self) -> int:
         return len(self._entries)
 
     def add(self, lot: _Lot) -> None:
-        before = self._entries[self._entries["key"] >> 1 <= self._limit - lot.value]
-        grown = before.copy()
-        grown["key"] = (before["key"] + 2 * lot.value) | lot.offer.is_recent
-        grown["last_lot"], grown["key_before"] = len(self.lots), before["key"]
-        entries = np.concatenate([self._entries, grown])
+        passed = self._entries
+        picked = passed[passed["key"] >> 1 <= self._limit - lot.value]
+        picked["key"] += 2 * lot.value
+        (picked if self._picks_paid else passed)["key"] |= lot.offer.is_recent
+        entries = np.concatenate([passed, picked])
         _, first, same = np.unique(entries["key"], return_index=True, return_inverse=True)
         self._entries = entries[first]
         self._entries["ways"] = np.bincount(same, entries["ways"]).clip(max=SEVERAL)
+
+        new, trail = np.flatnonzero(first >= len(passed)), self._entries["trail"]
+        self._trails.append(trail[new])
+        trail[new, 0], trail[new, 1] = len(self.lots), np.arange(len(new))
         self.lots.append(lot)
 
     def pairs(self, other: "_Sums", amount: int, needs_recent: bool) -> list[tuple[int, int]]:
@@ -153,10 +178,10 @@ class _Sums:
 
     def behind(self, key: int) -> Iterator[_Lot]:
         """The lots by which a key was first reached."""
-        while key:
-            entry = self._nearest(key)
-            yield self.lots[entry["last_lot"]]
-            key = entry["key_before"]
+        lot, place = self._nearest(key)["trail"]
+        while lot >= 0:
+            yield self.lots[lot]
+            lot, place = self._trails[lot][place]
 
     def _nearest(self, keys):
         return self._entries.take(np.searchsorted(self._entries["key"], keys), mode="clip")
