@@ -162,10 +162,16 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self._last_seen = 0
 
     def _newest_number(self) -> int:
-        name = self.folder.last_match("releases/*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        """A stream asks with every batch, so the releases are listed only the first time."""
+        if not self._last_seen:
+            name = self.folder.last_match("releases/*.json")
+            self._last_seen = int(name.removesuffix(".json")) if name else 0
+        while self.folder.exists(_release_file(self._last_seen + 1)):
+            self._last_seen += 1
+        return self._last_seen
 
     def current(self) -> Release:
         """The release in force; it has no tables if nothing was published yet."""
