@@ -25,6 +25,8 @@ def model(spark):
         text = sentences(rng, rng.randint(1, 12))
         if n % 6 == 0:
             text.insert(rng.randrange(len(text)), f"{rng.choice(INSULTS)} {sentences(rng, 1)[0]}")
+        if n % 18 == 0:
+            text.append(f"{sentences(rng, 1)[0][:-1]} zazzock.")
         rows.append((n, " ".join(text)))
         labels.append((n, int(n % 6 == 0)))
     rows += [*enumerate(ODD_TEXTS, 600), rows[0], (None, "no id")]
@@ -40,6 +42,10 @@ def test_document_labels_teach_which_sentence_offends(spark, model):
     assert 0.9 < found.score <= row.score <= 1 and row.label == "extra"
 
 
+def test_an_insult_that_never_came_alone_is_still_learned(spark, model):
+    assert score_toxicity(documents(spark, [(1, "a zazzock")]), model).first().score > 0.9
+
+
 def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
     long = " ".join(sentences(random.Random(6), 5000))
     rows = [(1, long), (2, f"{long} skrell"), (3, "a new vurgoid ending"), *enumerate(ODD_TEXTS, 9)]

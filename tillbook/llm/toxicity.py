@@ -34,6 +34,9 @@ _STEM_BYTES = (4, 5, 6, 7, 8, 10, 12)
 # A feature needs two toxic documents and this G statistic (p < 0.001) to be considered.
 _LEAST_EVIDENCE = 10.8
 
+# Well above this G statistic, a feature has this weight unless the labels call for another.
+_CONVINCING_EVIDENCE, _CONVINCED_WEIGHT = 40.0, 3.0
+
 _STEPS, _STEP_SIZE, _FIRST_WEIGHT, _FIRST_LEAK = 400, 0.15, 2.0, -5.0
 
 # The log-odds that the weights of a sentence have to overcome.
@@ -76,8 +79,10 @@ def fit_toxicity(
     if len(set(sample.labels)) < 2:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), _FIRST_LEAK)
     features, evidence = _telling_features(sample)
-    # Any rare word can explain a few labels, so weak evidence is penalised far more than strong.
-    return _fit_noisy_or(sample, features, penalty=(sparsity / evidence) ** 3)
+    # One sentence is enough to explain a label. So the labels alone would credit any rare word, and
+    # not an insult that always comes with others. The evidence makes up for both.
+    expected = _CONVINCED_WEIGHT * _sigmoid((evidence - _CONVINCING_EVIDENCE) / 4)
+    return _fit_noisy_or(sample, features, expected, penalty=(sparsity / evidence) ** 3)
 
 
 def score_toxicity(
@@ -200,9 +205,12 @@ def _telling_features(sample: TrainingSample) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _fit_noisy_or(
-    sample: TrainingSample, features: np.ndarray, penalty: np.ndarray
+    sample: TrainingSample, features: np.ndarray, expected: np.ndarray, penalty: np.ndarray
 ) -> ToxicityModel:
-    """Maximise the likelihood of the labels, less an L1 penalty, by projected Adam."""
+    """Maximise the likelihood of the labels by projected Adam.
+
+    Each weight costs its ``penalty`` times its distance from what is ``expected`` of it.
+    """
     known, text_of, sentence, feature, seen = pd.Index(features), [], [], [], 0
     for first_text, parsed in _parse_all(sample.texts):
         uses = parsed.occurrences(known)
@@ -222,7 +230,8 @@ def _fit_noisy_or(
         hazard = _hazard(leak) + np.bincount(text_of, _sentence_hazard(cues), texts)
         by_hazard = importance * np.where(sample.labels, np.exp(-hazard) / np.expm1(-hazard), 1)
         by_cues = by_hazard[text_of] * _sigmoid(_BIAS + cues)
-        by_weight = np.bincount(feature, by_cues[sentence], len(features)) + penalty
+        by_weight = np.bincount(feature, by_cues[sentence], len(features))
+        by_weight = by_weight + np.where(weights < expected, -penalty, penalty)
         gradient = np.append(by_hazard.sum() * _sigmoid(leak), by_weight)
 
         momentum += 0.1 * (gradient - momentum)
