@@ -5,7 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tuples
-from tillbook.llm.language_id import Ftrl, best_temperature, fit_language_id, identify_language
+from tillbook.llm.language_id import (
+    Ftrl,
+    LanguageModel,
+    best_temperature,
+    fit_language_id,
+    identify_language,
+)
+from tillbook.llm.model_files import load_model, save_model
 from tillbook.llm.training_sample import count_labels, fetch, thin_out
 
 # Made-up languages, told apart by which letters they favour.
@@ -67,3 +74,9 @@ def test_a_model_of_an_empty_table_knows_no_language(spark):
     model = fit_language_id(nothing)
     assert identify_language(nothing, model).collect() == []
     assert tuples(identify_language(documents(spark, [(1, "a")]), model), "lang_pred") == [("und",)]
+
+
+def test_a_saved_model_predicts_as_before(spark, model, out):
+    save_model(spark, model, out)
+    docs, loaded = documents(spark, [(1, "rise")]), load_model(spark, LanguageModel, out)
+    assert identify_language(docs, loaded).collect() == identify_language(docs, model).collect()

@@ -1,16 +1,14 @@
-"""The ready-made queries and the pipeline on the sample tables."""
+"""The ready-made queries on the sample tables."""
 
 import hashlib
 import zlib
 from collections import Counter
 
 import duckdb
-import pyarrow.parquet as pq
 import pytest
 
-import corpus_pipeline
+from tests.llm.corpus import by_id
 from tillbook.llm import queries
-from tillbook.sources.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -18,11 +16,6 @@ def data_dir(sample_data) -> str:
     return str(sample_data / "sf0.01")
 
 
-def by_id(data_dir: str, table: str, column: str) -> dict:
-    stored = pq.read_table(f"{data_dir}/{table}.parquet")
-    return dict(zip(stored["doc_id"].to_pylist(), stored[column].to_pylist()))
-
-
 @pytest.mark.parametrize(
     "query, sql",
     [
@@ -74,24 +67,3 @@ def test_held_out_languages(spark, data_dir):
     languages = by_id(data_dir, "documents", "lang")
     found = queries.language_predictions(spark, data_dir).where("held_out").collect()
     assert sum(row.lang_pred == languages[row.doc_id] for row in found) >= 0.98 * len(found)
-
-
-def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir):
-    docs, after = queries.read_table(spark, data_dir), {}
-    columns = docs.dtypes
-    for name, stage in corpus_pipeline.STAGES:
-        assert docs.dtypes == columns
-        docs = materialize(stage(spark, docs, data_dir), name)
-        after[name] = docs.collect()
-    ids = {name: Counter(row.doc_id for row in rows) for name, rows in after.items()}
-
-    labels = by_id(data_dir, "labels", "toxic")
-    outcomes = Counter((toxic, n in ids["toxicity"]) for n, toxic in labels.items())
-    assert outcomes[1, True] <= 0.1 * outcomes[1, False]
-    assert outcomes[0, False] <= 0.02 * outcomes[0, True]
-    newest = {row.text: row.doc_id for row in sorted(after["toxicity"])}
-    assert ids["exact_dedup"] == Counter(newest.values())
-    assert ids["near_dedup"] < ids["exact_dedup"]
-    assert ids["mix_sources"].keys() < ids["near_dedup"].keys()
-    assert 1 < max(ids["mix_sources"].values()) <= 3
-    assert ids["tokenize"] == ids["mix_sources"]

@@ -3,7 +3,8 @@ import random
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, tuples, words
-from tillbook.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tillbook.llm.model_files import load_model, save_model
+from tillbook.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 
 # Made-up insults, and the harmless words around them.
 INSULTS = ["grobnak", "skrell", "vurgish", "vurgling", "vurgest"]
@@ -71,3 +72,9 @@ def test_too_few_labels_give_a_model_that_blames_no_sentence(spark, labels):
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert score_toxicity(docs, fit_toxicity(docs, labels_table(spark, [(1, 1)]))).collect() == []
+
+
+def test_a_saved_model_scores_as_before(spark, model, out):
+    save_model(spark, model, out)
+    docs, loaded = documents(spark, [(1, "a skrell")]), load_model(spark, ToxicityModel, out)
+    assert score_toxicity(docs, loaded).collect() == score_toxicity(docs, model).collect()

@@ -1,8 +1,11 @@
 """Preparing a text corpus for training language models.
 
 Operators take a DataFrame with an integer ``doc_id`` and a string ``text``; each says what else it
-reads. Unless it says otherwise, a null text counts as empty and an empty table gives an empty
-result. An operator that adds columns replaces input columns of the same names and keeps the rest.
+reads, and what becomes of ties, null ids and repeated rows. For all of them:
+
+- A text is processed whole however long it is, and a null one counts as empty.
+- An empty table gives an empty result with the usual columns.
+- Columns that an operator adds replace input columns of the same names; no other name can clash.
 
 Nothing else in tillbook depends on this package.
 """
