@@ -2,6 +2,9 @@
 
 Each stage is written as Parquet to the shared scratch folder and read again by the next, so a lost
 executor costs part of one stage at most.
+
+Every stage takes texts whole, treats a null text as empty, and turns an empty table into an empty
+one. All but the last return their input's columns unchanged, whatever else it has.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,28 +18,43 @@ from tillbook.sources.scratch import scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the folder's labels finds toxic."""
+    """Drop the documents that a model learned from the folder's labels finds toxic.
+
+    Each row is judged by its text alone, so repeated rows stay or go together.
+    """
     return drop_toxic(docs, queries.toxicity_model(docs, sf_dir), queries.TOXIC_FROM)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the document with the largest id."""
+    """Of identical texts, keep the document with the largest id.
+
+    A null id is the smallest, and of repeated rows one stays.
+    """
     index = DigestIndex(spark, scratch_folder(spark, "digest-index"))
     return index.deduplicate(docs, delivery="documents")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by five-word shingles at 80% similarity, keep the smallest id."""
+    """Of each group linked by five-word shingles at 80% similarity, keep the smallest id.
+
+    Rows without words or without an id all stay. Rows that share an id count as one document.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat documents until each source has its target share of the words."""
+    """Thin out or repeat documents until each source has its target share of the words.
+
+    A document taken several times has that many rows. A null source is a source of its own.
+    """
     return queries.house_mix(docs).apply(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row of the mix, and decode it again so that the result can be audited."""
+    """Encode every row of the mix, and decode it again so that the result can be audited.
+
+    Every row gives one, repeats included; an empty text has no tokens.
+    """
     return queries.tokenize_and_verify(docs)
 
 
