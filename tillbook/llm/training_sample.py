@@ -34,19 +34,33 @@ def thin_out(labelled: DataFrame, counts: dict, key: Column, most_rows: int) ->
     shares = F.map_from_arrays(F.lit([*counts]), F.lit([2 * quota / n for n in counts.values()]))
     drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64(key), 11) / 2.0**53)
     drawn = drawn.where(F.col("draw") < shares[F.col("label")] if counts else F.lit(False))
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    chosen = drawn.distinct().withColumn("rank", rank).where(F.col("rank") <= quota)
-    return end_phase(chosen.drop("draw"), "training-rows")
+    return _lowest_draws(drawn.distinct(), F.lit(1), quota)
 
 
 def fetch(thinned: DataFrame, counts: dict, most_bytes: int) -> TrainingSample:
-    """Bring in the distinct ``text`` and ``label`` pairs by ``rank``, up to ``most_bytes``."""
+    """Bring in the distinct ``text`` and ``label`` pairs by ``draw``, up to ``most_bytes``.
+
+    A text that would overfill its label's share on its own is passed over.
+    """
     room, size = most_bytes // max(len(counts), 1), F.octet_length("text") + 1
-    distinct = thinned.where(size <= room).groupBy("label", "text").agg(F.min("rank").alias("rank"))
-    filled = F.sum(size).over(Window.partitionBy("label").orderBy("rank", "text"))
-    rows = distinct.withColumn("filled", filled).where(F.col("filled") <= room).toArrow()
-    rows = rows.sort_by([("label", "ascending"), ("filled", "ascending")])
+    distinct = thinned.groupBy("label", "text").agg(F.min("draw").alias("draw"))
+    rows = _lowest_draws(distinct, size, room).toArrow()
+    rows = rows.sort_by([(column, "ascending") for column in ("label", "draw", "text")])
     labels = rows["label"].to_numpy()
     names, which, fetched = np.unique(labels, return_inverse=True, return_counts=True)
     weights = (np.array([counts[name] for name in names]) / fetched)[which]
     return TrainingSample(rows["text"].combine_chunks(), labels, weights)
+
+
+def _lowest_draws(rows: DataFrame, cost: Column, room: int) -> DataFrame:
+    """Of each label, the rows with the lowest draws whose costs together fit the ``room``.
+
+    Only draws and costs are ranked, so the texts of a label never gather in one task. What is
+    broadcast back is one threshold per label.
+    """
+    rows = end_phase(rows.withColumn("cost", cost), "training-rows")
+    costs = rows.groupBy("label", "draw").agg(F.sum("cost").alias("cost"))
+    filled = F.sum("cost").over(Window.partitionBy("label").orderBy("draw"))
+    fitting = costs.where(F.col("cost") <= room).withColumn("fits", filled <= room).where("fits")
+    last = fitting.groupBy("label").agg(F.max("draw").alias("last"))
+    return rows.join(F.broadcast(last), "label").where("draw <= last").drop("cost", "last")
