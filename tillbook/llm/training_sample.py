@@ -55,12 +55,11 @@ def fetch(thinned: DataFrame, counts: dict, most_bytes: int) -> TrainingSample:
 def _lowest_draws(rows: DataFrame, cost: Column, room: int) -> DataFrame:
     """Of each label, the rows with the lowest draws whose costs together fit the ``room``.
 
-    Only draws and costs are ranked, so the texts of a label never gather in one task. What is
-    broadcast back is one threshold per label.
+    Only draws and costs are ranked, so the texts of a label never gather in one task. The draws
+    that fit are broadcast back; there are no more of them than the sample may have rows.
     """
-    rows = end_phase(rows.withColumn("cost", cost), "training-rows")
-    costs = rows.groupBy("label", "draw").agg(F.sum("cost").alias("cost"))
+    rows, keys = end_phase(rows, "training-rows"), ["label", "draw"]
+    costs = rows.groupBy(keys).agg(F.sum(cost).alias("cost")).where(F.col("cost") <= room)
     filled = F.sum("cost").over(Window.partitionBy("label").orderBy("draw"))
-    fitting = costs.where(F.col("cost") <= room).withColumn("fits", filled <= room).where("fits")
-    last = fitting.groupBy("label").agg(F.max("draw").alias("last"))
-    return rows.join(F.broadcast(last), "label").where("draw <= last").drop("cost", "last")
+    fitting = costs.withColumn("fits", filled <= room).where("fits").select(keys)
+    return rows.join(F.broadcast(fitting), keys, "left_semi")
