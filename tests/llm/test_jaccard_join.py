@@ -10,15 +10,18 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, tuples, words
 from tillbook.llm import blocks, jaccard_join
-from tillbook.llm.jaccard_join import bitmap, drop_near_duplicates, similarity_components
+from tillbook.llm.jaccard_cell import bitmap
+from tillbook.llm.jaccard_join import drop_near_duplicates, similarity_components
+
+
+def shingles_of(text: str | None, width: int) -> set:
+    parts = (text or "").encode().lower().split()
+    starts = range(max(len(parts) - width + 1, min(len(parts), 1)))
+    return {tuple(parts[i : i + width]) for i in starts}
 
 
 def brute_force(rows, width, threshold) -> Counter:
-    sets = []
-    for n, text in rows:
-        parts = (text or "").encode().lower().split()
-        starts = range(max(len(parts) - width + 1, min(len(parts), 1)))
-        sets.append((n, {tuple(parts[i : i + width]) for i in starts}))
+    sets = [(n, shingles_of(text, width)) for n, text in rows]
     label, least = {n: n for n, _ in sets}, Fraction(str(threshold))
     for (a, x), (b, y) in combinations([s for s in sets if s[0] is not None and s[1]], 2):
         if label[a] != label[b] and (shared := len(x & y)) and shared >= least * len(x | y):
@@ -53,6 +56,20 @@ def test_components_equal_brute_force(spark, monkeypatch, width, threshold, part
     assert Counter(map(tuple, found.collect())) == brute_force(rows, width, threshold)
 
 
+def test_link_counts_equal_brute_force(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PART_SETS", 20)
+    monkeypatch.setattr(jaccard_join, "_PAIRED_PART_FACTOR", 2)
+    rows = tangled_corpus(random.Random(2))
+    sets = [set() if n is None else shingles_of(text, 5) for n, text in rows]
+    links = Counter()
+    for (a, x), (b, y) in combinations(enumerate(sets), 2):
+        if (shared := len(x & y)) and 5 * shared >= 4 * len(x | y):
+            links.update((a, b))
+    found = similarity_components(documents(spark, rows), count_links=True)
+    expected = Counter((n, links[position]) for position, (n, _) in enumerate(rows))
+    assert Counter(tuples(found, "doc_id", "n_links")) == expected
+
+
 def test_links_between_the_parts_of_a_crowded_tile_are_found(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(jaccard_join, "PART_SETS", 6)
     monkeypatch.setattr(jaccard_join, "_PAIRED_PART_FACTOR", 1)
@@ -79,5 +96,6 @@ def test_one_document_of_each_group_stays(spark):
     assert Counter(tuples(kept, "doc_id", "text")) == Counter([rows[0], *rows[3:]])
 
 
-def test_an_empty_table(spark):
-    assert similarity_components(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("count_links", [False, True])
+def test_an_empty_table(spark, count_links):
+    assert similarity_components(documents(spark, []), count_links=count_links).collect() == []

@@ -29,6 +29,7 @@ from tillbook.distributed.joins import lookup
 from tillbook.llm.arrays import Columns, Rows, offsets_of, tally
 from tillbook.llm.blocks import Block, Blocks, block_of, commonness, count_across_blocks
 from tillbook.llm.frames import doc_id, end_phase, map_batches, one_row_each
+from tillbook.llm.jaccard_cell import Cell
 from tillbook.llm.words import hash_sequences, split_words, words_to_end
 
 BLOCK_BYTES = 4 * 2**20
@@ -39,12 +40,14 @@ PART_SETS = 256
 _PAIRED_PART_FACTOR = 32
 _MOST_SHINGLES_PER_PART = 2**22
 
-_BITS_PER_SHINGLE = 4
 _ANCHORS = 8
 
+_MEMBER = "address long, doc_id long, unshared long"
+_LABELLED = f"tile struct<pivot long, band int>, {_MEMBER}, label long, distant boolean"
+
 
 def similarity_components(
-    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8
+    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = False
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``: the least id linked to it.
 
@@ -52,6 +55,10 @@ def similarity_components(
     runs of ``shingle_words`` words, compared by 64-bit hashes; a shorter document is one shingle.
     Two documents link if their sets share at least ``threshold`` of their union.
 
+    ``count_links`` adds ``n_links``: how many other rows each links with directly. No pair is
+    written out, but every link between different sets is then verified, while components need only
+    enough of them to connect. For a large group of near copies, that is quadratic work.
+
     A null or wordless text links with nothing. Rows that share an id are one node with all their
     links. A row without an id links with nothing and has no component. Other columns are ignored.
     """
@@ -64,22 +71,29 @@ def similarity_components(
 
     # Equal sets link at once, and one of them stands for all in the tiles.
     equal = candidates.groupBy("digest").agg(
-        F.min("address").alias("address"), F.min("doc_id").alias("label")
+        F.min("address").alias("address"),
+        F.min("doc_id").alias("label"),
+        F.count("*").alias("copies"),
     )
     equal = end_phase(equal, "equal-sets")
     copies = candidates.select("digest", "doc_id", "address")
     copies = lookup(copies, equal.drop("address"), "digest", spread_by="address")
     members = _tile_members(candidates.join(equal, "address", "left_semi"), least)
 
-    compare = partial(_compare, blocks, shingle_words, least)
+    in_cells = partial(_in_cells, blocks, shingle_words, least)
+    compare = partial(in_cells, _label_members, _LABELLED)
     links = copies.select("doc_id", "label").union(_link_tiles(members, compare))
     components = connected_components(links.toDF("a", "b")).toDF("doc_id", "least_id")
+    columns = ["doc_id", "n_shingles", "coalesce(least_id, doc_id) AS component_id"]
+    if count_links:
+        found = in_cells(_count_partners, "address long, n long", _meetings(members, equal))
+        partners = found.groupBy("address").agg(F.sum("n").alias("n"))
+        counts = equal.join(partners, "address", "left")
+        counts = counts.selectExpr("digest", "copies - 1 + coalesce(n, 0) AS n_links")
+        sets = lookup(sets, end_phase(counts, "links"), "digest", spread_by="address", how="left")
+        columns.append("coalesce(n_links, 0) AS n_links")
     blocks.discard()
-    return (
-        sets.select("doc_id", "n_shingles")
-        .join(components, "doc_id", "left")
-        .selectExpr("doc_id", "n_shingles", "coalesce(least_id, doc_id) AS component_id")
-    )
+    return sets.join(components, "doc_id", "left").selectExpr(*columns)
 
 
 def drop_near_duplicates(
@@ -218,12 +232,38 @@ def _parts_for(count: str, most_sets: int) -> Column:
     return F.expr(f"ceil({count} / {per_part})")
 
 
-def _compare(blocks: Blocks, width: int, least: Fraction, members: DataFrame) -> DataFrame:
-    """Label each member of a cell with an id from its component there, an anchor's if it has one.
+def _meetings(members: DataFrame, equal: DataFrame) -> DataFrame:
+    """Cells in which any two members of a tile meet once, as they have opposite ``side`` values.
 
-    Members with the same ``known`` value are connected already. A set is ``distant`` if so much of
-    it occurs nowhere else that it cannot be similar to another such set.
+    Two sets may share several tiles; their ``earlier`` tiles tell whether this is the first.
     """
+    parts = _parts_for("count", PART_SETS * _PAIRED_PART_FACTOR).alias("parts")
+    parts = end_phase(members.groupBy("tile").count().select("tile", parts), "tile-parts")
+    sets = members.groupBy("address", "unshared").agg(
+        F.sort_array(F.collect_list("tile")).alias("tiles")
+    )
+    sets = sets.join(equal.select("address", "copies"), "address")
+    places = sets.selectExpr("*", "posexplode(tiles) AS (nth, tile)")
+    places = lookup(places, parts, "tile", spread_by="address", keys_from=members).selectExpr(
+        "*", "pmod(xxhash64(address), parts) AS own", "explode(sequence(0L, parts - 1)) AS other"
+    )
+    return places.selectExpr(
+        *("tile", "address", "unshared", "copies", "false AS anchor"),
+        "least(own, other) * parts + greatest(own, other) AS cell",
+        "own - other AS side",
+        "slice(tiles, 1, nth) AS earlier",
+    )
+
+
+def _in_cells(
+    blocks: Blocks,
+    width: int,
+    least: Fraction,
+    work: Callable[[Rows, Cell], Rows],
+    ddl: str,
+    members: DataFrame,
+) -> DataFrame:
+    """The rows that ``work`` makes of each cell's members, anchors first, and their sets."""
 
     def attach_sets(block: Block, wanted: pa.Table) -> Columns:
         rows = wanted["address"].to_numpy() - block.first_address
@@ -232,60 +272,52 @@ def _compare(blocks: Blocks, width: int, least: Fraction, members: DataFrame) ->
         return given | {"doc_id": block["doc_id"].take(rows), "shingles": sets}
 
     def each_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[Rows]:
-        rows, done = (row for batch in batches for row in batch.to_pylist()), []
-        for _, cell in groupby(rows, itemgetter("tile", "cell")):
-            cell = list(cell)
-            sets = [np.frombuffer(row.pop("shingles"), np.uint64) for row in cell]
-            unshared, known = (np.array([row[c] for row in cell]) for c in ("unshared", "known"))
-            for row, shingles, first in zip(cell, sets, connect(sets, unshared, known, least)):
-                distant = row["unshared"] * (1 + least) > len(shingles) * (1 - least)
-                done.append(row | {"label": cell[first]["doc_id"], "distant": distant})
+        in_order, done = (row for batch in batches for row in batch.to_pylist()), []
+        for _, rows in groupby(in_order, itemgetter("tile", "cell")):
+            rows = list(rows)
+            sets = [np.frombuffer(row.pop("shingles"), np.uint64) for row in rows]
+            done += work(rows, Cell(sets, _column(rows, "unshared"), least))
             if len(done) >= PART_SETS:
                 yield done
                 done = []
         yield done
 
     # Sets are made again where their texts lie, so only those in a tile are shuffled, and once.
+    place = F.struct(*members.drop("address", "unshared").columns)
     places = members.groupBy(block_of("address"), "address", "unshared").agg(
-        F.expr("collect_list(struct(tile, cell, anchor, known)) AS places")
+        F.collect_list(place).alias("places")
     )
-    member, tile = "address long, doc_id long, unshared long", "tile struct<pivot long, band int>"
-    place = f"struct<{tile}, cell long, anchor boolean, known long>"
-    cells = blocks.join(attach_sets, f"{member}, shingles binary, places array<{place}>", places)
+    listed = places.schema["places"].dataType.simpleString()
+    cells = blocks.join(attach_sets, f"{_MEMBER}, shingles binary, places {listed}", places)
     cells = cells.select("*", F.inline("places")).drop("places").repartition("tile", "cell")
     cells = cells.sortWithinPartitions("tile", "cell", F.desc("anchor"), "doc_id")
-    return map_batches(cells, each_cell, f"{tile}, {member}, label long, distant boolean")
-
-
-def connect(
-    sets: list[np.ndarray], unshared: np.ndarray, known: np.ndarray, least: Fraction
-) -> np.ndarray:
-    """For each sorted set, the position of the first set in its connected component."""
-    sizes = np.array([len(shingles) for shingles in sets])
-    bits = max(64, _BITS_PER_SHINGLE << int(sizes.max()).bit_length())
-    bitmaps = np.stack([bitmap(shingles, bits) for shingles in sets])
-    _, first, group = np.unique(known, return_index=True, return_inverse=True)
-    labels, overlap_share = first[group], least / (1 + least)
-    shareable = sizes - unshared
-    for n, shingles in enumerate(sets):
-        # The leeway keeps rounding from ruling out a pair.
-        needed = float(overlap_share) * (sizes[:n] + sizes[n]) - 0.001
-        has_room = np.minimum(shareable[:n], shareable[n]) >= needed
-        others = np.flatnonzero(has_room & (labels[:n] != labels[n]))
-        differing = np.bitwise_count(bitmaps[others] ^ bitmaps[n]).sum(axis=1, dtype=np.int64)
-        most_overlap = (sizes[others] + sizes[n] - differing) // 2
-        others = others[most_overlap >= needed[others]]
-        while len(others):
-            other, others = others[0], others[1:]
-            overlap = len(np.intersect1d(shingles, sets[other], assume_unique=True))
-            if overlap >= overlap_share * int(sizes[other] + sizes[n]):
-                low, high = sorted(labels[[n, other]])
-                labels[labels == high] = low
-                others = others[labels[others] != low]
-    return labels
-
-
-def bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
-    """Each shingle flips one bit, so two bitmaps differ in no more bits than their sets do."""
-    flips = np.bincount((shingles % bits).astype(np.intp), minlength=bits)
-    return np.packbits(flips & 1).view(np.uint64)
+    return map_batches(cells, each_cell, ddl)
+
+
+def _label_members(rows: Rows, cell: Cell) -> Rows:
+    """Label each member with an id from its component in the cell, an anchor's if it has one.
+
+    Members with the same ``known`` value are connected already.
+    """
+    firsts = cell.connect(_column(rows, "known"))
+    return [
+        row | {"label": rows[first]["doc_id"], "distant": cell.is_distant(n)}
+        for n, (row, first) in enumerate(zip(rows, firsts))
+    ]
+
+
+def _count_partners(rows: Rows, cell: Cell) -> Rows:
+    """Give each member ``n``: the rows behind the similar sets that it first meets in this cell."""
+    sides, copies = _column(rows, "side"), _column(rows, "copies")
+    earlier = [{(tile["pivot"], tile["band"]) for tile in row["earlier"]} for row in rows]
+    counts = np.zeros(len(rows), np.int64)
+    for n, side in enumerate(sides):
+        others = cell.possible_partners(n, among=sides[:n] == -side)
+        found = [m for m in others if earlier[n].isdisjoint(earlier[m]) and cell.are_similar(n, m)]
+        counts[found] += copies[n]
+        counts[n] += copies[found].sum()
+    return [{"address": row["address"], "n": count} for row, count in zip(rows, counts) if count]
+
+
+def _column(rows: Rows, name: str) -> np.ndarray:
+    return np.array([row[name] for row in rows])
