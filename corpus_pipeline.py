@@ -1,20 +1,26 @@
 """From raw documents to training tokens: filter, deduplicate, mix and tokenize.
 
 Each stage is written as Parquet to the shared scratch folder and read again by the next, so a lost
-executor costs part of one stage at most.
+executor costs part of one stage at most. ``publish`` keeps the stages in an output folder instead,
+so that a job which was stopped altogether can resume; running this file calls it.
 
 Every stage takes texts whole, treats a null text as empty, and turns an empty table into an empty
 one. All but the last return their input's columns unchanged, whatever else it has.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm import queries
 from tillbook.llm.digest_index import DigestIndex
-from tillbook.llm.frames import end_phase
+from tillbook.llm.frames import end_phase, releasing_shuffles
 from tillbook.llm.jaccard_join import drop_near_duplicates
 from tillbook.llm.toxicity import drop_toxic
+from tillbook.session import build_session
+from tillbook.sources.publishing import OutputFolder, Release
 from tillbook.sources.scratch import scratch_folder
+from tillbook.sources.tables import fingerprint
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +79,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = end_phase(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, output_dir: str) -> Release:
+    """``run``, publishing each stage's result in ``output_dir`` as a table of the stage's name.
+
+    A rerun continues after the last stage that finished. If a file of the documents or the labels
+    has changed since, it starts again from the first.
+    """
+    inputs = (f"{sf_dir}/{table}.parquet" for table in ("documents", "labels"))
+    made_from = {"inputs": fingerprint(spark, *inputs)}
+    output, docs = OutputFolder(spark, output_dir), queries.read_table(spark, sf_dir)
+    for name, stage in STAGES:
+        is_outdated = output.current().notes != made_from
+        if is_outdated or name not in output.current():
+            result = stage(spark, docs, sf_dir)
+            with output.publishing(made_from, from_scratch=is_outdated) as draft:
+                with releasing_shuffles(spark):
+                    draft.replace(name, result)
+        docs = output.current().read(name)
+    return output.current()
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``publish`` from the command line, then print how many rows each stage left, and where."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--data", required=True, help="holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="the folder to publish the stages in")
+    args = parser.parse_args(argv)
+    release = publish(build_session(), args.data, args.output)
+    for name, _ in STAGES:
+        print(f"{name}: {release.read(name).count()} rows in", *release.paths(name))
+
+
+if __name__ == "__main__":
+    main()

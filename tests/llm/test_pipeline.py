@@ -6,6 +6,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -69,3 +70,33 @@ def test_awkward_rows_pass_through_every_stage(spark, tmp_path):
 def test_an_empty_table_gives_no_tokens(spark, tmp_path):
     documents(spark, [], "lang", "source").write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, store_labels(tmp_path, {})).collect() == []
+
+
+def test_a_stopped_run_resumes_and_changed_inputs_start_over(spark, tmp_path, out, monkeypatch):
+    started, failing = [], {"second"}
+
+    def adding_one(name: str):
+        def stage(spark, docs, data_dir):
+            started.append(name)
+            if name in failing:
+                raise InterruptedError
+            return docs.selectExpr("doc_id + 1 AS doc_id")
+
+        return name, stage
+
+    def last_ids() -> list[int]:
+        release = corpus_pipeline.publish(spark, data_dir, out)
+        return sorted(row.doc_id for row in release.read("second").collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [adding_one("first"), adding_one("second")])
+    data_dir = store_labels(tmp_path, {})
+    pq.write_table(pa.table({"doc_id": [10]}), tmp_path / "documents.parquet")
+    with pytest.raises(InterruptedError):
+        last_ids()
+    failing.clear()
+    assert last_ids() == last_ids() == [12]
+    assert started == ["first", "second", "second"]
+
+    pq.write_table(pa.table({"doc_id": [20, 30]}), tmp_path / "documents.parquet")
+    assert last_ids() == [22, 32]
+    assert started[3:] == ["first", "second"]
