@@ -132,3 +132,23 @@ def test_repeated_rows_and_rows_without_an_id(corpus):
 def test_a_corpus_without_words(spark, rows):
     found = passages.remove_repeated_passages(documents(spark, rows)).collect()
     assert [tuple(row) for row in found] == [(n, False, 0, 0, [], "") for n, _ in rows]
+
+
+def test_evenly_edited_passages_are_cut_down_to_the_least_identity(spark):
+    # Made-up passages, with made-up words put in at even steps to leave the shortest runs.
+    rng, rows, expected = random.Random(5), [], {}
+    for length, edits in [(50, 10), (55, 11), (60, 9), (59, 5), (60, 3)] * 8:
+        passage = words(rng, length)
+        copy = [*passage]
+        for n in range(1, edits + 1):
+            copy[n * (length + 1) // (edits + 1) - 1] = prose(rng, 1)
+        for part, removed in ((passage, 0), (copy, length)):
+            expected[len(rows)] = (True, removed)
+            rows.append((len(rows), " ".join(words(rng, 30) + part + words(rng, 20))))
+    found = passages.remove_repeated_passages(documents(spark, rows)).collect()
+    assert {row.doc_id: (row.repeated, row.removed_words) for row in found} == expected
+
+
+def test_seeds_too_long_for_the_identity_are_refused():
+    with pytest.raises(ValueError, match="seed_words above 4"):
+        passages.PassageRules(seed_words=5)

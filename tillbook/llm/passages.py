@@ -5,11 +5,12 @@
 2. **Chain.** A document's matches with one source are chained in order.
 3. **Align.** Each chain is aligned with the source's words; what is long and close enough is cut.
 
-Short seeds are a hash-chosen quarter of the runs of ``seed_words``; they find edited passages. Long
-seeds are *all* runs of ``min_words``, except those which a short seed inside proves to be unique.
-Through them, no exact repeat of that length is ever missed.
+Short seeds are all runs of ``seed_words``, a length that no passage can be edited enough to lose.
+Long seeds are all runs of ``min_words``; through them, no exact repeat of that length is ever
+missed. A seed is left out only where the unique runs around it prove that it is in no passage.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -38,7 +39,6 @@ from tillbook.llm.words import Words, hash_sequences, split_words, words_to_end
 
 BLOCK_BYTES = 4 * 2**20
 
-_RUNS_PER_SHORT_SEED = 4
 _PLACE = np.dtype([("address", "<i8"), ("position", "<i4")])
 _SEED = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("place", _PLACE)])
 _SPAN = "start int, stop int, source_id long, source_start int, source_stop int, edits int"
@@ -50,15 +50,32 @@ class PassageRules:
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
-    # A chain is aligned once its seeds cover this much; a common phrase alone is no evidence.
-    min_seeded_words: int = 12
+    # Ten edits leave 40 of 50 words in at most eleven runs, so one run has four words or more.
+    seed_words: int = 4
+    # A chain is aligned once its seeds cover this much: those 40 words less ten runs of three.
+    min_seeded_words: int = 10
     # An alignment may run this far past a chain's outermost seeds.
     reach: int = 100
 
     def __post_init__(self):
         if not 0 < self.seed_words <= self.min_seeded_words <= self.min_words:
             raise ValueError("0 < seed_words <= min_seeded_words <= min_words must hold")
+        if not 0 < self.min_identity <= 1:
+            raise ValueError("0 < min_identity <= 1 must hold")
+        lengths = range(self.min_words, self.core_words + 1)
+        intact = min(n // (int(n * self.edit_rate) + 1) for n in lengths)
+        if self.seed_words > intact:
+            raise ValueError(f"seed_words above {intact} would miss passages of this identity")
+
+    @property
+    def edit_rate(self) -> float:
+        """The edits allowed per word, and a trifle more so that rounding never loses one."""
+        return 1 - self.min_identity + 1e-7
+
+    @property
+    def core_words(self) -> int:
+        """Any longer passage has matches enough to split in two, and one part is a passage too."""
+        return math.ceil((2 * self.min_words - 1) / self.min_identity)
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -109,9 +126,32 @@ def _short_seeds(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Where the short seeds start among a block's words, and their hashes."""
     starts = np.flatnonzero(left >= rules.seed_words)
-    hashes = hash_sequences(word_hashes, starts, starts + rules.seed_words)
-    chosen = hashes % _RUNS_PER_SHORT_SEED == 0
-    return starts[chosen], hashes[chosen]
+    return starts, hash_sequences(word_hashes, starts, starts + rules.seed_words)
+
+
+def _possible(rules: PassageRules, shared: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Whether the run from each word on may be in a passage or its source, given the shared runs.
+
+    An edit spoils at most ``seed_words`` runs, which bounds the unique runs of such a stretch.
+    """
+    run, at = rules.seed_words, np.arange(len(left))
+    allowed = run * rules.edit_rate
+    shared_before = offsets_of(np.bincount(shared, minlength=len(left)))
+    credit = shared_before - (1 - allowed) * np.arange(len(left) + 1)
+    # A drop after each text's last word keeps the texts that follow from paying for its stretches.
+    ends = np.flatnonzero(left == 1)
+    drops = np.zeros(len(left), np.int64)
+    drops[ends] = run * (np.diff(ends, prepend=-1) + np.append(left, 0)[ends + 1] + run)
+    dropped = offsets_of(drops)[:-1]
+    best_after = np.maximum.accumulate((credit[1:] - dropped)[::-1])[::-1]
+    stop = np.searchsorted(-best_after, allowed * (run - 1) + dropped - credit[:-1], side="right")
+    stop = np.minimum(stop, at + (left - run + 1).clip(min=0))
+
+    lengths = np.arange(rules.min_words, rules.core_words + 1)
+    edits = (lengths * rules.edit_rate).astype(int)
+    is_long = stop - at + run - 1 >= (lengths - edits).min()
+    is_seeded = shared_before[stop] - shared_before[:-1] >= (lengths + 1 - run * (edits + 1)).min()
+    return np.maximum.accumulate(np.where(is_long & is_seeded, stop, 0)) > at
 
 
 def _seeds(rules: PassageRules, block: Block, counted: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -123,9 +163,10 @@ def _seeds(rules: PassageRules, block: Block, counted: pa.Table) -> tuple[np.nda
     unique_before = offsets_of(np.bincount(short[~is_shared], minlength=len(left)))
     long = np.flatnonzero(left >= rules.min_words)
     long = long[unique_before[long + rules.min_words - rules.seed_words + 1] == unique_before[long]]
+    short = short[is_shared & _possible(rules, short[is_shared], left)[short]]
 
-    starts = np.concatenate([short[is_shared], long])
-    lengths = np.repeat([rules.seed_words, rules.min_words], [is_shared.sum(), len(long)])
+    starts = np.concatenate([short, long])
+    lengths = np.repeat([rules.seed_words, rules.min_words], [len(short), len(long)])
     rows = np.searchsorted(words.offsets, starts, side="right") - 1
     seeds = np.empty(len(starts), _SEED)
     seeds["hash"] = hash_sequences(word_hashes, starts, starts + lengths)
@@ -168,6 +209,7 @@ def _chain(rules: PassageRules, block: Block, counted: pa.Table, firsts: pa.Tabl
             "excerpt_stop": chain[-1].source_stop + rules.reach,
         }
         for address, source, anchors in matches
+        if sum(anchor.words for anchor in anchors) >= rules.min_seeded_words
         for chain in chains(_without_redundant(anchors))
         if sum(anchor.words for anchor in chain) >= rules.min_seeded_words
     ]
