@@ -1,6 +1,7 @@
 import random
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -152,3 +153,75 @@ def test_evenly_edited_passages_are_cut_down_to_the_least_identity(spark):
 def test_seeds_too_long_for_the_identity_are_refused():
     with pytest.raises(ValueError, match="seed_words above 4"):
         passages.PassageRules(seed_words=5)
+
+
+def distances(text: list[str], source: list[str], row: np.ndarray):
+    """The rows of the table of edit distances that follow this one."""
+    source, steps = np.array(source), np.arange(len(source) + 1)
+    for word in text:
+        changed = np.append(row[0] + 1, row[:-1] + (source != word))
+        row = np.minimum.accumulate(np.minimum(changed, row + 1) - steps) + steps
+        yield row
+
+
+def brute_force(text: list[str], source: list[str]):
+    """Each stretch of 50 words or more, both ends matching, with at most a fifth as many edits."""
+    same = np.array(text)[:, None] == np.array(source)
+    for start in np.flatnonzero(same[:-49].any(axis=1)):
+        steps = np.arange(len(source) + 1)
+        first = np.where(np.append(False, same[start]), 0, 999)
+        first = np.minimum.accumulate(first - steps) + steps
+        rows = [first, *distances(text[start + 1 : -1], source, first)]
+        for stop, row in enumerate(rows[48:], start + 50):
+            if 5 * row[:-1][same[stop - 1]].min(initial=999) <= stop - start:
+                yield start, stop
+
+
+@pytest.fixture(scope="module")
+def quoted(spark):
+    # Made-up families: quotes of a passage, the passage itself, and a copy corrupted on purpose.
+    rng, families = random.Random(11), []
+    for n in range(121):
+        passage = words(rng, rng.randint(50, 140) if n else 52)
+        copy = [*passage]
+        for _ in range(int(len(passage) * (0.05, 0.1, 0.15, 0.2, 0.3)[n % 5]) if n else 0):
+            at, (dropped, added) = rng.randrange(len(copy)), rng.choice([(1, 1), (1, 0), (0, 1)])
+            copy[at : at + dropped] = words(rng, added)
+        quotes = [passage[at : at + 30] for at in range(0, len(passage), 15)] if n % 2 else []
+        if not n:
+            quotes, copy[26] = [passage[:45], passage[-45:]], "other"
+        families.append([words(rng, 9) + p + words(rng, 9) for p in (*quotes, passage, copy)])
+    ids = [range(100 * n - len(family) + 1, 100 * n + 1) for n, family in enumerate(families)]
+    texts = {n: text for own, family in zip(ids, families) for n, text in zip(own, family)}
+    docs = documents(spark, [(n, " ".join(text)) for n, text in texts.items()])
+    with pytest.MonkeyPatch.context() as patch, planned_as_if_large(spark):
+        patch.setattr(passages, "BLOCK_BYTES", 20_000)
+        patch.setattr(passages, "CONTEXTS_PER_PART", 2)
+        return texts, {row.doc_id: row for row in passages.remove_repeated_passages(docs).collect()}
+
+
+def test_earlier_quotes_do_not_hide_the_source_of_an_edited_copy(quoted):
+    _, by_id = quoted
+    assert [tuple(passage) for passage in by_id[0].passages] == [(9, 61, -1, 9, 61, 1)]
+    assert [by_id[n].repeated for n in range(-3, 1)] == [False, False, True, True]
+
+
+def test_edited_copies_are_cut_wherever_brute_force_finds_a_passage(quoted):
+    texts, by_id = quoted
+    stretches = {n: list(brute_force(texts[n], texts[n - 1])) for n in texts if n % 100 == 0}
+    expected = {n for n, found in stretches.items() if found}
+    assert {n for n in texts if by_id[n].passages} == expected
+    assert 90 < len(expected) < len(stretches)
+    for n in expected:
+        for start, stop in stretches[n]:
+            assert any(p.start < stop and start < p.stop for p in by_id[n].passages)
+
+
+def test_every_passage_cut_is_long_and_close_enough(quoted):
+    texts, by_id = quoted
+    for n, row in by_id.items():
+        for p in row.passages:
+            source = texts[p.source_id][p.source_start : p.source_stop]
+            *_, last = distances(texts[n][p.start : p.stop], source, np.arange(len(source) + 1))
+            assert p.source_id < n and last[-1] <= p.edits
+            assert p.stop - p.start >= max(50, 5 * p.edits)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 # A matching word scores 1. A chain pays per word skipped in either text, an alignment per edit.
 GAP_COST = 0.1
-_EDIT_COST = 3
+EDIT_COST = 3
 
 # An alignment gives up after this many edits without a new best score.
 _PATIENCE = 8
@@ -130,7 +130,7 @@ def extend(a: list[int], b: list[int], closing: bool = False) -> tuple[int, int,
                 i, j = i + 1, j + 1
             if closing and (i, j) == (len(a), len(b)):
                 return i, j, edits
-            if (score := (i + j) / 2 - _EDIT_COST * edits) > best_score:
+            if (score := (i + j) / 2 - EDIT_COST * edits) > best_score:
                 best, best_score = (i, j, edits), score
             for onto, reach in ((diagonal - 1, i + 1), (diagonal, i + 1), (diagonal + 1, i)):
                 if reach <= len(a) and reach + onto <= len(b) and reach > following.get(onto, -1):

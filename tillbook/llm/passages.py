@@ -4,6 +4,8 @@
    passage in a million documents makes a million matches, not a million squared.
 2. **Chain.** A document's matches with one source are chained in order.
 3. **Align.** Each chain is aligned with the source's words; what is long and close enough is cut.
+4. **Search the rest.** A seed's first occurrence may hold too little of the passage. Seeds that are
+   still uncut are therefore compared with every distinct earlier context of theirs, in tiles.
 
 Short seeds are all runs of ``seed_words``, a length that no passage can be edited enough to lose.
 Long seeds are all runs of ``min_words``; through them, no exact repeat of that length is ever
@@ -18,11 +20,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup
-from tillbook.llm.arrays import Columns, Rows, flatten, offsets_of, run_offsets, unflatten
+from tillbook.llm.arrays import (
+    Columns,
+    Rows,
+    flatten,
+    offsets_of,
+    release_memory,
+    run_offsets,
+    to_batch,
+    unflatten,
+)
 from tillbook.llm.blocks import (
     PARCEL,
     Block,
@@ -34,14 +46,24 @@ from tillbook.llm.blocks import (
     replies,
 )
 from tillbook.llm.chaining import Match, align, chains
-from tillbook.llm.frames import end_phase
+from tillbook.llm.frames import arrow_schema, end_phase
+from tillbook.llm.passage_tile import search_tile
 from tillbook.llm.words import Words, hash_sequences, split_words, words_to_end
 
 BLOCK_BYTES = 4 * 2**20
+CONTEXTS_PER_PART = 8000
 
+# Seeds that first occur within one such section of a document are searched together.
+_SECTION_WORDS = 64
 _PLACE = np.dtype([("address", "<i8"), ("position", "<i4")])
 _SEED = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("place", _PLACE)])
+# Consecutive seeds of a text, from ``place`` on, that first occur in one section; their context.
+_PIECE = np.dtype(
+    [("place", _PLACE), ("section", _PLACE), ("seeds", "<i4"), ("start", "<i4"), ("stop", "<i4")]
+)
+_SECTION = ["origin", "section"]
 _SPAN = "start int, stop int, source_id long, source_start int, source_stop int, edits int"
+_PASSAGE = f"address long, source long, {_SPAN}"
 
 
 @dataclass(frozen=True)
@@ -85,6 +107,9 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     ``n_words``; ``removed_words``; the ``passages`` cut, as word ranges in it and in their source;
     and the ``text`` that is left. Words lie between ASCII white space and compare exactly.
 
+    A passage starts and ends with words that match its source, and has ``min_words`` or more. Its
+    identity is one less the words changed, added or dropped per word of its length.
+
     Repeats within one text stay. A null text comes back empty. Of rows with the same id, repeated
     rows included, the one read first counts as the earlier; rows without an id count as the latest.
     Other columns are ignored.
@@ -102,7 +127,10 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     send = partial(_send_seeds, rules, blocks.shards(keys_per_shard=1_000_000))
     firsts = answer_records(blocks.join(send, PARCEL, counted), _SEED, _first_places)
     columns = "address long, source long, anchors binary, excerpt_start int, excerpt_stop int"
-    chained = end_phase(blocks.join(partial(_chain, rules), columns, counted, firsts), "chains")
+    matched = blocks.join(partial(_match, rules), f"{columns}, pieces binary", counted, firsts)
+    matched = end_phase(matched, "chains")
+    chained = matched.where("source IS NOT NULL").drop("pieces")
+    pieces = matched.where("source IS NULL").select(block_of("address"), "pieces")
 
     wanted = chained.select(block_of("source"), "source").distinct()
     sources = blocks.join(_source_words, "source long, source_id long, words binary", wanted)
@@ -110,8 +138,8 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     excerpt = "substring(words, 4 * excerpt_start + 1, 4 * (excerpt_stop - excerpt_start))"
     excerpts = excerpts.withColumns({"excerpt": F.expr(excerpt), "block": block_of("address")})
     excerpts = excerpts.drop("words")
-    passages = blocks.join(partial(_align, rules), f"address long, source long, {_SPAN}", excerpts)
-    passages = end_phase(passages, "passages")
+    passages = end_phase(blocks.join(partial(_align, rules), _PASSAGE, excerpts), "passages")
+    passages = passages.unionByName(_hidden_passages(rules, blocks, pieces, passages))
 
     columns = (
         "doc_id long, repeated boolean, n_words long, removed_words long, "
@@ -121,6 +149,41 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     return blocks.join(_cut, columns, passages.select("*", block_of("address")), copied_from)
 
 
+def _hidden_passages(
+    rules: PassageRules, blocks: Blocks, pieces: DataFrame, found: DataFrame
+) -> DataFrame:
+    """The passages through seeds that those ``found`` leave uncut, whichever their source is.
+
+    A section's contexts are salted into parts, and each two parts meet in one tile.
+    """
+
+    def each_tile(contexts: pa.Table) -> pa.Table:
+        made = to_batch(search_tile(rules, contexts), schema)
+        release_memory()
+        return pa.table(made)
+
+    schema = arrow_schema(_PASSAGE)
+    cut = found.select(block_of("address"), "address", "start", "stop")
+    columns = "block long, origin long, section int, contexts long, is_open boolean"
+    sections = end_phase(blocks.join(partial(_sections, rules), columns, pieces, cut), "sections")
+    parts = F.ceil(F.sum("contexts") / CONTEXTS_PER_PART).alias("parts")
+    searched = sections.groupBy(*_SECTION).agg(parts, F.max("is_open").alias("is_open"))
+    searched = searched.where("is_open").drop("is_open")
+    wanted = lookup(sections.select("block", *_SECTION), searched, _SECTION, spread_by="block")
+
+    columns = (
+        "origin long, section int, parts int, part int, doc_id long, address long, "
+        "start int, first int, is_open binary, words binary"
+    )
+    contexts = blocks.join(partial(_contexts, rules), columns, pieces, cut, wanted)
+    contexts = contexts.selectExpr("*", "explode(sequence(0, parts - 1)) AS other")
+    tile = {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
+    contexts = contexts.withColumns(tile).drop("parts", "other")
+    tasks = blocks.shards(keys_per_shard=1_000_000)
+    tiles = contexts.repartition(tasks, *_SECTION, *tile).groupBy(*_SECTION, *tile)
+    return end_phase(tiles.applyInArrow(each_tile, _PASSAGE), "hidden-passages")
+
+
 def _short_seeds(
     rules: PassageRules, word_hashes: np.ndarray, left: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -154,8 +217,13 @@ def _possible(rules: PassageRules, shared: np.ndarray, left: np.ndarray) -> np.n
     return np.maximum.accumulate(np.where(is_long & is_seeded, stop, 0)) > at
 
 
-def _seeds(rules: PassageRules, block: Block, counted: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The block's seeds that may occur elsewhere too, and their lengths."""
+def _seeds(
+    rules: PassageRules, block: Block, counted: pa.Table
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The block's seeds that may occur elsewhere too, the short ones first, and their lengths.
+
+    Also, for each short one, the start and stop of the words that a passage through it may hold.
+    """
     words = split_words(block["text"])
     word_hashes, left = words.hashes(), words_to_end(words.offsets)
     short, hashes = _short_seeds(rules, word_hashes, left)
@@ -163,7 +231,8 @@ def _seeds(rules: PassageRules, block: Block, counted: pa.Table) -> tuple[np.nda
     unique_before = offsets_of(np.bincount(short[~is_shared], minlength=len(left)))
     long = np.flatnonzero(left >= rules.min_words)
     long = long[unique_before[long + rules.min_words - rules.seed_words + 1] == unique_before[long]]
-    short = short[is_shared & _possible(rules, short[is_shared], left)[short]]
+    possible = _possible(rules, short[is_shared], left)
+    short = short[is_shared & possible[short]]
 
     starts = np.concatenate([short, long])
     lengths = np.repeat([rules.seed_words, rules.min_words], [len(short), len(long)])
@@ -173,7 +242,12 @@ def _seeds(rules: PassageRules, block: Block, counted: pa.Table) -> tuple[np.nda
     seeds["doc_id"] = block["doc_id"].fill_null(2**63 - 1).to_numpy()[rows]
     seeds["place"]["address"] = block.first_address + rows
     seeds["place"]["position"] = starts - words.offsets[rows]
-    return seeds, lengths
+
+    edges, rows = run_offsets(possible), rows[: len(short)]
+    after = np.searchsorted(edges, short, side="right")
+    bounds = np.stack([edges[after - 1], edges[after] + rules.seed_words - 1])
+    bounds = bounds.clip(words.offsets[rows], words.offsets[rows + 1]) - words.offsets[rows]
+    return seeds, lengths, bounds
 
 
 def _first_of_each(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -195,9 +269,19 @@ def _first_places(seeds: np.ndarray) -> np.ndarray:
     return firsts["place"][which]
 
 
-def _chain(rules: PassageRules, block: Block, counted: pa.Table, firsts: pa.Table) -> Rows:
-    seeds, lengths = _seeds(rules, block, counted)
+def _match(rules: PassageRules, block: Block, counted: pa.Table, firsts: pa.Table) -> Rows:
+    """A row for each of the block's chains, and one without a source that holds its pieces."""
+    seeds, lengths, bounds = _seeds(rules, block, counted)
     origins = flatten(replies(firsts), _PLACE)[0][np.unique(seeds["hash"], return_inverse=True)[1]]
+    short = slice(bounds.shape[1])
+    pieces = _pieces(rules, seeds["place"][short], origins[short], bounds)
+    last = {"address": block.first_address, "pieces": pieces.tobytes()}
+    return [*_chain(rules, seeds, lengths, origins), last]
+
+
+def _chain(
+    rules: PassageRules, seeds: np.ndarray, lengths: np.ndarray, origins: np.ndarray
+) -> Rows:
     copied = origins["address"] != seeds["place"]["address"]
     matches = _anchors(seeds["place"][copied], origins[copied], lengths[copied])
     return [
@@ -285,6 +369,95 @@ def _accepted(
         yield from (part for part in parts if part.words >= rules.min_words)
 
 
+def _pieces(
+    rules: PassageRules, places: np.ndarray, origins: np.ndarray, bounds: np.ndarray
+) -> np.ndarray:
+    """Short seeds joined into pieces. Two texts that share a seed have pieces of its section."""
+    sections = origins.copy()
+    sections["position"] //= _SECTION_WORDS
+    at = np.arange(len(places))
+    keys = places["address"], places["position"] - at, sections["address"], sections["position"]
+    runs = run_offsets(*keys)
+    # Periodic text stays in one section however long it is.
+    runs = run_offsets(*keys, (at - np.repeat(runs[:-1], np.diff(runs))) // _SECTION_WORDS)
+    first, last = runs[:-1], runs[1:] - 1
+    pieces = np.empty(len(first), _PIECE)
+    pieces["place"], pieces["section"] = places[first], sections[first]
+    pieces["seeds"] = np.diff(runs)
+    furthest = places["position"][first] + rules.seed_words - rules.core_words
+    pieces["start"] = np.maximum(furthest, bounds[0, first])
+    pieces["stop"] = np.minimum(places["position"][last] + rules.core_words, bounds[1, last])
+    return pieces
+
+
+def _open_seeds(
+    rules: PassageRules, block: Block, stored: pa.Table, cut: pa.Table
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The block's pieces, whether each seed is uncut and in an earlier text too, and offsets."""
+
+    def along_block(address: np.ndarray, position: np.ndarray) -> np.ndarray:
+        return ((address - block.first_address) << 32) + position
+
+    pieces = flatten(stored["pieces"].combine_chunks(), _PIECE)[0]
+    place, counts, offsets = pieces["place"], pieces["seeds"], offsets_of(pieces["seeds"])
+    seeds = np.repeat(along_block(place["address"], place["position"]) - offsets[:-1], counts)
+    seeds += np.arange(len(seeds))
+    cut = cut.sort_by([("address", "ascending"), ("start", "ascending")])
+    address, starts, stops = (cut[name].to_numpy() for name in ("address", "start", "stop"))
+    reached = np.maximum.accumulate(np.append(0, along_block(address, stops)))
+    reached = reached[np.searchsorted(along_block(address, starts), seeds, side="right")]
+    is_copy = np.repeat(place["address"] != pieces["section"]["address"], counts)
+    return pieces, is_copy & (reached < seeds + rules.seed_words), offsets
+
+
+def _sections(rules: PassageRules, block: Block, stored: pa.Table, cut: pa.Table) -> Columns:
+    pieces, is_open, offsets = _open_seeds(rules, block, stored, cut)
+    sections, which, counts = np.unique(pieces["section"], return_inverse=True, return_counts=True)
+    return {
+        "block": np.full(len(sections), block.number),
+        "origin": sections["address"].copy(),
+        "section": sections["position"].copy(),
+        "contexts": counts,
+        "is_open": np.bincount(which, np.diff(offsets_of(is_open)[offsets])) > 0,
+    }
+
+
+def _contexts(
+    rules: PassageRules, block: Block, stored: pa.Table, cut: pa.Table, wanted: pa.Table
+) -> Rows:
+    """The words around each piece of a wanted section. Of equal sources the earliest is enough."""
+    pieces, is_open, offsets = _open_seeds(rules, block, stored, cut)
+    words, ids = split_words(block["text"]), block["doc_id"].to_pylist()
+    hashes = words.hashes().astype(np.uint32)
+    parts = {(row["origin"], row["section"]): row["parts"] for row in wanted.to_pylist()}
+    rows = pieces["place"]["address"] - block.first_address
+    by_age = np.argsort(block["doc_id"].fill_null(2**63 - 1).to_numpy()[rows], kind="stable")
+    contexts, seen = [], set()
+    for n, piece in zip(by_age, pieces[by_age].tolist()):
+        (address, position), section, seeds, start, stop = piece
+        if section not in parts:
+            continue
+        around = hashes[words.offsets[rows[n]] :][start:stop].tobytes()
+        flags = is_open[offsets[n] : offsets[n + 1]].tobytes()
+        key = section, around, position - start, seeds
+        if any(flags) or key not in seen:
+            contexts.append(
+                dict(
+                    zip(_SECTION, section),
+                    parts=parts[section],
+                    part=xxhash.xxh3_64_intdigest(around) % parts[section],
+                    doc_id=ids[rows[n]],
+                    address=address,
+                    start=start,
+                    first=position - start,
+                    is_open=flags,
+                    words=around,
+                )
+            )
+        seen.add(key)
+    return contexts
+
+
 def _cut(block: Block, passages: pa.Table, copied_from: pa.Table) -> Columns:
     words, texts = split_words(block["text"]), block["text"].to_pylist()
     spans = [[] for _ in texts]
