@@ -2,6 +2,7 @@
 
 import json
 import tempfile
+from collections import Counter
 from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
@@ -11,6 +12,7 @@ from pathlib import Path
 class Effort:
     rows_read: int = 0
     rows_shuffled: int = 0
+    largest_shuffle_rows: int = 0
 
 
 @contextmanager
@@ -35,6 +37,10 @@ def measured(spark):
             context.removeSparkListener(log)
             log.stop()
         events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
-    for task in filter(None, (event.get("Task Metrics") for event in events)):
-        effort.rows_read += task["Input Metrics"]["Records Read"]
-        effort.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+    by_stage = Counter()
+    for event in events:
+        if task := event.get("Task Metrics"):
+            effort.rows_read += task["Input Metrics"]["Records Read"]
+            by_stage[event["Stage ID"]] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+    effort.rows_shuffled = by_stage.total()
+    effort.largest_shuffle_rows = max(by_stage.values(), default=0)

@@ -2,14 +2,19 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.effort import measured
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
 from tests.scale import planned_as_if_large
 from tillbook.llm import blocks, passages
 from tillbook.llm.chaining import GAP_COST, Match, chains, extend
+from tillbook.llm.passage_bounds import longest_matches, within_passages
+from tillbook.llm.passage_tile import search_tile
+from tillbook.llm.words import hash_runs, hash_sequences
 
 
 def gap(a: Match, b: Match) -> float:
@@ -225,3 +230,70 @@ def test_every_passage_cut_is_long_and_close_enough(quoted):
             *_, last = distances(texts[n][p.start : p.stop], source, np.arange(len(source) + 1))
             assert p.source_id < n and last[-1] <= p.edits
             assert p.stop - p.start >= max(50, 5 * p.edits)
+
+
+def test_a_common_line_among_unrelated_words_is_not_compared_in_pairs(spark, monkeypatch):
+    monkeypatch.setattr(passages, "CONTEXTS_PER_PART", 10)
+    rng = random.Random(17)
+    line = words(rng, 13)
+    rows = [(n, " ".join(words(rng, 60) + line + words(rng, 60))) for n in range(400)]
+    with measured(spark) as effort:
+        found = passages.remove_repeated_passages(documents(spark, rows)).collect()
+    assert sorted((row.doc_id, row.text) for row in found) == rows
+    assert effort.largest_shuffle_rows < 2 * len(rows)
+
+
+def test_waves_bound_the_shuffle_and_change_no_result(spark, monkeypatch):
+    # Made-up texts: a line nearly as long as a passage, and two copies corrupted on purpose.
+    monkeypatch.setattr(passages, "CONTEXTS_PER_PART", 10)
+    rng = random.Random(19)
+    line = words(rng, 44)
+    texts = [line + words(rng, 6) + words(rng, 150) for _ in range(60)]
+    texts += [line + words(rng, 3) + texts[n][47:50] for n in (20, 40)]
+    docs = documents(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])
+    with measured(spark) as at_once:
+        expected = sorted(passages.remove_repeated_passages(docs).collect())
+    monkeypatch.setattr(passages, "FEWEST_WORDS_PER_WAVE", 1)
+    with measured(spark) as in_waves:
+        assert sorted(passages.remove_repeated_passages(docs).collect()) == expected
+    cut = [(row.doc_id, *passage) for row in expected for passage in row.passages]
+    assert cut == [(60, 0, 50, 20, 0, 50, 3), (61, 0, 50, 40, 0, 50, 3)]
+    assert in_waves.largest_shuffle_rows < 0.6 * at_once.largest_shuffle_rows
+
+
+def test_no_word_of_a_passage_or_of_its_source_is_ruled_out():
+    # Made-up passages, corrupted on purpose with as many edits as are allowed.
+    rng, rules = random.Random(23), passages.PassageRules()
+    for _ in range(300):
+        copy = words(rng, rng.randint(50, 240))
+        source, kinds = [*copy], rng.sample([(1, 1), (1, 0), (0, 1)], rng.randint(1, 3))
+        for at in sorted(rng.sample(range(1, len(copy) - 1), len(copy) // 5), reverse=True):
+            dropped, added = rng.choice(kinds)
+            source[at : at + dropped] = words(rng, added)
+        for part, other in ((copy, source), (source, copy)):
+            text = words(rng, 30) + part + words(rng, rng.choice([0, 30]))
+            known = set(zip(other, other[1:], other[2:]))
+            is_shared = np.array([tuple(text[n : n + 3]) in known for n in range(len(text))])
+            left = np.arange(len(text), 0, -1)
+            within = within_passages(rules, longest_matches(is_shared, 3), left)
+            assert within[30 : 30 + len(part)].all()
+
+
+def test_words_replaced_within_periodic_text_count_as_one_edit_each():
+    texts = [[1] * 24 + [middle] * 12 + [2] * 24 for middle in (3, 4)]
+    contexts = [
+        {"doc_id": n, "address": n, "start": 0, "first": 0, "part": 0}
+        | {"is_open": bytes([n] * 21), "words": np.array(text, np.uint32).tobytes()}
+        for n, text in enumerate(texts)
+    ]
+    found = search_tile(passages.PassageRules(), pa.Table.from_pylist(contexts))
+    assert [(p["start"], p["stop"], p["edits"]) for p in found] == [(0, 60, 12)]
+
+
+@pytest.mark.parametrize("count", [0, 3, 50, 70])
+@pytest.mark.parametrize("length", [1, 3, 4, 50])
+def test_runs_hash_as_sequences_of_their_length_do(count, length):
+    hashes = np.random.default_rng(1).integers(2**64, size=count, dtype=np.uint64)
+    starts = np.arange(count - length + 1)
+    expected = hash_sequences(hashes, starts, starts + length)
+    assert hash_runs(hashes, starts, length).tolist() == expected.tolist()
