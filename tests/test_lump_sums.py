@@ -147,6 +147,30 @@ def test_a_payment_for_nearly_all_of_many_sales_is_decided():
     assert find_subset(everything - 7, Counter(offers)).fits == 0
 
 
+@pytest.mark.parametrize("sales", [256, 2048])
+def test_a_busy_sellers_payment_is_found_ambiguous_without_filling_the_tables(sales):
+    rng = random.Random(5)
+    offers = [Offer(price, rng.random() < 0.1) for price in rng.sample(range(5000, 40_000), sales)]
+    with patch.object(subset_sums, "_Sums", wraps=subset_sums._Sums) as table:
+        for paid in (20, sales // 2, sales - 30):
+            amount = sum(offer.price for offer in offers[:paid])
+            assert find_subset(amount, Counter(offers)).fits == subset_sums.SEVERAL
+    table.assert_not_called()
+
+
+def test_the_first_look_changes_no_finding():
+    rng, fits = random.Random(7), Counter()
+    for _ in range(200):
+        offers = [Offer(rng.randint(1, 10**5), rng.random() < 0.2) for _ in range(20)]
+        stock = Counter(offers + offers[: rng.randint(0, 1)])
+        amount = rng.randint(1, sum(offer.price for offer in offers))
+        with patch.object(subset_sums, "_plainly_several", return_value=False):
+            expected = find_subset(amount, stock)
+        assert find_subset(amount, stock) == expected
+        fits[expected.fits] += 1
+    assert min(fits[n] for n in range(3)) > 10
+
+
 def test_millions_of_sums_and_unrelated_sales_change_no_finding(tables):
     doubling = [100 * 2**n for n in range(22)]
     sales = [*sales_of("ONE", *doubling), *sales_of("NONE", "0.01", *doubling)]
