@@ -1,16 +1,18 @@
 """Jobs read and shuffle no more than they need to, also when nothing can be broadcast."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from tests.builders import by_key, payment, raw_sale, sale, seller
 from tests.effort import measured
+from tillbook.distributed import joins
 from tillbook.operators.settlement import assess, settle_ledger
 from tillbook.plans.ledger_merge import store_ledger
 from tillbook.plans.query_bank import run_query_bank
 from tillbook.plans.reconciliation import run_reconciliation
-from tillbook.sources import schemas
+from tillbook.sources import keyed, schemas
 from tillbook.streaming import confirmations, daily_totals
 from tillbook.streaming.sources import read_stream
 
@@ -34,6 +36,34 @@ def test_a_late_payment_touches_little_of_the_history(spark, tables, out):
     assert by_key(confirmed, "transaction_id", "paid_in_time") == {"T25000": "90.00"}
 
 
+@patch.object(keyed, "SMALL_TABLE_BYTES", 2**30)
+@patch.object(joins, "SAMPLED_SHARE", 0.01)
+def test_confirming_shuffles_a_row_once_to_judge_and_once_to_store(spark, tables, out):
+    ledger_at, bank_at, repeated = None, None, payment(4999, "T4999", 90)
+    for ids, most in ((range(5000), 20_000), (range(5000, 10_000), 30_000)):
+        sales, paid = [sale(f"T{n:04}") for n in ids], [payment(n, f"T{n:04}", 90) for n in ids]
+        ledger_at = tables.store(schemas.LEDGER, sales, into=ledger_at)
+        bank_at = tables.store(schemas.PAYMENTS, [*paid, repeated], into=bank_at)
+        ledger = read_stream(spark, ledger_at, schemas.LEDGER)
+        bank = read_stream(spark, bank_at, schemas.PAYMENTS)
+        with measured(spark) as effort:
+            confirmations.start_payment_confirmation(ledger, bank, out).awaitTermination()
+        keys_looked_up = ids.start
+        assert effort.rows_shuffled < most + keys_looked_up + 500
+    rows = confirmations.read_confirmations(spark, out)
+    assert dict(rows.groupBy("confirmation").count().collect()) == {"confirmed": 10_000}
+
+
+def test_a_flood_of_one_payment_is_thinned_out_before_any_shuffle(spark, tables, out):
+    ledger = read_stream(spark, tables.store(schemas.LEDGER, [sale("T1")]), schemas.LEDGER)
+    bank_at = tables.store(schemas.PAYMENTS, [payment(1, "T1", 90)] * 5000)
+    bank = read_stream(spark, bank_at, schemas.PAYMENTS)
+    with measured(spark) as effort:
+        confirmations.start_payment_confirmation(ledger, bank, out).awaitTermination()
+    assert effort.rows_shuffled < 100
+    assert confirmations.read_confirmations(spark, out).first().confirmation == "confirmed"
+
+
 def test_a_correction_touches_little_of_the_history(spark, tables, out):
     feed_at = tables.store(schemas.FEED, [raw_sale(f"T{n}", gmv=1) for n in range(ROWS)])
     feed, sellers = read_stream(spark, feed_at, schemas.FEED), tables.sellers(seller("A"))

@@ -71,6 +71,11 @@ def lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def has_heavy_keys(rows: DataFrame, *keys: str) -> bool:
+    """Whether a sample shows a key with so many of the rows that it should not go to one task."""
+    return bool(_salts_by_key_hash(rows, [*keys]))
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """Drop the rows whose keys are not in ``wanted``, if that can be done without a shuffle.
 

@@ -19,6 +19,7 @@ _MOST_PARTS = 16
 # Parquet can skip pages of this many rows. Up to so many keys are looked up one by one.
 _PAGE_ROWS = 2_000
 _MOST_LISTED_KEYS = 200
+_FILE_OPTIONS = {"parquet.page.row.count.limit": _PAGE_ROWS, "compression": "zstd"}
 
 
 @dataclass(frozen=True)
@@ -39,13 +40,21 @@ class KeyedTable:
     version: Sequence[str]
     live: str = "true"
 
-    def merge(self, draft: Draft, changes: DataFrame) -> None:
-        """Insert new keys, and replace the rows that ``changes`` has a higher version of."""
+    def merge(self, draft: Draft, changes: DataFrame, *, few_per_key: bool = False) -> None:
+        """Insert new keys, and replace the rows that ``changes`` has a higher version of.
+
+        With ``few_per_key`` the changes need no thinning out before they are sorted, so the one
+        shuffle that sorts them also brings each key's versions together.
+        """
         rewritten = self._parts_to_rewrite(draft)
         if rewritten:
             changes = changes.unionByName(draft.read(self.name, rewritten))
-        rows = self._latest(changes).orderBy(self.keys[0])
-        draft.append(self.name, rows, rewritten, {"parquet.page.row.count.limit": _PAGE_ROWS})
+        if few_per_key:
+            rows = self._latest(changes.repartitionByRange(*self.keys))
+            rows = rows.sortWithinPartitions(self.keys[0])
+        else:
+            rows = self._latest(changes).orderBy(self.keys[0])
+        draft.append(self.name, rows, rewritten, _FILE_OPTIONS)
         draft.tables[self.name]["keyed"] = asdict(self)
 
     def read(self, release: Release) -> DataFrame:
@@ -54,13 +63,18 @@ class KeyedTable:
 
     def read_keys(self, release: Release, wanted: DataFrame) -> DataFrame:
         """The current rows whose first key is in ``wanted``, a table that is read several times."""
-        key = self.keys[0]
-        values = wanted.select(F.col(key).alias("_wanted")).distinct()
-        rows = release.read(self.name).where(_may_be_among(key, wanted))
-        rows = rows.join(values, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
+        # In a struct nulls are equal too, and unlike <=> it needs no second shuffle of the keys.
+        key = F.struct(self.keys[0])
+        values = wanted.select(key.alias("_wanted")).distinct()
+        rows = self.versions_near(release, wanted)
+        rows = rows.join(values, key == F.col("_wanted"), "left_semi")
         has_changes = len(release.parts(self.name)) > 1
         return (self._latest(rows) if has_changes else rows).where(self.live)
 
+    def versions_near(self, release: Release, wanted: DataFrame) -> DataFrame:
+        """Every stored version of the first keys in ``wanted``, and of some others; no shuffle."""
+        return release.read(self.name).where(_may_be_among(self.keys[0], wanted))
+
     def _newest_rows(self, release: Release) -> DataFrame:
         stored = release.read(self.name)
         bulk_part, *change_parts = release.parts(self.name)

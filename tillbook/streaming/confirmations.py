@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.distributed.actions import run_together
+from tillbook.distributed.joins import has_heavy_keys, narrow_to
 from tillbook.operators.bank import confirm_payouts, due_payouts, referenced
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.publishing import Draft, OutputFolder
@@ -40,14 +41,21 @@ def start_payment_confirmation(
     def judge(draft: Draft, batch: DataFrame, batch_id: int) -> None:
         payouts = batch.where("payment_id IS NULL").select(*_PAYOUT)
         arrived = paid = batch.where("payment_id IS NOT NULL").select(*PAYMENT_COLUMNS)
+        if PAYMENTS.name in draft:
+            paid = paid.unionByName(PAYMENTS.versions_near(draft, batch))
+        is_even = not has_heavy_keys(paid, "transaction_id")
         if CONFIRMATIONS.name in draft:
             payouts = payouts.union(CONFIRMATIONS.read_keys(draft, arrived).select(*_PAYOUT))
-            paid = paid.unionByName(PAYMENTS.read_keys(draft, batch))
+            # Judging drops copies and the payments of other sales, so no shuffle is spent on that.
+            paid = narrow_to(paid, batch, "transaction_id")
+        if is_even:
+            # This one shuffle then serves for dropping copies, summing and joining.
+            paid = paid.repartition("transaction_id")
         judged = confirm_payouts(payouts, paid, within_days).withColumn("batch_id", F.lit(batch_id))
         run_together(
             draft.spark,
-            lambda: CONFIRMATIONS.merge(draft, judged),
-            lambda: PAYMENTS.merge(draft, arrived),
+            lambda: CONFIRMATIONS.merge(draft, judged, few_per_key=True),
+            lambda: PAYMENTS.merge(draft, arrived, few_per_key=is_even),
         )
 
     sales, transfers = due_payouts(ledger), referenced(payments).select(*PAYMENT_COLUMNS)
