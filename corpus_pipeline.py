@@ -61,7 +61,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row gives one, repeats included; an empty text has no tokens.
     """
-    return queries.tokenize_and_verify(docs)
+    return queries.tokenize_and_verify(docs, store_ids=True)
 
 
 STAGES = [

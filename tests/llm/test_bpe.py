@@ -1,5 +1,6 @@
 import random
 import sys
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tuples
 from tillbook.llm import blocks, bpe
+from tillbook.llm.arrays import STEP_BYTES
 from tillbook.llm.characters import SPLIT_PATTERN, character_classes, pre_tokens
 from tillbook.llm.vocabulary import ID, RankVocabulary, tokenizer_file
 
@@ -75,6 +77,29 @@ def test_each_distinct_word_is_encoded_once_and_blocks_are_not_shuffled(spark, v
     assert "Bucketed: true" in encoded._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_block_is_laid_out_in_small_chunks_and_little_more_memory_than_its_ids(
+    vocabulary, library
+):
+    texts = ["", *(f"{n} " + "to be or not to be " * 500 for n in range(1000)), ""]
+    arrays, _ = bpe._index_pre_tokens(pa.array(texts), character_classes())
+    block = blocks.Block(0, {name: pa.array(values) for name, values in arrays.items()})
+    words, _, order = bpe._words_by_hash(block)
+    answer = vocabulary.encode_words(words.take(order))
+    payload = bpe._joined(answer, [0, len(answer)], bpe._BETWEEN_IDS)
+    word_ids = pa.table({"shard": [0], "payload": payload})
+
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        ids = bpe.ids_by_position(block, word_ids)
+        taken = tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - in_arrow
+    finally:
+        tracemalloc.stop()
+    assert taken < 1.5 * ids.nbytes
+    assert max(chunk.nbytes for chunk in ids.chunks) < 2 * STEP_BYTES
+    assert ids.to_pylist() == [np.array(library.encode_ordinary(t), ID).tobytes() for t in texts]
+
+
 def test_ids_outside_the_vocabulary_decode_to_null(spark, vocabulary):
     packed = [np.array(ids, ID).tobytes() for ids in ([64, 65], [64, 99_999], [])]
     rows = spark.createDataFrame(enumerate([*packed, None, b"\x40"]), "row long, ids binary")

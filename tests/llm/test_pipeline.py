@@ -29,6 +29,13 @@ def store_labels(folder, labels: dict) -> str:
     return str(folder)
 
 
+def test_tokenizing_needs_one_python_worker_per_task(spark, tmp_path):
+    docs = documents(spark, [*enumerate(ODD_TEXTS), (1, "twice"), (1, "twice"), (None, "no id")])
+    tokens = corpus_pipeline.tokenize(spark, docs, str(tmp_path))
+    assert tokens._jdf.queryExecution().sparkPlan().toString().count("InArrow") == 1
+    assert Counter(tokens.collect()) == Counter(queries.tokenize_and_verify(docs).collect())
+
+
 def test_each_stage_takes_effect(spark, sample_data):
     data_dir = str(sample_data / "sf0.01")
     after = rows_after_each_stage(queries.read_table(spark, data_dir), data_dir)
