@@ -1,4 +1,5 @@
 import random
+import sys
 from itertools import pairwise
 
 import numpy as np
@@ -10,11 +11,12 @@ from hypothesis import strategies as st
 from tests.effort import measured
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
 from tests.scale import planned_as_if_large
-from tillbook.llm import blocks, passages
+from tillbook.llm import blocks, chaining, passage_tile, passages
+from tillbook.llm.arrays import ranked
 from tillbook.llm.chaining import GAP_COST, Match, chains, extend
 from tillbook.llm.passage_bounds import longest_matches, within_passages
 from tillbook.llm.passage_tile import search_tile
-from tillbook.llm.words import hash_runs, hash_sequences
+from tillbook.llm.words import hash_runs, hash_sequences, split_words
 
 
 def gap(a: Match, b: Match) -> float:
@@ -297,3 +299,77 @@ def test_runs_hash_as_sequences_of_their_length_do(count, length):
     starts = np.arange(count - length + 1)
     expected = hash_sequences(hashes, starts, starts + length)
     assert hash_runs(hashes, starts, length).tolist() == expected.tolist()
+
+
+def lines_run(work) -> tuple[object, int]:
+    """What ``work`` returns, and how many lines of Python that takes: time without the noise."""
+    count, before = 0, sys.gettrace()
+
+    def trace(frame, event, argument):
+        nonlocal count
+        count += event == "line"
+        return trace
+
+    work()
+    sys.settrace(trace)
+    try:
+        return work(), count
+    finally:
+        sys.settrace(before)
+
+
+def tile_of(source: list[int], copy: list[int], seeds: int) -> pa.Table:
+    contexts = [
+        {"doc_id": n, "address": n, "start": 0, "first": 0, "part": 0}
+        | {"is_open": bytes([n] * seeds), "words": np.array(text, np.uint32).tobytes()}
+        for n, text in enumerate((source, copy))
+    ]
+    return pa.Table.from_pylist(contexts)
+
+
+def test_unrelated_words_are_not_aligned():
+    found, lines = lines_run(lambda: extend([*range(100)], [*range(100, 200)]))
+    assert found == (0, 0, 0) and lines < 50
+
+
+def test_periodic_text_is_aligned_in_few_steps_per_word():
+    tile = tile_of(*([1] * 54 + [middle] * 12 + [2] * 54 for middle in (3, 4)), seeds=9)
+    found, lines = lines_run(lambda: search_tile(passages.PassageRules(), tile))
+    assert [(p["start"], p["stop"], p["edits"]) for p in found] == [(0, 120, 12)]
+    assert lines < 45 * 120
+
+
+def test_giving_up_early_changes_no_alignment(monkeypatch):
+    rng = random.Random(29)
+    texts = [[rng.randrange(6) for _ in range(rng.randrange(60))] for _ in range(600)]
+    pairs = [*pairwise(texts)]
+    # Made-up copies, corrupted on purpose in every third word up to some point.
+    for until in range(40):
+        pairs.append(([*range(99)], [-1 if n < until and n % 3 == 0 else n for n in range(99)]))
+    cases = [(*pair, closing) for pair in pairs for closing in (False, True)]
+    found = [extend(*case) for case in cases]
+    monkeypatch.setattr(chaining, "_early_runs", lambda _: [()])
+    assert found == [extend(*case) for case in cases]
+
+
+@pytest.mark.parametrize("most_cells", [0, 10**9])
+def test_added_and_dropped_words_align_in_narrow_and_wide_batches(monkeypatch, most_cells):
+    monkeypatch.setattr(passage_tile, "_MOST_CELLS_ACCUMULATED", most_cells)
+    copy = [*range(30), *range(37, 70), 200, 201, *range(70, 100)]
+    found = search_tile(passages.PassageRules(), tile_of([*range(100)], copy, seeds=1))
+    assert [tuple(p[name] for name in Match._fields) for p in found] == [(0, 95, 0, 100, 9)]
+
+
+@given(st.lists(st.integers(0, 20) | st.integers(0, 2**64 - 1)))
+def test_hashes_are_ranked_also_if_only_their_low_bits_differ(hashes):
+    distinct, which = ranked(np.array(hashes, np.uint64))
+    assert distinct.tolist() == sorted(set(hashes)) and distinct[which].tolist() == hashes
+
+
+def test_hashing_in_steps_changes_no_hash(monkeypatch):
+    split = split_words(pa.array([" ".join("x" * n for n in range(1, 80))]))
+    hashes, starts = split.hashes(), np.arange(30)
+    monkeypatch.setattr("tillbook.llm.words._HASHES_PER_STEP", 7)
+    assert split.hashes().tolist() == hashes.tolist()
+    expected = hash_sequences(hashes, starts, starts + 50)
+    assert hash_runs(hashes, starts, 50).tolist() == expected.tolist()
