@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 from tests.effort import measured
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
 from tests.scale import planned_as_if_large
-from tillbook.llm import blocks, chaining, passage_tile, passages
-from tillbook.llm.arrays import ranked
+from tillbook.llm import blocks, chaining, passage_bounds, passage_tile, passages
+from tillbook.llm.arrays import ranked, whole_groups
 from tillbook.llm.chaining import GAP_COST, Match, chains, extend
 from tillbook.llm.passage_bounds import longest_matches, within_passages
 from tillbook.llm.passage_tile import search_tile
@@ -373,3 +373,76 @@ def test_hashing_in_steps_changes_no_hash(monkeypatch):
     assert split.hashes().tolist() == hashes.tolist()
     expected = hash_sequences(hashes, starts, starts + 50)
     assert hash_runs(hashes, starts, 50).tolist() == expected.tolist()
+
+
+def test_small_tiles_share_a_search(spark, monkeypatch):
+    # Made-up pairs of texts, each with a line of its own that is nearly as long as a passage.
+    rng, tiles, searches = random.Random(31), *map(spark.sparkContext.accumulator, (0, 0))
+
+    def counted(rules, contexts, *keys):
+        tiles.add(len(contexts["origin"].unique()))
+        searches.add(1)
+        return search_tile(rules, contexts, *keys)
+
+    monkeypatch.setattr(passages, "search_tile", counted)
+    lines, endings = [words(rng, 44) for _ in range(200)], [words(rng, 6), words(rng, 6)]
+    rows = [*enumerate(" ".join(line + ending) for line in lines for ending in endings)]
+    found = passages.remove_repeated_passages(documents(spark, rows)).collect()
+    assert sorted((row.doc_id, row.text) for row in found) == rows
+    assert tiles.value >= 200 and searches.value < 20
+
+
+def test_tiles_searched_together_give_what_each_gives_alone():
+    # Made-up copies of one passage, corrupted on purpose, in tiles of one part and of two.
+    rng, rules, tiles = random.Random(37), passages.PassageRules(), [[] for _ in range(40)]
+    for tile, contexts in enumerate(tiles):
+        for n in rng.sample(range(9), rng.randint(1, 6)):
+            text = [word if rng.random() < 0.88 else 100 + n for word in range(rng.randint(45, 90))]
+            contexts.append(
+                {"tile": tile, "doc_id": n, "address": n, "start": 0, "first": 0}
+                | {"part": n * tile % 2, "is_open": bytes([n % 4 > 0] * 30)}
+                | {"words": np.array(text, np.uint32).tobytes()}
+            )
+    alone = [p for tile in tiles for p in search_tile(rules, pa.Table.from_pylist(tile))]
+    together = search_tile(rules, pa.Table.from_pylist(sum(tiles, [])), ["tile"])
+    assert together == alone and len(alone) > 10
+
+
+@given(st.lists(st.integers(0, 9)), st.integers(1, 9), st.integers(1, 9))
+def test_no_group_is_split_between_tables(keys, batch_rows, rows):
+    batches = pa.table({"key": pa.array(sorted(keys), pa.int64())}).to_batches(batch_rows)
+    tables = [table["key"].to_pylist() for table in whole_groups(batches, ["key"], rows)]
+    assert sum(tables, []) == sorted(keys)
+    assert all(a[-1] < b[0] for a, b in pairwise(tables))
+    assert all(table.index(table[-1]) < rows for table in tables)
+
+
+def test_unrelated_words_after_a_common_beginning_are_not_aligned():
+    found, lines = lines_run(lambda: extend([*range(100)], [0, 1, *range(100, 200)]))
+    assert found == (2, 2, 0) and lines < 50
+
+
+@pytest.mark.parametrize(("repeats", "lengths"), [(39, set()), (40, {50})])
+def test_a_source_must_repeat_a_word_often_enough(repeats, lengths):
+    source = [1] * 20 + [2] * 10 + [1] * (repeats - 20)
+    found = search_tile(passages.PassageRules(), tile_of(source, [1] * 50, seeds=17))
+    assert {p["stop"] - p["start"] for p in found} == lengths
+
+
+@pytest.mark.parametrize("run", [1, 3])
+def test_bounds_equal_those_of_following_every_word(monkeypatch, run):
+    monkeypatch.setattr(passage_bounds, "_WORDS_PER_STEP", 200)
+    rng, rules = np.random.default_rng(41), passages.PassageRules()
+    left = np.concatenate([np.arange(n, 0, -1) for n in rng.integers(1, 150, 30)])
+    longest = np.minimum(longest_matches(rng.random(len(left)) < 0.85 - 0.15 * run, run), left)
+    matches, expected = longest.tolist(), np.zeros(len(left), bool)
+    for edits in range(50):
+        for n, count in enumerate(matches):
+            if count + edits >= max(50, 5 * edits):
+                expected[n : n + min(count + edits, left[n])] = True
+        matches = [
+            own + max(matches[n + own : n + min(own + 2, rest)], default=0)
+            for n, (own, rest) in enumerate(zip(longest.tolist(), left.tolist()))
+        ]
+    assert within_passages(rules, longest, left).tolist() == expected.tolist()
+    assert 0.05 < expected.mean() < 0.95
